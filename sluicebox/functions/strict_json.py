@@ -1,0 +1,34 @@
+"""JSON parsing that is strict about the document and lenient about single fields."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
+
+
+def json_object(raw: str, fields: str) -> Column:
+    """The bytes in column ``raw`` as a struct of ``fields``; null unless they are one complete UTF-8 JSON object.
+
+    A field of the wrong type reads as null and leaves its neighbours intact.
+
+    ``from_json`` ignores whatever follows the first value, so the text is parsed inside a frame
+    that only closes properly after exactly one value. It also reports broken syntax and an
+    ill-typed field alike; the few texts it complains about are parsed again, without any
+    fields, to tell the two apart.
+    """
+    text = F.col(raw).cast("string")
+    framed = F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}'))
+
+    def parsed_once(wanted: str) -> Column:
+        return F.array(F.from_json(framed, f"found array<struct<{wanted}>>, closed boolean, problem string", _OPTIONS))
+
+    def flawless(frame: Column) -> Column:
+        return frame["problem"].isNull() & frame["closed"] & (F.size(frame["found"]) == 1)
+
+    def content(frame: Column) -> Column:
+        well_formed = flawless(frame) | F.exists(parsed_once(""), flawless)
+        return F.when(well_formed & F.is_valid_utf8(text), F.get(frame["found"], 0))
+
+    return F.transform(parsed_once(fields), content)[0]
