@@ -5,12 +5,17 @@ from datetime import datetime, timedelta, timezone
 # The shop id that a failed shop mapping leaves on an order, and the ids of real shops.
 SWAPPED_SHOP_ID = 999
 ACCEPTED_SHOP_IDS = range(1, 51)
+# The shop that the database gives an order that names none.
+DEFAULT_SHOP_ID = 1
 
 # The versions of an order are consolidated per window of its creation time.
 ORDER_WINDOW = timedelta(minutes=10)
 ALLOWED_LATENESS = timedelta(minutes=10)
 MESSAGES_PER_BATCH = 1000
+PREVIEW_ROWS = 20
 
+# An order older than this is late under the core rules, and leaves the curated table.
+MAX_ORDER_AGE = timedelta(hours=1)
 PAYMENT_GRACE = timedelta(minutes=10)
 DOUBLE_SUBMISSION_GAP = timedelta(seconds=1)
 FRESHNESS_LIMIT = timedelta(minutes=5)

@@ -1 +1 @@
-"""Column expressions: time, money, text, order status and strict JSON."""
+"""Column expressions for time, money, text, order status and conditions."""

@@ -81,5 +81,9 @@ def period_start(time: Column | str, width: timedelta) -> Column:
     return F.timestamp_micros(period_number(time, width) * micros(width))
 
 
+def hour_of_day(time: Column | str) -> Column:
+    return F.pmod(period_number(time, HOUR), F.lit(DAY // HOUR))
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))

@@ -7,11 +7,15 @@ is ``before`` for a delete and ``after`` otherwise. Only the lsn orders the chan
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.operators.envelopes import decode_envelope, image_columns, on_topics, wire_type
+from sluicebox.functions.times import epoch_millis
+from sluicebox.operators.envelopes import decode_envelope, image_columns, is_topic_of, on_topics, wire_type
+from sluicebox.operators.frames import named, union_all
+from sluicebox.operators.sequences import Sequences
 from sluicebox.schemas import Table
 
 # Insert, snapshot read, update and delete.
@@ -26,20 +30,24 @@ def is_delete(op: str = "op") -> Column:
     return F.col(op) == "d"
 
 
+def committed_before(moment: datetime) -> Column:
+    return F.col("commit_ms") < epoch_millis(moment)
+
+
 def key_fields(tables: Sequence[Table]) -> dict[str, str]:
     return {table.key: table.columns[table.key] for table in tables}
 
 
 def key_in(row: Column, tables: Sequence[Table]) -> Column:
     """The field of ``row`` that is the primary key of the message's own table."""
-    return F.coalesce(*(F.when(F.col("topic") == table.topic, row[table.key]) for table in tables))
+    return F.coalesce(*(F.when(is_topic_of(table), row[table.key]) for table in tables))
 
 
 def keyed_envelopes(messages: DataFrame, tables: Sequence[Table], fields: Mapping[str, str]) -> DataFrame:
     """All messages of the tables' topics, decoded, with their ``image`` in wire form and its ``row_key``."""
     image = wire_type({**key_fields(tables), **fields})
     return (
-        decode_envelope(on_topics(messages, *tables), after=image, before=image)
+        decode_envelope(on_topics(messages, *tables), after=image, before=image, source=True)
         .withColumn("image", F.when(is_delete(), F.col("before")).otherwise(F.col("after")))
         .withColumn("row_key", key_in(F.col("image"), tables))
     )
@@ -64,11 +72,19 @@ def distinct_changes(messages: DataFrame, table: Table, columns: Sequence[str],
     return delivered_changes(messages, table, columns).select(table.key, "lsn", "op", *columns, *derived).distinct()
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Per key, the row with the greatest ``order``. Each task reduces a hot key to one row before the shuffle."""
+def change_histories(messages: DataFrame, table: Table, columns: Sequence[str], *derived: Column) -> Sequences:
+    """The distinct changes of each key in log order, with their ``commit_ms``."""
+    return Sequences.of(distinct_changes(messages, table, columns, "commit_ms", *derived), [table.key], ["lsn"])
+
+
+def newest(rows: DataFrame, keys: Sequence[str], order: Column | str, **extra: Column) -> DataFrame:
+    """Per key, the row with the greatest ``order``, and any ``extra`` aggregates over all its rows.
+
+    Each task reduces a hot key to one row before the shuffle.
+    """
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("winner"))
-    return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
+    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), order).alias("winner"), *named(**extra))
+    return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns), *extra)
 
 
 def deciding_changes(messages: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
@@ -82,12 +98,23 @@ def current_rows(deciding: DataFrame) -> DataFrame:
     return deciding.where(~is_delete()).drop("op")
 
 
-def apply_changes(export: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Bring exported rows up to date in a single shuffle: the last change wins, and a delete removes the row.
+def latest_states(
+    messages: DataFrame,
+    tables: Sequence[Table],
+    fields: Mapping[str, str],
+    exports: Mapping[str, DataFrame] | None = None,
+    **extra: Column,
+) -> DataFrame:
+    """Bring several tables up to date in one pass and one shuffle: the last change per ``topic`` and ``row_key``.
 
-    ``changes`` has the export's columns, ``lsn`` and ``op``, and may hold redeliveries.
+    Deletes are included. ``exports`` holds, by topic, the rows that a table starts from; those
+    without a change come back as snapshot reads with a null lsn.
     """
-    exported = export.select("*", F.lit(None).cast("bigint").alias("lsn"), F.lit("r").alias("op"))
+    log = [mixed_changes(messages, tables, fields)]
+    for table in tables:
+        if exports and table.topic in exports:
+            as_read = named(topic=F.lit(table.topic), row_key=F.col(table.key), op=F.lit("r"))
+            log.append(exports[table.topic].select("*", *as_read))
+    rows = union_all(log).select("topic", "row_key", "lsn", "op", "msg_timestamp", *fields)
     # Inside a struct a null sorts first, so an exported row ranks below every change.
-    log = exported.unionByName(changes.select(*exported.columns)).withColumn("rank", F.struct("lsn")).drop("lsn")
-    return current_rows(newest(log, [key], "rank")).drop("rank")
+    return newest(rows, ["topic", "row_key"], F.struct("lsn"), **extra).drop("msg_timestamp")

@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = steps.pop() if steps else links.toDF("node", "component")
     for merges in reversed(steps):
         later = components.toDF("component", "final")
-        components = lookup(merges, later, "component", "left").select(
+        components = lookup(merges, later, "component", "left", keys_like=merges).select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components

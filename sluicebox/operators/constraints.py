@@ -57,7 +57,7 @@ def check_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
     for name in constraints.unique:
         values = rows.select(row_id, F.col(name).alias("value")).where("value IS NOT NULL")
         shared = values.groupBy("value").count().where("count > 1").select("value")
-        sharing = lookup(values, shared, "value", "left_semi")
+        sharing = lookup(values, shared, "value", "left_semi", keys_like=values)
         found.append(sharing.select("row_id", one, _violation(name, "UNIQUE").alias("violation")))
 
     return (
@@ -71,4 +71,5 @@ def check_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
 
 def without_parent(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The child rows whose non-null ``column`` is not a key of the parent."""
-    return lookup(child.where(F.isnotnull(column)), parent.select(column), column, "left_anti")
+    referring = child.where(F.isnotnull(column))
+    return lookup(referring, parent.select(column), column, "left_anti", keys_like=referring)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.money import decode_money
-from sluicebox.functions.strict_json import json_object
 from sluicebox.functions.times import event_time
+from sluicebox.operators.strict_json import with_json_object
 from sluicebox.schemas import MONEY, TIME, Table, ddl
 
 # A variant keeps a JSON number's digits, and tells a null field from an absent one.
@@ -40,29 +40,31 @@ def to_wire(value: Column, kind: str) -> Column:
     return value.cast("string") if kind == MONEY else value
 
 
+def is_topic_of(*tables: Table) -> Column:
+    return F.col("topic").isin([table.topic for table in tables])
+
+
 def on_topics(messages: DataFrame, *tables: Table) -> DataFrame:
-    return messages.where(F.col("topic").isin([table.topic for table in tables]))
+    return messages.where(is_topic_of(*tables))
 
 
-def decode_envelope(messages: DataFrame, after: str = "struct<>", before: str = "struct<>") -> DataFrame:
-    """Add ``kind``, ``op``, ``lsn``, ``commit_ms`` and both images, parsed in the given wire types.
+def decode_envelope(
+    messages: DataFrame, after: str | None = None, before: str | None = None, source: bool = False
+) -> DataFrame:
+    """Add ``kind``, ``op``, the images that a wire type is given for, and with ``source`` ``lsn`` and ``commit_ms``.
 
     ``kind`` is ``tombstone`` for a null value, ``envelope`` for a JSON object and otherwise
-    ``corrupt``. Every message is kept, and fields that are not asked for are skipped unparsed.
+    ``corrupt``. Every message is kept and parsed once, skipping the fields that are not asked for.
     """
-    envelope = json_object(
-        "msg_value", f"before {before}, after {after}, source struct<lsn bigint, ts_ms bigint>, op string"
-    )
-    # Filters are not pushed through a generator. Behind a plain projection, each would repeat the parse.
-    parsed = messages.select("*", F.explode(F.array(envelope)).alias("envelope"))
-    return parsed.selectExpr(
+    parts = {name: kind for name, kind in {"op": "string", "before": before, "after": after}.items() if kind}
+    lifted = [f"envelope.{name}" for name in parts]
+    if source:
+        parts["source"] = "struct<lsn bigint, ts_ms bigint>"
+        lifted += ["envelope.source.lsn", "envelope.source.ts_ms AS commit_ms"]
+    return with_json_object(messages, "envelope", F.col("msg_value"), ddl(parts)).selectExpr(
         "* EXCEPT (envelope)",
         "CASE WHEN msg_value IS NULL THEN 'tombstone' WHEN envelope IS NULL THEN 'corrupt' ELSE 'envelope' END AS kind",
-        "envelope.op",
-        "envelope.source.lsn",
-        "envelope.source.ts_ms AS commit_ms",
-        "envelope.before",
-        "envelope.after",
+        *lifted,
     )
 
 
@@ -71,6 +73,11 @@ def image_columns(image: str, fields: Mapping[str, str], prefix: str = "") -> li
     return [from_wire(F.col(f"{image}.{name}"), kind).alias(prefix + name) for name, kind in fields.items()]
 
 
+def image_struct(image: str, fields: Mapping[str, str]) -> Column:
+    """A parsed image as a typed struct. An absent image gives a struct of nulls."""
+    return F.struct(*image_columns(image, fields))
+
+
 def flatten_envelope(envelopes: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Lift fields of the after image to typed top-level columns."""
     return envelopes.select("*", *image_columns("after", fields))

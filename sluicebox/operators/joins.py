@@ -4,35 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.operators.sizing import fits_broadcast
 from sluicebox.session import shuffle_partitions
+from sluicebox.workspace import staged
 
 MAX_HOT_KEYS = 1000
+SALT = "_salt"
 _SAMPLE_SHARE = 0.02
-_MIN_SAMPLED_ROWS = 20
-_SALT = "_salt"
+_MIN_SAMPLED_ROWS = 5
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def sample_of(rows: DataFrame) -> DataFrame:
+    return rows.sample(_SAMPLE_SHARE, seed=0)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """``xxhash64`` of the keys that would each fill a quarter of a task or more, judged by a sample.
+def hot_key_hashes(sample: DataFrame, keys: Sequence[str]) -> list[int]:
+    """``xxhash64`` of the keys in a sample that would each fill a quarter of a task or more.
 
     The answer only steers how rows are spread; no result depends on it.
     """
-    sample = rows.sample(_SAMPLE_SHARE, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    heaviest = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
     sampled_rows = heaviest.pop(None, 0)
-    hot = max(sampled_rows / (4 * shuffle_partitions(rows.sparkSession)), _MIN_SAMPLED_ROWS)
+    hot = max(sampled_rows / (4 * shuffle_partitions(sample.sparkSession)), _MIN_SAMPLED_ROWS)
     return [key_hash for key_hash, count in heaviest.items() if count >= hot]
 
 
+def shares_of(keys: Sequence[str], hot: Sequence[int], ways: int) -> Column:
+    """Into how many shares the rows of a key are split: ``ways`` if it is hot, and otherwise one."""
+    return F.when(F.xxhash64(*keys).isin(list(hot)), ways).otherwise(1)
+
+
+def dealt(facts: DataFrame, shares: Column) -> DataFrame:
+    """Put each row into one share of its key. That follows from its content, so a retried task deals alike."""
+    return facts.withColumn(SALT, F.pmod(F.hash(*facts.columns), shares))
+
+
+def copied(dimension: DataFrame, shares: Column) -> DataFrame:
+    """Put each row into every share of its key."""
+    return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -44,8 +59,8 @@ def lookup(
 
     A dimension within the broadcast threshold is broadcast. Beyond it, the facts of each hot key
     (null included) are dealt over all partitions and only those keys' dimension rows are copied
-    to each. ``keys_like`` is a cheaper frame to sample for hot keys, such as the table that the
-    facts were derived from.
+    to each. Hot keys are sampled from ``keys_like``, a stored table with the same skew as the
+    facts. Without one, the facts are staged, so that sampling does not compute them twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
@@ -53,13 +68,16 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot = hot_key_hashes(facts if keys_like is None else keys_like, keys)
+    if keys_like is None:
+        facts = keys_like = staged(facts)
+    hot = hot_key_hashes(sample_of(keys_like), keys)
     if not hot:
         return facts.join(dimension, keys, how)
+    shares = shares_of(keys, hot, shuffle_partitions(facts.sparkSession))
+    return dealt(facts, shares).join(copied(dimension, shares), [*keys, SALT], how).drop(SALT)
+
 
-    ways = shuffle_partitions(facts.sparkSession)
-    copies = F.when(F.xxhash64(*keys).isin(hot), ways).otherwise(1)
-    # The salt follows from the row's content, so a task that is run again deals its rows the same way.
-    dealt = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), copies))
-    copied = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+def except_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in ``others``; nulls in a key are equal."""
+    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
+    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")

@@ -5,16 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.defaults import SWAPPED_SHOP_ID
+from sluicebox.defaults import MAX_ORDER_AGE, SWAPPED_SHOP_ID
 from sluicebox.functions.conditions import all_matches, first_match
 from sluicebox.functions.status import is_swapped_shop
-from sluicebox.functions.times import HOUR, MINUTE, Clock, instant, older_than
+from sluicebox.functions.times import MINUTE, Clock, instant, older_than
 
 CLEAN = "CLEAN"
+PREVIEW_COLUMNS = ("order_id", "shop_id", "rejection_reason", "created_at")
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ def rule_price_hijack() -> Rule:
 
 
 # Rule sets in order of precedence. The core set needs nothing but the order's own columns.
-CORE_RULES = (rule_invalid_shop(), rule_late_arrival(HOUR))
+CORE_RULES = (rule_invalid_shop(), rule_late_arrival(MAX_ORDER_AGE))
 EXTENDED_RULES = (
     rule_late_arrival(10 * MINUTE),
     rule_zombie_order(),
@@ -66,6 +69,11 @@ def conditions(rules: Sequence[Rule], clock: Clock) -> dict[str, Column]:
     return by_reason
 
 
+def any_rule(rules: Sequence[Rule], clock: Clock) -> Column:
+    """Whether any rule fires, in a form that a scan can apply."""
+    return reduce(or_, conditions(rules, clock).values(), F.lit(False))
+
+
 def first_reason(rules: Sequence[Rule], clock: Clock, otherwise: str | None = None) -> Column:
     return first_match(conditions(rules, clock), otherwise).cast("string")
 
@@ -88,3 +96,8 @@ def split_valid(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean rows, and the rejected rows with their reason. Every row is in exactly one."""
     rejected = F.isnotnull("rejection_reason")
     return tagged.where(~rejected).drop("rejection_reason"), tagged.where(rejected)
+
+
+def preview_order() -> list[Column]:
+    """Most recent first. The other columns break ties, so that a preview is repeatable."""
+    return [F.desc_nulls_last("created_at"), *map(F.asc_nulls_last, ("order_id", "shop_id", "rejection_reason"))]

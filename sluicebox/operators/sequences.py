@@ -13,14 +13,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sluicebox.session import shuffle_partitions
+from sluicebox.session import min_run_rows, shuffle_partitions
+from sluicebox.workspace import staged
 
 RUN = "_run"
 IS_CUT = "_is_cut"
 
 MAX_CUTS = 65_535
-MIN_RUN_ROWS = 500
 _RUNS_PER_PARTITION = 16
+_RUNS_WORTH_CUTTING = 8
 
 
 @dataclass(frozen=True)
@@ -89,16 +90,23 @@ class Sequences:
     runs: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_cuts: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """Cut ``rows`` into runs. They are read several times, so stage them if they are costly.
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], stage: bool = True) -> Sequences:
+        """Cut ``rows`` into runs. They are read several times, so they are staged unless that is cheap.
 
-        ``order`` must tell the rows of a key apart. A row becomes a cut by its hash alone, so
-        keys get cuts in proportion to their size, and a recomputed task finds the same ones.
+        Keys must not be null, and ``order`` must tell the rows of a key apart. A row becomes a
+        cut by its hash alone, so keys get cuts in proportion to their size, and a recomputed
+        task finds the same ones.
         """
+        rows = staged(rows) if stage else rows
+        row_count, shortest = rows.count(), min_run_rows(rows.sparkSession)
+        if row_count < _RUNS_WORTH_CUTTING * shortest:
+            return cls(rows.withColumns({IS_CUT: F.lit(False), RUN: F.lit(0)}), keys, order, has_cuts=False)
+
         most_cuts = min(2 * _RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)
-        run_rows = max(2 * rows.count() // most_cuts, MIN_RUN_ROWS)
+        run_rows = max(2 * row_count // most_cuts, shortest)
         draw, position = F.xxhash64(*keys, *order), F.struct(*order)
         cuts = (
             rows.where(F.pmod(draw, F.lit(run_rows)) == 0)
@@ -116,7 +124,7 @@ class Sequences:
             further = F.col(RUN) + (1 << bit)
             passed = F.try_element_at("_cuts", further) <= position
             runs = runs.withColumn(RUN, F.when(passed, further).otherwise(F.col(RUN)))
-        return cls(runs.drop("_cuts"), keys, order)
+        return cls(runs.drop("_cuts"), keys, order, has_cuts=True)
 
     def measure(self, **measures: Measure) -> Sequences:
         """Add one column per measure."""

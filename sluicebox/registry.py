@@ -1,22 +1,18 @@
-"""The jobs that can be run by name, and the SQL statements that specify their results."""
+"""The jobs that can be run by name."""
 
 from __future__ import annotations
 
 import importlib
-import inspect
 import pkgutil
-import re
 from collections.abc import Callable
-from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from sluicebox import plans, streaming
+
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
-_PACKAGE = Path(__file__).parent
-_VIEWS = _PACKAGE / "operators" / "sql"
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _jobs: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -27,30 +23,7 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    for package in ("plans", "streaming"):
-        for module in pkgutil.walk_packages([str(_PACKAGE / package)], f"{__package__}.{package}."):
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))
-
-
-def specification(function: Callable[..., DataFrame]) -> str | None:
-    """A job's result stated independently in DuckDB's SQL, or None if SQL cannot state it.
-
-    The statement lies beside the job's module as ``<job>.sql``. A ``-- uses:`` line names the
-    shared views it needs, which are put in front of it as common table expressions.
-    """
-    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
-    if not path.exists():
-        return None
-    statement = path.read_text()
-    views = ",\n".join(f"{name} AS (\n{body})" for name, body in _views_used(statement).items())
-    return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
-
-
-def _views_used(statement: str) -> dict[str, str]:
-    views: dict[str, str] = {}
-    for names in _USES.findall(statement):
-        for name in names.split(", "):
-            body = (_VIEWS / f"{name}.sql").read_text()
-            views |= _views_used(body) | {name: body}
-    return views

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+MIN_RUN_ROWS_SETTING = "spark.sluicebox.minRunRows"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Filters on time reach the Parquet statistics only with this encoding.
@@ -44,3 +47,22 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle can be spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def min_run_rows(spark: SparkSession) -> int:
+    """The least mean length of the runs into which the rows of a large key are cut."""
+    return int(spark.conf.get(MIN_RUN_ROWS_SETTING, "10000"))
+
+
+@contextmanager
+def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a session setting for a block. A stream started in the block keeps the value."""
+    original = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if original is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, original)

@@ -1,10 +1,12 @@
-"""Running data tests and keeping what fails them."""
+"""Running data tests and keeping what fails them.
+
+A store has a folder for each test that fails. Every run replaces it, so that a test that passes
+again leaves nothing behind.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,31 +18,31 @@ from sluicebox.sinks.tables import replace_folder
 from sluicebox.workspace import concurrently
 
 
-@dataclass(frozen=True)
-class StoredFailures:
-    """The failing rows and the failing values of one run, read from the store."""
+def store_failing_rows(model: DataFrame, checks: Sequence[Check], store: str, clock: Clock = None) -> DataFrame:
+    return replace_folder(failing_rows(model, checks, clock), f"{store}/rows", ["check_name"])
+
 
-    rows: DataFrame
-    values: DataFrame
+def store_failing_values(model: DataFrame, checks: Sequence[Check], store: str) -> DataFrame:
+    return replace_folder(failing_values(model, checks), f"{store}/values", ["check_name"])
 
 
-def store_failures(model: DataFrame, checks: Sequence[Check], path: str, clock: Clock = None) -> StoredFailures:
-    """Run every check and replace the store at ``path``, which has a folder for each check that fails."""
+def store_failures(model: DataFrame, checks: Sequence[Check], store: str, clock: Clock = None) -> list[DataFrame]:
+    """Run every check, and return the failing rows and the failing values as stored."""
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("checks need different names")
-    found = {"rows": failing_rows(model, checks, clock), "values": failing_values(model, checks)}
-    writes = (partial(replace_folder, failures, f"{path}/{kind}", ["check_name"]) for kind, failures in found.items())
-    return StoredFailures(*concurrently(model.sparkSession, *writes))
+    return concurrently(
+        model.sparkSession,
+        lambda: store_failing_rows(model, checks, store, clock),
+        lambda: store_failing_values(model, checks, store),
+    )
 
 
-def run_checks(model: DataFrame, checks: Sequence[Check], path: str, clock: Clock = None) -> DataFrame:
+def run_checks(model: DataFrame, checks: Sequence[Check], store: str, clock: Clock = None) -> DataFrame:
     """Store the failures, and report ``check_name``, ``failures`` and ``passed`` for every check."""
-    stored = store_failures(model, checks, path, clock)
+    failures = (found.selectExpr("check_name", "true AS failed") for found in store_failures(model, checks, store, clock))
     names = F.lit([check.name for check in checks]).cast("array<string>")
-    declared = model.sparkSession.tvf.explode(names).toDF("check_name")
-    failures = (found.selectExpr("check_name", "true AS failed") for found in (stored.rows, stored.values))
     return (
-        union_all([declared, *failures])
+        union_all([model.sparkSession.tvf.explode(names).toDF("check_name"), *failures])
         .groupBy("check_name")
         .agg(F.count("failed").alias("failures"))
         .withColumn("passed", F.col("failures") == 0)

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.operators.changes import newest
+from sluicebox.operators.joins import except_keys
 from sluicebox.schemas import ddl
-from sluicebox.sinks.tables import except_keys
 from sluicebox.sources.tables import no_rows
 from sluicebox.workspace import matching_paths
 
@@ -61,9 +61,14 @@ class KeyedTable:
             latest = except_keys(self._scan("snapshot", snapshots), changed, self.keys).unionByName(latest)
         return latest.drop(_BATCH)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one merge wrote, with deletes marked in ``DELETED``."""
-        return self._scan("changes", [batch_id]).drop(_BATCH)
+    def net_change(self, batch_id: int, group: str, measures: Sequence[str]) -> DataFrame:
+        """By how much one merge changed the sum of each measure, per non-null ``group`` that it touched."""
+        merged = self._scan("changes", [batch_id])
+        replaced = self.read(before=batch_id).join(merged, list(self.keys), "left_semi")
+        taken_out = replaced.select(group, *((-F.col(name)).alias(name) for name in measures))
+        put_in = merged.where(~F.col(DELETED)).select(group, *measures)
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in measures)
+        return put_in.unionByName(taken_out).where(F.isnotnull(group)).groupBy(group).agg(*sums)
 
     def last_batch(self, before: float = math.inf) -> int | None:
         """The id of the last finished write, counting the load as -1; None if there is none."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sluicebox.operators.joins import except_keys
 from sluicebox.sources.tables import scan_layer, scan_output
 
 
@@ -25,12 +25,6 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.drop("batch_id").write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def except_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``others``; nulls in a key are equal."""
-    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
-    return rows.join(taken, [F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys], "left_anti")
-
-
 def insert_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append the rows whose key is not stored yet, and return the whole table."""
     spark = rows.sparkSession

@@ -9,8 +9,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.defaults import MESSAGES_PER_BATCH
+from sluicebox.operators.sizing import leaves_cores_idle
 from sluicebox.schemas import MESSAGES
-from sluicebox.sources.tables import table_path
+from sluicebox.sources.tables import read_table, table_path
 from sluicebox.workspace import is_file
 
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -74,6 +75,20 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     return records.select(*_BROKER_COLUMNS).toDF(*MESSAGES.columns)
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages of ``data_dir``."""
+    archive = read_table(spark, data_dir, MESSAGES)
+    return _on_all_cores(archive, archive)
+
+
 def stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages of ``data_dir`` as a stream."""
-    return ArchiveSource(table_path(data_dir, MESSAGES)).read_changes(spark)
+    stream = ArchiveSource(table_path(data_dir, MESSAGES)).read_changes(spark)
+    return _on_all_cores(stream, read_table(spark, data_dir, MESSAGES))
+
+
+def _on_all_cores(messages: DataFrame, archive: DataFrame) -> DataFrame:
+    """Messages compress so well that an archive too small to be split is still worth decoding in parallel."""
+    if not leaves_cores_idle(archive):
+        return messages
+    return messages.repartition(archive.sparkSession.sparkContext.defaultParallelism, "msg_offset")

@@ -1 +1,5 @@
-"""Structured Streaming jobs over the change topics."""
+"""Structured Streaming jobs over the change topics.
+
+Each job is a function from a stream of messages to a ``DataStreamWriter`` that is ready to run.
+``start()`` runs it for good, and ``running.drain`` works off what has arrived and then stops.
+"""

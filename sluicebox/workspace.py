@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -55,6 +56,18 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     file_system.setTimes(location, epoch_millis, -1)
 
 
+def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """The small JSON value stored at ``path``. The first run decides it, and all later ones keep to it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        draft = unique_name(path)
+        with closing(file_system.create(_locate(spark, draft)[1])) as file:
+            file.writeUTF(json.dumps(decide()))
+        move(spark, draft, path)
+    with closing(file_system.open(location)) as file:
+        return json.loads(file.readUTF())
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -84,14 +97,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage and tells the
     optimizer the true size of the rows.
     """
     path = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
