@@ -9,6 +9,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 
 MIN_RUN_ROWS_SETTING = "spark.sluicebox.minRunRows"
+BACKLOG_BATCH_BYTES_SETTING = "spark.sluicebox.backlogBatchBytes"
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -54,6 +55,11 @@ def min_run_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_RUN_ROWS_SETTING, "10000"))
 
 
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """How much of an archive one micro-batch reads; by default 64 MiB for each core."""
+    return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(64 * 2**20 * spark.sparkContext.defaultParallelism)))
+
+
 @contextmanager
 def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a session setting for a block. A stream started in the block keeps the value."""

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox.defaults import MESSAGES_PER_BATCH
 from sluicebox.operators.sizing import leaves_cores_idle
 from sluicebox.schemas import MESSAGES
+from sluicebox.session import backlog_batch_bytes
 from sluicebox.sources.tables import read_table, table_path
 from sluicebox.workspace import is_file
 
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 class MessageSource(Protocol):
@@ -63,7 +63,7 @@ class ArchiveSource:
         if self.max_files_per_batch:
             cap = {"maxFilesPerTrigger": self.max_files_per_batch}
         else:
-            cap = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+            cap = {"maxBytesPerTrigger": backlog_batch_bytes(spark)}
         # The file source takes a single file only in the form of a glob.
         folder, slash, name = self.path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}" if is_file(spark, self.path) else self.path

@@ -16,7 +16,7 @@ def query(data_dir: str | Path, statement: str) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = f"{table}/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def fetched(rows: DataFrame | pa.Table) -> pa.Table:

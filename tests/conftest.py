@@ -2,24 +2,26 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from sluicebox.session import MIN_RUN_ROWS_SETTING, build_session, overridden
+from sluicebox.session import build_session
+from tests.building import large_input_settings, write_tables
+from tests.marketplace import write_hostile_marketplace
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.default.parallelism": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
     }
-    session = build_session("sluicebox-tests", "local[4]", settings)
+    session = build_session("sluicebox-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -30,15 +32,25 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_hostile_marketplace(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones, in a session whose time zone is not UTC."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        MIN_RUN_ROWS_SETTING: "2",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with ExitStack() as stack:
-        for setting, value in settings.items():
-            stack.enter_context(overridden(spark, setting, value))
+    with large_input_settings(spark):
         yield
+
+
+@pytest.fixture(params=["sample", "hostile", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Each set of tables in turn. The hostile one takes the paths of large inputs."""
+    if request.param == "hostile":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -1,0 +1,30 @@
+"""Every job that has an SQL statement returns what that statement does."""
+
+from __future__ import annotations
+
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
+import pytest
+
+from sluicebox.registry import all_jobs
+from sluicebox.specifications import specification
+from tests.building import large_input_settings
+from tests.comparing import assert_same, fetched, query
+
+SPECIFIED = {name: job for name, job in all_jobs().items() if specification(job)}
+
+
+@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
+def finished(request, spark) -> tuple[str, dict[str, Future]]:
+    """A set of tables, and the selected jobs' results on it. Jobs this small mostly wait, so they run side by side."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with large_input_settings(spark) if request.param == "hostile" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return data_dir, {name: pool.submit(lambda job: fetched(job(spark, data_dir)), SPECIFIED[name]) for name in selected}
+
+
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_job_matches_its_statement(finished, name):
+    data_dir, results = finished
+    assert_same(results[name].result(), query(data_dir, specification(SPECIFIED[name])))
