@@ -30,6 +30,11 @@ def is_delete(op: str = "op") -> Column:
     return F.col(op) == "d"
 
 
+def possible_inserts(messages: DataFrame) -> DataFrame:
+    """Spare the parser the messages that cannot be inserts, since they spell "c" neither plainly nor as an escape."""
+    return messages.where(F.col("msg_value").contains(b'"c"') | F.col("msg_value").contains(b"\\u0063"))
+
+
 def committed_before(moment: datetime) -> Column:
     return F.col("commit_ms") < epoch_millis(moment)
 

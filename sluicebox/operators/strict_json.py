@@ -20,16 +20,22 @@ def with_json_object(rows: DataFrame, name: str, raw: Column, fields: str) -> Da
     ill-typed field alike; the few texts it complains about are parsed again, without any
     fields, to tell the two apart.
     """
-    text = raw.cast("string")
-    framed = F.when(F.is_valid_utf8(text), F.concat(F.lit('{"found":['), text, F.lit('],"closed":true}')))
+    framed = F.when(_is_utf8(raw), F.concat(F.lit('{"found":['), raw.cast("string"), F.lit('],"closed":true}')))
     well_formed = F.expr(_FLAWLESS) | (_parse_frame(F.col("_frame.problem"), "") == F.expr(_ONE_BARE_OBJECT))
     return (
-        rows.select("*", _once(_parse_frame(framed, fields)).alias("_frame"))
-        .select("*", _once(F.when(well_formed, F.get("_frame.found", 0))).alias(name))
-        .drop("_frame")
+        rows.withColumn("_framed", framed)
+        .withColumn("_frame", _once(_parse_frame(F.col("_framed"), fields)))
+        .withColumn(name, _once(F.when(well_formed, F.get("_frame.found", 0))))
+        .drop("_framed", "_frame")
     )
 
 
+def _is_utf8(raw: Column) -> Column:
+    """Spark validates byte by byte. Plain ASCII shows much faster, by not growing when it is read as Latin-1."""
+    is_ascii = F.octet_length(F.decode(raw, "ISO-8859-1")) == F.octet_length(raw)
+    return is_ascii | F.is_valid_utf8(raw.cast("string"))
+
+
 def _parse_frame(framed: Column, fields: str) -> Column:
     return F.from_json(framed, f"found array<struct<{fields}>>, closed boolean, problem string", _OPTIONS)
 

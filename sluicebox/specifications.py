@@ -12,14 +12,13 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def specification(job: Callable) -> str | None:
-    """The statement in ``<job>.sql`` beside the job's module, or None if SQL cannot state its result.
-
-    A ``-- uses:`` line names the shared views it needs, which are put in front of it.
-    """
+    """The statement in ``<job>.sql`` beside the job's module, or None if SQL cannot state its result."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    statement = path.read_text()
+    return with_views(path.read_text()) if path.exists() else None
+
+
+def with_views(statement: str) -> str:
+    """The statement with the shared views in front of it that its ``-- uses:`` line names."""
     views = ",\n".join(f"{name} AS (\n{body})" for name, body in _views_used(statement).items())
     return f"WITH {views}\nSELECT * FROM (\n{statement})" if views else statement
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sluicebox.defaults import PAYMENT_GRACE
 from sluicebox.functions.status import is_successful
-from sluicebox.operators.changes import delivered_changes, is_delete, is_insert
+from sluicebox.operators.changes import delivered_changes, is_delete, is_insert, possible_inserts
 from sluicebox.operators.frames import conform_table
 from sluicebox.operators.joins import SALT, copied, dealt, hot_key_hashes, sample_of, shares_of
 from sluicebox.registry import job
@@ -31,7 +31,7 @@ _HOT_ORDER_SHARES = 1024
 
 
 def placed_orders(messages: DataFrame) -> DataFrame:
-    inserts = delivered_changes(messages, ORDERS, ["created_at"]).where(is_insert())
+    inserts = delivered_changes(possible_inserts(messages), ORDERS, ["created_at"]).where(is_insert())
     return inserts.selectExpr("order_id", "lsn AS order_lsn", "created_at", "msg_offset").dropna()
 
 

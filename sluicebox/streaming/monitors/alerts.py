@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sluicebox.defaults import BURST_ORDERS, FRESHNESS_LIMIT
 from sluicebox.functions.status import is_swapped_shop, status_score
 from sluicebox.functions.times import MINUTE, interval, older_than
-from sluicebox.operators.changes import delivered_changes, is_delete, is_insert, newest
+from sluicebox.operators.changes import delivered_changes, is_delete, is_insert, newest, possible_inserts
 from sluicebox.operators.envelopes import after_images, decode_envelope, flatten_envelope, on_topics, wire_type
 from sluicebox.operators.timing import created_second
 from sluicebox.registry import job
@@ -25,7 +25,7 @@ from sluicebox.workspace import output_folder
 
 def bursts_so_far(messages: DataFrame, lateness: timedelta | None, min_orders: int = BURST_ORDERS) -> DataFrame:
     """The running count of each second in which at least ``min_orders`` different orders were placed."""
-    inserts = after_images(messages, ORDERS, ["order_id", "created_at"]).where(is_insert())
+    inserts = after_images(possible_inserts(messages), ORDERS, ["order_id", "created_at"]).where(is_insert())
     placed = bound_lateness(inserts.select("order_id", created_second(), "msg_offset").dropna(), "second_start", lateness)
     counts = drop_redeliveries(placed, ["order_id", "second_start"]).groupBy("second_start").agg(F.count("*").alias("orders"))
     return counts.where(F.col("orders") >= min_orders)

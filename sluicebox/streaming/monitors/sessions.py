@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sluicebox.defaults import DOUBLE_SUBMISSION_GAP
 from sluicebox.functions.conditions import holds
 from sluicebox.functions.times import period_number, shifted
-from sluicebox.operators.changes import is_insert
+from sluicebox.operators.changes import is_insert, possible_inserts
 from sluicebox.operators.envelopes import after_images
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.sequences import Sequences, last_before, max_before
@@ -50,7 +50,7 @@ def track_sessions(
     gap: timedelta = DOUBLE_SUBMISSION_GAP,
 ) -> DataStreamWriter:
     """Keep the sessions current. A submission belongs to one if it is at most ``gap`` from any other in it."""
-    inserts = after_images(messages, ORDERS, _SUBMISSION).where(is_insert()).select(*_SUBMISSION, "msg_offset").dropna()
+    inserts = after_images(possible_inserts(messages), ORDERS, _SUBMISSION).where(is_insert()).select(*_SUBMISSION, "msg_offset").dropna()
 
     def extend(submissions: DataFrame, batch_id: int) -> None:
         with cached(_fragments(submissions, gap)) as fragments:

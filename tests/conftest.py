@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sluicebox.session import build_session
-from tests.building import large_input_settings, write_tables
+from tests.building import Archive, large_input_settings, write_tables
 from tests.marketplace import write_hostile_marketplace
 
 
@@ -54,3 +54,13 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "hostile":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def archive(tmp_path: Path) -> Archive:
+    return Archive(tmp_path / "messages")
+
+
+@pytest.fixture
+def checkpoint(tmp_path: Path) -> str:
+    return str(tmp_path / "checkpoint")
