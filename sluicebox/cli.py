@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.operators.rules import RULE_SETS, Rule
 from sluicebox.plans.models.assertions import CURATED_ORDER_CHECKS
-from sluicebox.plans.models.orders import build_model, curated_orders, rejected_orders
+from sluicebox.plans.models.orders import Model, build_model, curated_orders, rejected_orders
 from sluicebox.registry import all_jobs
 from sluicebox.session import build_session, object_store_settings
 from sluicebox.sinks.failures import run_checks
@@ -79,10 +79,12 @@ def _serve(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _models(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    curated, _ = (
-        build_model(spark, model, arguments.silver, model.__name__, arguments.clock, f"{arguments.output}/{model.__name__}")
-        for model in (curated_orders, rejected_orders)
-    )
+    def build(model: Model) -> DataFrame:
+        location = f"{arguments.output}/{model.__name__}"
+        return build_model(spark, model, arguments.silver, model.__name__, arguments.clock, location)
+
+    curated = build(curated_orders)
+    build(rejected_orders)
     report = run_checks(curated, CURATED_ORDER_CHECKS, f"{arguments.output}/failures", arguments.clock).collect()
     for check in sorted(report):
         print(f"{'PASS' if check.passed else 'FAIL'} {check.check_name}: {check.failures} failures")
@@ -92,11 +94,12 @@ def _models(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sluicebox", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="for Spark")
     parser.add_argument("--store-endpoint", metavar="URL", help="a self-hosted store for s3a:// paths")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    jobs = commands.add_parser("run", help="run a job on a folder of tables").add_subparsers(required=True, metavar="JOB")
+    run = commands.add_parser("run", help="run a job on a folder of tables")
+    jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
         _add_job_arguments(jobs.add_parser(name, help=description.splitlines()[0], description=description), job)

@@ -13,6 +13,7 @@ ORDER_WINDOW = timedelta(minutes=10)
 ALLOWED_LATENESS = timedelta(minutes=10)
 MESSAGES_PER_BATCH = 1000
 PREVIEW_ROWS = 20
+HEARTBEAT_INTERVAL = timedelta(seconds=30)
 
 # An order older than this is late under the core rules, and leaves the curated table.
 MAX_ORDER_AGE = timedelta(hours=1)

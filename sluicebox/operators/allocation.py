@@ -22,8 +22,9 @@ from sluicebox.workspace import staged
 cloudpickle.register_pickle_by_value(serving)
 
 _RUN_KEY = ["product_id", RUN]
-_SERVED = f"product_id bigint, {RUN} int, order_id bigint, units bigint, start bigint, accepted boolean, stock_left bigint"
-_TRIALS = f"product_id bigint, {RUN} int, tried bigint, taken bigint, spare bigint, lacking bigint"
+_OF_RUN = f"product_id bigint, {RUN} int"
+_SERVED = f"{_OF_RUN}, order_id bigint, units bigint, start bigint, accepted boolean, stock_left bigint"
+_CHAINED = f"{_OF_RUN}, tried bigint, taken bigint, spare bigint, lacking bigint, start bigint, holds boolean"
 
 
 def allocate(requests: Sequences) -> DataFrame:
@@ -50,9 +51,7 @@ def _starting_stocks(requests: Sequences) -> DataFrame:
     while True:
         trials = _try(cut.join(F.broadcast(pending.select(*_RUN_KEY, "start")), _RUN_KEY), requests)
         trials = trials if settled is None else trials.unionByName(settled.select(*trials.columns))
-        chained = staged(
-            trials.groupBy("product_id").applyInArrow(serving.chain_trials, f"{_TRIALS}, start bigint, holds boolean")
-        )
+        chained = staged(trials.groupBy("product_id").applyInArrow(serving.chain_trials, _CHAINED))
         settled, pending = chained.where("holds"), chained.where("NOT holds")
         if pending.isEmpty():
             return chained.select(*_RUN_KEY, "start")

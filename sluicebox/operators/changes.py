@@ -13,13 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import epoch_millis
-from sluicebox.operators.envelopes import decode_envelope, image_columns, is_topic_of, on_topics, wire_type
+from sluicebox.operators.envelopes import (
+    after_images,
+    decode_envelope,
+    image_columns,
+    is_topic_of,
+    on_topics,
+    wire_type,
+)
 from sluicebox.operators.frames import named, union_all
 from sluicebox.operators.sequences import Sequences
 from sluicebox.schemas import Table
 
 # Insert, snapshot read, update and delete.
 OPS = ("c", "r", "u", "d")
+CHANGE_COLUMNS = ("topic", "row_key", "lsn", "op")
 
 
 def is_insert(op: str = "op") -> Column:
@@ -69,6 +77,12 @@ def delivered_changes(messages: DataFrame, table: Table, columns: Sequence[str])
     return mixed_changes(messages, [table], table.fields([table.key, *columns]))
 
 
+def inserted_rows(messages: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """These columns of every delivered insert that has them all, with its ``msg_offset``."""
+    inserts = after_images(possible_inserts(messages), table, columns).where(is_insert())
+    return inserts.select(*columns, "msg_offset").dropna()
+
+
 def distinct_changes(messages: DataFrame, table: Table, columns: Sequence[str], *derived: Column | str) -> DataFrame:
     """One row per change: its key, ``lsn``, ``op``, the columns, and anything ``derived`` from its envelope.
 
@@ -103,23 +117,23 @@ def current_rows(deciding: DataFrame) -> DataFrame:
     return deciding.where(~is_delete()).drop("op")
 
 
-def latest_states(
-    messages: DataFrame,
-    tables: Sequence[Table],
-    fields: Mapping[str, str],
-    exports: Mapping[str, DataFrame] | None = None,
-    **extra: Column,
-) -> DataFrame:
-    """Bring several tables up to date in one pass and one shuffle: the last change per ``topic`` and ``row_key``.
+def apply_changes(changes: DataFrame, exports: Mapping[Table, DataFrame], **extra: Column) -> DataFrame:
+    """Bring several tables up to date in one shuffle: the last of the ``mixed_changes`` per ``topic`` and ``row_key``.
 
-    Deletes are included. ``exports`` holds, by topic, the rows that a table starts from; those
-    without a change come back as snapshot reads with a null lsn.
+    Deletes are included. An exported row that has no change comes back as a snapshot read with
+    a null lsn.
     """
-    log = [mixed_changes(messages, tables, fields)]
-    for table in tables:
-        if exports and table.topic in exports:
-            as_read = named(topic=F.lit(table.topic), row_key=F.col(table.key), op=F.lit("r"))
-            log.append(exports[table.topic].select("*", *as_read))
-    rows = union_all(log).select("topic", "row_key", "lsn", "op", "msg_timestamp", *fields)
+    snapshots = (
+        rows.select("*", *named(topic=F.lit(table.topic), row_key=F.col(table.key), op=F.lit("r")))
+        for table, rows in exports.items()
+    )
+    log = union_all([changes, *snapshots]).select(*changes.columns)
     # Inside a struct a null sorts first, so an exported row ranks below every change.
-    return newest(rows, ["topic", "row_key"], F.struct("lsn"), **extra).drop("msg_timestamp")
+    return newest(log, ["topic", "row_key"], F.struct("lsn"), **extra)
+
+
+def latest_states(
+    messages: DataFrame, tables: Sequence[Table], fields: Mapping[str, str], exports: Mapping[Table, DataFrame]
+) -> DataFrame:
+    """The ``fields`` of each row of the tables after all messages, with the ``lsn`` and ``op`` that left it so."""
+    return apply_changes(mixed_changes(messages, tables, fields).select(*CHANGE_COLUMNS, *fields), exports)

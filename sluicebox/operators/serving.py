@@ -11,11 +11,11 @@ def serve_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Serve sorted requests, each run from its own ``start``. Only one batch is in memory at a time."""
     serving, stock = None, 0
     for batch in batches:
-        product, run, start, wanted = (batch[name].to_numpy().tolist() for name in ("product_id", RUN, "start", "units"))
+        requests = zip(*(batch[name].to_numpy().tolist() for name in ("product_id", RUN, "start", "units")))
         accepted, stock_left = [], []
-        for queue, starting_stock, units in zip(zip(product, run), start, wanted):
-            if queue != serving:
-                serving, stock = queue, starting_stock
+        for product, run, start, units in requests:
+            if (product, run) != serving:
+                serving, stock = (product, run), start
             fits = units <= stock or units <= 0
             if fits:
                 stock -= units
@@ -36,9 +36,9 @@ def chain_trials(trials: pa.Table) -> pa.Table:
     starts, holding = [], []
     for trial in trials.to_pylist():
         surplus = stock - trial["tried"]
-        holds = (trial["spare"] is None or -surplus <= trial["spare"]) and (
-            trial["lacking"] is None or surplus < trial["lacking"]
-        )
+        still_fit = trial["spare"] is None or -surplus <= trial["spare"]
+        still_refused = trial["lacking"] is None or surplus < trial["lacking"]
+        holds = still_fit and still_refused
         starts.append(stock)
         holding.append(holds)
         stock = (stock if holds else trial["tried"]) - trial["taken"]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sluicebox.session import shuffle_partitions
+
 # Spark gives a task at least this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -21,3 +23,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan is too small to be split among even half of the cores."""
     return 2 * estimated_bytes(scan) < _SMALLEST_SPLIT_BYTES * scan.sparkSession.sparkContext.defaultParallelism
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the tasks, and with them the sketches that one task has to merge, by the cluster instead of the data."""
+    return rows.coalesce(4 * shuffle_partitions(rows.sparkSession))

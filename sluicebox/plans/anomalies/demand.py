@@ -26,7 +26,8 @@ def product_demand_spikes(spark: SparkSession, data_dir: str, *, deviations: int
     sales = items.where("product_id IS NOT NULL AND quantity > 0").drop("price")
     hours = orders.select("order_id", period_start("created_at", HOUR).alias("hour_start")).dropna()
     sold = lookup(sales, hours, "order_id", keys_like=items)
-    return clipped_hours(staged(sold.groupBy("product_id", "hour_start").agg(F.sum("quantity").alias("units"))), deviations)
+    hourly = sold.groupBy("product_id", "hour_start").agg(F.sum("quantity").alias("units"))
+    return clipped_hours(staged(hourly), deviations)
 
 
 def clipped_hours(hourly: DataFrame, deviations: int) -> DataFrame:
@@ -45,7 +46,8 @@ def clipped_hours(hourly: DataFrame, deviations: int) -> DataFrame:
             _moments(F.sum(hours), F.sum(units * hours), F.sum(wide(units) * units * hours)).alias("everything"),
         )
     )
-    clipped = products.select("product_id", F.inline(F.array(_clip(F.col("histogram"), F.col("everything"), deviations))))
+    sweep = _clip(F.col("histogram"), F.col("everything"), deviations)
+    clipped = products.select("product_id", F.inline(F.array(sweep)))
     cutoffs = clipped.where("size(floors) > 0").selectExpr(
         "product_id", "floors", "remaining.total / remaining.hours AS baseline_units"
     )
@@ -74,7 +76,8 @@ def _clip(histogram: Column, everything: Column, deviations: int) -> Column:
 
     def step(state: Column, bar: Column) -> Column:
         units, hours, left, floors = bar["units"], bar["hours"], state["remaining"], state["floors"]
-        without = _moments(left["hours"] - hours, left["total"] - units * hours, left["squares"] - wide(units) * units * hours)
+        sold = units * hours
+        without = _moments(left["hours"] - hours, left["total"] - sold, left["squares"] - wide(units) * sold)
 
         def removed(judging: Column, earlier_floors: Column) -> Column:
             return F.struct(*named(judging=judging, remaining=without, floors=F.array_append(earlier_floors, units)))

@@ -30,7 +30,8 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float
     """
     orders, items, payments = read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS)
     figures = with_payment_totals(with_line_totals(orders, items), payments)
-    features = staged(figures.select("order_id", *(F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in MEASURES)))
+    logarithms = (F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in MEASURES)
+    features = staged(figures.select("order_id", *logarithms))
     scored = features.select("order_id", squared_mahalanobis(features, MEASURES).alias("score"))
     return scored.withColumn("unusual", F.col("score") > threshold)
 

@@ -23,7 +23,8 @@ def detect_bursts(
     spark: SparkSession, data_dir: str, *, min_orders: int = BURST_ORDERS, factor: int = BURST_FACTOR
 ) -> DataFrame:
     """Find the seconds with far more orders than usual, and count the customers behind them."""
-    return burst_seconds(read_table(spark, data_dir, ORDERS), min_orders, factor, customers=F.count_distinct("customer_id"))
+    orders = read_table(spark, data_dir, ORDERS)
+    return burst_seconds(orders, min_orders, factor, customers=F.count_distinct("customer_id"))
 
 
 @job

@@ -72,8 +72,8 @@ def fit_scorecard(training: DataFrame) -> DataFrame:
     credibility = orders * explained / (1 + (orders - 1) * explained)
     rate = overall + credibility * (unpaid / orders - overall)
     weight = _log_odds(rate) - F.when(F.col("factor") != "base", _log_odds(overall)).otherwise(0)
-    # There is one row to broadcast per factor.
-    return levels.join(F.broadcast(_factor_strengths(levels)), "factor").select("factor", "level", weight.alias("weight"))
+    one_row_per_factor = F.broadcast(_factor_strengths(levels))
+    return levels.join(one_row_per_factor, "factor").select("factor", "level", weight.alias("weight"))
 
 
 def _factor_strengths(levels: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.conditions import first_match
-from sluicebox.functions.money import charged_price
+from sluicebox.functions.conditions import differs, first_match
+from sluicebox.functions.money import charged_price, line_value, money_sum
+from sluicebox.functions.status import is_successful
 from sluicebox.operators.changes import is_delete, is_insert, latest_states, mixed_changes
 from sluicebox.operators.envelopes import is_topic_of
 from sluicebox.operators.joins import lookup
@@ -64,9 +65,10 @@ def item_price_vs_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def delivery_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the deliveries that have no order, or disagree with it about having been delivered."""
-    exports = {ORDERS.topic: read_table(spark, data_dir, ORDERS)}
+    exports = {ORDERS: read_table(spark, data_dir, ORDERS)}
     fields = ORDERS.fields(["order_id", "status"])
-    live = staged(latest_states(read_messages(spark, data_dir), [DELIVERIES, ORDERS], fields, exports).where(~is_delete()))
+    states = latest_states(read_messages(spark, data_dir), [DELIVERIES, ORDERS], fields, exports)
+    live = staged(states.where(~is_delete()))
     deliveries = live.where(is_topic_of(DELIVERIES)).selectExpr(
         "row_key AS delivery_id", "order_id", "status AS delivery_status"
     )
@@ -89,7 +91,7 @@ def delivery_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphans_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lines and payments that still exist although their order has been deleted."""
     children = (ORDER_ITEMS, PAYMENTS)
-    exports = {table.topic: read_table(spark, data_dir, table) for table in children}
+    exports = {table: read_table(spark, data_dir, table) for table in children}
     states = latest_states(read_messages(spark, data_dir), [ORDERS, *children], ORDERS.fields(["order_id"]), exports)
     concerned = staged(states.where(is_topic_of(ORDERS) == is_delete()))
 
@@ -97,3 +99,33 @@ def orphans_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     live = concerned.where(~is_delete()).select(table_name, F.col("row_key").alias("row_id"), "order_id")
     deleted = concerned.where(is_delete()).selectExpr("order_id", "lsn AS delete_lsn")
     return lookup(live, deleted, "order_id", keys_like=live).select(*live.columns, "delete_lsn")
+
+
+@job
+def checkout_figures_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the current orders whose checkout claimed another total or payment than their lines and payments show.
+
+    On the stream, the extended rules see only the claimed figures, so these are the orders that
+    they may misjudge. Orders that claim no total are not checked.
+    """
+    children = (ORDER_ITEMS, PAYMENTS)
+    exports = {table: read_table(spark, data_dir, table) for table in children}
+    fields = {
+        **ORDERS.fields(["order_id", "total_price", "paid_amount"]),
+        **ORDER_ITEMS.fields(["quantity", "price", "unit_price"]),
+        **PAYMENTS.fields(["amount", "status"]),
+    }
+    return (
+        latest_states(read_messages(spark, data_dir), [ORDERS, *children], fields, exports)
+        .where(~is_delete())
+        .groupBy("order_id")
+        .agg(
+            F.max(F.when(is_topic_of(ORDERS), F.col("total_price"))).alias("claimed_total"),
+            money_sum(F.when(is_topic_of(ORDER_ITEMS), line_value(charged_price()))).alias("actual_total"),
+            F.max(F.when(is_topic_of(ORDERS), F.col("paid_amount"))).alias("claimed_paid"),
+            money_sum(F.when(is_topic_of(PAYMENTS) & is_successful(), F.col("amount"))).alias("actual_paid"),
+        )
+        .withColumn("total_differs", differs("claimed_total", "actual_total"))
+        .withColumn("paid_differs", differs("claimed_paid", "actual_paid"))
+        .where("claimed_total IS NOT NULL AND (total_differs OR paid_differs)")
+    )

@@ -10,7 +10,7 @@ from sluicebox.functions.conditions import holds
 from sluicebox.functions.money import charged_price, line_value
 from sluicebox.functions.status import is_successful, is_swapped_shop
 from sluicebox.functions.times import older_than
-from sluicebox.operators.changes import is_delete, is_insert, latest_states
+from sluicebox.operators.changes import CHANGE_COLUMNS, apply_changes, current_rows, is_delete, is_insert, mixed_changes
 from sluicebox.operators.envelopes import is_topic_of
 from sluicebox.operators.frames import union_all
 from sluicebox.operators.joins import lookup
@@ -65,15 +65,14 @@ def _live_rows(messages: DataFrame, exported_items: DataFrame) -> DataFrame:
     shipped, delivered = (
         F.when(~is_delete() & (F.col("status") == status), F.col("lsn")) for status in ("SHIPPED", "DELIVERED")
     )
-    states = latest_states(
-        messages,
-        [ORDERS, ORDER_ITEMS, PAYMENTS],
-        _FIELDS,
-        {ORDER_ITEMS.topic: exported_items},
+    changes = mixed_changes(messages, [ORDERS, ORDER_ITEMS, PAYMENTS], _FIELDS)
+    states = apply_changes(
+        changes.select(*CHANGE_COLUMNS, "msg_timestamp", *_FIELDS),
+        {ORDER_ITEMS: exported_items},
         announced_at=F.min(F.when(is_insert(), F.col("msg_timestamp"))),
         set_back=F.max(shipped) > F.min(delivered),
     )
-    return states.where(~is_delete())
+    return current_rows(states).drop("lsn", "msg_timestamp")
 
 
 def _settlements(live: DataFrame, inventory: DataFrame) -> DataFrame:

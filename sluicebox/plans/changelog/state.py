@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from sluicebox.defaults import EXPORT_TIME
 from sluicebox.functions.conditions import holds
-from sluicebox.operators.changes import committed_before, current_rows, deciding_changes, distinct_changes, is_delete
+from sluicebox.functions.times import HOUR, epoch_millis
+from sluicebox.operators.changes import (
+    CHANGE_COLUMNS,
+    apply_changes,
+    committed_before,
+    current_rows,
+    deciding_changes,
+    delivered_changes,
+    distinct_changes,
+    is_delete,
+)
 from sluicebox.registry import job
 from sluicebox.schemas import ORDERS, Table
 from sluicebox.sinks.keyed_table import KeyedTable
@@ -25,6 +35,15 @@ def apply_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(deciding_changes(read_messages(spark, data_dir), ORDERS, ORDERS.value_columns))
 
 
+@job
+def orders_as_of(spark: SparkSession, data_dir: str, *, moment: datetime = EXPORT_TIME + HOUR) -> DataFrame:
+    """Restore the orders table as it stood at a moment since the export, such as just before a faulty write."""
+    changes = delivered_changes(read_messages(spark, data_dir), ORDERS, ORDERS.value_columns)
+    committed = changes.where(F.col("commit_ms") <= epoch_millis(moment)).select(*CHANGE_COLUMNS, *ORDERS.columns)
+    states = apply_changes(committed, {ORDERS: read_table(spark, data_dir, ORDERS)})
+    return current_rows(states).select(*ORDERS.columns, "lsn")
+
+
 @job
 def snapshot_bootstrap(
     spark: SparkSession, data_dir: str, *, export_time: datetime = EXPORT_TIME, output: str | None = None

@@ -16,12 +16,13 @@ from sluicebox.registry import job
 from sluicebox.schemas import INVENTORY, ORDER_ITEMS, ORDERS, PAYMENTS
 from sluicebox.sinks.layers import Layers
 from sluicebox.sources.tables import read_tables
-from sluicebox.workspace import cached, output_folder
+from sluicebox.workspace import output_folder
 
 
 def with_figures(orders: DataFrame, items: DataFrame, payments: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add ``total_price``, ``paid_amount`` and ``stock_quantity``, each null where nothing is known."""
-    scarcest = running_stock(inventory, items, orders).groupBy("order_id").agg(F.min("stock_left").alias("stock_quantity"))
+    ledger = running_stock(inventory, items, orders)
+    scarcest = ledger.groupBy("order_id").agg(F.min("stock_left").alias("stock_quantity"))
     priced = with_payment_totals(with_line_totals(orders, items), payments)
     return priced.join(scarcest, "order_id", "left").select(*orders.columns, *ORDERS.extras)
 
@@ -29,7 +30,8 @@ def with_figures(orders: DataFrame, items: DataFrame, payments: DataFrame, inven
 @job
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order its value, the amount paid for it, and the lowest stock it left among its products."""
-    return with_figures(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS, INVENTORY)).drop("status", "updated_at")
+    enriched = with_figures(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS, INVENTORY))
+    return enriched.drop("status", "updated_at")
 
 
 @job
@@ -46,6 +48,5 @@ def validate_enriched_orders(
     A rejected order carries all its ``reasons``, not only the one that decided.
     """
     judged = tag(enrich_orders(spark, data_dir), rules, clock).withColumn("reasons", every_reason(rules, clock))
-    with cached(judged) as tagged:
-        stored = Layers.under(output_folder(spark, "validated", output)).replace_all(tagged)
+    stored = Layers.under(output_folder(spark, "validated", output)).replace_all(judged)
     return stored.select("order_id", "reasons", "rejection_reason", "layer")

@@ -43,7 +43,6 @@ def cluster_accounts(accounts: DataFrame) -> DataFrame:
         accounts.select("customer_id")
         .distinct()
         .join(linked, "customer_id", "left")
-        .selectExpr(
-            "customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
-        )
+        .selectExpr("customer_id", "coalesce(cluster_id, customer_id) AS cluster_id", "cluster_size")
+        .fillna(1, ["cluster_size"])
     )

@@ -28,7 +28,7 @@ def migrate_legacy_orders(
     to both schemas keeps its current row, and running the job again adds nothing.
     """
     orders, legacy = read_tables(spark, data_dir, ORDERS, LEGACY_ORDERS)
-    conformed = conform_table(legacy, ORDERS, defaults={"shop_id": F.lit(DEFAULT_SHOP_ID), "updated_at": instant(clock)})
+    conformed = conform_table(legacy, ORDERS, {"shop_id": F.lit(DEFAULT_SHOP_ID), "updated_at": instant(clock)})
     target = output_folder(spark, "migrated_orders", output)
     insert_missing(orders.withColumn("origin", F.lit("current")), target, [ORDERS.key])
     return insert_missing(conformed.withColumn("origin", F.lit("legacy")), target, [ORDERS.key])

@@ -98,7 +98,9 @@ def _with_baseline(counts: DataFrame, batches: int) -> DataFrame:
         )
         .rows
     )
-    expired = running.selectExpr("rule", f"place + {batches} AS place", "past_hits AS old_hits", "past_rows AS old_rows")
+    expired = running.selectExpr(
+        "rule", f"place + {batches} AS place", "past_hits AS old_hits", "past_rows AS old_rows"
+    )
     return running.join(expired, ["rule", "place"], "left").selectExpr(
         *counts.columns,
         "past_hits - zeroifnull(old_hits) AS baseline_hits",

@@ -33,7 +33,8 @@ def replay_quarantine(
     job runs. The others replace ``quarantine``.
     """
     folder = output_folder(spark, "quarantine_replay", output)
-    reviewed = replace_folder(review_quarantine(*read_tables(spark, data_dir, SILVER, SHOPS), clock), f"{folder}/review")
+    versions, shops = read_tables(spark, data_dir, SILVER, SHOPS)
+    reviewed = replace_folder(review_quarantine(versions, shops, clock), f"{folder}/review")
     is_released = F.col("outcome") == "RELEASED"
     messages = _as_messages(reviewed.where(is_released), clock)
     concurrently(

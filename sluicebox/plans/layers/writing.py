@@ -11,12 +11,12 @@ from sluicebox.operators.changes import newest
 from sluicebox.operators.consolidation import CONSOLIDATED_COLUMNS, consolidate_orders, order_events
 from sluicebox.operators.rules import CORE_RULES, Rule, tag, tag_by_batch_clock
 from sluicebox.registry import job
-from sluicebox.schemas import ORDER_VERSION_KEY, SILVER
+from sluicebox.schemas import ORDER_VERSION_COLUMNS, ORDER_VERSION_KEY, SILVER
 from sluicebox.sinks.layers import Layers
 from sluicebox.sinks.tables import replace_folder
 from sluicebox.sources.messages import read_messages
 from sluicebox.sources.tables import read_table
-from sluicebox.workspace import cached, output_folder
+from sluicebox.workspace import output_folder
 
 
 @job
@@ -29,8 +29,8 @@ def backfill_order_layers(
     quarantine all of history as late.
     """
     orders = consolidate_orders(order_events(read_messages(spark, data_dir)), first_seen_at=F.min("msg_timestamp"))
-    with cached(tag(orders, rules, F.col("first_seen_at"))) as tagged:
-        stored = Layers.under(output_folder(spark, "backfill", output)).replace_all(tagged)
+    tagged = tag(orders, rules, F.col("first_seen_at"))
+    stored = Layers.under(output_folder(spark, "backfill", output)).replace_all(tagged)
     return stored.select(*CONSOLIDATED_COLUMNS, "first_seen_at", "rejection_reason", "layer")
 
 
@@ -43,14 +43,16 @@ def split_order_batches(
     Batches that are written again are replaced, and all others are left alone.
     """
     tagged = tag_by_batch_clock(read_table(spark, data_dir, SILVER), rules)
-    stored = Layers.under(output_folder(spark, "layers", output)).replace_batches(tagged)
+    layers = Layers.under(output_folder(spark, "layers", output))
+    stored = layers.replace_batches(tagged, clean_columns=[*ORDER_VERSION_COLUMNS, "batch_id"])
     return stored.select("batch_id", "order_id", "shop_id", "created_at", "rejection_reason", "layer")
 
 
 @job
 def compact_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write a table with only the newest version of each order, shop and window. The log stays as it is."""
-    return replace_folder(current_silver(read_table(spark, data_dir, SILVER)), output_folder(spark, "compacted", output))
+    current = current_silver(read_table(spark, data_dir, SILVER))
+    return replace_folder(current, output_folder(spark, "compacted", output))
 
 
 def current_silver(versions: DataFrame) -> DataFrame:

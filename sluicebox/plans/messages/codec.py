@@ -94,7 +94,8 @@ def dead_letters(messages: DataFrame, tables: Sequence[Table] = CAPTURED_TABLES)
 
     # Nearly every key is spelt just as the connector spells it; only the others need parsing.
     key_name = first_match({table.key: is_topic_of(table) for table in tables})
-    unusual = differs(F.col("msg_key").cast("string"), F.concat(F.lit('{"'), key_name, F.lit('":'), "row_key", F.lit("}")))
+    usual_key = F.concat(F.lit('{"'), key_name, F.lit('":'), "row_key", F.lit("}"))
+    unusual = differs(F.col("msg_key").cast("string"), usual_key)
     envelopes = with_json_object(envelopes, "key", F.when(unusual, F.col("msg_key")), ddl(key_fields(tables)))
 
     timed = is_topic_of(*(table for table in tables if "created_at" in table.columns))

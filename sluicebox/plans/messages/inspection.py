@@ -59,17 +59,19 @@ def field_usage(messages: DataFrame, tables: Sequence[Table] = CAPTURED_TABLES)
     )
     declared = F.coalesce(*(F.when(is_topic_of(table), F.lit(list(table.columns))) for table in tables))
     present = F.array_contains("fields", F.col("field_name"))
+    is_null = F.array_contains("null_fields", F.col("field_name"))
     images = F.col("images")
+    one_row_per_table = F.broadcast(shapes.groupBy("topic").agg(F.sum(images).alias("images")))
     return (
         shapes.withColumn("field_name", F.explode(F.array_union("fields", declared)))
         .groupBy("topic", "field_name")
         .agg(
             F.sum(F.when(present, images).otherwise(0)).alias("present"),
-            F.sum(F.when(F.array_contains("null_fields", F.col("field_name")), images).otherwise(0)).alias("json_nulls"),
+            F.sum(F.when(is_null, images).otherwise(0)).alias("json_nulls"),
             F.min(F.when(present, F.col("since"))).alias("first_seen_at"),
             F.max(F.when(present, F.col("until"))).alias("last_seen_at"),
         )
-        .join(F.broadcast(shapes.groupBy("topic").agg(F.sum(images).alias("images"))), "topic")
+        .join(one_row_per_table, "topic")
         .select(
             "topic",
             "field_name",

@@ -12,6 +12,7 @@ from sluicebox.functions.times import MINUTE, period_start, shifted
 from sluicebox.operators.envelopes import after_images, decode_envelope, on_topics
 from sluicebox.operators.frames import named
 from sluicebox.operators.sequences import Sequences, max_before
+from sluicebox.operators.sizing import for_sketching
 from sluicebox.registry import job
 from sluicebox.schemas import ARRIVAL_ORDER, CAPTURED_TABLES, ORDERS
 from sluicebox.sources.messages import read_messages
@@ -27,7 +28,7 @@ def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.unix_millis("msg_timestamp") - F.col("commit_ms")
     quantiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
     return (
-        envelopes.where("commit_ms IS NOT NULL")
+        for_sketching(envelopes.where("commit_ms IS NOT NULL"))
         .groupBy("topic")
         .agg(
             F.count("*").alias("messages"),
@@ -63,7 +64,6 @@ def watermark_loss_sweep(
             F.count_if(F.isnotnull("order_id") & (lost == F.col("sent"))).alias("vanished_orders"),
         )
 
-    per_order = arrivals.groupBy("order_id").agg(
-        F.count("*").alias("sent"), *(F.count_if(is_lost(minutes)).alias(f"lost_{minutes}") for minutes in delay_minutes)
-    )
+    lost_counts = (F.count_if(is_lost(minutes)).alias(f"lost_{minutes}") for minutes in delay_minutes)
+    per_order = arrivals.groupBy("order_id").agg(F.count("*").alias("sent"), *lost_counts)
     return per_order.agg(F.array(*map(losses, delay_minutes)).alias("sweep")).select(F.inline("sweep"))

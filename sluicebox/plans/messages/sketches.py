@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import DAY, HOUR, MINUTE, period_start
-from sluicebox.operators.envelopes import after_images, decode_envelope, on_topics, wire_type
+from sluicebox.operators.envelopes import after_images, decode_envelope, is_topic_of, on_topics, wire_type
 from sluicebox.operators.frames import named
+from sluicebox.operators.sizing import for_sketching
 from sluicebox.registry import job
 from sluicebox.schemas import ID, ORDER_ITEMS, ORDERS
 from sluicebox.sinks.tables import replace_folder
@@ -29,7 +30,7 @@ _COUNTERS_PER_HOT_KEY = 40
 @job
 def distinct_orders_estimate(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store a summary of the order topic per ten minutes, and estimate distinct ids per period from those alone."""
-    images = after_images(read_messages(spark, data_dir), ORDERS, ["order_id", "customer_id"])
+    images = for_sketching(after_images(read_messages(spark, data_dir), ORDERS, ["order_id", "customer_id"]))
     summaries = images.groupBy(period_start("msg_timestamp", SUMMARY_PERIOD).alias("summary_start")).agg(
         F.count("*").alias("messages"),
         F.hll_sketch_agg("order_id", _REGISTER_BITS).alias("orders"),
@@ -65,8 +66,8 @@ def hot_keys_estimate(spark: SparkSession, data_dir: str, *, share: float = 0.01
         on_topics(read_messages(spark, data_dir), *WATCHED_FIELDS.values()),
         after=wire_type(dict.fromkeys(WATCHED_FIELDS, ID)),
     )
-    watched = envelopes.select(
-        *(F.when(F.col("topic") == table.topic, F.col("after")[name]).alias(name) for name, table in WATCHED_FIELDS.items())
+    watched = for_sketching(envelopes).select(
+        *(F.when(is_topic_of(table), F.col("after")[name]).alias(name) for name, table in WATCHED_FIELDS.items())
     )
     cut = 0.75 * share
     most = math.ceil(1 / cut)

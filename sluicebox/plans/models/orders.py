@@ -49,7 +49,12 @@ def build_model(
 
 @job
 def build_curated_orders(
-    spark: SparkSession, data_dir: str, *, table: str = "curated_orders", clock: Clock = AS_OF, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "curated_orders",
+    clock: Clock = AS_OF,
+    output: str | None = None,
 ) -> DataFrame:
     """Rebuild the table of curated orders: those of the last hour, without the swapped shop."""
     location = output_folder(spark, table, output)

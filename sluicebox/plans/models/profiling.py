@@ -15,10 +15,10 @@ from sluicebox.registry import job
 from sluicebox.schemas import MONEY, SILVER, TIME
 from sluicebox.sources.tables import read_table
 
-NUMERIC_COLUMNS = ("order_id", "cust_id", "shop_id", "total_price", "paid_amount", "stock_quantity", "final_status_score")
 # Ids only name things and keep growing, so their range says nothing.
 RANGED_COLUMNS = ("total_price", "paid_amount", "stock_quantity")
 CODED_COLUMNS = ("shop_id", "final_status_score")
+NUMERIC_COLUMNS = ("order_id", "cust_id", *RANGED_COLUMNS, *CODED_COLUMNS)
 
 _ANY_NUMBER = "decimal(21,2)"
 
@@ -128,5 +128,9 @@ def _verdict() -> Column:
     pooled = F.expr("(training_failures + later_failures) / (training_rows + later_rows)")
     error = F.sqrt(pooled * (1 - pooled) * F.expr("1 / training_rows + try_divide(1, later_rows)"))
     rise = F.expr("try_divide(later_failures, later_rows) - training_failures / training_rows")
-    verdicts = {"UNTESTED": F.col("later_rows") == 0, "HOLDS": F.col("later_failures") == 0, "DEGRADED": rise > 3 * error}
+    verdicts = {
+        "UNTESTED": F.col("later_rows") == 0,
+        "HOLDS": F.col("later_failures") == 0,
+        "DEGRADED": rise > 3 * error,
+    }
     return first_match(verdicts, "STABLE")

@@ -11,6 +11,12 @@ from pyspark.sql import SparkSession
 MIN_RUN_ROWS_SETTING = "spark.sluicebox.minRunRows"
 BACKLOG_BATCH_BYTES_SETTING = "spark.sluicebox.backlogBatchBytes"
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Filters on time reach the Parquet statistics only with this encoding.
@@ -60,15 +66,28 @@ def backlog_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(64 * 2**20 * spark.sparkContext.defaultParallelism)))
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def state_store_settings(spark: SparkSession) -> dict[str, str]:
+    """On a cluster, where state can outgrow the heap, streams keep it in RocksDB unless the session says otherwise."""
+    if is_local(spark) or spark.conf.get(_STATE_PROVIDER, None):
+        return {}
+    return STATE_ON_DISK
+
+
 @contextmanager
-def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
-    """Change a session setting for a block. A stream started in the block keeps the value."""
-    original = spark.conf.get(setting, None)
-    spark.conf.set(setting, value)
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block."""
+    originals = {setting: spark.conf.get(setting, None) for setting in settings}
     try:
+        for setting, value in settings.items():
+            spark.conf.set(setting, value)
         yield
     finally:
-        if original is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, original)
+        for setting, original in originals.items():
+            if original is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, original)

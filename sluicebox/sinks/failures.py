@@ -39,7 +39,8 @@ def store_failures(model: DataFrame, checks: Sequence[Check], store: str, clock:
 
 def run_checks(model: DataFrame, checks: Sequence[Check], store: str, clock: Clock = None) -> DataFrame:
     """Store the failures, and report ``check_name``, ``failures`` and ``passed`` for every check."""
-    failures = (found.selectExpr("check_name", "true AS failed") for found in store_failures(model, checks, store, clock))
+    stored = store_failures(model, checks, store, clock)
+    failures = (found.selectExpr("check_name", "true AS failed") for found in stored)
     names = F.lit([check.name for check in checks]).cast("array<string>")
     return (
         union_all([model.sparkSession.tvf.explode(names).toDF("check_name"), *failures])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sluicebox.operators.changes import newest
 from sluicebox.operators.joins import except_keys
 from sluicebox.schemas import ddl
+from sluicebox.sinks.tables import FINISHED, write_marked
 from sluicebox.sources.tables import no_rows
 from sluicebox.workspace import matching_paths
 
@@ -81,7 +82,7 @@ class KeyedTable:
         return snapshots, [batch for batch in self._finished("changes", before) if batch > since]
 
     def _finished(self, kind: str, before: float) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}/*/_SUCCESS")
+        markers = matching_paths(self.spark, f"{self.path}/{kind}/*/{FINISHED}")
         return sorted(batch for batch in (int(marker.split("/")[-2]) for marker in markers) if batch < before)
 
     def _scan(self, kind: str, batches: Sequence[int]) -> DataFrame:
@@ -92,6 +93,5 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
         typed = [f"CAST(`{name}` AS {declared}) AS `{name}`" for name, declared in self.columns.items()]
-        writer = rows.selectExpr(*typed, DELETED, f"{batch_id}L AS {_BATCH}").write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{kind}/{batch_id}")
+        stored = rows.selectExpr(*typed, DELETED, f"{batch_id}L AS {_BATCH}")
+        write_marked(stored.write, f"{self.path}/{kind}/{batch_id}")

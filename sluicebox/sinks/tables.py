@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from sluicebox.operators.joins import except_keys
 from sluicebox.sources.tables import scan_layer, scan_output
 
+FINISHED = "_SUCCESS"
+
 
 def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace everything at ``path`` with ``rows``, and return them as stored."""
@@ -16,13 +18,14 @@ def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return scan_layer(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path}/batch_id={batch_id}"
+def write_marked(writer: DataFrameWriter, path: str) -> None:
+    """Replace a folder, which holds the file ``FINISHED`` once the write is complete."""
+    writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add one batch to a log. Writing the batch again replaces it and touches no other."""
-    rows.drop("batch_id").write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    rows.drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def insert_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:

@@ -1 +1 @@
-"""Readers for lake tables, the source database and the change topics."""
+"""Readers for lake tables and the change topics."""

@@ -1,10 +1,9 @@
-"""Streams of raw change messages, from the broker or from an archive of its records."""
+"""Raw change messages with the columns of ``schemas.MESSAGES``, from the broker or from an archive of its records."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +17,6 @@ from sluicebox.workspace import is_file
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-class MessageSource(Protocol):
-    def read_changes(self, spark: SparkSession) -> DataFrame:
-        """A stream with the columns of ``schemas.MESSAGES``."""
-
-
 @dataclass(frozen=True)
 class BrokerSource:
     """Kafka topics, read from the earliest offset in capped batches. Needs Spark's Kafka package."""

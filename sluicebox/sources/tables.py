@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sluicebox.operators.frames import conform_table
 from sluicebox.schemas import SILVER, Table
 from sluicebox.workspace import exists
 
@@ -40,22 +37,3 @@ def scan_output(spark: SparkSession, path: str, schema: str | StructType) -> Dat
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def read_database_table(
-    spark: SparkSession, url: str, table: Table, connections: int = 8, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """A table of the source database, read over JDBC in ``connections`` parallel ranges of its key."""
-    name = table.captured_as or table.name
-    settings = {"url": url, **(options or {})}
-    span = f"SELECT MIN({table.key}) AS least_key, MAX({table.key}) AS greatest_key FROM {name}"
-    least, greatest = spark.read.format("jdbc").options(**settings, query=span).load().first()
-    if least is not None:
-        settings |= {
-            "partitionColumn": table.key,
-            "lowerBound": least,
-            "upperBound": greatest,
-            "numPartitions": connections,
-        }
-    rows = spark.read.format("jdbc").options(**{"fetchsize": 10_000, **settings}, dbtable=name).load()
-    return conform_table(rows.toDF(*(column.lower() for column in rows.columns)), table)

@@ -1,5 +1,6 @@
 """Structured Streaming jobs over the change topics.
 
-Each job is a function from a stream of messages to a ``DataStreamWriter`` that is ready to run.
-``start()`` runs it for good, and ``running.drain`` works off what has arrived and then stops.
+The logic of each is a function of a stream of messages, from the broker or from an archive. It
+gives a ``running.Stream``: ``start()`` runs that for good, and ``drain()`` works off what has
+arrived and then stops.
 """

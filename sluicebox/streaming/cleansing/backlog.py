@@ -22,7 +22,6 @@ from sluicebox.sinks.layers import Layers
 from sluicebox.sinks.tables import materialize
 from sluicebox.sources.messages import stream_backlog
 from sluicebox.streaming.cleansing.service import cleanse_orders, current_orders
-from sluicebox.streaming.running import drain
 from sluicebox.workspace import concurrently, output_folder, staged
 
 
@@ -40,7 +39,7 @@ def cleanse_backlog(
     """
     layers = Layers.under(folder)
     messages = stream_backlog(spark, data_dir)
-    drain(cleanse_orders(messages, layers, f"{folder}/checkpoint", rules, clock, allowed_lateness))
+    cleanse_orders(messages, layers, f"{folder}/checkpoint", rules, clock, allowed_lateness).drain()
     return current_orders(spark, layers)
 
 
@@ -58,7 +57,8 @@ def cleanse_orders_stream(
     Returns the newest version of each order, shop and window. Run again with the same
     ``output``, it goes on from its checkpoint.
     """
-    orders = cleanse_backlog(spark, data_dir, output_folder(spark, "cleansed", output), CORE_RULES, clock, allowed_lateness)
+    folder = output_folder(spark, "cleansed", output)
+    orders = cleanse_backlog(spark, data_dir, folder, CORE_RULES, clock, allowed_lateness)
     return orders.select(*CONSOLIDATED_COLUMNS, "rejection_reason", "layer")
 
 
@@ -92,7 +92,7 @@ def messages_to_tested_models(
     """Run every stage from raw messages to tested models, and count the rows of each and the failures of each test."""
     folder = output_folder(spark, "end_to_end", output)
     current = staged(cleanse_backlog(spark, data_dir, folder, clock=stream_clock))
-    stages = {layer: current.where(F.col("layer") == layer).select(*SILVER.columns) for layer in ("silver", "quarantine")}
+    stages = {name: current.where(F.col("layer") == name).select(*SILVER.columns) for name in ("silver", "quarantine")}
 
     def build(name: str, model: DataFrame) -> DataFrame:
         return materialize(model, f"{table_prefix}_{name}_orders", location=f"{folder}/{name}")

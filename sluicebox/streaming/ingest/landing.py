@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -10,9 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from sluicebox.defaults import MAX_ORDER_AGE, MESSAGES_PER_BATCH
+from sluicebox.defaults import MAX_ORDER_AGE
 from sluicebox.functions.times import SECOND, commit_time, micros_between, whole_periods
 from sluicebox.operators.changes import delivered_changes, mixed_changes
 from sluicebox.operators.envelopes import after_images, on_topics
@@ -22,16 +20,16 @@ from sluicebox.registry import job
 from sluicebox.schemas import CAPTURED_TABLES, MESSAGES, ORDERS, TOPIC_PREFIX, Table
 from sluicebox.sinks.tables import write_batch
 from sluicebox.sources.messages import stream_backlog
-from sluicebox.sources.replay import capped_replay
 from sluicebox.sources.tables import read_table, scan_output
-from sluicebox.streaming.running import appending, drain, each_batch
+from sluicebox.streaming.replay import capped_replay, catch_up_cap
+from sluicebox.streaming.running import Stream, appending, each_batch
 from sluicebox.streaming.state import drop_redeliveries
 from sluicebox.workspace import cached, concurrently, output_folder
 
 _BACKLOG_BATCHES = 5
 
 
-def archive_messages(messages: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+def archive_messages(messages: DataFrame, path: str, checkpoint: str) -> Stream:
     """Store every message unchanged, in a folder per batch. The source decides how large a batch may be."""
     return each_batch(messages, lambda batch, batch_id: write_batch(batch, path, batch_id), checkpoint, "append")
 
@@ -46,9 +44,8 @@ def rate_limited_ingest(
     """
     folder = output_folder(spark, "raw_archive", output)
     messages = read_table(spark, data_dir, MESSAGES)
-    if cap is None:
-        cap = max(MESSAGES_PER_BATCH, math.ceil(messages.count() / _BACKLOG_BATCHES))
-    drain(archive_messages(capped_replay(messages, cap, f"{folder}/replay"), f"{folder}/archive", f"{folder}/checkpoint"))
+    replay = capped_replay(messages, f"{folder}/replay", cap or catch_up_cap(messages, _BACKLOG_BATCHES))
+    archive_messages(replay, f"{folder}/archive", f"{folder}/checkpoint").drain()
 
     archive = scan_output(spark, f"{folder}/archive", f"{MESSAGES.schema}, batch_id bigint")
     largest_batch = archive.groupBy("batch_id").count().agg(F.max("count")).scalar()
@@ -65,7 +62,7 @@ def rate_limited_ingest(
     )
 
 
-def route_changes(messages: DataFrame, tables: Sequence[Table], folder: str, checkpoint: str) -> DataStreamWriter:
+def route_changes(messages: DataFrame, tables: Sequence[Table], folder: str, checkpoint: str) -> Stream:
     """Land the changes of each table, decoded with its own schema, in ``folder/<table>``. Other topics are ignored."""
 
     def land(batch: DataFrame, batch_id: int, table: Table) -> None:
@@ -91,12 +88,13 @@ def route_topics(
     """Split the mixed stream into one typed change table per captured table, and summarise what landed."""
     folder = output_folder(spark, "routed", output)
     allowed = [replace(table, topic_prefix=topic_prefix) for table in tables]
-    drain(route_changes(stream_backlog(spark, data_dir), allowed, f"{folder}/tables", f"{folder}/checkpoint"))
+    route_changes(stream_backlog(spark, data_dir), allowed, f"{folder}/tables", f"{folder}/checkpoint").drain()
 
     def landed(table: Table) -> DataFrame:
         changes = scan_output(spark, f"{folder}/tables/{table.captured_as}", f"op string, lsn bigint, {table.schema}")
         nulls = sum(F.isnull(name).cast("int") for name in table.columns)
-        return changes.select("op", "lsn", *named(table_name=F.lit(table.captured_as), row_key=F.col(table.key), nulls=nulls))
+        described = named(table_name=F.lit(table.captured_as), row_key=F.col(table.key), nulls=nulls)
+        return changes.select("op", "lsn", *described)
 
     return (
         union_all(map(landed, allowed))
@@ -117,8 +115,9 @@ def first_deliveries(
     """Each change of the tables once, with its message."""
     identity = ["topic", "row_key", "lsn"]
     committed_at = commit_time(F.col("commit_ms")).alias("committed_at")
-    changes = mixed_changes(messages, tables, {}).select(*identity, "op", committed_at, "msg_value", "msg_offset", "msg_timestamp")
-    return drop_redeliveries(changes, identity, remember).drop("msg_offset")
+    changes = mixed_changes(messages, tables, {})
+    delivered = changes.select(*identity, "op", committed_at, "msg_value", "msg_offset", "msg_timestamp")
+    return drop_redeliveries(delivered, identity, remember)
 
 
 @job
@@ -132,7 +131,7 @@ def drop_redeliveries_stream(
     """
     folder = output_folder(spark, "distinct_changes", output)
     changes = first_deliveries(stream_backlog(spark, data_dir), remember)
-    drain(appending(changes, f"{folder}/changes", f"{folder}/checkpoint"))
+    appending(changes, f"{folder}/changes", f"{folder}/checkpoint").drain()
     return scan_output(spark, f"{folder}/changes", changes.schema).drop("msg_value", "msg_timestamp")
 
 
@@ -156,5 +155,5 @@ def capture_late_rows_stream(
     """
     folder = output_folder(spark, "late_messages", output)
     late = capture_late_rows(stream_backlog(spark, data_dir), max_age)
-    drain(appending(late, f"{folder}/quarantine", f"{folder}/checkpoint"))
+    appending(late, f"{folder}/quarantine", f"{folder}/checkpoint").drain()
     return scan_output(spark, f"{folder}/quarantine", late.schema)

@@ -6,7 +6,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from sluicebox.defaults import RESTART_TIME
 from sluicebox.operators.changes import deciding_changes, is_delete
@@ -15,9 +14,9 @@ from sluicebox.registry import job
 from sluicebox.schemas import PAYMENTS, Table
 from sluicebox.sinks.keyed_table import KeyedTable
 from sluicebox.sources.messages import read_messages
-from sluicebox.sources.replay import PacedReplay
 from sluicebox.sources.tables import read_table
-from sluicebox.streaming.running import drain, each_batch
+from sluicebox.streaming.replay import PacedReplay
+from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.workspace import output_folder
 
 
@@ -28,7 +27,7 @@ def open_replica(export: DataFrame, table: Table, path: str) -> KeyedTable:
     return replica
 
 
-def replicate(messages: DataFrame, table: Table, replica: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def replicate(messages: DataFrame, table: Table, replica: KeyedTable, checkpoint: str) -> Stream:
     """Apply a table's changes to its replica, batch by batch.
 
     The state holds each key's greatest change so far, deletes included. So one that arrives
@@ -45,7 +44,8 @@ def replicate_payments_stream(
     """Keep a copy of the payments table in step with its topic, across a stop and a restart at ``stop_at``."""
     folder = output_folder(spark, "payments_replica", output)
     replica = open_replica(read_table(spark, data_dir, PAYMENTS), PAYMENTS, f"{folder}/replica")
-    replay = PacedReplay.interrupted_at(on_topics(read_messages(spark, data_dir), PAYMENTS), stop_at, f"{folder}/replay")
+    messages = on_topics(read_messages(spark, data_dir), PAYMENTS)
+    replay = PacedReplay.interrupted_at(messages, stop_at, f"{folder}/replay")
     for _ in replay.deliveries():
-        drain(replicate(replay.stream(), PAYMENTS, replica, f"{folder}/checkpoint"))
+        replicate(replay.messages(), PAYMENTS, replica, f"{folder}/checkpoint").drain()
     return replica.read()

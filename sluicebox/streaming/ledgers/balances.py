@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sluicebox.functions.conditions import first_match
 from sluicebox.functions.money import charged_price, line_value
@@ -25,12 +24,17 @@ from sluicebox.schemas import ID, INVENTORY, MONEY_SUM, ORDER_ITEMS, ORDERS, PAY
 from sluicebox.sinks.keyed_table import KeyedTable
 from sluicebox.sources.messages import stream_backlog
 from sluicebox.sources.tables import read_tables
-from sluicebox.streaming.running import drain, each_batch
+from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.workspace import concurrently, output_folder
 
 _LINE_COLUMNS = ["product_id", "quantity"]
 # Sums are stored wider than they are shown, so that one absurd message cannot stop the stream.
-_ACCOUNT_SUMS = {"placed": "bigint", "lines": "bigint", "worth": "decimal(28,2)", "payments": "bigint", "paid": "decimal(28,2)"}
+_WIDE_MONEY = "decimal(28,2)"
+_ACCOUNT_SUMS = {"placed": "bigint", "lines": "bigint", "worth": _WIDE_MONEY, "payments": "bigint", "paid": _WIDE_MONEY}
+_ENTRY_FIELDS = {
+    **ORDER_ITEMS.fields(["order_id", "quantity", "price", "unit_price"]),
+    **PAYMENTS.fields(["amount", "status"]),
+}
 
 
 @dataclass(frozen=True)
@@ -44,14 +48,15 @@ class StockBook:
     def open(cls, folder: str, inventory: DataFrame, items: DataFrame) -> StockBook:
         """The book in ``folder``, started from the exported tables if it is new."""
         spark = items.sparkSession
-        lines = KeyedTable(spark, f"{folder}/lines", ORDER_ITEMS.fields([ORDER_ITEMS.key, *_LINE_COLUMNS]), [ORDER_ITEMS.key])
-        columns = {"product_id": ID, "export_balance": "bigint", "balance": "bigint"}
-        balances = KeyedTable(spark, f"{folder}/balances", columns, ["product_id"])
+        line = ORDER_ITEMS.fields([ORDER_ITEMS.key, *_LINE_COLUMNS])
+        balance = {"product_id": ID, "export_balance": "bigint", "balance": "bigint"}
+        lines = KeyedTable(spark, f"{folder}/lines", line, [ORDER_ITEMS.key])
+        balances = KeyedTable(spark, f"{folder}/balances", balance, ["product_id"])
         exported = stock_balances(inventory, items).dropna().withColumn("export_balance", F.col("balance"))
         concurrently(spark, lambda: lines.load(items), lambda: balances.load(exported))
         return cls(lines, balances)
 
-    def follow(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def follow(self, messages: DataFrame, checkpoint: str) -> Stream:
         return each_batch(deciding_changes(messages, ORDER_ITEMS, _LINE_COLUMNS), self._post, checkpoint)
 
     def _post(self, lines: DataFrame, batch_id: int) -> None:
@@ -69,7 +74,7 @@ def oversell_monitor_stream(spark: SparkSession, data_dir: str, *, output: str |
     """
     folder = output_folder(spark, "stock_book", output)
     book = StockBook.open(folder, *read_tables(spark, data_dir, INVENTORY, ORDER_ITEMS))
-    drain(book.follow(stream_backlog(spark, data_dir), f"{folder}/checkpoint"))
+    book.follow(stream_backlog(spark, data_dir), f"{folder}/checkpoint").drain()
     return book.balances.read().where("balance < 0").withColumn("newly_oversold", F.col("export_balance") >= 0)
 
 
@@ -89,13 +94,12 @@ class PaymentBook:
             KeyedTable(spark, f"{folder}/accounts", account, ["order_id"]),
         )
 
-    def follow(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
-        fields = {**ORDER_ITEMS.fields(["order_id", "quantity", "price", "unit_price"]), **PAYMENTS.fields(["amount", "status"])}
+    def follow(self, messages: DataFrame, checkpoint: str) -> Stream:
         money = named(
             worth=F.when(is_topic_of(ORDER_ITEMS), line_value(charged_price())),
             paid=F.when(is_topic_of(PAYMENTS) & is_successful(), F.col("amount")),
         )
-        changes = mixed_changes(messages, [ORDERS, ORDER_ITEMS, PAYMENTS], fields)
+        changes = mixed_changes(messages, [ORDERS, ORDER_ITEMS, PAYMENTS], _ENTRY_FIELDS)
         rows = changes.select("topic", "row_key", "lsn", "op", "order_id", *money)
         entries = newest(rows, ["topic", "row_key"], "lsn", placed=F.bool_or(is_topic_of(ORDERS) & is_insert()))
         counted = entries.withColumns({"lines": F.isnotnull("worth"), "payments": F.isnotnull("paid")})
@@ -136,5 +140,5 @@ def reconcile_payments_stream(spark: SparkSession, data_dir: str, *, output: str
     """
     folder = output_folder(spark, "payment_book", output)
     book = PaymentBook.open(spark, folder)
-    drain(book.follow(stream_backlog(spark, data_dir), f"{folder}/checkpoint"))
+    book.follow(stream_backlog(spark, data_dir), f"{folder}/checkpoint").drain()
     return book.verdicts()

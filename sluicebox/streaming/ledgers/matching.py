@@ -5,9 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sluicebox.defaults import PAYMENT_GRACE
 from sluicebox.functions.status import is_successful
@@ -15,20 +14,18 @@ from sluicebox.operators.changes import delivered_changes, is_delete, is_insert,
 from sluicebox.operators.frames import conform_table
 from sluicebox.operators.joins import SALT, copied, dealt, hot_key_hashes, sample_of, shares_of
 from sluicebox.registry import job
-from sluicebox.schemas import ID, MONEY, ORDERS, PAYMENTS, TEXT, TIME, Table
+from sluicebox.schemas import ID, MESSAGES, MONEY, ORDERS, PAYMENTS, TEXT, TIME, Table
 from sluicebox.sinks.tables import replace_folder, write_batch
 from sluicebox.sources.messages import read_messages, stream_backlog
-from sluicebox.sources.tables import scan_output
-from sluicebox.streaming.running import drain, each_batch
-from sluicebox.streaming.state import bound_lateness, drop_redeliveries
+from sluicebox.sources.tables import read_table, scan_output
+from sluicebox.streaming.running import Stream, each_batch
+from sluicebox.streaming.state import SHARES, bound_lateness, drop_redeliveries
 from sluicebox.workspace import output_folder, remembered
 
 _ORDER = {"order_id": ID, "order_lsn": "bigint", "created_at": TIME}
 _PAYMENT = {"payment_id": ID, "payment_lsn": "bigint", "paid_at": TIME}
 OUTCOMES = Table("payment_outcomes", {**_ORDER, **_PAYMENT, "amount": MONEY, "outcome": TEXT})
 
-_HOT_ORDER_SHARES = 1024
-
 
 def placed_orders(messages: DataFrame) -> DataFrame:
     inserts = delivered_changes(possible_inserts(messages), ORDERS, ["created_at"]).where(is_insert())
@@ -36,9 +33,12 @@ def placed_orders(messages: DataFrame) -> DataFrame:
 
 
 def successful_payments(messages: DataFrame) -> DataFrame:
-    changes = delivered_changes(messages, PAYMENTS, ["order_id", "amount", "status", "created_at"])
-    payments = changes.where(~is_delete() & is_successful()).dropna(subset=["order_id", "created_at"])
-    return payments.selectExpr("order_id", "payment_id", "lsn AS payment_lsn", "created_at AS paid_at", "amount", "msg_offset")
+    return (
+        delivered_changes(messages, PAYMENTS, ["order_id", "amount", "status", "created_at"])
+        .where(~is_delete() & is_successful())
+        .dropna(subset=["order_id", "created_at"])
+        .selectExpr("order_id", "payment_id", "lsn AS payment_lsn", "created_at AS paid_at", "amount", "msg_offset")
+    )
 
 
 def match_payments(
@@ -48,7 +48,7 @@ def match_payments(
     lateness: timedelta | None,
     grace: timedelta = PAYMENT_GRACE,
     hot_orders: Sequence[int] = (),
-) -> DataStreamWriter:
+) -> Stream:
     """Append a PAID row for each payment made within ``grace`` of its order, and an UNPAID row if there is none.
 
     An order is declared unpaid when both topics have moved ``lateness`` past its grace period.
@@ -57,27 +57,31 @@ def match_payments(
     The payments of ``hot_orders``, given as ``joins.hot_key_hashes``, are dealt into shares that
     each get a copy of the order. The list must stay the same for the life of a checkpoint.
     """
-    shares = shares_of(["order_id"], hot_orders, _HOT_ORDER_SHARES)
+    shares = shares_of(["order_id"], hot_orders, SHARES)
     orders = drop_redeliveries(bound_lateness(placed_orders(messages), "created_at", lateness), list(_ORDER))
     payments = drop_redeliveries(bound_lateness(successful_payments(messages), "paid_at", lateness), list(_PAYMENT))
-    waiting = copied(orders.drop("msg_offset"), shares)
-    paying = dealt(payments.drop("msg_offset"), shares).withColumnsRenamed({"order_id": "paid_order", SALT: "paid_share"})
+    paying = dealt(payments, shares).withColumnsRenamed({"order_id": "paid_order", SALT: "paid_share"})
+    deadline = F.col("created_at") + F.expr(f"INTERVAL '{grace.total_seconds():f}' SECOND")
     matches = [
         F.col("order_id") == F.col("paid_order"),
         F.col(SALT) == F.col("paid_share"),
-        F.col("paid_at").between(F.col("created_at"), F.col("created_at") + F.expr(f"INTERVAL '{grace.total_seconds():f}' SECOND")),
+        F.col("paid_at").between(F.col("created_at"), deadline),
     ]
-    pairs = waiting.join(paying, matches, "inner" if lateness is None else "left_outer")
+    pairs = copied(orders, shares).join(paying, matches, "inner" if lateness is None else "left_outer")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        # The copies of an order expire together, and it is unpaid only if none of them met a payment.
-        settled = batch.groupBy(*_ORDER, *_PAYMENT, "amount").count().where(F.isnotnull("payment_id") | (F.col("count") == shares))
-        outcome = F.when(F.isnull("payment_id"), "UNPAID").otherwise("PAID")
-        write_batch(conform_table(settled, OUTCOMES, {"outcome": outcome}), path, batch_id)
+        write_batch(_outcomes(batch, shares), path, batch_id)
 
     return each_batch(pairs, append, checkpoint, "append")
 
 
+def _outcomes(pairs: DataFrame, shares: Column) -> DataFrame:
+    """The copies of an order expire in the same batch, and it is unpaid only if none of them met a payment."""
+    is_paid = F.isnotnull("payment_id")
+    settled = pairs.groupBy(*_ORDER, *_PAYMENT, "amount").count().where(is_paid | (F.col("count") == shares))
+    return conform_table(settled, OUTCOMES, {"outcome": F.when(is_paid, "PAID").otherwise("UNPAID")})
+
+
 def never_paid(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """UNPAID rows for the orders that are still waiting when the input ends, which ends every grace period."""
     orders = placed_orders(messages).select(*_ORDER).distinct()
@@ -95,12 +99,15 @@ def match_payments_stream(
     output: str | None = None,
 ) -> DataFrame:
     """Pair each new order with the payments made in its grace period, or else declare it unpaid."""
+
+    def find_hot_orders() -> list[int]:
+        return hot_key_hashes(successful_payments(sample_of(read_table(spark, data_dir, MESSAGES))), ["order_id"])
+
     folder = output_folder(spark, "payment_matches", output)
-    backlog = read_messages(spark, data_dir)
-    hot_orders = remembered(
-        spark, f"{folder}/hot_orders", lambda: hot_key_hashes(successful_payments(sample_of(backlog)), ["order_id"])
-    )
+    hot_orders = remembered(spark, f"{folder}/hot_orders", find_hot_orders)
     messages = stream_backlog(spark, data_dir)
-    drain(match_payments(messages, f"{folder}/outcomes", f"{folder}/checkpoint", allowed_lateness, grace, hot_orders))
+    match_payments(messages, f"{folder}/outcomes", f"{folder}/checkpoint", allowed_lateness, grace, hot_orders).drain()
+
     outcomes = scan_output(spark, f"{folder}/outcomes", OUTCOMES.schema).select(*OUTCOMES.columns)
-    return outcomes.unionByName(replace_folder(never_paid(backlog, outcomes), f"{folder}/unpaid_at_end"))
+    unpaid = replace_folder(never_paid(read_messages(spark, data_dir), outcomes), f"{folder}/unpaid_at_end")
+    return outcomes.unionByName(unpaid)

@@ -6,29 +6,32 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sluicebox.defaults import BURST_ORDERS, FRESHNESS_LIMIT
 from sluicebox.functions.status import is_swapped_shop, status_score
 from sluicebox.functions.times import MINUTE, interval, older_than
-from sluicebox.operators.changes import delivered_changes, is_delete, is_insert, newest, possible_inserts
-from sluicebox.operators.envelopes import after_images, decode_envelope, flatten_envelope, on_topics, wire_type
+from sluicebox.operators.changes import delivered_changes, inserted_rows, is_delete, is_insert, newest
+from sluicebox.operators.envelopes import decode_envelope, flatten_envelope, on_topics, wire_type
 from sluicebox.operators.timing import created_second
 from sluicebox.registry import job
 from sluicebox.schemas import ID, ORDERS, TEXT
 from sluicebox.sinks.keyed_table import KeyedTable
 from sluicebox.sources.messages import stream_backlog
-from sluicebox.streaming.running import drain, each_batch
+from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.streaming.state import bound_lateness, drop_redeliveries
 from sluicebox.workspace import output_folder
 
 
 def bursts_so_far(messages: DataFrame, lateness: timedelta | None, min_orders: int = BURST_ORDERS) -> DataFrame:
     """The running count of each second in which at least ``min_orders`` different orders were placed."""
-    inserts = after_images(possible_inserts(messages), ORDERS, ["order_id", "created_at"]).where(is_insert())
-    placed = bound_lateness(inserts.select("order_id", created_second(), "msg_offset").dropna(), "second_start", lateness)
-    counts = drop_redeliveries(placed, ["order_id", "second_start"]).groupBy("second_start").agg(F.count("*").alias("orders"))
-    return counts.where(F.col("orders") >= min_orders)
+    inserts = inserted_rows(messages, ORDERS, ["order_id", "created_at"])
+    placed = bound_lateness(inserts.select("order_id", created_second(), "msg_offset"), "second_start", lateness)
+    return (
+        drop_redeliveries(placed, ["order_id", "second_start"])
+        .groupBy("second_start")
+        .agg(F.count("*").alias("orders"))
+        .where(F.col("orders") >= min_orders)
+    )
 
 
 @job
@@ -81,7 +84,7 @@ def sliding_defect_rate_stream(
 
 def _upsert_backlog(stream: DataFrame, key: str, folder: str) -> DataFrame:
     table = KeyedTable(stream.sparkSession, f"{folder}/table", dict(stream.dtypes), [key])
-    drain(each_batch(stream, table.merge, f"{folder}/checkpoint"))
+    each_batch(stream, table.merge, f"{folder}/checkpoint").drain()
     return table.read()
 
 
@@ -89,7 +92,7 @@ def regression_alerts(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, {"order_id": ID, "lsn": "bigint", "status": TEXT, "peak_score": "int"}, ["order_id"])
 
 
-def watch_regressions(messages: DataFrame, alerts: KeyedTable, checkpoint: str) -> DataStreamWriter:
+def watch_regressions(messages: DataFrame, alerts: KeyedTable, checkpoint: str) -> Stream:
     """Raise, update and clear the alerts of the orders that each batch touches.
 
     The state holds an order's peak and its change with the greatest lsn, so a message that is
@@ -112,5 +115,5 @@ def regressed_orders_stream(spark: SparkSession, data_dir: str, *, output: str |
     """Keep a list of the orders whose status has fallen back. Recovering, cancelling or deleting one clears it."""
     folder = output_folder(spark, "regressions", output)
     alerts = regression_alerts(spark, f"{folder}/alerts")
-    drain(watch_regressions(stream_backlog(spark, data_dir), alerts, f"{folder}/checkpoint"))
+    watch_regressions(stream_backlog(spark, data_dir), alerts, f"{folder}/checkpoint").drain()
     return alerts.read()

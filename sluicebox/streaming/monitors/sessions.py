@@ -12,20 +12,19 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from sluicebox.defaults import DOUBLE_SUBMISSION_GAP
 from sluicebox.functions.conditions import holds
 from sluicebox.functions.times import period_number, shifted
-from sluicebox.operators.changes import is_insert, possible_inserts
-from sluicebox.operators.envelopes import after_images
+from sluicebox.operators.changes import inserted_rows
+from sluicebox.operators.frames import named
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.sequences import Sequences, last_before, max_before
 from sluicebox.registry import job
 from sluicebox.schemas import ID, ORDERS, TIME
 from sluicebox.sinks.keyed_table import KeyedTable
 from sluicebox.sources.messages import stream_backlog
-from sluicebox.streaming.running import drain, each_batch
+from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.streaming.state import bound_lateness, drop_redeliveries
 from sluicebox.workspace import cached, output_folder
 
@@ -48,19 +47,17 @@ def track_sessions(
     checkpoint: str,
     lateness: timedelta | None,
     gap: timedelta = DOUBLE_SUBMISSION_GAP,
-) -> DataStreamWriter:
+) -> Stream:
     """Keep the sessions current. A submission belongs to one if it is at most ``gap`` from any other in it."""
-    inserts = after_images(possible_inserts(messages), ORDERS, _SUBMISSION).where(is_insert()).select(*_SUBMISSION, "msg_offset").dropna()
 
     def extend(submissions: DataFrame, batch_id: int) -> None:
         with cached(_fragments(submissions, gap)) as fragments:
             neighbours = _sessions_near(sessions.read(before=batch_id), fragments, gap)
-            pieces = fragments.withColumn("stored", F.lit(False)).unionByName(neighbours.withColumn("stored", F.lit(True)))
-            with cached(pieces):
+            with cached(fragments.unionByName(neighbours)) as pieces:
                 sessions.merge(_joined_up(pieces, gap), batch_id, delete_when=F.col("absorbed"))
 
-    submissions = drop_redeliveries(bound_lateness(inserts, "created_at", lateness), _SUBMISSION)
-    return each_batch(submissions, extend, checkpoint, "append")
+    inserts = bound_lateness(inserted_rows(messages, ORDERS, _SUBMISSION), "created_at", lateness)
+    return each_batch(drop_redeliveries(inserts, _SUBMISSION), extend, checkpoint, "append")
 
 
 def _session_of_pieces() -> list[Column]:
@@ -70,18 +67,22 @@ def _session_of_pieces() -> list[Column]:
 
 def _fragments(submissions: DataFrame, gap: timedelta) -> DataFrame:
     """A customer's submissions within one period as long as the gap, which are sure to share a session."""
-    alone = submissions.selectExpr(
-        "customer_id", "created_at AS first_at", "created_at AS last_at", "1L AS submissions", "order_id AS min_order_id"
+    created_at = F.col("created_at")
+    alone = named(first_at=created_at, last_at=created_at, submissions=F.lit(1), min_order_id=F.col("order_id"))
+    return (
+        submissions.select("customer_id", *alone)
+        .groupBy("customer_id", period_number("first_at", gap))
+        .agg(*_session_of_pieces())
+        .selectExpr(*_SESSION, "false AS stored")
     )
-    return alone.groupBy("customer_id", period_number("first_at", gap)).agg(*_session_of_pieces()).select(*_SESSION)
 
 
 def _sessions_near(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
     reach = fragments.groupBy("customer_id").agg(
         shifted(F.min("first_at"), -gap).alias("since"), shifted(F.max("last_at"), gap).alias("until")
     )
-    near = lookup(stored, reach, "customer_id", keys_like=fragments).where("last_at >= since AND first_at <= until")
-    return near.select(*_SESSION)
+    near = lookup(stored, reach, "customer_id", keys_like=stored).where("last_at >= since AND first_at <= until")
+    return near.selectExpr(*_SESSION, "true AS stored")
 
 
 def _joined_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
@@ -114,5 +115,5 @@ def double_submission_sessions_stream(
     """Group each customer's rapid-fire orders into incidents. They are only reported; no order is removed."""
     folder = output_folder(spark, "submission_sessions", output)
     sessions = session_table(spark, f"{folder}/sessions")
-    drain(track_sessions(stream_backlog(spark, data_dir), sessions, f"{folder}/checkpoint", allowed_lateness, gap))
+    track_sessions(stream_backlog(spark, data_dir), sessions, f"{folder}/checkpoint", allowed_lateness, gap).drain()
     return incidents(sessions)

@@ -1,30 +1,50 @@
-"""Attaching sinks to streams, and running them over a backlog."""
+"""Attaching sinks to streams, and running them for good or over a backlog."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sluicebox.session import overridden, state_store_settings
+
 BatchSink = Callable[[DataFrame, int], None]
 
+_starting = Lock()
 
-def each_batch(stream: DataFrame, sink: BatchSink, checkpoint: str, mode: str = "update") -> DataStreamWriter:
-    """Hand every micro-batch to ``sink``. After a failure a batch comes again, so the sink must be repeatable."""
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
 
+@dataclass(frozen=True)
+class Stream:
+    """A stream with its sink and checkpoint, ready to be run once."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+        """Run until stopped. The query keeps the ``settings``, while the session goes back to its own."""
+        with _starting, overridden(self.spark, {**state_store_settings(self.spark), **(settings or {})}):
+            return self.writer.start()
 
-def appending(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Append the stream to a Parquet folder, whose commit log shows Spark's readers each row exactly once."""
-    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+    def drain(self) -> StreamingQuery:
+        """Process all that has arrived since the checkpoint, then stop."""
+        query = Stream(self.spark, self.writer.trigger(availableNow=True)).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return query
+
+
+def each_batch(rows: DataFrame, sink: BatchSink, checkpoint: str, mode: str = "update") -> Stream:
+    """Hand every micro-batch to ``sink``. After a failure a batch comes again, so the sink must be repeatable."""
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return Stream(rows.sparkSession, writer.foreachBatch(sink))
 
 
-def drain(writer: DataStreamWriter) -> StreamingQuery:
-    """Process all that has arrived since the checkpoint, then stop."""
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    return query
+def appending(rows: DataFrame, path: str, checkpoint: str) -> Stream:
+    """Append the rows to a Parquet folder, whose commit log shows Spark's readers each of them exactly once."""
+    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+    return Stream(rows.sparkSession, writer)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sluicebox import schemas
 from sluicebox.functions.times import epoch_micros, epoch_millis
 from sluicebox.schemas import MESSAGES, ORDERS, Table
-from sluicebox.session import BACKLOG_BATCH_BYTES_SETTING, MIN_RUN_ROWS_SETTING, overridden
+from sluicebox.session import BACKLOG_BATCH_BYTES_SETTING, MIN_RUN_ROWS_SETTING, STATE_ON_DISK, overridden
 from sluicebox.sources.messages import ArchiveSource
 
+RECENTLY = datetime(2024, 1, 1, 11, 59)
 STORED_TABLES = [each for each in vars(schemas).values() if isinstance(each, Table) and each is not schemas.DELIVERIES]
 
 _ARROW_TYPES = {
@@ -27,27 +28,23 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
-    "timestamp": pa.timestamp("us"),
     "decimal(10,2)": pa.decimal128(10, 2),
 }
 
 
-@contextmanager
-def large_input_settings(spark: SparkSession) -> Iterator[None]:
+def large_input_settings(spark: SparkSession) -> AbstractContextManager:
     """Make small inputs take the paths of large ones, in a session whose time zone is not UTC.
 
-    Nothing is broadcast, sequences are cut, and a backlog is streamed one file at a time.
+    Nothing is broadcast, sequences are cut, state is on disk, and a backlog is streamed one file at a time.
     """
     settings = {
+        **STATE_ON_DISK,
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         MIN_RUN_ROWS_SETTING: "2",
         BACKLOG_BATCH_BYTES_SETTING: "1",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    with ExitStack() as stack:
-        for setting, value in settings.items():
-            stack.enter_context(overridden(spark, setting, value))
-        yield
+    return overridden(spark, settings)
 
 
 def at(time: str) -> datetime:
@@ -55,15 +52,14 @@ def at(time: str) -> datetime:
     return datetime.fromisoformat(f"2024-01-01 {time}")
 
 
-def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
+def arrow_table(table: Table, rows: Iterable[dict], zone: str | None = None) -> pa.Table:
     """The rows in the table's columns. Those that a row leaves out are null."""
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+    types = {**_ARROW_TYPES, "timestamp": pa.timestamp("us", zone)}
+    return pa.Table.from_pylist(list(rows), pa.schema({name: types[kind] for name, kind in table.columns.items()}))
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
-    stored = arrow_table(table, numbered(rows) if table is MESSAGES else rows)
-    in_utc = {field.name: pa.timestamp("us", "UTC") if pa.types.is_timestamp(field.type) else field.type for field in stored.schema}
-    return spark.createDataFrame(stored.cast(pa.schema(in_utc)), table.schema)
+    return spark.createDataFrame(arrow_table(table, numbered(rows) if table is MESSAGES else rows, "UTC"), table.schema)
 
 
 def write_tables(folder: Path, **rows: Sequence[dict]) -> str:
@@ -95,15 +91,17 @@ def on_wire(row: dict | None) -> dict | None:
     return row and {name: encoded(value) for name, value in row.items()}
 
 
-def raw_message(value: bytes | None, topic: str = ORDERS.topic, arrived: datetime = at("11:59"), key: bytes | None = None) -> dict:
-    return {"msg_key": key, "msg_value": value, "topic": topic, "msg_partition": 0, "msg_timestamp": arrived, "timestamp_type": 0}
+def raw_message(value: bytes | None, topic: str = ORDERS.topic, arrived: datetime = RECENTLY, **record) -> dict:
+    defaults = {"msg_partition": 0, "timestamp_type": 0}
+    return {**defaults, "msg_value": value, "topic": topic, "msg_timestamp": arrived, **record}
 
 
-def change(table: Table, op: str, lsn: int, arrived: datetime = at("11:59"), **row) -> dict:
+def change(table: Table, op: str, lsn: int, arrived: datetime = RECENTLY, **row) -> dict:
     """A well-formed message with ``row`` as its image, committed as it arrives."""
     images = {"before": None, "after": None, "before" if op == "d" else "after": on_wire(row)}
     envelope = {**images, "source": {"lsn": lsn, "ts_ms": epoch_millis(arrived)}, "op": op}
-    return raw_message(json.dumps(envelope).encode(), table.topic, arrived, json.dumps({table.key: row[table.key]}).encode())
+    key = json.dumps({table.key: row[table.key]}).encode()
+    return raw_message(json.dumps(envelope).encode(), table.topic, arrived, msg_key=key)
 
 
 class Archive:
@@ -115,7 +113,8 @@ class Archive:
         folder.mkdir(parents=True)
 
     def deliver(self, *messages: dict) -> None:
-        pq.write_table(arrow_table(MESSAGES, numbered(messages, self._messages)), self.folder / f"{self._files}.parquet")
+        records = arrow_table(MESSAGES, numbered(messages, self._messages))
+        pq.write_table(records, self.folder / f"{self._files}.parquet")
         self._files += 1
         self._messages += len(messages)
 

@@ -22,8 +22,9 @@ def query(data_dir: str | Path, statement: str) -> pa.Table:
 def fetched(rows: DataFrame | pa.Table) -> pa.Table:
     """The rows with their times as UTC without a zone."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    plain = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
-    return table.cast(pa.schema(plain))
+    naive = pa.timestamp("us")
+    types = {field.name: naive if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
+    return table.cast(pa.schema(types))
 
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:

@@ -29,15 +29,17 @@ _ID_RANGES = {
     "category_id": 6,
 }
 _CHANGES = {ORDERS: 1200, ORDER_ITEMS: 700, PAYMENTS: 1500, PRODUCTS: 80, DELIVERIES: 150}
-_THRESHOLDS = [at(time) for time in ("00:00", "09:50", "10:00", "10:30", "11:00", "11:03", "11:30", "11:50", "11:55", "11:58", "12:00")]
-_NUDGES = [timedelta(microseconds=step) for step in (0, 0, 0, 1, -1, 1000, -1000, 1_000_000, 1_000_001, 2_000_001, -1_000_000)]
-_ORDER_STATUSES = ["PENDING", "SHIPPED", "DELIVERED"] * 3 + ["CANCELLED", "shipped", " PENDING ", "", "pendıng", "x" * 21]
+_THRESHOLDS = [at(time) for time in "00:00 09:50 10:00 10:30 11:00 11:03 11:30 11:50 11:55 11:58 12:00".split()]
+_NUDGES = [timedelta(microseconds=step) for step in (0, 0, 0, 1, -1, 1000, -1000, 1000000, 1000001, 2000001, -1000000)]
+_STRAY_STATUSES = ["CANCELLED", "shipped", " PENDING ", "", "pendıng", "x" * 21]
+_ORDER_STATUSES = ["PENDING", "SHIPPED", "DELIVERED"] * 3 + _STRAY_STATUSES
 _PAYMENT_STATUSES = ["SUCCESS"] * 8 + ["FAILED", "success", "SUCCESS ", "REFUNDED"]
-_AMOUNTS = [Decimal(text) for text in ("1.00", "1.00", "1.01", "0.99", "2.00", "2.00", "0.00", "-3.50", "19.99", "99999999.99")]
+_AMOUNTS = [Decimal(text) for text in "1.00 1.00 1.01 0.99 2.00 2.00 0.00 -3.50 19.99 99999999.99".split()]
 _NAMES = ["", "  ", "Mo", " Ana  de la\tCruz ", 'The "Ö" \\ 店', "UNKNOWN", "😀" * 50, "y" * 51, "A " + "z" * 101]
+_ADDRESSES = ["m{}@example.org", " M{}@Example.org", "é{}@x", "É{}@x", "none", "@" * 101]
 _ILL_TYPED = ["7", 1.5, True, [1], {"order_id": 1}, "", 2**70]
 _ODD_MONEY = ["NaN", "12,50", "", "123456789012.00", "1.005", "-0.005", "99999999.995", 2, 1.25, True, {"cents": 1}]
-_NOT_ENVELOPES = [None, b"", b"[]", b"null", b"7", b"plain text", b'{"op":"\xff"}', b'{"op":"c"} {"op":"c"}', b"{'op':'c'}"]
+_NOT_ENVELOPES = [None, b"", b"[]", b"null", b"7", b"plain text", b'{"op":"\xff"}', b'{"op":"c"} {}', b"{'op':'c'}"]
 
 
 def write_hostile_marketplace(folder: Path, seed: int = 1) -> str:
@@ -49,8 +51,10 @@ class _Marketplace(random.Random):
         keyed = (ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, schemas.INVENTORY, schemas.CUSTOMERS, schemas.LEGACY_ORDERS)
         tables = {table.name: self.export(table) for table in keyed}
         for table in (schemas.CATEGORIES, schemas.LEGACY_CUSTOMERS):
-            tables[table.name] = [{**row, "name": row["name"] or "", "email": row.get("email") or ""} for row in self.export(table)]
-        tables["shops"] = [{"shop_id": shop, "name": self.value(schemas.SHOPS, "name")} for shop in (1, 2, 3, 4, 50, 999)]
+            rows = self.export(table)
+            tables[table.name] = [{**row, "name": row["name"] or "", "email": row.get("email") or ""} for row in rows]
+        shops = (1, 2, 3, 4, 50, 999)
+        tables["shops"] = [{"shop_id": shop, "name": self.value(schemas.SHOPS, "name")} for shop in shops]
         return {**tables, SILVER.name: list(self.versions()), schemas.MESSAGES.name: self.messages()}
 
     def sometimes(self, share: float) -> bool:
@@ -68,7 +72,7 @@ class _Marketplace(random.Random):
         if column in _ID_RANGES:
             return 1 if self.sometimes(0.33) else self.randint(0, _ID_RANGES[column])
         if column == "email":
-            return self.choice(["m{}@example.org", " M{}@Example.org", "é{}@x", "É{}@x", "none", "@" * 101]).format(self.randrange(15))
+            return self.choice(_ADDRESSES).format(self.randrange(15))
         choices = {
             "shop_id": [1, 1, 1, 2, 3, 50, 51, 0, 999],
             "status": _PAYMENT_STATUSES if table is PAYMENTS else _ORDER_STATUSES,
@@ -125,20 +129,24 @@ class _Marketplace(random.Random):
                 envelope[self.choice(list(envelope))] = self.choice([None, "C", 4, [], {}])
             yield key, envelope
 
+    def delivery(self, table: Table, key: int | None, envelope: dict) -> dict:
+        style = {"separators": self.choice([(",", ":"), None]), "ensure_ascii": self.sometimes(0.5)}
+        value = json.dumps(envelope, sort_keys=self.sometimes(0.5), **style).encode()
+        if self.sometimes(0.04):
+            value = self.choice([*_NOT_ENVELOPES, value[:-1], value[: len(value) // 2]])
+        label = json.dumps({table.key: key}, **style).encode()
+        if self.sometimes(0.04):
+            label = self.choice([None, b"1", b'{"id":1}', json.dumps({table.key: str(key)}).encode(), label[:-1]])
+        topic = self.choice([table.topic.upper(), "heartbeat"]) if self.sometimes(0.02) else table.topic
+        arrived = self.choice([at("10:30"), at("11:00"), at("11:55"), at("12:50")]) + self.choice(_NUDGES)
+        return raw_message(value, topic, arrived, msg_key=label, msg_partition=self.choice([0, 0, 1, 5]))
+
     def messages(self) -> list[dict]:
-        messages = []
-        for table in _CHANGES:
-            for key, envelope in self.envelopes(table):
-                for _ in range(self.choice([1, 1, 1, 1, 2, 3])):
-                    style = {"separators": self.choice([(",", ":"), None]), "ensure_ascii": self.sometimes(0.5)}
-                    value = json.dumps(envelope, sort_keys=self.sometimes(0.5), **style).encode()
-                    if self.sometimes(0.04):
-                        value = self.choice([*_NOT_ENVELOPES, value[:-1], value[: len(value) // 2]])
-                    label = json.dumps({table.key: key}, **style).encode()
-                    if self.sometimes(0.04):
-                        label = self.choice([None, b"1", b'{"id":1}', json.dumps({table.key: str(key)}).encode(), label[:-1]])
-                    topic = self.choice([table.topic.upper(), "heartbeat"]) if self.sometimes(0.02) else table.topic
-                    arrived = self.choice([at("10:30"), at("11:00"), at("11:55"), at("12:50")]) + self.choice(_NUDGES)
-                    messages.append({**raw_message(value, topic, arrived, label), "msg_partition": self.choice([0, 0, 1, 5])})
+        messages = [
+            self.delivery(table, key, envelope)
+            for table in _CHANGES
+            for key, envelope in self.envelopes(table)
+            for _ in range(self.choice([1, 1, 1, 1, 2, 3]))
+        ]
         self.shuffle(messages)
         return messages

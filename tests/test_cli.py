@@ -24,9 +24,10 @@ def test_job_parameters_are_options(spark, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/result"), "order_id") == [(1,)]
 
 
-@pytest.mark.parametrize(("clock", "status", "line"), [("12:00", 0, "PASS no_late_arrival"), ("12:30", 1, "FAIL no_late_arrival")])
-def test_models_fail_the_run_if_a_data_test_fails(tmp_path, capsys, clock, status, line):
-    silver = write_tables(tmp_path / "tables", orders_cleansed=[{"order_id": 1, "shop_id": 1, "created_at": at("11:59")}])
+@pytest.mark.parametrize(("clock", "status", "verdict"), [("12:00", 0, "PASS"), ("12:30", 1, "FAIL")])
+def test_models_fail_the_run_if_a_data_test_fails(tmp_path, capsys, clock, status, verdict):
+    order = {"order_id": 1, "shop_id": 1, "created_at": at("11:59")}
+    silver = write_tables(tmp_path / "tables", orders_cleansed=[order])
     arguments = ["--silver", f"{silver}/orders_cleansed.parquet", "--output", f"{tmp_path}/models"]
     assert main(["models", *arguments, "--clock", f"2024-01-01 {clock}"]) == status
-    assert line in capsys.readouterr().out
+    assert f"{verdict} no_late_arrival" in capsys.readouterr().out

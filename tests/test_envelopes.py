@@ -121,13 +121,14 @@ def test_the_greatest_lsn_decides_whatever_arrives_last(spark):
 
 def test_no_spelling_of_an_insert_is_filtered_out_early(spark):
     values = [b'{"op":"c"}', b'{"op" : "c"}', b'{"op":"\\u0063"}', b'{"op":"u"}']
-    assert tuples(possible_inserts(frame(spark, MESSAGES, map(raw_message, values))), "msg_offset") == [(0,), (1,), (2,)]
+    messages = frame(spark, MESSAGES, map(raw_message, values))
+    assert tuples(possible_inserts(messages), "msg_offset") == [(0,), (1,), (2,)]
 
 
 def test_dead_letters_keep_their_bytes(spark):
     healthy = change(ORDERS, "c", 1, order_id=7, created_at=at("11:00"))
     misrouted = {**healthy, "msg_key": json.dumps({"order_id": 8}).encode()}
-    garbled = raw_message(b"\xff\x00\xfe", key=b"\x80")
+    garbled = raw_message(b"\xff\x00\xfe", msg_key=b"\x80")
     kept = records(dead_letters(frame(spark, MESSAGES, [healthy, misrouted, garbled, raw_message(None)])))
     assert {row["reason"]: (row["msg_key"], row["msg_value"]) for row in kept} == {
         "KEY_MISMATCH": (misrouted["msg_key"], healthy["msg_value"]),

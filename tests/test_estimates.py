@@ -22,7 +22,7 @@ def exact(data_dir, view, columns, condition="true"):
 def test_delay_quantiles(spark, data_dir):
     delays = defaultdict(list)
     known = "key_name IS NOT NULL AND commit_ms IS NOT NULL"
-    for topic, delay in exact(data_dir, "envelopes", "topic, epoch_ms(date_trunc('ms', msg_timestamp)) - commit_ms", known):
+    for topic, delay in exact(data_dir, "envelopes", "topic, epoch_us(msg_timestamp) // 1000 - commit_ms", known):
         delays[topic].append(delay)
 
     report = records(arrival_delay_quantiles(spark, data_dir))

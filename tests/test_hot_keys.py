@@ -56,8 +56,8 @@ def test_measures_equal_plain_windows(skewed):
 
 
 def test_measures_reach_across_runs_that_a_filter_emptied(skewed):
-    rare = F.col("id") % 3000 == 0
-    measured = Sequences.of(skewed, ["key"], ["id"]).where(rare).measure(before=previous_row("id"), after=next_row("id"))
+    rare = Sequences.of(skewed, ["key"], ["id"]).where(F.col("id") % 3000 == 0)
+    measured = rare.measure(before=previous_row("id"), after=next_row("id"))
     kept = list(range(0, ROWS, 3000))
     neighbours = measured.rows.selectExpr("id", "before.id AS before", "after.id AS after")
     assert tuples(neighbours) == list(zip(kept, [None, *kept], [*kept[1:], None]))
@@ -65,7 +65,7 @@ def test_measures_reach_across_runs_that_a_filter_emptied(skewed):
 
 @pytest.mark.parametrize("partitions", ["16", "8000"])
 def test_no_run_holds_much_of_a_hot_key(spark, skewed, partitions):
-    with overridden(spark, "spark.sql.shuffle.partitions", partitions):
+    with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
         runs = Sequences.of(skewed, ["key"], ["position", "id"]).runs
     assert runs.groupBy("key", RUN).count().agg(F.max("count")).first()[0] < ROWS / 16
 
@@ -78,7 +78,7 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
 
 
 def test_lookup_gives_no_task_much_of_a_hot_key(spark, skewed):
-    with overridden(spark, "spark.sql.shuffle.partitions", "32"), overridden(spark, "spark.sql.adaptive.enabled", "false"):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         joined = lookup(skewed, spark.range(5000).toDF("key"), "key")
         assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < ROWS / 10
 

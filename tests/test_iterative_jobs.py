@@ -31,9 +31,9 @@ def test_stock_allocation(spark, data_dir):
 
 
 def test_identity_clusters(spark, data_dir):
-    accounts = query(data_dir, "SELECT customer_id, email FROM (FROM customers UNION ALL BY NAME FROM legacy_customers)")
+    accounts = query(data_dir, "FROM customers UNION ALL BY NAME FROM legacy_customers")
     first_holders, links = {}, []
-    for account, email in tuples(accounts):
+    for account, email in tuples(accounts, "customer_id", "email"):
         address = (email or "").strip(" ").encode().lower()
         links.append((account, first_holders.setdefault(address, account) if b"@" in address else account))
     expected = [(account, members[0], len(members)) for members in clusters(links) for account in members]
@@ -66,7 +66,8 @@ def test_clipping_uncovers_spike_after_spike_and_compares_exactly(spark):
     }
     hourly = [(product, hour, units) for product, sales in products.items() for hour, units in enumerate(sales)]
     found = tuples(clipped_hours(spark.createDataFrame(hourly, "product_id string, hour_start int, units bigint"), 3))
-    assert found == sorted((name, *spike) for name, sales in products.items() for spike in spikes(dict(enumerate(sales))))
+    expected = [(name, *spike) for name, sales in products.items() for spike in spikes(dict(enumerate(sales)))]
+    assert found == sorted(expected)
     assert {product for product, *_ in found} == {"ladder", "just beyond"}
 
 

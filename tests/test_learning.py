@@ -43,8 +43,8 @@ def test_every_later_order_gets_its_label_and_a_probability(spark, data_dir):
 
 
 def test_risk_beats_order_size_and_the_base_rate(spark, sample_dir):
-    orders = query(sample_dir, LABELLED_ORDERS).to_pandas().set_index("order_id")
-    later = orders[orders.held_out].assign(risk=fetched(unpaid_risk_model(spark, sample_dir)).to_pandas().set_index("order_id").risk)
+    orders = query(sample_dir, LABELLED_ORDERS).to_pandas()
+    later = orders.merge(fetched(unpaid_risk_model(spark, sample_dir)).to_pandas())
     assert area_under_roc(later.risk, later.unpaid) > area_under_roc(later.units, later.unpaid)
     assert log_loss(later.risk, later.unpaid) < log_loss(orders[~orders.held_out].unpaid.mean(), later.unpaid)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from sluicebox.operators.envelopes import after_images
+from sluicebox.plans.changelog.state import apply_order_changes
 from sluicebox.plans.integrity.cascade import cascade_quarantine
 from sluicebox.plans.integrity.migration import migrate_legacy_customers
 from sluicebox.plans.layers.quarantine import replay_quarantine
+from sluicebox.plans.messages.delivery import compact_change_topics
 from sluicebox.schemas import ORDERS
 from tests.building import at, write_tables
-from tests.comparing import tuples
+from tests.comparing import assert_same, tuples
 
 
 def test_the_cascade_splits_each_table_into_remaining_and_withheld_rows(spark, tmp_path):
@@ -22,7 +24,7 @@ def test_the_cascade_splits_each_table_into_remaining_and_withheld_rows(spark, t
             {"order_item_id": 2, "order_id": 1, "product_id": 2},
             {"order_item_id": 3, "order_id": 2, "product_id": 2},
         ],
-        payments=[{"payment_id": 1, "order_id": 1}, {"payment_id": 2, "order_id": 2}, {"payment_id": 3, "order_id": 404}],
+        payments=[{"payment_id": payment, "order_id": order} for payment, order in [(1, 1), (2, 2), (3, 404)]],
     )
     cascade_quarantine(spark, data_dir, output=f"{tmp_path}/out")
 
@@ -47,7 +49,8 @@ def test_migrated_customers_are_added_or_set_aside(spark, tmp_path):
         legacy_customers=[{"customer_id": account, "name": name, "email": ""} for account, name in names.items()],
     )
     migrate_legacy_customers(spark, data_dir, output=f"{tmp_path}/out")
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/customers")) == [(1, "Mo", None, None), (2, "Ana", "de la Cruz", "")]
+    customers = spark.read.parquet(f"{tmp_path}/out/customers")
+    assert tuples(customers) == [(1, "Mo", None, None), (2, "Ana", "de la Cruz", "")]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine"), "customer_id", "first_name") == [(3, "x" * 51)]
 
 
@@ -62,7 +65,12 @@ def test_released_orders_become_messages_once(spark, tmp_path):
         replay_quarantine(spark, data_dir, output=f"{tmp_path}/out")
 
     columns = ["order_id", "shop_id", "created_at"]
-    released = after_images(spark.read.parquet(f"{tmp_path}/out/released").select("topic", "msg_value"), ORDERS, columns)
-    assert tuples(released, *columns) == [(1, 7, at("10:30"))]
+    released = spark.read.parquet(f"{tmp_path}/out/released").select("topic", "msg_value")
+    assert tuples(after_images(released, ORDERS, columns), *columns) == [(1, 7, at("10:30"))]
     remaining = spark.read.parquet(f"{tmp_path}/out/quarantine")
     assert tuples(remaining, "order_id", "outcome") == [(2, "NO_VALID_SHOP"), (3, "STILL_LATE")]
+
+
+def test_compacted_topics_give_the_same_current_orders(spark, hostile_dir, tmp_path):
+    compact_change_topics(spark, hostile_dir, output=f"{tmp_path}/cdc_messages.parquet")
+    assert_same(apply_order_changes(spark, str(tmp_path)), apply_order_changes(spark, hostile_dir))

@@ -105,7 +105,8 @@ def test_curated_model(orders):
 def test_rejected_model_leaves_a_gap_unless_it_is_exhaustive(orders):
     rejected = {order_id: case.core for order_id, case in CASES.items() if case.core}
     assert reasons(rejected_orders(orders, AS_OF)) == rejected
-    assert reasons(rejected_orders(orders, AS_OF, exhaustive=True)) == {**rejected, 12: "OTHER_ERROR", 13: "OTHER_ERROR"}
+    gap = {12: "OTHER_ERROR", 13: "OTHER_ERROR"}
+    assert reasons(rejected_orders(orders, AS_OF, exhaustive=True)) == rejected | gap
 
 
 def test_data_tests_find_what_the_curated_model_lets_through(orders, tmp_path):

@@ -17,7 +17,7 @@ from sluicebox.streaming.ledgers.balances import PaymentBook, StockBook
 from sluicebox.streaming.ledgers.matching import OUTCOMES, match_payments
 from sluicebox.streaming.monitors.alerts import regression_alerts, watch_regressions
 from sluicebox.streaming.monitors.sessions import incidents, session_table, track_sessions
-from sluicebox.streaming.running import appending, drain
+from sluicebox.streaming.running import appending
 from tests.building import at, change, frame, write_tables
 from tests.comparing import assert_same, query, tuples
 
@@ -59,7 +59,7 @@ def test_routing_takes_a_prefix_and_an_allow_list(spark, tmp_path):
 def test_a_change_is_remembered_for_as_long_as_asked(spark, archive, checkpoint, tmp_path):
     for arrived, lsns in {"10:00": [1, 1, 2], "10:30": [1], "12:00": [3], "12:01": [1]}.items():
         archive.deliver(*(change(ORDERS, "u", lsn, at(arrived), order_id=1) for lsn in lsns))
-        drain(appending(first_deliveries(archive.stream(spark), remember=HOUR), f"{tmp_path}/out", checkpoint))
+        appending(first_deliveries(archive.stream(spark), remember=HOUR), f"{tmp_path}/out", checkpoint).drain()
     passed = tuples(spark.read.parquet(f"{tmp_path}/out"), "msg_timestamp", "lsn")
     assert passed == [(at("10:00"), 1), (at("10:00"), 2), (at("12:00"), 3), (at("12:01"), 1)]
 
@@ -70,7 +70,7 @@ def test_an_overtaken_change_does_not_reach_the_replica(spark, archive, checkpoi
     archive.deliver(*(change(PAYMENTS, "u", 10 + number, payment_id=number, status="FAILED") for number in (1, 2, 4)))
     for _ in range(2):
         replica = open_replica(export, PAYMENTS, f"{tmp_path}/replica")
-        drain(replicate(archive.stream(spark), PAYMENTS, replica, checkpoint))
+        replicate(archive.stream(spark), PAYMENTS, replica, checkpoint).drain()
         rows = tuples(replica.read(), "payment_id", "status", "lsn")
         assert rows == [(1, "SUCCESS", 20), (3, "PENDING", None), (4, "FAILED", 14)]
         forget_last_commit(checkpoint)
@@ -81,11 +81,12 @@ def test_regression_alerts_are_raised_updated_and_cleared(spark, archive, checkp
 
     def after(*changes):
         archive.deliver(*(change(ORDERS, op, lsn, order_id=order, status=status) for order, op, lsn, status in changes))
-        drain(watch_regressions(archive.stream(spark), alerts, checkpoint))
+        watch_regressions(archive.stream(spark), alerts, checkpoint).drain()
         return tuples(alerts.read(), "order_id", "status")
 
     assert after((1, "u", 10, "DELIVERED"), (2, "u", 11, "DELIVERED"), (3, "u", 12, "DELIVERED")) == []
-    assert after((1, "u", 20, "SHIPPED"), (2, "u", 21, "SHIPPED"), (3, "u", 5, "SHIPPED")) == [(1, "SHIPPED"), (2, "SHIPPED")]
+    overtaken = (3, "u", 5, "SHIPPED")
+    assert after((1, "u", 20, "SHIPPED"), (2, "u", 21, "SHIPPED"), overtaken) == [(1, "SHIPPED"), (2, "SHIPPED")]
     assert after((1, "u", 30, "PENDING"), (2, "d", 31, "SHIPPED")) == [(1, "PENDING")]
     assert after((1, "u", 40, "DELIVERED")) == []
 
@@ -94,9 +95,9 @@ def test_a_late_submission_joins_two_incidents(spark, archive, checkpoint, tmp_p
     sessions = session_table(spark, f"{tmp_path}/sessions")
 
     def after(*seconds):
-        placed = (change(ORDERS, "c", 1, order_id=each, customer_id=9, created_at=at(f"11:00:0{each}")) for each in seconds)
-        archive.deliver(*placed)
-        drain(track_sessions(archive.stream(spark), sessions, checkpoint, lateness=None))
+        orders = ({"order_id": each, "customer_id": 9, "created_at": at(f"11:00:0{each}")} for each in seconds)
+        archive.deliver(*(change(ORDERS, "c", 1, **order) for order in orders))
+        track_sessions(archive.stream(spark), sessions, checkpoint, lateness=None).drain()
         return [(first.second, last.second, count) for _, first, last, count, _ in tuples(incidents(sessions))]
 
     assert after(1, 2, 4, 5, 5, 8) == [(1, 2, 2), (4, 5, 2)]
@@ -112,7 +113,7 @@ def test_stock_follows_moved_and_deleted_lines_through_a_retry(spark, archive, c
     def after(op, lsn, line, product, quantity):
         archive.deliver(change(ORDER_ITEMS, op, lsn, order_item_id=line, product_id=product, quantity=quantity))
         book = StockBook.open(f"{tmp_path}/book", inventory, items)
-        drain(book.follow(archive.stream(spark), checkpoint))
+        book.follow(archive.stream(spark), checkpoint).drain()
         return dict(tuples(book.balances.read(), "product_id", "balance"))
 
     assert after("c", 1, line=2, product=1, quantity=50) == {1: -44, 2: 10}
@@ -126,7 +127,7 @@ def test_a_verdict_follows_lines_payments_refunds_and_deletes(spark, archive, ch
 
     def after(*messages):
         archive.deliver(*messages)
-        drain(book.follow(archive.stream(spark), checkpoint))
+        book.follow(archive.stream(spark), checkpoint).drain()
         return tuples(book.verdicts(), "total_price", "paid_amount", "verdict")
 
     payment = {"payment_id": 1, "order_id": 1, "amount": Decimal(20)}
@@ -149,7 +150,7 @@ def test_an_order_is_declared_unpaid_once_its_grace_period_is_over(spark, archiv
                 for order, time in payments
             ),
         )
-        drain(match_payments(archive.stream(spark), f"{tmp_path}/out", checkpoint, MINUTE, hot_orders=hot_orders))
+        match_payments(archive.stream(spark), f"{tmp_path}/out", checkpoint, MINUTE, hot_orders=hot_orders).drain()
         return tuples(scan_output(spark, f"{tmp_path}/out", OUTCOMES.schema), "order_id", "outcome")
 
     in_time, too_late = (1, "10:10"), (2, "10:10:00.000001")
