@@ -21,7 +21,7 @@ from sluicebox.operators.envelopes import (
     on_topics,
     wire_type,
 )
-from sluicebox.operators.frames import named, union_all
+from sluicebox.operators.frames import computed_once, named, union_all
 from sluicebox.operators.sequences import Sequences
 from sluicebox.schemas import Table
 
@@ -62,7 +62,7 @@ def keyed_envelopes(messages: DataFrame, tables: Sequence[Table], fields: Mappin
     return (
         decode_envelope(on_topics(messages, *tables), after=image, before=image, source=True)
         .withColumn("image", F.when(is_delete(), F.col("before")).otherwise(F.col("after")))
-        .withColumn("row_key", key_in(F.col("image"), tables))
+        .withColumn("row_key", computed_once(key_in(F.col("image"), tables)))
     )
 
 

@@ -21,6 +21,11 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def computed_once(costly: Column) -> Column:
+    """The value as a generator. Each filter that is pushed through a plain projection would compute it again."""
+    return F.explode(F.array(costly))
+
+
 def conform_table(
     rows: DataFrame,
     table: Table,

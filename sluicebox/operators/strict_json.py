@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.operators.frames import computed_once
+
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
 _FLAWLESS = "_frame.problem IS NULL AND _frame.closed AND size(_frame.found) = 1"
 _ONE_BARE_OBJECT = "named_struct('found', array(struct()), 'closed', true, 'problem', string(NULL))"
@@ -24,8 +26,8 @@ def with_json_object(rows: DataFrame, name: str, raw: Column, fields: str) -> Da
     well_formed = F.expr(_FLAWLESS) | (_parse_frame(F.col("_frame.problem"), "") == F.expr(_ONE_BARE_OBJECT))
     return (
         rows.withColumn("_framed", framed)
-        .withColumn("_frame", _once(_parse_frame(F.col("_framed"), fields)))
-        .withColumn(name, _once(F.when(well_formed, F.get("_frame.found", 0))))
+        .withColumn("_frame", computed_once(_parse_frame(F.col("_framed"), fields)))
+        .withColumn(name, computed_once(F.when(well_formed, F.get("_frame.found", 0))))
         .drop("_framed", "_frame")
     )
 
@@ -38,8 +40,3 @@ def _is_utf8(raw: Column) -> Column:
 
 def _parse_frame(framed: Column, fields: str) -> Column:
     return F.from_json(framed, f"found array<struct<{fields}>>, closed boolean, problem string", _OPTIONS)
-
-
-def _once(costly: Column) -> Column:
-    """The value as a generator. A filter pushed through a plain projection would compute it again."""
-    return F.explode(F.array(costly))

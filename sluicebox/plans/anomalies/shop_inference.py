@@ -29,12 +29,11 @@ def infer_swapped_shop(spark: SparkSession, data_dir: str, *, training_end: date
 
 @job
 def swapped_shop_accuracy(spark: SparkSession, data_dir: str, *, training_end: datetime = TRAINING_END) -> DataFrame:
-    """Measure how often a proposed shop is right, by how many past orders support it, to decide which to apply."""
+    """Measure how often a proposed shop is right, by the customer's loyalty to it, to decide which to apply."""
     proposals = shop_proposals(*read_tables(spark, data_dir, ORDERS, SHOPS), training_end)
-    support = F.coalesce(F.pow(F.lit(2), F.length(F.bin("support")) - 1).cast("bigint"), F.lit(0))
     is_holdout = F.col("role") == "holdout"
     correct = F.count_if(is_holdout & (F.col("shop_id") == F.col("predicted_shop_id")))
-    return proposals.groupBy(support.alias("min_support")).agg(
+    return proposals.groupBy("loyalty_percent").agg(
         F.count_if(~is_holdout).alias("repair_orders"),
         F.count_if(is_holdout).alias("holdout_orders"),
         correct.alias("correct"),
@@ -43,9 +42,11 @@ def swapped_shop_accuracy(spark: SparkSession, data_dir: str, *, training_end: d
 
 
 def shop_proposals(orders: DataFrame, shops: DataFrame, training_end: datetime) -> DataFrame:
-    """Each order to repair or to hold out with its customer's usual shop, and as ``support`` the orders placed there.
+    """Each order to repair or to hold out with its customer's usual shop.
 
-    Customers without a past get the most popular shop. Ties go to the smaller shop id.
+    Customers without a past get the most popular shop, and ties go to the smaller shop id.
+    ``loyalty_percent`` is that shop's share of the customer's orders, in steps of ten and counting
+    this order against it, so that a single past order is no certainty.
     """
     dated = orders.where(F.isnotnull("created_at") & ~is_swapped_shop()).drop("status", "updated_at")
     valid = lookup(dated, shops, "shop_id", "left_semi", keys_like=orders)
@@ -53,7 +54,8 @@ def shop_proposals(orders: DataFrame, shops: DataFrame, training_end: datetime)
 
     visits = valid.where(is_training).groupBy("customer_id", "shop_id").count()
     most_visited = F.min_by("shop_id", F.struct(-F.col("count"), "shop_id"))
-    habits = visits.groupBy("customer_id").agg(most_visited.alias("usual_shop"), F.max("count").alias("support"))
+    loyalty = F.expr("10 * (10 * max(count) DIV (sum(count) + 1))")
+    habits = visits.groupBy("customer_id").agg(most_visited.alias("usual_shop"), loyalty.alias("loyalty"))
     most_popular = visits.groupBy("shop_id").agg(F.sum("count").alias("count")).agg(most_visited).scalar()
 
     asked = valid.where(~is_training).unionByName(orders.where(is_swapped_shop()).select(*valid.columns))
@@ -62,5 +64,5 @@ def shop_proposals(orders: DataFrame, shops: DataFrame, training_end: datetime)
         F.when(is_swapped_shop(), "repair").otherwise("holdout").alias("role"),
         "shop_id",
         F.coalesce("usual_shop", most_popular).alias("predicted_shop_id"),
-        "support",
+        F.zeroifnull("loyalty").alias("loyalty_percent"),
     )

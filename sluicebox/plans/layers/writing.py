@@ -30,7 +30,7 @@ def backfill_order_layers(
     """
     orders = consolidate_orders(order_events(read_messages(spark, data_dir)), first_seen_at=F.min("msg_timestamp"))
     tagged = tag(orders, rules, F.col("first_seen_at"))
-    stored = Layers.under(output_folder(spark, "backfill", output)).replace_all(tagged)
+    stored = Layers.under(output_folder(spark, "backfilled_layers", output)).replace_all(tagged)
     return stored.select(*CONSOLIDATED_COLUMNS, "first_seen_at", "rejection_reason", "layer")
 
 
@@ -52,7 +52,7 @@ def split_order_batches(
 def compact_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write a table with only the newest version of each order, shop and window. The log stays as it is."""
     current = current_silver(read_table(spark, data_dir, SILVER))
-    return replace_folder(current, output_folder(spark, "compacted", output))
+    return replace_folder(current, output_folder(spark, "compacted_silver", output))
 
 
 def current_silver(versions: DataFrame) -> DataFrame:

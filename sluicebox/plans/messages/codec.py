@@ -73,9 +73,8 @@ def conform_item_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_payment_backfill(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the exported payments as snapshot messages, ready to backfill their topic."""
     messages = encode_envelope(read_table(spark, data_dir, PAYMENTS), PAYMENTS)
-    stored = replace_folder(
-        messages.select("payment_id", "topic", "msg_key", "msg_value"), output_folder(spark, "backfill", output)
-    )
+    folder = output_folder(spark, "payment_backfill", output)
+    stored = replace_folder(messages.select("payment_id", "topic", "msg_key", "msg_value"), folder)
     return stored.selectExpr("payment_id", "topic", "string(msg_key) AS key_json", "string(msg_value) AS value_json")
 
 
@@ -89,22 +88,24 @@ def dead_letter_messages(spark: SparkSession, data_dir: str, *, output: str | No
 
 def dead_letters(messages: DataFrame, tables: Sequence[Table] = CAPTURED_TABLES) -> DataFrame:
     """The faulty messages of the tables' topics, with the first ``reason`` that applies. Tombstones are fine."""
-    envelopes = keyed_envelopes(messages.where("msg_value IS NOT NULL"), tables, {"created_at": TIME})
-    envelopes = envelopes.select("*", *image_columns("image", {"created_at": TIME}))
-
-    # Nearly every key is spelt just as the connector spells it; only the others need parsing.
-    key_name = first_match({table.key: is_topic_of(table) for table in tables})
-    usual_key = F.concat(F.lit('{"'), key_name, F.lit('":'), "row_key", F.lit("}"))
-    unusual = differs(F.col("msg_key").cast("string"), usual_key)
-    envelopes = with_json_object(envelopes, "key", F.when(unusual, F.col("msg_key")), ddl(key_fields(tables)))
-
+    event_time = {"created_at": TIME}
+    envelopes = keyed_envelopes(messages.where("msg_value IS NOT NULL"), tables, event_time)
     timed = is_topic_of(*(table for table in tables if "created_at" in table.columns))
-    faults = {
+    unusable = {
         "CORRUPT": F.col("kind") == "corrupt",
         "BAD_OP": ~holds(F.col("op").isin(*OPS)),
         "NO_LSN": F.isnull("lsn"),
         "NO_KEY": F.isnull("row_key"),
-        "KEY_MISMATCH": unusual & differs(key_in(F.col("key"), tables), "row_key"),
-        "NO_EVENT_TIME": timed & ~is_delete() & F.isnull("created_at"),
     }
-    return envelopes.select(*MESSAGES.columns, first_match(faults).alias("reason")).where("reason IS NOT NULL")
+    # Nearly every key is spelt just as the connector spells it, so only those of suspects are parsed.
+    key_name = first_match({table.key: is_topic_of(table) for table in tables})
+    usual_key = F.concat(F.lit('{"'), key_name, F.lit('":'), "row_key", F.lit("}")).cast("binary")
+    suspects = (
+        envelopes.select("*", *image_columns("image", event_time))
+        .withColumns({"unusable": first_match(unusable), "untimed": timed & ~is_delete() & F.isnull("created_at")})
+        .where(F.isnotnull("unusable") | F.col("untimed") | differs("msg_key", usual_key))
+    )
+    keyed = with_json_object(suspects, "key", F.col("msg_key"), ddl(key_fields(tables)))
+    misrouted = {"KEY_MISMATCH": differs(key_in(F.col("key"), tables), "row_key"), "NO_EVENT_TIME": F.col("untimed")}
+    reason = F.coalesce("unusable", first_match(misrouted))
+    return keyed.select(*MESSAGES.columns, reason.alias("reason")).where("reason IS NOT NULL")

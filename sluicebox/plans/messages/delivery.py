@@ -21,14 +21,15 @@ from sluicebox.workspace import output_folder
 
 @job
 def topic_stalls(spark: SparkSession, data_dir: str, *, tolerated: timedelta = 2 * HEARTBEAT_INTERVAL) -> DataFrame:
-    """List the times when nothing arrived on a topic for longer than ``tolerated``.
+    """List the times when nothing arrived for longer than ``tolerated``, on each topic and on all of them.
 
-    A quiet table proves nothing, but silence on the heartbeat topic means that the connector had
-    stalled, and that what it sent next was late through no fault of the orders.
+    One silent topic may just be a quiet table. Silence on ``*``, which stands for all, means
+    that not even a heartbeat came: the connector had stalled, and what it sent next was late.
     """
     # No silence within one period is long enough to report, so only the ends of periods are shuffled.
     periods = (
         read_table(spark, data_dir, MESSAGES)
+        .withColumn("topic", F.explode(F.array("topic", F.lit("*"))))
         .groupBy("topic", period_number("msg_timestamp", tolerated).alias("period"))
         .agg(F.min("msg_timestamp").alias("silent_until"), F.max("msg_timestamp").alias("last_heard"))
     )

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import permutations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.conditions import first_match
-from sluicebox.operators.frames import named
 from sluicebox.registry import job
 from sluicebox.schemas import MONEY, SILVER, TIME
 from sluicebox.sources.tables import read_table
@@ -45,8 +44,7 @@ def profile_silver_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Candidate:
+class Candidate(NamedTuple):
     """A test that might be worth having. A row fails it if ``condition``, in SQL, is false."""
 
     kind: str
@@ -73,8 +71,7 @@ def suggest_checks(
         *_range_candidates(earlier, tolerance),
         *_value_candidates(earlier, tolerance),
     ]
-    trials = versions.agg(F.array(*(_trial(candidate, is_earlier) for candidate in candidates)).alias("trials"))
-    suggested = trials.select(F.inline("trials")).where(
+    suggested = _trials(versions, candidates, is_earlier).where(
         (F.col("training_rows") > 0) & (F.col("training_failures") <= tolerance * F.col("training_rows"))
     )
     return suggested.withColumn("verdict", _verdict())
@@ -107,19 +104,23 @@ def _value_candidates(training: DataFrame, tolerance: float) -> Iterator[Candida
         yield Candidate("accepted_values", name, f"{name} IN ({', '.join(map(str, values))})")
 
 
-def _trial(candidate: Candidate, is_earlier: Column) -> Column:
-    """The rows on which a candidate can be decided, and those that fail it, on both sides of the split."""
-    passes = F.expr(candidate.condition)
-    return F.struct(
-        *named(
-            kind=F.lit(candidate.kind),
-            subject=F.lit(candidate.subject),
-            condition=F.lit(candidate.condition),
-            training_rows=F.count(F.when(is_earlier, passes)),
-            training_failures=F.count_if(is_earlier & ~passes),
-            later_rows=F.count(F.when(~is_earlier, passes)),
-            later_failures=F.count_if(~is_earlier & ~passes),
-        )
+def _trials(versions: DataFrame, candidates: Sequence[Candidate], is_earlier: Column) -> DataFrame:
+    """Per candidate, the rows on which it can be decided and those that fail it, on both sides of the split."""
+    # Most rows pass and fail alike, so they are counted by pattern before the patterns are taken apart.
+    outcomes = F.array(*(F.expr(candidate.condition) for candidate in candidates))
+    patterns = versions.groupBy(is_earlier.alias("earlier"), outcomes.alias("outcomes")).count()
+    tallies = {
+        "training_rows": "earlier AND passes IS NOT NULL",
+        "training_failures": "earlier AND NOT passes",
+        "later_rows": "NOT earlier AND passes IS NOT NULL",
+        "later_failures": "NOT earlier AND NOT passes",
+    }
+    candidate = F.lit([list(candidate) for candidate in candidates])[F.col("number")]
+    return (
+        patterns.select("*", F.posexplode("outcomes").alias("number", "passes"))
+        .groupBy("number")
+        .agg(*(F.expr(f"sum(if({counted}, count, 0))").alias(name) for name, counted in tallies.items()))
+        .select(*(candidate[place].alias(name) for place, name in enumerate(Candidate._fields)), *tallies)
     )
 
 

@@ -65,7 +65,7 @@ def incremental_curated_refresh(
     output: str | None = None,
 ) -> DataFrame:
     """Bring the curated table to ``first_clock``, refresh it at ``clock``, and say what that did to each row."""
-    table = curated_table(spark, output_folder(spark, "curated", output))
+    table = curated_table(spark, output_folder(spark, "refreshed_orders", output))
     versions = read_table(spark, data_dir, SILVER)
     states = []
     for side, moment in (("old", first_clock), ("new", clock)):

@@ -11,12 +11,14 @@ from pyspark.sql import SparkSession
 MIN_RUN_ROWS_SETTING = "spark.sluicebox.minRunRows"
 BACKLOG_BATCH_BYTES_SETTING = "spark.sluicebox.backlogBatchBytes"
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = {
-    _STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Filters on time reach the Parquet statistics only with this encoding.
@@ -51,9 +53,16 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
     }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which a shuffle can be spread."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """The number of tasks to spread a shuffle over. Spark's default is too many for one machine."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return cores
+    return max(int(spark.conf.get(_PARTITIONS)), cores)
 
 
 def min_run_rows(spark: SparkSession) -> int:
@@ -66,15 +75,13 @@ def backlog_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(64 * 2**20 * spark.sparkContext.defaultParallelism)))
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """What a stream should start with, as far as the session has not chosen for itself.
 
-
-def state_store_settings(spark: SparkSession) -> dict[str, str]:
-    """On a cluster, where state can outgrow the heap, streams keep it in RocksDB unless the session says otherwise."""
-    if is_local(spark) or spark.conf.get(_STATE_PROVIDER, None):
-        return {}
-    return STATE_ON_DISK
+    A stream cannot adapt its number of partitions later, and on a cluster its state can outgrow the heap.
+    """
+    preferred = {_PARTITIONS: str(shuffle_partitions(spark)), **({} if is_local(spark) else STATE_ON_DISK)}
+    return {setting: value for setting, value in preferred.items() if spark.conf.get(setting, None) is None}
 
 
 @contextmanager

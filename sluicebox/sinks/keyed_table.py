@@ -66,7 +66,7 @@ class KeyedTable:
         """By how much one merge changed the sum of each measure, per non-null ``group`` that it touched."""
         merged = self._scan("changes", [batch_id])
         replaced = self.read(before=batch_id).join(merged, list(self.keys), "left_semi")
-        taken_out = replaced.select(group, *((-F.col(name)).alias(name) for name in measures))
+        taken_out = replaced.select(group, *((F.col(name) * F.expr("-1L")).alias(name) for name in measures))
         put_in = merged.where(~F.col(DELETED)).select(group, *measures)
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in measures)
         return put_in.unionByName(taken_out).where(F.isnotnull(group)).groupBy(group).agg(*sums)

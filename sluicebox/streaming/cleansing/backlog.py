@@ -75,7 +75,7 @@ def cleanse_orders_five_rules(
 
     An order that was rejected as unpaid moves to silver once a later message shows its payment.
     """
-    orders = cleanse_backlog(spark, data_dir, output_folder(spark, "cleansed", output), rules, clock)
+    orders = cleanse_backlog(spark, data_dir, output_folder(spark, "cleansed_extended", output), rules, clock)
     return orders.select(*ORDER_VERSION_KEY, *ORDERS.extras, "created_at", "rejection_reason", "layer")
 
 

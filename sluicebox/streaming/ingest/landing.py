@@ -109,7 +109,7 @@ def route_topics(
     )
 
 
-def first_deliveries(
+def changes_once(
     messages: DataFrame, remember: timedelta | None, tables: Sequence[Table] = CAPTURED_TABLES
 ) -> DataFrame:
     """Each change of the tables once, with its message."""
@@ -130,7 +130,7 @@ def drop_redeliveries_stream(
     whole backlog; ``remember`` bounds the state, at the price of letting later repeats through.
     """
     folder = output_folder(spark, "distinct_changes", output)
-    changes = first_deliveries(stream_backlog(spark, data_dir), remember)
+    changes = changes_once(stream_backlog(spark, data_dir), remember)
     appending(changes, f"{folder}/changes", f"{folder}/checkpoint").drain()
     return scan_output(spark, f"{folder}/changes", changes.schema).drop("msg_value", "msg_timestamp")
 

@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from sluicebox.session import overridden, state_store_settings
+from sluicebox.session import overridden, stream_settings
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -25,7 +25,7 @@ class Stream:
 
     def start(self, settings: Mapping[str, str] | None = None) -> StreamingQuery:
         """Run until stopped. The query keeps the ``settings``, while the session goes back to its own."""
-        with _starting, overridden(self.spark, {**state_store_settings(self.spark), **(settings or {})}):
+        with _starting, overridden(self.spark, {**stream_settings(self.spark), **(settings or {})}):
             return self.writer.start()
 
     def drain(self) -> StreamingQuery:

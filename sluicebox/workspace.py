@@ -83,8 +83,11 @@ def unique_name(label: str) -> str:
 
 
 def output_folder(spark: SparkSession, label: str, chosen: str | None = None) -> str:
-    """Where a job writes: the folder the caller chose, or else a new one on shared storage."""
-    return chosen or f"{shared_root(spark)}/{unique_name(label)}"
+    """Where a job writes: a folder of its own within the one the caller chose, or else a new one on shared storage.
+
+    Jobs can therefore share a chosen folder, and replacing an output touches nothing else in it.
+    """
+    return f"{chosen.rstrip('/')}/{label}" if chosen else f"{shared_root(spark)}/{unique_name(label)}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

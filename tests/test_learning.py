@@ -53,7 +53,8 @@ def test_risk_is_the_same_however_the_work_is_split_and_from_the_saved_model(spa
     first = tuples(unpaid_risk_model(spark, sample_dir, output=str(tmp_path)), "order_id", "risk")
     with large_input_settings(spark):
         assert tuples(unpaid_risk_model(spark, sample_dir), "order_id", "risk") == first
-    rescored = with_risk(order_factors(*read_tables(spark, sample_dir, ORDERS, ORDER_ITEMS)), str(tmp_path))
+    orders = order_factors(*read_tables(spark, sample_dir, ORDERS, ORDER_ITEMS))
+    rescored = with_risk(orders, f"{tmp_path}/unpaid_risk_model")
     assert set(first) <= set(tuples(rescored, "order_id", "risk"))
 
 

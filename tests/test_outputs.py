@@ -7,6 +7,7 @@ from sluicebox.plans.changelog.state import apply_order_changes
 from sluicebox.plans.integrity.cascade import cascade_quarantine
 from sluicebox.plans.integrity.migration import migrate_legacy_customers
 from sluicebox.plans.layers.quarantine import replay_quarantine
+from sluicebox.plans.layers.writing import compact_silver
 from sluicebox.plans.messages.delivery import compact_change_topics
 from sluicebox.schemas import ORDERS
 from tests.building import at, write_tables
@@ -29,7 +30,7 @@ def test_the_cascade_splits_each_table_into_remaining_and_withheld_rows(spark, t
     cascade_quarantine(spark, data_dir, output=f"{tmp_path}/out")
 
     def withheld(table):
-        rows = spark.read.parquet(f"{tmp_path}/out/{table}")
+        rows = spark.read.parquet(f"{tmp_path}/out/intact_export/{table}")
         assert rows.where("(layer = 'remaining') <> (round_no IS NULL)").isEmpty()
         return dict(tuples(rows, rows.columns[0], "round_no"))
 
@@ -49,9 +50,10 @@ def test_migrated_customers_are_added_or_set_aside(spark, tmp_path):
         legacy_customers=[{"customer_id": account, "name": name, "email": ""} for account, name in names.items()],
     )
     migrate_legacy_customers(spark, data_dir, output=f"{tmp_path}/out")
-    customers = spark.read.parquet(f"{tmp_path}/out/customers")
+    customers = spark.read.parquet(f"{tmp_path}/out/migrated_customers/customers")
     assert tuples(customers) == [(1, "Mo", None, None), (2, "Ana", "de la Cruz", "")]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine"), "customer_id", "first_name") == [(3, "x" * 51)]
+    set_aside = spark.read.parquet(f"{tmp_path}/out/migrated_customers/quarantine")
+    assert tuples(set_aside, "customer_id", "first_name") == [(3, "x" * 51)]
 
 
 def test_released_orders_become_messages_once(spark, tmp_path):
@@ -65,12 +67,20 @@ def test_released_orders_become_messages_once(spark, tmp_path):
         replay_quarantine(spark, data_dir, output=f"{tmp_path}/out")
 
     columns = ["order_id", "shop_id", "created_at"]
-    released = spark.read.parquet(f"{tmp_path}/out/released").select("topic", "msg_value")
+    released = spark.read.parquet(f"{tmp_path}/out/quarantine_replay/released").select("topic", "msg_value")
     assert tuples(after_images(released, ORDERS, columns), *columns) == [(1, 7, at("10:30"))]
-    remaining = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    remaining = spark.read.parquet(f"{tmp_path}/out/quarantine_replay/quarantine")
     assert tuples(remaining, "order_id", "outcome") == [(2, "NO_VALID_SHOP"), (3, "STILL_LATE")]
 
 
 def test_compacted_topics_give_the_same_current_orders(spark, hostile_dir, tmp_path):
-    compact_change_topics(spark, hostile_dir, output=f"{tmp_path}/cdc_messages.parquet")
+    compact_change_topics(spark, hostile_dir, output=str(tmp_path))
+    (tmp_path / "compacted_topics").rename(tmp_path / "cdc_messages.parquet")
     assert_same(apply_order_changes(spark, str(tmp_path)), apply_order_changes(spark, hostile_dir))
+
+
+def test_replacing_an_output_leaves_the_rest_of_the_chosen_folder_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path, orders_cleansed=[{"order_id": 1, "batch_id": 0, "batch_time": at("10:00")}])
+    before = {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
+    compact_silver(spark, data_dir, output=data_dir)
+    assert {file: file.read_bytes() for file in before} == before

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from sluicebox.functions.times import MINUTE
 from sluicebox.operators.frames import conform_table
 from sluicebox.plans.models.refresh import curated_table, refresh_curated
 from sluicebox.schemas import MESSAGES, ORDER_ITEMS, ORDERS, SILVER
-from sluicebox.session import object_store_settings
+from sluicebox.session import STATE_ON_DISK, object_store_settings, stream_settings
 from sluicebox.sinks.keyed_table import KeyedTable
 from sluicebox.sinks.layers import Layers
 from sluicebox.sinks.tables import materialize
 from sluicebox.sources.messages import BrokerSource, from_broker_records
 from sluicebox.sources.tables import read_table
-from sluicebox.workspace import remembered, staged
+from sluicebox.workspace import remembered, shared_root, staged
 from tests.building import change, frame
 from tests.comparing import assert_same, tuples
 
@@ -91,6 +92,29 @@ def test_intermediate_tables_lie_on_the_shared_storage(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged(spark.range(3)).inputFiles())
 
 
+def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    """As much of a session with 16 cores as choosing settings needs."""
+
+    def setting(name, *fallback):
+        return settings.get(name, *(fallback or ["200"]))
+
+    context = SimpleNamespace(master=master, defaultParallelism=16, getCheckpointDir=lambda: None)
+    return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=setting))
+
+
+def test_a_cluster_must_name_its_shared_storage():
+    assert shared_root(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(session_on("yarn", {}))
+
+
+def test_streams_get_the_settings_that_the_session_left_open():
+    partitions = "spark.sql.shuffle.partitions"
+    assert stream_settings(session_on("local[16]", {})) == {partitions: "16"}
+    assert stream_settings(session_on("yarn", {})) == {partitions: "200", **STATE_ON_DISK}
+    assert stream_settings(session_on("yarn", {partitions: "8", **dict.fromkeys(STATE_ON_DISK, "chosen")})) == {}
+
+
 def test_the_first_decision_is_remembered(spark, tmp_path):
     assert remembered(spark, f"{tmp_path}/choice", lambda: [2**63 - 1]) == [2**63 - 1]
     assert remembered(spark, f"{tmp_path}/choice", list) == [2**63 - 1]

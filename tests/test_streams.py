@@ -11,7 +11,7 @@ import pytest
 from sluicebox.functions.times import HOUR, MINUTE
 from sluicebox.schemas import INVENTORY, MESSAGES, ORDER_ITEMS, ORDERS, PAYMENTS
 from sluicebox.sources.tables import read_table, scan_output
-from sluicebox.streaming.ingest.landing import first_deliveries, rate_limited_ingest, route_topics
+from sluicebox.streaming.ingest.landing import changes_once, rate_limited_ingest, route_topics
 from sluicebox.streaming.ingest.replication import open_replica, replicate
 from sluicebox.streaming.ledgers.balances import PaymentBook, StockBook
 from sluicebox.streaming.ledgers.matching import OUTCOMES, match_payments
@@ -40,7 +40,7 @@ def test_the_archive_holds_every_record_once_in_capped_batches(spark, data_dir,
     """
     assert_same(report.drop("largest_batch"), query(data_dir, statement))
 
-    archive = scan_output(spark, f"{tmp_path}/archive", f"{MESSAGES.schema}, batch_id bigint")
+    archive = scan_output(spark, f"{tmp_path}/raw_archive/archive", f"{MESSAGES.schema}, batch_id bigint")
     assert_same(archive.drop("batch_id"), read_table(spark, data_dir, MESSAGES))
     largest = max(tuples(archive.groupBy("batch_id").count(), "count"), default=(0,))
     assert largest <= (3000,) and set(tuples(report, "largest_batch")) <= {largest}
@@ -59,7 +59,7 @@ def test_routing_takes_a_prefix_and_an_allow_list(spark, tmp_path):
 def test_a_change_is_remembered_for_as_long_as_asked(spark, archive, checkpoint, tmp_path):
     for arrived, lsns in {"10:00": [1, 1, 2], "10:30": [1], "12:00": [3], "12:01": [1]}.items():
         archive.deliver(*(change(ORDERS, "u", lsn, at(arrived), order_id=1) for lsn in lsns))
-        appending(first_deliveries(archive.stream(spark), remember=HOUR), f"{tmp_path}/out", checkpoint).drain()
+        appending(changes_once(archive.stream(spark), remember=HOUR), f"{tmp_path}/out", checkpoint).drain()
     passed = tuples(spark.read.parquet(f"{tmp_path}/out"), "msg_timestamp", "lsn")
     assert passed == [(at("10:00"), 1), (at("10:00"), 2), (at("12:00"), 3), (at("12:01"), 1)]
 
@@ -119,7 +119,8 @@ def test_stock_follows_moved_and_deleted_lines_through_a_retry(spark, archive, c
     assert after("c", 1, line=2, product=1, quantity=50) == {1: -44, 2: 10}
     assert after("u", 2, line=1, product=2, quantity=3) == {1: -40, 2: 7}
     forget_last_commit(checkpoint)
-    assert after("d", 3, line=2, product=1, quantity=50) == {1: 10, 2: 7}
+    assert after("u", 3, line=2, product=1, quantity=-(2**31)) == {1: 10 + 2**31, 2: 7}
+    assert after("d", 4, line=2, product=1, quantity=50) == {1: 10, 2: 7}
 
 
 def test_a_verdict_follows_lines_payments_refunds_and_deletes(spark, archive, checkpoint, tmp_path):
