@@ -124,8 +124,8 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
-    hints, options = typing.get_type_hints(job), inspect.getfullargspec(job).kwonlyargs
-    for name in options:
+    hints, options = typing.get_type_hints(job), job.__kwdefaults__ or {}
+    for name, default in options.items():
         kinds = (hints[name], *typing.get_args(hints[name]))
         if read := next((_READERS[kind] for kind in kinds if kind in _READERS), None):
             parser.add_argument(
@@ -133,6 +133,14 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
                 type=read,
                 nargs="+" if hints[name] == Sequence[int] else None,
                 default=argparse.SUPPRESS,
-                metavar=read.__name__.upper(),
+                metavar=None if read is str else read.__name__.upper(),
+                help=f"default: {_as_text(default)}",
             )
     parser.set_defaults(command=_run, job=job, options=options)
+
+
+def _as_text(value: Any) -> str:
+    """A default as it would be given on the command line."""
+    if isinstance(value, timedelta):
+        return f"{value.total_seconds():g}"
+    return next((name for name, rules in RULE_SETS.items() if rules is value), str(value).lower())

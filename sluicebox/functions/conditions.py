@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column
@@ -18,6 +20,11 @@ def differs(left: Column | str, right: Column | str) -> Column:
     return ~F.equal_null(left, right)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any condition holds, in a form that a scan can apply."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def first_match(conditions: Mapping[Any, Column], otherwise: Any = None) -> Column:
     """The label of the first condition that holds."""
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()), F.lit(otherwise))

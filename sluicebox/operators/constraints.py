@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.conditions import any_of
 from sluicebox.operators.frames import union_all
 from sluicebox.operators.joins import lookup
 from sluicebox.schemas import Table
@@ -46,11 +47,11 @@ def check_constraints(rows: DataFrame, constraints: Constraints) -> DataFrame:
     row_id, one = F.col(key).alias("row_id"), F.lit(1).alias("count")
     found = []
 
-    on_own_row = [F.when(F.isnull(name), _violation(name, "NOT_NULL")) for name in constraints.not_null] + [
-        F.when(F.length(name) > most, _violation(name, "MAX_LENGTH")) for name, most in constraints.max_length.items()
-    ]
-    if on_own_row:
-        found.append(rows.select(row_id, one, F.explode(F.array(*on_own_row)).alias("violation")))
+    faults = {(name, "NOT_NULL"): F.isnull(name) for name in constraints.not_null}
+    faults |= {(name, "MAX_LENGTH"): F.length(name) > most for name, most in constraints.max_length.items()}
+    if faults:
+        violations = F.array(*(F.when(fault, _violation(*broken)) for broken, fault in faults.items()))
+        found.append(rows.where(any_of(faults.values())).select(row_id, one, F.explode(violations).alias("violation")))
     if constraints.primary_key:
         broken = rows.groupBy(row_id).count().where("row_id IS NULL OR count > 1")
         found.append(broken.withColumn("violation", _violation(key, "PRIMARY_KEY")))

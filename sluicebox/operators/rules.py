@@ -5,14 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.defaults import MAX_ORDER_AGE, SWAPPED_SHOP_ID
-from sluicebox.functions.conditions import all_matches, first_match
+from sluicebox.functions.conditions import all_matches, any_of, first_match
 from sluicebox.functions.status import is_swapped_shop
 from sluicebox.functions.times import MINUTE, Clock, instant, older_than
 
@@ -70,8 +68,7 @@ def conditions(rules: Sequence[Rule], clock: Clock) -> dict[str, Column]:
 
 
 def any_rule(rules: Sequence[Rule], clock: Clock) -> Column:
-    """Whether any rule fires, in a form that a scan can apply."""
-    return reduce(or_, conditions(rules, clock).values(), F.lit(False))
+    return any_of(conditions(rules, clock).values())
 
 
 def first_reason(rules: Sequence[Rule], clock: Clock, otherwise: str | None = None) -> Column:

@@ -30,10 +30,14 @@ def stock_requests(inventory: DataFrame, items: DataFrame, orders: DataFrame) ->
 
     Orders without a time queue behind all others.
     """
-    requested = items.groupBy("product_id", "order_id").agg(units_taken().alias("units"))
     counted = inventory.select("product_id", F.col("stock_quantity").alias("opening_stock")).dropna()
-    placed = lookup(requested, orders.select("order_id", "created_at"), "order_id", keys_like=items)
-    requests = lookup(placed, counted, "product_id", keys_like=items).withColumn("undated", F.isnull("created_at"))
+    stocked = lookup(items.drop("price"), counted, "product_id", keys_like=items)
+    requests = (
+        lookup(stocked, orders.select("order_id", "created_at"), "order_id", keys_like=items)
+        .groupBy("product_id", "order_id", "opening_stock", "created_at")
+        .agg(units_taken().alias("units"))
+        .withColumn("undated", F.isnull("created_at"))
+    )
     return Sequences.of(requests, ["product_id"], ["undated", "created_at", "order_id"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.defaults import EXPORT_TIME
-from sluicebox.functions.conditions import all_matches, differs, first_match, holds
+from sluicebox.functions.conditions import all_matches, any_of, differs, first_match, holds
 from sluicebox.functions.status import status_score
 from sluicebox.operators.changes import (
     change_histories,
@@ -96,4 +96,4 @@ def consolidation_vs_last_write(spark: SparkSession, data_dir: str) -> DataFrame
     orders = changes.groupBy("order_id").agg(
         F.count(written(lsn)).alias("versions"), *(holds(flag).alias(name) for name, flag in flags.items())
     )
-    return orders.where((F.col("versions") > 0) & F.greatest(*flags))
+    return orders.where((F.col("versions") > 0) & any_of(map(F.col, flags)))

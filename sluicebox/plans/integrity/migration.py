@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.defaults import AS_OF, DEFAULT_SHOP_ID
-from sluicebox.functions.conditions import first_match
+from sluicebox.functions.conditions import any_of, first_match
 from sluicebox.functions.text import words
 from sluicebox.functions.times import Clock, instant
 from sluicebox.operators.frames import conform_table
@@ -42,7 +42,7 @@ def migrate_legacy_customers(spark: SparkSession, data_dir: str, *, output: str
     rather than being cut short.
     """
     customers, legacy = read_tables(spark, data_dir, CUSTOMERS, LEGACY_CUSTOMERS)
-    too_long = F.greatest(*(F.length(name) > most for name, most in CUSTOMER_LENGTHS.items()))
+    too_long = any_of(F.length(name) > most for name, most in CUSTOMER_LENGTHS.items())
     outcome = first_match({"EXISTS": F.col("known"), "TOO_LONG": too_long}, "INSERTED").alias("outcome")
     known = customers.selectExpr(CUSTOMERS.key, "true AS known")
     judged = split_names(legacy).join(known, CUSTOMERS.key, "left").select(*CUSTOMERS.columns, outcome)

@@ -70,9 +70,14 @@ def min_run_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_RUN_ROWS_SETTING, "10000"))
 
 
-def backlog_batch_bytes(spark: SparkSession) -> int:
-    """How much of an archive one micro-batch reads; by default 64 MiB for each core."""
-    return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(64 * 2**20 * spark.sparkContext.defaultParallelism)))
+def backlog_batch_bytes(spark: SparkSession, backlog_bytes: int) -> int:
+    """How much of a backlog one micro-batch reads: 64 MiB for each core, or a tenth of it if that is more.
+
+    Some sinks read what they have stored in every batch. With a bounded number of batches, their
+    work stays in proportion to the backlog.
+    """
+    default = max(64 * 2**20 * spark.sparkContext.defaultParallelism, backlog_bytes // 10)
+    return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(default)))
 
 
 def stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from sluicebox.operators.joins import except_keys
 from sluicebox.sources.tables import scan_layer, scan_output
+from sluicebox.workspace import absolute
 
 FINISHED = "_SUCCESS"
 
@@ -43,7 +44,9 @@ def materialize(model: DataFrame, name: str, kind: str = "table", location: str
     if kind == "view":
         model.createOrReplaceTempView(name)
     elif kind == "table":
-        model.write.saveAsTable(name, format="parquet", mode="overwrite", **({"path": location} if location else {}))
+        # The catalog would take a relative path to start at the warehouse.
+        options = {"path": absolute(model.sparkSession, location)} if location else {}
+        model.write.saveAsTable(name, format="parquet", mode="overwrite", **options)
     else:
         raise ValueError(f"a model is a table or a view, not a {kind}")
     return model.sparkSession.table(name)

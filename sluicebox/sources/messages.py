@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.defaults import MESSAGES_PER_BATCH
-from sluicebox.operators.sizing import leaves_cores_idle
+from sluicebox.operators.sizing import estimated_bytes, leaves_cores_idle
 from sluicebox.schemas import MESSAGES
 from sluicebox.session import backlog_batch_bytes
 from sluicebox.sources.tables import read_table, table_path
@@ -47,17 +47,16 @@ class BrokerSource:
 class ArchiveSource:
     """Broker records in a Parquet file, folder or glob, read oldest file first.
 
-    Without ``max_files_per_batch``, batches are capped by bytes in proportion to the cluster.
+    A batch can be capped by files or by bytes. Without a cap it takes all that has arrived.
     """
 
     path: str
     max_files_per_batch: int | None = None
+    max_bytes_per_batch: int | None = None
 
     def read_changes(self, spark: SparkSession) -> DataFrame:
-        if self.max_files_per_batch:
-            cap = {"maxFilesPerTrigger": self.max_files_per_batch}
-        else:
-            cap = {"maxBytesPerTrigger": backlog_batch_bytes(spark)}
+        caps = {"maxFilesPerTrigger": self.max_files_per_batch, "maxBytesPerTrigger": self.max_bytes_per_batch}
+        cap = {option: most for option, most in caps.items() if most}
         # The file source takes a single file only in the form of a glob.
         folder, slash, name = self.path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}" if is_file(spark, self.path) else self.path
@@ -77,8 +76,10 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages of ``data_dir`` as a stream."""
-    stream = ArchiveSource(table_path(data_dir, MESSAGES)).read_changes(spark)
-    return _on_all_cores(stream, read_table(spark, data_dir, MESSAGES))
+    archive = read_table(spark, data_dir, MESSAGES)
+    batch_bytes = backlog_batch_bytes(spark, estimated_bytes(archive))
+    source = ArchiveSource(table_path(data_dir, MESSAGES), max_bytes_per_batch=batch_bytes)
+    return _on_all_cores(source.read_changes(spark), archive)
 
 
 def _on_all_cores(messages: DataFrame, archive: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sums that follow their rows through inserts, updates and deletes.
 
 The stream's state holds the deciding change of each row. A batch takes what its rows contributed
-before out of the stored sums and puts their new values in, so only what changed is shuffled and
+before out of the stored sums and puts their new values in, so only what changed is summed and
 written. It reads the tables as they were before it, which makes a retry give the same sums.
 """
 

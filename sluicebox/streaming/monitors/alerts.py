@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.defaults import BURST_ORDERS, FRESHNESS_LIMIT
+from sluicebox.functions.conditions import any_of
 from sluicebox.functions.status import is_swapped_shop, status_score
 from sluicebox.functions.times import MINUTE, interval, older_than
 from sluicebox.operators.changes import delivered_changes, inserted_rows, is_delete, is_insert, newest
@@ -67,7 +68,7 @@ def defect_rates(
         .agg(
             F.count("*").alias("messages"),
             *(F.count_if(name).alias(name) for name in defects),
-            (F.count_if(F.greatest(*defects)) / F.count("*")).alias("defect_rate"),
+            (F.count_if(any_of(map(F.col, defects))) / F.count("*")).alias("defect_rate"),
         )
         .selectExpr("window.start AS window_start", "* EXCEPT (window)")
     )

@@ -1,15 +1,20 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
+from contextlib import nullcontext
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from sluicebox.session import build_session
 from tests.building import Archive, large_input_settings, write_tables
+from tests.comparing import fetched
 from tests.marketplace import write_hostile_marketplace
+from tests.running import side_by_side
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        # No test runs long enough to repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("sluicebox-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -50,14 +53,23 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "hostile", "empty"])
+@pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each set of tables in turn. The hostile one takes the paths of large inputs."""
-    if request.param == "hostile":
-        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results(request, spark: SparkSession, data_dir: str, hostile_dir: str) -> dict[Callable, Future]:
+    """What the jobs return on each set of tables in turn. The hostile one takes the paths of large inputs."""
+    with large_input_settings(spark) if data_dir == hostile_dir else nullcontext():
+        return side_by_side(request, lambda job: fetched(job(spark, data_dir)))
+
+
+@pytest.fixture
+def result(results: dict[Callable, Future], job: Callable) -> pa.Table:
+    return results[job].result()
+
+
 @pytest.fixture
 def archive(tmp_path: Path) -> Archive:
     return Archive(tmp_path / "messages")

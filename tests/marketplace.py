@@ -28,6 +28,7 @@ _ID_RANGES = {
     "product_id": 25,
     "category_id": 6,
 }
+_EXTREME_IDS = {2: 2**63 - 1, 3: -(2**63), 4: 2**53 + 1, 5: 2**53}
 _CHANGES = {ORDERS: 1200, ORDER_ITEMS: 700, PAYMENTS: 1500, PRODUCTS: 80, DELIVERIES: 150}
 _THRESHOLDS = [at(time) for time in "00:00 09:50 10:00 10:30 11:00 11:03 11:30 11:50 11:55 11:58 12:00".split()]
 _NUDGES = [timedelta(microseconds=step) for step in (0, 0, 0, 1, -1, 1000, -1000, 1000000, 1000001, 2000001, -1000000)]
@@ -61,6 +62,8 @@ class _Marketplace(random.Random):
         return self.random() < share
 
     def moment(self) -> datetime:
+        if self.sometimes(0.02):
+            return self.choice([datetime(1970, 1, 1), datetime(1500, 3, 1)]) + self.choice(_NUDGES)
         if self.sometimes(0.3):
             return at("12:00") - self.randrange(100) * 37 * MINUTE
         return (at("11:50") if self.sometimes(0.3) else self.choice(_THRESHOLDS)) + self.choice(_NUDGES)
@@ -70,7 +73,8 @@ class _Marketplace(random.Random):
         if self.sometimes(0.06):
             return None
         if column in _ID_RANGES:
-            return 1 if self.sometimes(0.33) else self.randint(0, _ID_RANGES[column])
+            number = 1 if self.sometimes(0.33) else self.randint(0, _ID_RANGES[column])
+            return _EXTREME_IDS.get(number, number)
         if column == "email":
             return self.choice(_ADDRESSES).format(self.randrange(15))
         choices = {
@@ -90,7 +94,7 @@ class _Marketplace(random.Random):
 
     def export(self, table: Table) -> list[dict]:
         keys = [key for key in range(_ID_RANGES[table.key]) if key == 1 or self.sometimes(0.9)]
-        return [{**self.row(table), table.key: key} for key in self.sample(keys, len(keys))]
+        return [{**self.row(table), table.key: _EXTREME_IDS.get(key, key)} for key in self.sample(keys, len(keys))]
 
     def versions(self) -> Iterator[dict]:
         for _ in range(900):

@@ -13,19 +13,21 @@ from sluicebox.schemas import ORDERS
 from sluicebox.specifications import with_views
 from tests.building import at, change, write_tables
 from tests.comparing import query, records, tuples
+from tests.running import about
 
 
 def exact(data_dir, view, columns, condition="true"):
     return tuples(query(data_dir, with_views(f"-- uses: {view}\nSELECT {columns} FROM {view} WHERE {condition}")))
 
 
-def test_delay_quantiles(spark, data_dir):
+@about(arrival_delay_quantiles)
+def test_delay_quantiles(result, data_dir):
     delays = defaultdict(list)
     known = "key_name IS NOT NULL AND commit_ms IS NOT NULL"
     for topic, delay in exact(data_dir, "envelopes", "topic, epoch_us(msg_timestamp) // 1000 - commit_ms", known):
         delays[topic].append(delay)
 
-    report = records(arrival_delay_quantiles(spark, data_dir))
+    report = records(result)
     assert sorted(row["topic"] for row in report) == sorted(delays)
     for row in report:
         ranked = delays[row["topic"]]
@@ -36,13 +38,13 @@ def test_delay_quantiles(spark, data_dir):
             assert first <= last and first - slack <= percent / 100 * len(ranked) <= last + slack
 
 
-def assert_distinct_counts_hold(spark, data_dir):
+def assert_distinct_counts_hold(result, data_dir):
     periods = defaultdict(list)
     for arrived, *ids in exact(data_dir, "order_images", "epoch_us(msg_timestamp), order_id, customer_id"):
         for grain, width in GRAINS.items():
             periods[grain, arrived - arrived % micros(width)].append(ids)
 
-    report = tuples(distinct_orders_estimate(spark, data_dir))
+    report = tuples(result)
     assert len(report) == len(periods)
     for grain, start, messages, *estimates in report:
         images = periods[grain, epoch_micros(start)]
@@ -52,8 +54,8 @@ def assert_distinct_counts_hold(spark, data_dir):
             assert abs(estimate - distinct) <= (max(0.05 * distinct, 2) if distinct else 0)
 
 
-def assert_hot_keys_hold(spark, data_dir):
-    report = records(hot_keys_estimate(spark, data_dir))
+def assert_hot_keys_hold(result, data_dir):
+    report = records(result)
     for field, table in WATCHED_FIELDS.items():
         carrying = f"topic = '{table.topic}' AND side = 'after' AND {field} IS NOT NULL"
         counts = Counter(key for (key,) in exact(data_dir, "images", field, carrying))
@@ -65,28 +67,31 @@ def assert_hot_keys_hold(spark, data_dir):
             assert counts[key] >= 0.005 * total >= abs(row["estimated_messages"] - counts[key])
 
 
-def test_distinct_counts(spark, data_dir):
-    assert_distinct_counts_hold(spark, data_dir)
+@about(distinct_orders_estimate)
+def test_distinct_counts(result, data_dir):
+    assert_distinct_counts_hold(result, data_dir)
 
 
-def test_hot_keys(spark, data_dir):
-    assert_hot_keys_hold(spark, data_dir)
+@about(hot_keys_estimate)
+def test_hot_keys(result, data_dir):
+    assert_hot_keys_hold(result, data_dir)
 
 
 def test_sketches_with_more_ids_than_they_can_hold_and_with_none(spark, tmp_path):
     ids = [-1 if number % 100 == 0 else -2 if number % 210 == 1 else number for number in range(40_000)]
     data_dir = write_tables(tmp_path, cdc_messages=[change(ORDERS, "u", 1, order_id=each) for each in ids])
-    assert_distinct_counts_hold(spark, data_dir)
-    assert_hot_keys_hold(spark, data_dir)
+    assert_distinct_counts_hold(distinct_orders_estimate(spark, data_dir), data_dir)
+    assert_hot_keys_hold(hot_keys_estimate(spark, data_dir), data_dir)
 
 
-def test_audit_sample_draws_from_each_reason(spark, data_dir):
+@about(quarantine_audit_sample)
+def test_audit_sample_draws_from_each_reason(result, data_dir):
     populations, samples = defaultdict(set), defaultdict(list)
     rejected = "order_id IS NOT NULL AND extended_reason IS NOT NULL"
     for reason, order in exact(data_dir, "judged_versions", "extended_reason, order_id", rejected):
         populations[reason].add(order)
 
-    for reason, number, order, population in tuples(quarantine_audit_sample(spark, data_dir)):
+    for reason, number, order, population in tuples(result):
         samples[reason].append(order)
         assert (number, population) == (len(samples[reason]), len(populations[reason]))
     for reason, population in populations.items():

@@ -13,9 +13,11 @@ from sluicebox.plans.commerce.inventory import allocate_stock_without_oversellin
 from sluicebox.plans.integrity.identities import customer_identity_clusters
 from tests.brute_force import allocated, clusters, spikes
 from tests.comparing import query, records, tuples
+from tests.running import about
 
 
-def test_stock_allocation(spark, data_dir):
+@about(allocate_stock_without_overselling)
+def test_stock_allocation(result, data_dir):
     queue = query(
         data_dir,
         """
@@ -27,20 +29,22 @@ def test_stock_allocation(spark, data_dir):
         """,
     )
     expected = allocated(row.values() for row in records(queue))
-    assert tuples(allocate_stock_without_overselling(spark, data_dir)) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_identity_clusters(spark, data_dir):
+@about(customer_identity_clusters)
+def test_identity_clusters(result, data_dir):
     accounts = query(data_dir, "FROM customers UNION ALL BY NAME FROM legacy_customers")
     first_holders, links = {}, []
     for account, email in tuples(accounts, "customer_id", "email"):
         address = (email or "").strip(" ").encode().lower()
         links.append((account, first_holders.setdefault(address, account) if b"@" in address else account))
     expected = [(account, members[0], len(members)) for members in clusters(links) for account in members]
-    assert tuples(customer_identity_clusters(spark, data_dir)) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
-def test_demand_spikes(spark, data_dir):
+@about(product_demand_spikes)
+def test_demand_spikes(result, data_dir):
     sales = query(
         data_dir,
         """
@@ -54,7 +58,7 @@ def test_demand_spikes(spark, data_dir):
     for product, hour, units in tuples(sales):
         by_product[product][hour] = units
     expected = [(product, *spike) for product, hours in by_product.items() for spike in spikes(hours)]
-    assert tuples(product_demand_spikes(spark, data_dir)) == sorted(expected)
+    assert tuples(result) == sorted(expected)
 
 
 def test_clipping_uncovers_spike_after_spike_and_compares_exactly(spark):
@@ -71,7 +75,8 @@ def test_clipping_uncovers_spike_after_spike_and_compares_exactly(spark):
     assert {product for product, *_ in found} == {"ladder", "just beyond"}
 
 
-def test_anomaly_scores(spark, data_dir):
+@about(order_anomaly_scores)
+def test_anomaly_scores(result, data_dir):
     measures = query(
         data_dir,
         """
@@ -87,4 +92,4 @@ def test_anomaly_scores(spark, data_dir):
         precision = np.linalg.inv(np.cov(features.T, bias=True) + 0.001 * np.eye(4))
         scores = [offset @ precision @ offset for offset in features - features.mean(axis=0)]
         expected = [(row[0], pytest.approx(score, rel=1e-9), score > 18.47) for row, score in zip(rows, scores)]
-    assert tuples(order_anomaly_scores(spark, data_dir)) == expected
+    assert tuples(result) == expected

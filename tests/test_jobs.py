@@ -4,51 +4,32 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import nullcontext
+from concurrent.futures import Future
 
 import pytest
 
 from sluicebox.registry import all_jobs
 from sluicebox.specifications import specification
-from tests.building import large_input_settings
 from tests.comparing import assert_same, fetched, query
+from tests.running import about, side_by_side
 
-JOBS = all_jobs()
-SPECIFIED = [name for name, job in JOBS.items() if specification(job)]
-WRITING = [name for name, job in JOBS.items() if "output" in inspect.signature(job).parameters]
+JOBS = all_jobs().values()
 
 
-def side_by_side(request: pytest.FixtureRequest, run: Callable) -> dict[str, Future]:
-    """Apply ``run`` to each job that a selected test of the fixture is about. Jobs this small mostly wait."""
-    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, JOBS[name]) for name in sorted({test.callspec.params["name"] for test in tests})}
-
-
-@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
-def results(request, spark) -> tuple[str, dict[str, Future]]:
-    data_dir = request.getfixturevalue(f"{request.param}_dir")
-    with large_input_settings(spark) if request.param == "hostile" else nullcontext():
-        return data_dir, side_by_side(request, lambda job: fetched(job(spark, data_dir)))
+@about(*filter(specification, JOBS))
+def test_job_matches_its_statement(job, result, data_dir, empty_dir):
+    assert_same(result, query(data_dir, specification(job)))
+    assert len(result) > 0 or data_dir == empty_dir, "the tables give this job nothing to find"
 
 
 @pytest.fixture(scope="module")
-def reruns(request, spark, hostile_dir, tmp_path_factory) -> dict[str, Future]:
+def reruns(request, spark, hostile_dir, tmp_path_factory) -> dict[Callable, Future]:
     outputs = tmp_path_factory.mktemp("outputs")
     return side_by_side(
         request, lambda job: [fetched(job(spark, hostile_dir, output=f"{outputs}/{job.__name__}")) for _ in range(2)]
     )
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_statement(results, empty_dir, name):
-    data_dir, finished = results
-    expected = query(data_dir, specification(JOBS[name]))
-    assert_same(finished[name].result(), expected)
-    assert len(expected) > 0 or data_dir == empty_dir, "the tables give this job nothing to find"
-
-
-@pytest.mark.parametrize("name", WRITING)
-def test_a_second_run_into_the_same_output_changes_nothing(reruns, name):
-    assert_same(*reruns[name].result())
+@about(*(job for job in JOBS if "output" in inspect.signature(job).parameters))
+def test_a_second_run_into_the_same_output_changes_nothing(job, reruns):
+    assert_same(*reruns[job].result())

@@ -15,6 +15,7 @@ from sluicebox.schemas import ORDER_ITEMS, ORDERS
 from sluicebox.sources.tables import read_tables
 from tests.building import at, large_input_settings, write_tables
 from tests.comparing import fetched, query, records, tuples
+from tests.running import about
 
 LABELLED_ORDERS = """
     SELECT order_id, created_at >= DATE '2024-01-01' AS held_out, coalesce(sum(quantity), 0)::BIGINT AS units,
@@ -35,8 +36,9 @@ def log_loss(risks: pd.Series | float, labels: pd.Series) -> float:
     return -np.log(np.where(labels, risks, 1 - risks)).mean()
 
 
-def test_every_later_order_gets_its_label_and_a_probability(spark, data_dir):
-    scored = tuples(unpaid_risk_model(spark, data_dir))
+@about(unpaid_risk_model)
+def test_every_later_order_gets_its_label_and_a_probability(result, data_dir):
+    scored = tuples(result)
     held_out = query(data_dir, f"SELECT order_id, unpaid FROM ({LABELLED_ORDERS}) WHERE held_out")
     assert [(order, unpaid) for order, unpaid, _ in scored] == tuples(held_out)
     assert all(0 < risk < 1 for *_, risk in scored)

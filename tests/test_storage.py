@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -81,6 +82,11 @@ def test_a_model_is_replaced_in_full(spark, kind):
     assert tuples(spark.table(f"model_as_{kind}")) == [(1, "new")]
 
 
+def test_a_relative_table_location_starts_at_the_working_directory(spark, tmp_path):
+    materialize(pairs(spark, (1, "a")), "placed_model", location=os.path.relpath(tmp_path / "model"))
+    assert tuples(spark.read.parquet(f"{tmp_path}/model")) == [(1, "a")]
+
+
 def test_defaults_and_renames_fill_only_absent_columns(spark):
     old = spark.createDataFrame([(1, None, 2.5)], "order_item_id int, quantity int, unit_price double")
     conformed = conform_table(old, ORDER_ITEMS, {"quantity": F.lit(1), "product_id": F.lit(7)}, {"unit_price": "price"})
