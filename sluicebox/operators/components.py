@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import lookup
+from sluicebox.operators.sizing import rows_for_one_task
 from sluicebox.workspace import staged
 
 
@@ -15,16 +19,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     The component is named after one of its nodes. In each step every node merges into the
     neighbour, or itself, with the least hash. That shrinks any graph, long chains included, by
     a constant factor in expectation, so the steps are logarithmic in number and ever cheaper.
-    Neighbours are only aggregated, never listed, so a hub costs no more than its links.
+    Neighbours are only aggregated, never listed, so a hub costs no more than its links. The
+    steps end once the links that are left have been counted to be few.
     """
     links = staged(_simplified(links))
     steps: list[DataFrame] = []
-    while not links.isEmpty():
+    while links.count() > rows_for_one_task(links.sparkSession):
         merges = staged(_merges(links, seed=len(steps)))
         steps.append(merges)
         links = staged(_contracted(links, merges))
 
-    components = steps.pop() if steps else links.toDF("node", "component")
+    components = _components_of_few(links)
     for merges in reversed(steps):
         later = components.toDF("component", "final")
         components = lookup(merges, later, "component", "left", keys_like=merges).select(
@@ -52,3 +57,22 @@ def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         merged = lookup(merged, merges.toDF(end, f"merged_{end}"), end, keys_like=links)
     return _simplified(merged.selectExpr("merged_a AS a", "merged_b AS b"))
+
+
+def _components_of_few(links: DataFrame) -> DataFrame:
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parents[root(b)] = root(a)
+        nodes = list(parents)
+        yield pa.record_batch({"node": pa.array(nodes, "int64"), "component": pa.array(map(root, nodes), "int64")})
+
+    return links.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")

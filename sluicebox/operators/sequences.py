@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sluicebox.operators.sizing import rows_for_one_task
 from sluicebox.session import min_run_rows, shuffle_partitions
 from sluicebox.workspace import staged
 
@@ -21,7 +22,6 @@ IS_CUT = "_is_cut"
 
 MAX_CUTS = 65_535
 _RUNS_PER_PARTITION = 16
-_RUNS_WORTH_CUTTING = 8
 
 
 @dataclass(frozen=True)
@@ -101,12 +101,12 @@ class Sequences:
         task finds the same ones.
         """
         rows = staged(rows) if stage else rows
-        row_count, shortest = rows.count(), min_run_rows(rows.sparkSession)
-        if row_count < _RUNS_WORTH_CUTTING * shortest:
+        spark, row_count = rows.sparkSession, rows.count()
+        if row_count <= rows_for_one_task(spark):
             return cls(rows.withColumns({IS_CUT: F.lit(False), RUN: F.lit(0)}), keys, order, has_cuts=False)
 
-        most_cuts = min(2 * _RUNS_PER_PARTITION * shuffle_partitions(rows.sparkSession) - 1, MAX_CUTS)
-        run_rows = max(2 * row_count // most_cuts, shortest)
+        most_cuts = min(2 * _RUNS_PER_PARTITION * shuffle_partitions(spark) - 1, MAX_CUTS)
+        run_rows = max(2 * row_count // most_cuts, min_run_rows(spark))
         draw, position = F.xxhash64(*keys, *order), F.struct(*order)
         cuts = (
             rows.where(F.pmod(draw, F.lit(run_rows)) == 0)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
 
-from sluicebox.session import shuffle_partitions
+from pyspark.sql import DataFrame, SparkSession
+
+from sluicebox.session import min_run_rows, shuffle_partitions
 
 # Spark gives a task at least this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -20,6 +22,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def rows_for_one_task(spark: SparkSession) -> int:
+    """So many rows, 80,000 by default, take one task less time than dividing them would."""
+    return 8 * min_run_rows(spark)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan is too small to be split among even half of the cores."""
     return 2 * estimated_bytes(scan) < _SMALLEST_SPLIT_BYTES * scan.sparkSession.sparkContext.defaultParallelism
@@ -28,3 +35,8 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Bound the tasks, and with them the sketches that one task has to merge, by the cluster instead of the data."""
     return rows.coalesce(4 * shuffle_partitions(rows.sparkSession))
+
+
+def in_few_files(cached_rows: DataFrame, row_count: int) -> DataFrame:
+    """Write counted rows with no more tasks than they need, so that small batches do not pile up tiny files."""
+    return cached_rows.coalesce(math.ceil(row_count / rows_for_one_task(cached_rows.sparkSession)))

@@ -57,16 +57,16 @@ def check_table_constraints(
 
 @job
 def orphan_rows(spark: SparkSession, data_dir: str, *, foreign_keys: Sequence[ForeignKey] = FOREIGN_KEYS) -> DataFrame:
-    """List the rows that refer to a parent that does not exist, once for each such reference."""
+    """List the rows that refer to a parent that does not exist, once for each missing parent."""
 
-    def orphans(reference: ForeignKey) -> DataFrame:
-        child, parent = read_tables(spark, data_dir, reference.child, reference.parent)
-        referring = child.select(F.col(reference.child.key).alias("row_id"), reference.column)
-        return without_parent(referring, parent, reference.column).select(
-            F.lit(reference.child.name).alias("table_name"),
-            F.lit(reference.column).alias("column_name"),
+    def orphans(link: ForeignKey) -> DataFrame:
+        child, parent = read_tables(spark, data_dir, link.child, link.parent)
+        referring = child.select(F.col(link.child.key).alias("row_id"), link.column)
+        return without_parent(referring, parent, link.column).select(
+            F.lit(link.child.name).alias("table_name"),
+            F.lit(link.column).alias("column_name"),
             "row_id",
-            F.col(reference.column).alias("missing_id"),
+            F.col(link.column).alias("missing_id"),
         )
 
     return union_all(map(orphans, foreign_keys))

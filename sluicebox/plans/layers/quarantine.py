@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.defaults import AS_OF, MAX_ORDER_AGE
 from sluicebox.functions.conditions import first_match
+from sluicebox.functions.exact import wide
 from sluicebox.functions.status import is_swapped_shop, status_name
 from sluicebox.functions.times import Clock, instant, older_than
 from sluicebox.operators.changes import newest
@@ -58,11 +59,11 @@ def review_quarantine(versions: DataFrame, shops: DataFrame, clock: Clock) -> Da
         .agg(*(F.max(name).alias(name) for name in maximised), F.min("batch_time").alias("landed_at"))
     )
     real_shops = shops.where(~is_swapped_shop()).selectExpr("shop_id", "true AS is_real")
-    preference = F.when(F.col("is_real"), F.struct(F.bitwise_not("batch_id"), "shop_id"))
+    latest_first = F.when(F.col("is_real"), F.struct(-wide("batch_id"), "shop_id"))
     orders = (
         lookup(groups, real_shops, "shop_id", "left", keys_like=versions)
         .groupBy("order_id")
-        .agg(F.min("landed_at").alias("first_landed_at"), F.min_by("shop_id", preference).alias("last_real_shop"))
+        .agg(F.min("landed_at").alias("first_landed_at"), F.min_by("shop_id", latest_first).alias("last_real_shop"))
     )
     rejected = tag(groups, CORE_RULES, clock).where("rejection_reason IS NOT NULL")
     obstacles = {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.functions.times import DAY, HOUR, MINUTE, period_start
@@ -50,11 +50,16 @@ def estimates_by_grain(summaries: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("messages").alias("messages"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(ids)).alias(ids) for ids in ("orders", "customers")),
+            *(_estimate(F.hll_union_agg(ids)).alias(ids) for ids in ("orders", "customers")),
         )
     )
 
 
+def _estimate(sketch: Column) -> Column:
+    """A sketch may estimate from the order in which it saw its ids. Merging it with itself makes it forget that."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 @job
 def hot_keys_estimate(spark: SparkSession, data_dir: str, *, share: float = 0.01) -> DataFrame:
     """Find the orders, customers, shops and products that are in at least ``share`` of their topic's images.

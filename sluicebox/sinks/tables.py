@@ -21,7 +21,8 @@ def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def write_marked(writer: DataFrameWriter, path: str) -> None:
     """Replace a folder, which holds the file ``FINISHED`` once the write is complete."""
-    writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    writer.mode("overwrite").options(**options).parquet(path)
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:

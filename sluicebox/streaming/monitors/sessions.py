@@ -17,7 +17,7 @@ from sluicebox.defaults import DOUBLE_SUBMISSION_GAP
 from sluicebox.functions.conditions import holds
 from sluicebox.functions.times import period_number, shifted
 from sluicebox.operators.changes import inserted_rows
-from sluicebox.operators.frames import named
+from sluicebox.operators.frames import named, union_all
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.sequences import Sequences, last_before, max_before
 from sluicebox.registry import job
@@ -95,12 +95,9 @@ def _joined_up(pieces: DataFrame, gap: timedelta) -> DataFrame:
         .measure(earlier_start=last_before(own_start))
         .rows.withColumn("start", F.coalesce(own_start, "earlier_start"))
     )
-    keys = F.array_compact(F.array(start, F.when(F.col("stored") & (first_at > start), first_at)))
-    return (
-        placed.withColumn("first_at", F.explode(keys))
-        .groupBy("customer_id", first_at.alias("key"), (first_at > start).alias("absorbed"))
-        .agg(*_session_of_pieces())
-    )
+    joined = placed.groupBy("customer_id", start).agg(*_session_of_pieces())
+    absorbed = placed.where(F.col("stored") & (first_at > start)).selectExpr(*_SESSION, "true AS absorbed")
+    return union_all([joined, absorbed])
 
 
 @job

@@ -84,6 +84,14 @@ def test_sketches_with_more_ids_than_they_can_hold_and_with_none(spark, tmp_path
     assert_hot_keys_hold(hot_keys_estimate(spark, data_dir), data_dir)
 
 
+def test_redeliveries_and_arrival_order_do_not_move_a_distinct_count(spark, tmp_path):
+    messages = [change(ORDERS, "u", 1, order_id=number, customer_id=number % 2000) for number in range(4000)]
+    once = write_tables(tmp_path / "once", cdc_messages=messages)
+    repeated = write_tables(tmp_path / "repeated", cdc_messages=messages[::-1] + messages[:1001])
+    first, second = (tuples(distinct_orders_estimate(spark, each), "orders", "customers") for each in (once, repeated))
+    assert first == second
+
+
 @about(quarantine_audit_sample)
 def test_audit_sample_draws_from_each_reason(result, data_dir):
     populations, samples = defaultdict(set), defaultdict(list)
