@@ -4,7 +4,7 @@ Whether a request fits depends on every decision before it. The queue of a popul
 therefore cut into runs, and all runs are tried at once, each from a guess of the stock it starts
 with. A trial also tells the range of starting stocks that lead to the same decisions. Chaining the
 trials confirms or corrects the guesses, and only the runs that were outside their range are tried
-again. Each pass settles at least one more run of every product. In practice two or three settle
+again. Each pass settles at least one more run of every product. Usually a few settle
 them all, because queues that have run short soon forget what they started with.
 """
 
@@ -24,7 +24,8 @@ cloudpickle.register_pickle_by_value(serving)
 _RUN_KEY = ["product_id", RUN]
 _OF_RUN = f"product_id bigint, {RUN} int"
 _SERVED = f"{_OF_RUN}, order_id bigint, units bigint, start bigint, accepted boolean, stock_left bigint"
-_CHAINED = f"{_OF_RUN}, tried bigint, taken bigint, spare bigint, lacking bigint, start bigint, holds boolean"
+_TRIAL = f"{_OF_RUN}, tried bigint, taken bigint, refusals bigint, spare bigint, lacking bigint"
+_CHAINED = f"{_TRIAL}, start bigint, holds boolean"
 
 
 def allocate(requests: Sequences) -> DataFrame:
@@ -58,13 +59,14 @@ def _starting_stocks(requests: Sequences) -> DataFrame:
 
 
 def _try(runs: DataFrame, requests: Sequences) -> DataFrame:
-    """Per run: the start it was ``tried`` with, the units ``taken``, and how close its decisions were."""
+    """Per run: the start it was ``tried`` with, the units ``taken``, its ``refusals``, and how close it came."""
     accepted, units, stock_left = F.col("accepted"), F.col("units"), F.col("stock_left")
     return (
         _serve(runs, requests)
         .groupBy(*_RUN_KEY, F.col("start").alias("tried"))
         .agg(
             F.sum(F.when(accepted, units).otherwise(0)).alias("taken"),
+            F.count_if(~accepted).alias("refusals"),
             F.min(F.when(accepted & (units > 0), stock_left)).alias("spare"),
             F.min(F.when(~accepted, units - stock_left)).alias("lacking"),
         )

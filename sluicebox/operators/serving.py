@@ -29,7 +29,8 @@ def chain_trials(trials: pa.Table) -> pa.Table:
     """Carry one product's stock through its runs, adding each run's ``start`` and whether its trial ``holds`` there.
 
     A trial holds for up to ``spare`` units less than it was tried with, and for fewer than
-    ``lacking`` units more. After one that does not, its own closing stock is the best guess.
+    ``lacking`` units more. After one that does not, the stock is a guess: a difference that the
+    run's ``refusals`` could absorb is taken to vanish, and a larger one to remain.
     """
     trials = trials.sort_by(RUN)
     stock = trials["tried"][0].as_py()
@@ -41,5 +42,11 @@ def chain_trials(trials: pa.Table) -> pa.Table:
         holds = still_fit and still_refused
         starts.append(stock)
         holding.append(holds)
-        stock = (stock if holds else trial["tried"]) - trial["taken"]
+        closing = trial["tried"] - trial["taken"]
+        if holds:
+            stock = closing + surplus
+        elif abs(surplus) <= trial["refusals"]:
+            stock = closing
+        else:
+            stock = max(closing + surplus, min(closing, 0))
     return trials.append_column("start", pa.array(starts, pa.int64())).append_column("holds", pa.array(holding))

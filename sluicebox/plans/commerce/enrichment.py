@@ -14,7 +14,7 @@ from sluicebox.operators.rules import EXTENDED_RULES, Rule, every_reason, tag
 from sluicebox.operators.stock import running_stock
 from sluicebox.registry import job
 from sluicebox.schemas import INVENTORY, ORDER_ITEMS, ORDERS, PAYMENTS
-from sluicebox.sinks.layers import Layers
+from sluicebox.sinks.layers import rebuild_layers
 from sluicebox.sources.tables import read_tables
 from sluicebox.workspace import output_folder
 
@@ -48,5 +48,5 @@ def validate_enriched_orders(
     A rejected order carries all its ``reasons``, not only the one that decided.
     """
     judged = tag(enrich_orders(spark, data_dir), rules, clock).withColumn("reasons", every_reason(rules, clock))
-    stored = Layers.under(output_folder(spark, "validated", output)).replace_all(judged)
+    stored = rebuild_layers(judged, output_folder(spark, "validated", output))
     return stored.select("order_id", "reasons", "rejection_reason", "layer")

@@ -1,4 +1,4 @@
-"""Cutting an export down to rows whose references are intact and to orders that are whole."""
+"""Cutting an export down to rows whose foreign keys are intact and to orders that are whole."""
 
 from __future__ import annotations
 
@@ -23,50 +23,47 @@ def cascade_quarantine(spark: SparkSession, data_dir: str, *, output: str | None
     Each table is written with its ``layer=remaining`` and ``layer=quarantine`` rows apart.
     ``round_no`` is a row's distance from the nearest orphan. Damage flows from products to
     lines, up to their orders and down again to lines and payments, and there it ends. So
-    following the references in that order finds all of it without iterating.
+    following the keys in that order finds all of it without iterating.
     """
     folder = output_folder(spark, "intact_export", output)
 
-    def unjudged(table: Table) -> DataFrame:
+    def exported(table: Table) -> DataFrame:
         return read_table(spark, data_dir, table).withColumn("round_no", F.lit(None).cast("int"))
 
     def write(table: Table, judged: DataFrame) -> DataFrame:
         layer = F.when(F.isnull("round_no"), "remaining").otherwise("quarantine").alias("layer")
-        rows = judged.select(*table.columns, "round_no", layer)
-        return replace_folder(rows, f"{folder}/{table.name}", ["layer"])
+        return replace_folder(judged.select(*table.columns, "round_no", layer), f"{folder}/{table.name}", ["layer"])
 
-    exported_items, exported_orders = unjudged(ORDER_ITEMS), unjudged(ORDERS)
-    products = write(PRODUCTS, _follow(unjudged(PRODUCTS), unjudged(CATEGORIES), CATEGORIES))
-    items = staged(_follow(_follow(exported_items, products, PRODUCTS), exported_orders, ORDERS, exported_items))
-
-    lost_lines = items.where("round_no IS NOT NULL").groupBy("order_id").agg(F.min("round_no").alias("line_lost"))
-    orders = _follow(exported_orders, unjudged(CUSTOMERS), CUSTOMERS).join(lost_lines, "order_id", "left")
-    orders = write(ORDERS, _withheld_by(orders, F.col("line_lost") + 1))
-
-    damaged_orders = orders.where("layer = 'quarantine'")
+    products = write(PRODUCTS, _follow_parent(exported(PRODUCTS), exported(CATEGORIES), "category_id"))
+    items = staged(_follow_parent(exported(ORDER_ITEMS), products, "product_id"))
+    orders = write(ORDERS, _follow_lines(_follow_parent(exported(ORDERS), exported(CUSTOMERS), "customer_id"), items))
     leaves = {
-        ORDER_ITEMS: _follow(items, damaged_orders, ORDERS, complete=False),
-        PAYMENTS: _follow(unjudged(PAYMENTS), orders, ORDERS),
-        INVENTORY: _follow(unjudged(INVENTORY), products, PRODUCTS),
+        ORDER_ITEMS: _follow_parent(items, orders, "order_id"),
+        PAYMENTS: _follow_parent(exported(PAYMENTS), orders, "order_id"),
+        INVENTORY: _follow_parent(exported(INVENTORY), products, "product_id"),
     }
     written = concurrently(spark, *(partial(write, table, rows) for table, rows in leaves.items()))
-    return union_all(
-        rows.where("layer = 'quarantine'").select(
-            F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "round_no"
-        )
-        for table, rows in zip([PRODUCTS, ORDERS, *leaves], [products, orders, *written])
-    )
+    return union_all(map(_withheld, [PRODUCTS, ORDERS, *leaves], [products, orders, *written]))
+
 
+def _follow_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Withhold children at once if their parent is missing, and one step after it if it is withheld."""
+    verdicts = parents.selectExpr(key, "round_no AS parent_withheld", "true AS parent_found")
+    joined = lookup(children, verdicts, key, "left", keys_like=children)
+    is_orphan = F.isnotnull(key) & F.isnull("parent_found")
+    return _at_the_latest(joined, F.when(is_orphan, 0).otherwise(F.col("parent_withheld") + 1)).select(children.columns)
 
-def _follow(
-    children: DataFrame, parents: DataFrame, parent: Table, keys_like: DataFrame | None = None, complete: bool = True
-) -> DataFrame:
-    """Withhold children a step after their parent, and at once if it is not among ``complete`` parents."""
-    verdicts = parents.selectExpr(parent.key, "round_no AS parent_withheld", "true AS parent_found")
-    joined = lookup(children, verdicts, parent.key, "left", keys_like=children if keys_like is None else keys_like)
-    is_orphan = F.isnotnull(parent.key) & F.isnull("parent_found") & F.lit(complete)
-    return _withheld_by(joined, F.when(is_orphan, 0).otherwise(F.col("parent_withheld") + 1)).select(*children.columns)
 
+def _follow_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Withhold orders one step after the first of their lines."""
+    losses = items.where("round_no IS NOT NULL").groupBy("order_id").agg(F.min("round_no").alias("line_withheld"))
+    return _at_the_latest(orders.join(losses, "order_id", "left"), F.col("line_withheld") + 1)
 
-def _withheld_by(rows: DataFrame, step: Column) -> DataFrame:
+
+def _at_the_latest(rows: DataFrame, step: Column) -> DataFrame:
     return rows.withColumn("round_no", F.least("round_no", step))
+
+
+def _withheld(table: Table, written: DataFrame) -> DataFrame:
+    quarantined = written.where("layer = 'quarantine'")
+    return quarantined.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "round_no")

@@ -12,7 +12,7 @@ from sluicebox.operators.consolidation import CONSOLIDATED_COLUMNS, consolidate_
 from sluicebox.operators.rules import CORE_RULES, Rule, tag, tag_by_batch_clock
 from sluicebox.registry import job
 from sluicebox.schemas import ORDER_VERSION_COLUMNS, ORDER_VERSION_KEY, SILVER
-from sluicebox.sinks.layers import Layers
+from sluicebox.sinks.layers import Layers, rebuild_layers
 from sluicebox.sinks.tables import replace_folder
 from sluicebox.sources.messages import read_messages
 from sluicebox.sources.tables import read_table
@@ -30,7 +30,7 @@ def backfill_order_layers(
     """
     orders = consolidate_orders(order_events(read_messages(spark, data_dir)), first_seen_at=F.min("msg_timestamp"))
     tagged = tag(orders, rules, F.col("first_seen_at"))
-    stored = Layers.under(output_folder(spark, "backfilled_layers", output)).replace_all(tagged)
+    stored = rebuild_layers(tagged, output_folder(spark, "backfilled_layers", output))
     return stored.select(*CONSOLIDATED_COLUMNS, "first_seen_at", "rejection_reason", "layer")
 
 

@@ -111,6 +111,7 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark):
     ("opening", "sizes"),
     [
         pytest.param(900, [1, 1, 2, 3, 50, 0, -2], id="runs short halfway"),
+        pytest.param(500, [1, 1, 2, 2, 3, 10**9], id="refuses absurd requests"),
         pytest.param(901, [2, 4, 6], id="carries one unit to the end"),
         pytest.param(-40, [1, 2, 2, -3], id="starts below zero"),
         pytest.param(10, [97, 89, 61, -71, -53], id="never forgets its start"),
