@@ -63,8 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    given = {name: getattr(arguments, name) for name in arguments.options if hasattr(arguments, name)}
-    result = arguments.job(spark, arguments.data_dir, **given)
+    result = arguments.job(spark, arguments.data_dir, **_given_options(arguments, arguments.job))
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -74,7 +73,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> int:
     layers = Layers(arguments.silver, arguments.quarantine)
-    serve(spark, arguments.brokers, layers, arguments.checkpoint, arguments.rules).awaitTermination()
+    serve(spark, arguments.brokers, layers, arguments.checkpoint, **_given_options(arguments, serve)).awaitTermination()
     return 0
 
 
@@ -108,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--brokers", required=True, metavar="HOST:PORT")
     for folder in ("silver", "quarantine", "checkpoint"):
         service.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-    service.add_argument("--rules", type=rule_set, default="core", help=" or ".join(RULE_SETS))
+    _add_options(service, serve)
     service.set_defaults(command=_serve)
 
     models = commands.add_parser("models", help="rebuild both models and test them; exits with 1 if a test fails")
@@ -120,12 +119,17 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each keyword parameter of the job whose type can be read from text."""
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead")
-    hints, options = typing.get_type_hints(job), job.__kwdefaults__ or {}
-    for name, default in options.items():
+    parser.set_defaults(command=_run, job=job)
+    _add_options(parser, job)
+
+
+def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    """Offer each keyword-only parameter of the function whose type can be read from text."""
+    hints = typing.get_type_hints(function)
+    for name, default in (function.__kwdefaults__ or {}).items():
         kinds = (hints[name], *typing.get_args(hints[name]))
         if read := next((_READERS[kind] for kind in kinds if kind in _READERS), None):
             parser.add_argument(
@@ -136,7 +140,10 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
                 metavar=None if read is str else read.__name__.upper(),
                 help=f"default: {_as_text(default)}",
             )
-    parser.set_defaults(command=_run, job=job, options=options)
+
+
+def _given_options(arguments: argparse.Namespace, function: Callable) -> dict[str, Any]:
+    return {name: value for name, value in vars(arguments).items() if name in (function.__kwdefaults__ or {})}
 
 
 def _as_text(value: Any) -> str:

@@ -32,14 +32,16 @@ def allocate(requests: Sequences) -> DataFrame:
     """Each request of ``stock.stock_requests`` with whether it is ``accepted`` and the ``stock_left`` after it."""
     runs = requests.runs.withColumn("start", F.col("opening_stock").cast("bigint"))
     if requests.has_cuts:
-        # There is one row per run here, and the number of runs is capped.
         starts = F.broadcast(_starting_stocks(requests).withColumnRenamed("start", "settled"))
         runs = runs.join(starts, _RUN_KEY, "left").withColumn("start", F.coalesce("settled", "start"))
     return _serve(runs, requests).select("product_id", "order_id", "units", "accepted", "stock_left")
 
 
 def _starting_stocks(requests: Sequences) -> DataFrame:
-    """The exact stock at the ``start`` of each run of the queues that were cut."""
+    """The exact stock at the ``start`` of each run of the queues that were cut.
+
+    Guesses and trials have one row per run, so ``sequences.MAX_CUTS`` bounds what is broadcast and chained.
+    """
     cut = requests.runs.where(IS_CUT)
     earlier = Window.partitionBy("product_id").orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
     unrefused = F.col("opening_stock") - F.zeroifnull(F.sum("units").over(earlier))

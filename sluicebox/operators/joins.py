@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.sizing import fits_broadcast
 from sluicebox.session import shuffle_partitions
-from sluicebox.workspace import staged
 
 MAX_HOT_KEYS = 1000
 SALT = "_salt"
@@ -59,8 +58,8 @@ def lookup(
 
     A dimension within the broadcast threshold is broadcast. Beyond it, the facts of each hot key
     (null included) are dealt over all partitions and only those keys' dimension rows are copied
-    to each. Hot keys are sampled from ``keys_like``, a stored table with the same skew as the
-    facts. Without one, the facts are staged, so that sampling does not compute them twice.
+    to each. Hot keys are found in a sample of the facts. Where those are costly to compute,
+    ``keys_like`` names a stored table with the same skew to sample instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
@@ -68,9 +67,7 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    if keys_like is None:
-        facts = keys_like = staged(facts)
-    hot = hot_key_hashes(sample_of(keys_like), keys)
+    hot = hot_key_hashes(sample_of(facts if keys_like is None else keys_like), keys)
     if not hot:
         return facts.join(dimension, keys, how)
     shares = shares_of(keys, hot, shuffle_partitions(facts.sparkSession))

@@ -53,7 +53,7 @@ def clipped_hours(hourly: DataFrame, deviations: int) -> DataFrame:
     )
     survived = F.size(F.filter("floors", lambda floor: units < floor))
     return (
-        lookup(hourly, cutoffs, "product_id", keys_like=hourly)
+        lookup(hourly, cutoffs, "product_id")
         .where(units >= F.array_min("floors"))
         .select("product_id", "hour_start", "units", (survived + 1).alias("round_no"), "baseline_units")
     )

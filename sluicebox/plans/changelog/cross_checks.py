@@ -81,7 +81,7 @@ def delivery_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "DELIVERY_BEHIND": order_done & ~delivery_done,
     }
     return (
-        lookup(deliveries, orders, "order_id", "left", keys_like=deliveries)
+        lookup(deliveries, orders, "order_id", "left")
         .select(*deliveries.columns, "order_status", first_match(conflicts).alias("conflict"))
         .where("conflict IS NOT NULL")
     )
@@ -98,7 +98,7 @@ def orphans_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     table_name = first_match({table.name: is_topic_of(table) for table in children}).alias("table_name")
     live = concerned.where(~is_delete()).select(table_name, F.col("row_key").alias("row_id"), "order_id")
     deleted = concerned.where(is_delete()).selectExpr("order_id", "lsn AS delete_lsn")
-    return lookup(live, deleted, "order_id", keys_like=live).select(*live.columns, "delete_lsn")
+    return lookup(live, deleted, "order_id").select(*live.columns, "delete_lsn")
 
 
 @job

@@ -43,7 +43,7 @@ def eight_defect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     bursts = burst_seconds(orders).selectExpr("second_start", "true AS in_burst")
     evidence = (
-        lookup(orders, bursts, "second_start", "left", keys_like=orders)
+        lookup(orders, bursts, "second_start", "left")
         .join(quick_repeats(orders).select("order_id", "previous_order_id"), "order_id", "left")
         .join(_settlements(live, inventory), "order_id", "left")
     )
@@ -83,7 +83,7 @@ def _settlements(live: DataFrame, inventory: DataFrame) -> DataFrame:
     oversold = stock_balances(inventory, lines).where("balance < 0").selectExpr("product_id", "true AS oversold")
     payments = live.where(is_topic_of(PAYMENTS) & is_successful()).selectExpr("order_id", "amount", "true AS is_paid")
     return (
-        union_all([lookup(lines, oversold, "product_id", "left", keys_like=lines), payments])
+        union_all([lookup(lines, oversold, "product_id", "left"), payments])
         .groupBy("order_id")
         .agg(
             F.sum("value").alias("total_price"),

@@ -79,7 +79,7 @@ def repeated_charges(payments: DataFrame) -> DataFrame:
         .where("charges > 1")
     )
     return (
-        lookup(charges, originals, ["order_id", "amount"], keys_like=charges)
+        lookup(charges, originals, ["order_id", "amount"])
         .where("payment_id <> original.payment_id")
         .select(
             "payment_id",

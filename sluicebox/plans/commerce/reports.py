@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sluicebox.functions.conditions import first_match
 from sluicebox.functions.money import line_value, money_sum, or_zero
 from sluicebox.functions.status import is_swapped_shop
 from sluicebox.functions.times import utc_date
@@ -46,26 +47,34 @@ def revenue_at_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, items, payments, products, categories = read_tables(
         spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, CATEGORIES
     )
-    names = categories.selectExpr("category_id", "name AS category")
-    catalogue = lookup(products.select("product_id", "category_id"), names, "category_id", keys_like=products)
-    lines = items.select("order_item_id", "order_id", "product_id", line_value().alias("value")).dropna(subset="value")
-    baskets = (
-        lookup(lines, catalogue, "product_id", "left", keys_like=items)
-        .groupBy("order_id", F.coalesce("category", F.lit("UNKNOWN")).alias("category"))
-        .agg(F.sum("value").alias("value"))
-    )
     risks = with_payment_totals(orders.where("created_at IS NOT NULL"), payments).select(
         "order_id", utc_date("created_at").alias("order_date"), (is_swapped_shop() | ~F.col("is_paid")).alias("at_risk")
     )
-    level = F.when(F.grouping("order_date") == 1, "total").when(F.grouping("category") == 1, "day").otherwise("detail")
+    # An order has one row per category here. Marking one of them counts orders without shuffling their ids again.
+    leading = F.col("category") == F.min("category").over(Window.partitionBy("order_id"))
+    is_detail = F.grouping("category") == 0
     return (
-        baskets.join(risks, "order_id")
+        _values_by_category(items, products, categories)
+        .join(risks, "order_id")
+        .withColumn("leading", leading)
         .rollup("order_date", "category")
         .agg(
-            level.alias("level"),
-            F.count_distinct("order_id").alias("orders"),
+            first_match({"detail": is_detail, "day": F.grouping("order_date") == 0}, "total").alias("level"),
+            F.when(is_detail, F.count("*")).otherwise(F.count_if("leading")).alias("orders"),
             money_sum("value").alias("total_value"),
             or_zero(F.sum(F.when(F.col("at_risk"), F.col("value")))).alias("value_at_risk"),
         )
         .select("level", "order_date", "category", "orders", "total_value", "value_at_risk")
     )
+
+
+def _values_by_category(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """What each order spent in each category."""
+    names = categories.selectExpr("category_id", "name AS category")
+    lines = items.select("order_item_id", "order_id", "product_id", line_value().alias("value")).dropna(subset="value")
+    catalogued = lookup(lines, products.select("product_id", "category_id"), "product_id", "left", keys_like=items)
+    return (
+        lookup(catalogued, names, "category_id", "left", keys_like=products)
+        .groupBy("order_id", F.coalesce("category", F.lit("UNKNOWN")).alias("category"))
+        .agg(F.sum("value").alias("value"))
+    )

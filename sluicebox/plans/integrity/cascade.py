@@ -49,7 +49,7 @@ def cascade_quarantine(spark: SparkSession, data_dir: str, *, output: str | None
 def _follow_parent(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """Withhold children at once if their parent is missing, and one step after it if it is withheld."""
     verdicts = parents.selectExpr(key, "round_no AS parent_withheld", "true AS parent_found")
-    joined = lookup(children, verdicts, key, "left", keys_like=children)
+    joined = lookup(children, verdicts, key, "left")
     is_orphan = F.isnotnull(key) & F.isnull("parent_found")
     return _at_the_latest(joined, F.when(is_orphan, 0).otherwise(F.col("parent_withheld") + 1)).select(children.columns)
 

@@ -35,10 +35,10 @@ def cluster_accounts(accounts: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_holder"), F.max("customer_id").alias("last_holder"))
         .where("first_holder < last_holder")
     )
-    links = lookup(addresses, first_holders, "address", keys_like=addresses)
+    links = lookup(addresses, first_holders, "address")
     members = staged(connected_components(links.selectExpr("first_holder AS a", "customer_id AS b")))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    linked = lookup(members, clusters, "component", keys_like=members).withColumnRenamed("node", "customer_id")
+    linked = lookup(members, clusters, "component").withColumnRenamed("node", "customer_id")
     return (
         accounts.select("customer_id")
         .distinct()

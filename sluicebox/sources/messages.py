@@ -15,6 +15,8 @@ from sluicebox.sources.tables import read_table, table_path
 from sluicebox.workspace import is_file
 
 _BROKER_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+# The offsets of a topic partition that is busier than this in one batch are split among tasks.
+_MESSAGES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -34,13 +36,12 @@ class BrokerSource:
             "subscribe": ",".join(self.topics),
             "startingOffsets": self.start,
             "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **self.extra_options,
         }
 
     def read_changes(self, spark: SparkSession) -> DataFrame:
-        # Asking for a task per core splits the offset range of a partition that is busier than the others.
-        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.options}
-        return from_broker_records(spark.readStream.format("kafka").options(**options).load())
+        return from_broker_records(spark.readStream.format("kafka").options(**self.options).load())
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from sluicebox.sources.tables import read_table, scan_output
 from sluicebox.streaming.replay import capped_replay, catch_up_cap
 from sluicebox.streaming.running import Stream, appending, each_batch
 from sluicebox.streaming.state import drop_redeliveries
-from sluicebox.workspace import cached, concurrently, output_folder
+from sluicebox.workspace import concurrently, output_folder
 
 _BACKLOG_BATCHES = 5
 
@@ -70,8 +70,8 @@ def route_changes(messages: DataFrame, tables: Sequence[Table], folder: str, che
         write_batch(changes, f"{folder}/{table.captured_as}", batch_id)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            concurrently(batch.sparkSession, *(partial(land, batch, batch_id, table) for table in tables))
+        # Each table reads the batch for itself. Raw messages take far more room in a cache than in their source.
+        concurrently(batch.sparkSession, *(partial(land, batch, batch_id, table) for table in tables))
 
     return each_batch(on_topics(messages, *tables).select("topic", "msg_value"), route, checkpoint, "append")
 

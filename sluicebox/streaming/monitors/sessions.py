@@ -81,7 +81,7 @@ def _sessions_near(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> D
     reach = fragments.groupBy("customer_id").agg(
         shifted(F.min("first_at"), -gap).alias("since"), shifted(F.max("last_at"), gap).alias("until")
     )
-    near = lookup(stored, reach, "customer_id", keys_like=stored).where("last_at >= since AND first_at <= until")
+    near = lookup(stored, reach, "customer_id").where("last_at >= since AND first_at <= until")
     return near.selectExpr(*_SESSION, "true AS stored")
 
 

@@ -113,8 +113,10 @@ class Archive:
         folder.mkdir(parents=True)
 
     def deliver(self, *messages: dict) -> None:
-        records = arrow_table(MESSAGES, numbered(messages, self._messages))
-        pq.write_table(records, self.folder / f"{self._files}.parquet")
+        """Add a file, which a running stream sees only once it is complete."""
+        hidden = self.folder / f"_{self._files}.parquet"
+        pq.write_table(arrow_table(MESSAGES, numbered(messages, self._messages)), hidden)
+        hidden.rename(self.folder / f"{self._files}.parquet")
         self._files += 1
         self._messages += len(messages)
 

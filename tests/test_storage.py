@@ -132,6 +132,7 @@ def test_the_broker_is_read_from_the_start_in_capped_batches():
         "subscribe": "cdc.public.orders,cdc.public.order_items",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "1000",
+        "maxRecordsPerPartition": "100000",
     }
 
 
