@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,15 @@ from sluicebox.workspace import matching_paths
 DELETED = "_deleted"
 _BATCH = "_batch"
 _LOAD_BATCH = -1
+_SNAPSHOTS = "snapshots"
+
+
+class _Version(NamedTuple):
+    """A snapshot, the folder of the merges that follow it, and which of them count."""
+
+    snapshot: int | None
+    log: str
+    batches: list[int]
 
 
 @dataclass(frozen=True)
@@ -40,14 +50,15 @@ class KeyedTable:
     def load(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
         if self.last_batch() is None:
-            self._write(rows.withColumn(DELETED, F.lit(False)), "snapshot", _LOAD_BATCH)
+            self._write(rows.withColumn(DELETED, F.lit(False)), _SNAPSHOTS, _LOAD_BATCH)
 
     def merge(self, rows: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
         """Upsert ``rows``, one per key, or delete their key where ``delete_when`` holds. Later batches win."""
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        self._write(rows.withColumn(DELETED, deleted), "changes", batch_id)
-        if len(self._parts(batch_id + 1)[1]) >= self.compact_every:
-            self._write(self.read_with_deleted(batch_id + 1), "snapshot", batch_id)
+        version = self._version(before=batch_id)
+        self._write(rows.withColumn(DELETED, deleted), version.log, batch_id)
+        if len(version.batches) + 1 >= self.compact_every and batch_id not in self._finished(_SNAPSHOTS):
+            self._write(self.read_with_deleted(batch_id + 1), _SNAPSHOTS, batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was before a batch."""
@@ -55,43 +66,44 @@ class KeyedTable:
 
     def read_with_deleted(self, before: float = math.inf) -> DataFrame:
         """Like ``read``, with the last row of each deleted key too, marked in ``DELETED``."""
-        snapshots, batches = self._parts(before)
-        changed = self._scan("changes", batches)
-        latest = newest(changed, self.keys, _BATCH) if len(batches) > 1 else changed
-        if snapshots:
-            latest = except_keys(self._scan("snapshot", snapshots), changed, self.keys).unionByName(latest)
+        version = self._version(before)
+        changed = self._scan(version.log, version.batches)
+        latest = newest(changed, self.keys, _BATCH) if len(version.batches) > 1 else changed
+        if version.snapshot is not None:
+            unchanged = except_keys(self._scan(_SNAPSHOTS, [version.snapshot]), changed, self.keys)
+            latest = unchanged.unionByName(latest)
         return latest.drop(_BATCH)
 
     def net_change(self, batch_id: int, group: str, measures: Sequence[str]) -> DataFrame:
         """By how much one merge changed the sum of each measure, per non-null ``group`` that it touched."""
-        merged = self._scan("changes", [batch_id])
+        merged = self._scan(self._version(before=batch_id).log, [batch_id])
         replaced = self.read(before=batch_id).join(merged, list(self.keys), "left_semi")
         taken_out = replaced.select(group, *((F.col(name) * F.expr("-1L")).alias(name) for name in measures))
         put_in = merged.where(~F.col(DELETED)).select(group, *measures)
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in measures)
         return put_in.unionByName(taken_out).where(F.isnotnull(group)).groupBy(group).agg(*sums)
 
-    def last_batch(self, before: float = math.inf) -> int | None:
+    def last_batch(self) -> int | None:
         """The id of the last finished write, counting the load as -1; None if there is none."""
-        snapshots, batches = self._parts(before)
-        return max(snapshots + batches, default=None)
+        version = self._version(before=math.inf)
+        return max(version.batches, default=version.snapshot)
 
-    def _parts(self, before: float) -> tuple[list[int], list[int]]:
-        snapshots = self._finished("snapshot", before)[-1:]
-        since = snapshots[0] if snapshots else -math.inf
-        return snapshots, [batch for batch in self._finished("changes", before) if batch > since]
+    def _version(self, before: float) -> _Version:
+        snapshot = max(self._finished(_SNAPSHOTS, before), default=None)
+        log = "changes/since_start" if snapshot is None else f"changes/since_{snapshot}"
+        return _Version(snapshot, log, self._finished(log, before))
 
-    def _finished(self, kind: str, before: float) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}/*/{FINISHED}")
-        return sorted(batch for batch in (int(marker.split("/")[-2]) for marker in markers) if batch < before)
+    def _finished(self, folder: str, before: float = math.inf) -> list[int]:
+        markers = matching_paths(self.spark, f"{self.path}/{folder}/*/{FINISHED}")
+        return [batch for batch in (int(marker.split("/")[-2]) for marker in markers) if batch < before]
 
-    def _scan(self, kind: str, batches: Sequence[int]) -> DataFrame:
+    def _scan(self, folder: str, batches: Sequence[int]) -> DataFrame:
         schema = ddl({**self.columns, DELETED: "boolean", _BATCH: "bigint"})
         if not batches:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{kind}/{batch}" for batch in batches))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}/{batch}" for batch in batches))
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, folder: str, batch_id: int) -> None:
         typed = [f"CAST(`{name}` AS {declared}) AS `{name}`" for name, declared in self.columns.items()]
         stored = rows.selectExpr(*typed, DELETED, f"{batch_id}L AS {_BATCH}")
-        write_marked(stored.write, f"{self.path}/{kind}/{batch_id}")
+        write_marked(stored.write, f"{self.path}/{folder}/{batch_id}")

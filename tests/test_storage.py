@@ -35,13 +35,14 @@ def pairs(spark, *rows):
     return spark.createDataFrame(rows, "key bigint, value string")
 
 
-@pytest.mark.parametrize("compact_every", [2, 50])
-def test_later_merges_win_and_earlier_states_stay_readable(spark, table, compact_every):
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
+def test_later_merges_win_when_repeated_and_earlier_states_stay_readable(spark, table, compact_every):
     table = replace(table, compact_every=compact_every)
     table.load(pairs(spark, (1, "a"), (2, "b"), (None, "c")))
     table.load(pairs(spark, (9, "never loaded")))
     for batch_id, rows in enumerate([[(1, "d"), (2, None)], [(None, "e"), (3, "f")], [(2, "g"), (3, None)]]):
-        table.merge(pairs(spark, *rows), batch_id, delete_when=F.isnull("value"))
+        for _ in range(2):
+            table.merge(pairs(spark, *rows), batch_id, delete_when=F.isnull("value"))
     assert tuples(table.read()) == [(None, "e"), (1, "d"), (2, "g")]
     assert tuples(table.read(before=1)) == [(None, "c"), (1, "d")]
 
