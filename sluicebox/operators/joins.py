@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +21,24 @@ def sample_of(rows: DataFrame) -> DataFrame:
     return rows.sample(_SAMPLE_SHARE, seed=0)
 
 
-def hot_key_hashes(sample: DataFrame, keys: Sequence[str]) -> list[int]:
-    """``xxhash64`` of the keys in a sample that would each fill a quarter of a task or more.
+class HotKeys(NamedTuple):
+    """Keys, given by their ``xxhash64``, whose rows are split so many ``ways``. No result depends on the choice."""
 
-    The answer only steers how rows are spread; no result depends on it.
-    """
-    counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    sampled_rows = heaviest.pop(None, 0)
-    hot = max(sampled_rows / (4 * shuffle_partitions(sample.sparkSession)), _MIN_SAMPLED_ROWS)
-    return [key_hash for key_hash, count in heaviest.items() if count >= hot]
+    hashes: Sequence[int] = ()
+    ways: int = 1
 
+    @classmethod
+    def among(cls, sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys of a sample that would each fill a quarter of a task or more."""
+        counts = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+        heaviest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+        sampled_rows, tasks = heaviest.pop(None, 0), shuffle_partitions(sample.sparkSession)
+        hot = max(sampled_rows / (4 * tasks), _MIN_SAMPLED_ROWS)
+        return cls([key_hash for key_hash, count in heaviest.items() if count >= hot], tasks)
 
-def shares_of(keys: Sequence[str], hot: Sequence[int], ways: int) -> Column:
-    """Into how many shares the rows of a key are split: ``ways`` if it is hot, and otherwise one."""
-    return F.when(F.xxhash64(*keys).isin(list(hot)), ways).otherwise(1)
+    def shares(self, keys: Sequence[str]) -> Column:
+        """Into how many shares the rows of a row's key are split."""
+        return F.when(F.xxhash64(*keys).isin(list(self.hashes)), self.ways).otherwise(1)
 
 
 def dealt(facts: DataFrame, shares: Column) -> DataFrame:
@@ -67,10 +71,10 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    hot = hot_key_hashes(sample_of(facts if keys_like is None else keys_like), keys)
-    if not hot:
+    hot = HotKeys.among(sample_of(facts if keys_like is None else keys_like), keys)
+    if not hot.hashes:
         return facts.join(dimension, keys, how)
-    shares = shares_of(keys, hot, shuffle_partitions(facts.sparkSession))
+    shares = hot.shares(keys)
     return dealt(facts, shares).join(copied(dimension, shares), [*keys, SALT], how).drop(SALT)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,14 +11,14 @@ from sluicebox.defaults import PAYMENT_GRACE
 from sluicebox.functions.status import is_successful
 from sluicebox.operators.changes import delivered_changes, is_delete, is_insert, possible_inserts
 from sluicebox.operators.frames import conform_table
-from sluicebox.operators.joins import SALT, copied, dealt, hot_key_hashes, sample_of, shares_of
+from sluicebox.operators.joins import SALT, HotKeys, copied, dealt, sample_of
 from sluicebox.registry import job
 from sluicebox.schemas import ID, MESSAGES, MONEY, ORDERS, PAYMENTS, TEXT, TIME, Table
 from sluicebox.sinks.tables import replace_folder, write_batch
 from sluicebox.sources.messages import read_messages, stream_backlog
 from sluicebox.sources.tables import read_table, scan_output
 from sluicebox.streaming.running import Stream, each_batch
-from sluicebox.streaming.state import SHARES, bound_lateness, drop_redeliveries
+from sluicebox.streaming.state import bound_lateness, drop_redeliveries
 from sluicebox.workspace import output_folder, remembered
 
 _ORDER = {"order_id": ID, "order_lsn": "bigint", "created_at": TIME}
@@ -47,17 +46,17 @@ def match_payments(
     checkpoint: str,
     lateness: timedelta | None,
     grace: timedelta = PAYMENT_GRACE,
-    hot_orders: Sequence[int] = (),
+    hot_orders: HotKeys = HotKeys(),
 ) -> Stream:
     """Append a PAID row for each payment made within ``grace`` of its order, and an UNPAID row if there is none.
 
     An order is declared unpaid when both topics have moved ``lateness`` past its grace period.
     Without such a limit a payment may always still come, and ``never_paid`` has the last word.
 
-    The payments of ``hot_orders``, given as ``joins.hot_key_hashes``, are dealt into shares that
-    each get a copy of the order. The list must stay the same for the life of a checkpoint.
+    The payments of ``hot_orders`` are dealt into shares that each get a copy of the order. State
+    is kept by share, so they must stay the same for the life of a checkpoint.
     """
-    shares = shares_of(["order_id"], hot_orders, SHARES)
+    shares = hot_orders.shares(["order_id"])
     orders = drop_redeliveries(bound_lateness(placed_orders(messages), "created_at", lateness), list(_ORDER))
     payments = drop_redeliveries(bound_lateness(successful_payments(messages), "paid_at", lateness), list(_PAYMENT))
     paying = dealt(payments, shares).withColumnsRenamed({"order_id": "paid_order", SALT: "paid_share"})
@@ -100,11 +99,11 @@ def match_payments_stream(
 ) -> DataFrame:
     """Pair each new order with the payments made in its grace period, or else declare it unpaid."""
 
-    def find_hot_orders() -> list[int]:
-        return hot_key_hashes(successful_payments(sample_of(read_table(spark, data_dir, MESSAGES))), ["order_id"])
+    def find_hot_orders() -> HotKeys:
+        return HotKeys.among(successful_payments(sample_of(read_table(spark, data_dir, MESSAGES))), ["order_id"])
 
     folder = output_folder(spark, "payment_matches", output)
-    hot_orders = remembered(spark, f"{folder}/hot_orders", find_hot_orders)
+    hot_orders = HotKeys(*remembered(spark, f"{folder}/hot_orders", find_hot_orders))
     messages = stream_backlog(spark, data_dir)
     match_payments(messages, f"{folder}/outcomes", f"{folder}/checkpoint", allowed_lateness, grace, hot_orders).drain()
 

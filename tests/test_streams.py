@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from sluicebox.functions.times import HOUR, MINUTE
+from sluicebox.operators.joins import HotKeys
 from sluicebox.schemas import INVENTORY, MESSAGES, ORDER_ITEMS, ORDERS, PAYMENTS
 from sluicebox.sources.tables import read_table, scan_output
 from sluicebox.streaming.ingest.landing import changes_once, rate_limited_ingest, route_topics
@@ -141,7 +142,7 @@ def test_a_verdict_follows_lines_payments_refunds_and_deletes(spark, archive, ch
 
 @pytest.mark.parametrize("hot", [[], [1, 2]], ids=["plain", "salted"])
 def test_an_order_is_declared_unpaid_once_its_grace_period_is_over(spark, archive, checkpoint, tmp_path, hot):
-    hot_orders = [spark.sql(f"SELECT xxhash64({order}L)").first()[0] for order in hot]
+    hot_orders = HotKeys([spark.sql(f"SELECT xxhash64({order}L)").first()[0] for order in hot], ways=16)
 
     def after(orders, payments):
         archive.deliver(
