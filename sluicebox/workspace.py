@@ -103,15 +103,41 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+class Scratch:
+    """Intermediate tables that are removed as soon as they have served, at the latest when the block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def staged(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "staged")
+        rows.write.options(**options).partitionBy(*partition_by).parquet(f"{folder}/rows")
+        table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that ``staged`` of this object returned. Nothing may read them afterwards."""
+        for table in tables:
+            file_system, location = _locate(table.sparkSession, self._folders.pop(table))
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
 def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them from there.
+    """Compute ``rows`` once into a scratch table, which lasts as long as the application, and read them from there.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage and tells the
     optimizer the true size of the rows.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'staged')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch().staged(rows, partition_by)
 
 
 @contextmanager
