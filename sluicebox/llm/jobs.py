@@ -11,9 +11,12 @@ from sluicebox.llm.frames import text_or_empty
 from sluicebox.llm.line_dedup import drop_repeated_lines
 from sluicebox.llm.mixing import Mix, plan_mix
 from sluicebox.llm.neighbours import build_index, nearest_neighbours
+from sluicebox.llm.quality import BASE_STATISTICS, judge_quality, learn_quality_rules
+from sluicebox.llm.segmentation import sample_segmentations
 from sluicebox.llm.sharding import record_size, write_shuffled_shards
-from sluicebox.llm.tables import BYTE_BPE, DOCUMENTS, EMBEDDINGS, tokenizer_path
+from sluicebox.llm.tables import BYTE_BPE, DOCUMENTS, EMBEDDINGS, LABELS, SENTENCEPIECE, tokenizer_path
 from sluicebox.llm.token_store import write_token_store
+from sluicebox.llm.toxicity import score_toxicity, train_toxicity
 from sluicebox.sources.tables import read_table
 from sluicebox.workspace import output_folder
 
@@ -57,11 +60,34 @@ def shuffled_shards(
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the base rules and those learned from the labels keep it."""
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    judged = judge_quality(docs, learn_quality_rules(docs, read_table(spark, data_dir, LABELS)))
+    return judged.select("doc_id", *BASE_STATISTICS, "base_failed", "kept", "rejected_by")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, repeats counted."""
     return training_mix(read_table(spark, data_dir, DOCUMENTS)).report()
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth of the ids are held out, to measure it by."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    model = train_toxicity(docs, read_table(spark, data_dir, LABELS).where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, *, n_samples: int = 2, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Distinct sampled SentencePiece encodings of each document, and whether each decodes to the text."""
+    docs, model_file = read_table(spark, data_dir, DOCUMENTS), tokenizer_path(SENTENCEPIECE, tokenizer_dir)
+    return sample_segmentations(docs, model_file, n_samples=n_samples, verify=True)
+
+
 def vector_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
     """The vectors with the largest inner product, for each one whose id is a multiple of ``query_every``."""
     embeddings = read_table(spark, data_dir, EMBEDDINGS)
