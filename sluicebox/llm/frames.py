@@ -94,15 +94,15 @@ def _six_bits(value: Column, n: int) -> Column:
 def annotated(rows: DataFrame, notes: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join wide rows to a stored table of notes on some of them. Nulls in a key are equal.
 
-    Notes within the session's threshold are broadcast. Beyond it, the rows that cannot have a note
-    bypass the shuffle.
+    Notes within the session's threshold are broadcast. Beyond it, the rows whose first key has no
+    note bypass the shuffle.
     """
     renamed = notes.withColumnsRenamed({key: f"noted_{key}" for key in on})
     same = [F.col(key).eqNullSafe(F.col(f"noted_{key}")) for key in on]
     if fits_broadcast(notes):
         joined = rows.join(F.broadcast(renamed), same, "left")
     else:
-        possible, others = sieved(rows, notes, on)
+        possible, others = sieved(rows, notes, on[:1])
         joined = possible.join(renamed, same, "left").unionByName(others, allowMissingColumns=True)
     return joined.drop(*(f"noted_{key}" for key in on))
 

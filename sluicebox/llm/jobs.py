@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.llm.frames import text_or_empty
+from sluicebox.llm.jaccard_join import similar_groups
 from sluicebox.llm.line_dedup import drop_repeated_lines
 from sluicebox.llm.mixing import Mix, plan_mix
 from sluicebox.llm.neighbours import build_index, nearest_neighbours
 from sluicebox.llm.quality import BASE_STATISTICS, judge_quality, learn_quality_rules
 from sluicebox.llm.segmentation import sample_segmentations
 from sluicebox.llm.sharding import record_size, write_shuffled_shards
+from sluicebox.llm.suffix_dedup import drop_repeated_passages
 from sluicebox.llm.tables import BYTE_BPE, DOCUMENTS, EMBEDDINGS, LABELS, SENTENCEPIECE, tokenizer_path
 from sluicebox.llm.token_store import write_token_store
 from sluicebox.llm.toxicity import score_toxicity, train_toxicity
@@ -88,6 +90,12 @@ def sampled_pieces(
     return sample_segmentations(docs, model_file, n_samples=n_samples, verify=True)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where two are linked if they share 90% of their three-word shingles."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    return similar_groups(docs, shingle_words=3, min_percent=90).drop("digest")
+
+
 def vector_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20, query_every: int = 20) -> DataFrame:
     """The vectors with the largest inner product, for each one whose id is a multiple of ``query_every``."""
     embeddings = read_table(spark, data_dir, EMBEDDINGS)
@@ -101,3 +109,16 @@ def packed_tokens(
     docs, path = read_table(spark, data_dir, DOCUMENTS), output_folder(spark, "packed_tokens", output)
     store = write_token_store(docs, path, tokenizer_path(BYTE_BPE, tokenizer_dir), end_id=end_id)
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def passage_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 100) -> DataFrame:
+    """How much of each document repeats earlier text, and a digest of what is left."""
+    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return drop_repeated_passages(docs, min_bytes=min_bytes).select(
+        "doc_id",
+        F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
