@@ -6,13 +6,13 @@ shift of at most two, so those names also merge the remaining suffixes in.
 
 Suffixes are sorted by their first ``depth`` symbols only. A level passes on a third of its depth, so the
 recursion takes as few steps for a text of one repeated letter as for any other. The order is exact: two
-suffixes get the same name if and only if they agree to that depth. A suffix that is shorter than the
-depth gets an arbitrary one.
+suffixes get the same name if and only if they agree to that depth. Each block is a string of its own,
+followed by zeros.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -39,7 +39,8 @@ def first_occurrences(blocks: DataFrame, depth: int, range_size: int, scratch: S
         source, tuples_of, ranks_of = blocks, partial(_prefixes, depth=depth), lexicographic_ranks
     else:
         # Three bytes are a number that is its own name.
-        reduced = blocks.select(*_BLOCK, "values").mapInArrow(_byte_triples, blocks.select(*_BLOCK, "values").schema)
+        strings = blocks.select(*_BLOCK, "values")
+        reduced = strings.mapInArrow(partial(_byte_triples, depth=depth), strings.schema)
         source = _with_sample_names(blocks.select(*_BLOCK, "values", "wanted"), reduced, depth, range_size, scratch)
         tuples_of, ranks_of = partial(_merge_tuples, depth=depth), merged_ranks
 
@@ -60,8 +61,8 @@ def _suffix_names(strings: DataFrame, depth: int, range_size: int, scratch: Scra
     """The name of every suffix of the strings, which are a table of ``scratch``."""
     if depth <= _DIRECT_DEPTH:
         return sorted_across(strings, Sorting(partial(_prefixes, depth=depth), lexicographic_ranks, range_size), scratch)
-    reduced = sorted_across(strings, Sorting(_sampled_triples, lexicographic_ranks, range_size), scratch)
-    merging = _with_sample_names(strings, reduced, depth, range_size, scratch)
+    naming = Sorting(partial(_sampled_triples, depth=depth), lexicographic_ranks, range_size)
+    merging = _with_sample_names(strings, sorted_across(strings, naming, scratch), depth, range_size, scratch)
     scratch.release(strings)
     return sorted_across(merging, Sorting(partial(_merge_tuples, depth=depth), merged_ranks, range_size), scratch)
 
@@ -71,33 +72,37 @@ def _inner_depth(depth: int) -> int:
     return (depth - 2) // 3
 
 
-def _shifted(block: dict, shifts: Iterable[int]) -> list[np.ndarray]:
+def _shifted(symbols: np.ndarray, shifts: Sequence[int]) -> list[np.ndarray]:
     """For each shift, the symbol that lies so far after each position."""
-    symbols, shifts = unpacked(block["values"])[0], list(shifts)
     padded = np.pad(symbols, (0, max(shifts)))
     return [padded[shift : shift + len(symbols)] for shift in shifts]
 
 
 def _prefixes(block: dict, depth: int) -> np.ndarray:
-    return np.stack(_shifted(block, range(depth)))
+    return np.stack(_shifted(unpacked(block["values"])[0], range(depth)))
 
 
-def _sampled_triples(block: dict) -> np.ndarray:
-    """The triples at positions 1 modulo 3, and then those at 2."""
-    return np.stack([np.concatenate((field[1::3], field[2::3])) for field in _shifted(block, range(3))])
+def _sampled_triples(block: dict, depth: int) -> np.ndarray:
+    """The triples at positions 1 modulo 3, and then equally many at 2.
+
+    Both halves go on into the zeros for the whole depth, so that no suffix of the block reaches from one
+    into the other.
+    """
+    symbols = unpacked(block["values"])[0]
+    extended = np.pad(symbols, (0, depth + -(len(symbols) + depth) % 3))
+    return np.stack([np.concatenate((field[1::3], field[2::3])) for field in _shifted(extended, range(3))])
 
 
-def _byte_triples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _byte_triples(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     for block in block_rows(batches):
-        first, second, third = _sampled_triples(block).astype(np.uint32)
+        first, second, third = _sampled_triples(block, depth).astype(np.uint32)
         yield block_values(block["section"], block["block"], first << 16 | second << 8 | third)
 
 
 def _merge_tuples(block: dict, depth: int) -> np.ndarray:
     """Per position: its residue, the names at the next positions of residues 1 and 2, and the symbols around them."""
-    symbols = _shifted(block, [0, 1, *range(3 * _inner_depth(depth), depth)])
-    n, names = len(symbols[0]), np.pad(unpacked(block["names"])[0], (0, 2))
-    ones, twos = names[: n // 3 + 2], names[(n + 1) // 3 :]
+    symbols = _shifted(unpacked(block["values"])[0], [0, 1, *range(3 * _inner_depth(depth), depth)])
+    n, (ones, twos) = len(symbols[0]), unpacked(block["names"]).reshape(2, -1)
     residues = np.tile(np.arange(3, dtype=np.uint8), n // 3 + 1)[:n]
     return np.stack([residues, np.repeat(ones, 3)[1 : n + 1], np.repeat(twos, 3)[:n], *symbols])
 

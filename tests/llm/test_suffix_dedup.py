@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluicebox.llm import jobs
-from sluicebox.llm.difference_cover import _inner_depth, _merge_tuples, merged_ranks
+from sluicebox.llm.difference_cover import _inner_depth, _merge_tuples, _sampled_triples, merged_ranks
 from sluicebox.llm.frames import text_or_empty
 from sluicebox.llm.suffix_dedup import drop_repeated_passages
 from sluicebox.llm.tuple_ranks import lexicographic_ranks, packed, unpacked
@@ -39,13 +39,16 @@ def test_tuples_are_ranked_and_packed_at_any_width(bits):
     assert lexicographic_ranks(fields).tolist() == dense_ranks(list(zip(*fields.tolist())))
 
 
-@pytest.mark.parametrize("n, depth", [(300, 5), (301, 6), (302, 7), (303, 10)])
-def test_the_names_of_the_sample_merge_all_suffixes_in_order(n, depth):
-    text = bytes(random.Random(n).choices(b"ab", [4, 1], k=n))
-    sample = [text[start : start + 3 * _inner_depth(depth)] for residue in (1, 2) for start in range(residue, n, 3)]
-    block = {"values": packed(np.frombuffer(text, np.uint8)), "names": packed(np.array(dense_ranks(sample)))}
-    prefixes = [text[start : start + depth] for start in range(n - depth + 1)]
-    assert merged_ranks(_merge_tuples(block, depth)[:, : len(prefixes)]).tolist() == dense_ranks(prefixes)
+@pytest.mark.parametrize("depth", [5, 6, 7, 10, 32])
+def test_the_names_of_the_sample_merge_all_suffixes_of_all_blocks_in_order(depth):
+    texts = [bytes(random.Random(n).choices(b"a\0", [4, 1], k=n)) for n in range(1, 50)]
+    blocks = [{"values": packed(np.frombuffer(text, np.uint8))} for text in texts]
+    triples = [list(zip(*_sampled_triples(block, depth).tolist())) for block in blocks]
+    names = dense_ranks([tuple(own[at : at + _inner_depth(depth)]) for own in triples for at in range(len(own))])
+    for block, own in zip(blocks, np.split(names, np.cumsum(list(map(len, triples))))):
+        block["names"] = packed(own)
+    prefixes = [text[at : at + depth].ljust(depth, b"\0") for text in texts for at in range(len(text))]
+    assert merged_ranks(np.hstack([_merge_tuples(block, depth) for block in blocks])).tolist() == dense_ranks(prefixes)
 
 
 def test_the_job_matches_brute_force(spark, sample_dir):
