@@ -1,4 +1,4 @@
-"""The command line: run any job on a folder of tables, serve the cleansing stream, build and test the models."""
+"""The command line: run any job on a folder of tables, run the services, build and test the models."""
 
 from __future__ import annotations
 
@@ -7,19 +7,32 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from sluicebox.operators.consolidation import current_versions
 from sluicebox.operators.rules import RULE_SETS, Rule
 from sluicebox.plans.models.assertions import CURATED_ORDER_CHECKS
-from sluicebox.plans.models.orders import Model, build_model, curated_orders, rejected_orders
+from sluicebox.plans.models.orders import Model, curated_orders, rejected_orders
 from sluicebox.registry import all_jobs
-from sluicebox.session import build_session, object_store_settings
+from sluicebox.schemas import CAPTURED_TABLES, ORDERS, SILVER, TOPIC_PREFIX, Table
+from sluicebox.session import build_session, connector_settings, object_store_settings
 from sluicebox.sinks.failures import run_checks
 from sluicebox.sinks.layers import Layers
+from sluicebox.sinks.tables import materialize
+from sluicebox.sources.messages import ArchiveSource, BrokerSource
+from sluicebox.sources.tables import read_table
 from sluicebox.streaming.cleansing.service import serve
+from sluicebox.streaming.ingest.landing import route_changes
+from sluicebox.streaming.ingest.mirror import Mirror, mirror_tables
+from sluicebox.streaming.ingest.orphans import LONGEST_WAIT, WaitingRoom, hold_orphans
+from sluicebox.workspace import exists, staged
+
+_CLOCKS = ("clock", "stream_clock", "model_clock")
 
 
 def moment(text: str) -> datetime:
@@ -38,6 +51,13 @@ def rule_set(name: str) -> Sequence[Rule]:
     return RULE_SETS[name]
 
 
+def captured_table(name: str) -> Table:
+    tables = {table.captured_as: table for table in CAPTURED_TABLES}
+    if name not in tables:
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(tables)}")
+    return tables[name]
+
+
 def setting(text: str) -> tuple[str, str]:
     name, value = text.split("=", 1)
     return name, value
@@ -57,9 +77,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    return arguments.command(build_session(master=arguments.master, settings=_settings(arguments)), arguments)
+
+
+def _settings(arguments: argparse.Namespace) -> dict[str, str]:
+    given = vars(arguments).values()
+    connectors = connector_settings(
+        broker=any(isinstance(value, BrokerSource) for value in given),
+        object_store=any("s3a://" in str(value) for value in given),
+    )
     store = object_store_settings(arguments.store_endpoint) if arguments.store_endpoint else {}
-    spark = build_session(master=arguments.master, settings=store | dict(arguments.conf))
-    return arguments.command(spark, arguments)
+    return connectors | store | dict(arguments.conf)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -72,15 +100,49 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 
 def _serve(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    layers = Layers(arguments.silver, arguments.quarantine)
-    serve(spark, arguments.brokers, layers, arguments.checkpoint, **_given_options(arguments, serve)).awaitTermination()
+    options = _given_options(arguments, serve)
+    return _awaited(serve(spark, arguments.source, _layers(arguments), arguments.checkpoint, **options))
+
+
+def _route(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    tables = [replace(table, topic_prefix=arguments.topic_prefix) for table in arguments.tables]
+    messages = arguments.source.subscribed([table.topic for table in tables]).read_changes(spark)
+    return _awaited(route_changes(messages, tables, arguments.output, arguments.checkpoint).run(arguments.source.ends))
+
+
+def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    mirror, options = Mirror.under(arguments.output), _given_options(arguments, mirror_tables)
+    return _awaited(mirror_tables(spark, arguments.source, arguments.export, mirror, arguments.checkpoint, **options))
+
+
+def _hold(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    state = f"{arguments.checkpoint}/waiting_room"
+    room = WaitingRoom(spark, arguments.output, arguments.quarantine, state, arguments.longest_wait)
+    orders = read_table(spark, arguments.export, ORDERS)
+    return _awaited(hold_orphans(arguments.source, orders, room, arguments.checkpoint))
+
+
+def _awaited(query: StreamingQuery | None) -> int:
+    if query is not None:
+        query.awaitTermination()
     return 0
 
 
+def _layers(arguments: argparse.Namespace) -> Layers:
+    late = getattr(arguments, "late", None) or f"{arguments.quarantine.rstrip('/')}_late"
+    return Layers(arguments.silver, arguments.quarantine, late)
+
+
 def _models(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """The layers are logs, so an order counts in its newest version, and only if that lies in silver."""
+    if not exists(spark, arguments.silver):
+        raise FileNotFoundError(f"there is no silver layer at {arguments.silver}")
+    orders = current_versions(_layers(arguments).read(spark, SILVER.schema).fillna({"batch_id": -1}))
+    current = staged(orders.where("layer = 'silver'").drop("layer"))
+
     def build(model: Model) -> DataFrame:
-        location = f"{arguments.output}/{model.__name__}"
-        return build_model(spark, model, arguments.silver, model.__name__, arguments.clock, location)
+        name = model.__name__
+        return materialize(model(current, arguments.clock), name, location=f"{arguments.output}/{name}")
 
     curated = build(curated_orders)
     build(rejected_orders)
@@ -103,15 +165,31 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         _add_job_arguments(jobs.add_parser(name, help=description.splitlines()[0], description=description), job)
 
-    service = commands.add_parser("serve", help="cleanse the broker's order topic continuously")
-    service.add_argument("--brokers", required=True, metavar="HOST:PORT")
-    for folder in ("silver", "quarantine", "checkpoint"):
-        service.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-    _add_options(service, serve)
-    service.set_defaults(command=_serve)
+    def service(name: str, summary: str, command: Callable, *folders: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=summary)
+        source = subparser.add_mutually_exclusive_group(required=True)
+        source.add_argument("--brokers", dest="source", type=BrokerSource, metavar="HOST:PORT", help="run for good")
+        source.add_argument("--stored", dest="source", type=ArchiveSource, metavar="PATH", help="run to their end")
+        for folder in (*folders, "checkpoint"):
+            subparser.add_argument(f"--{folder}", required=True, metavar="FOLDER")
+        subparser.set_defaults(command=command)
+        return subparser
+
+    cleansing = service("serve", "cleanse the order topic", _serve, "silver", "quarantine")
+    cleansing.add_argument("--late", metavar="FOLDER", help="for closed windows; by default QUARANTINE_late")
+    _add_options(cleansing, serve)
+    for capturing in (
+        service("route", "land each table's changes in a typed folder", _route, "output"),
+        service("mirror", "archive all topics and keep a copy of each table", _mirror, "export", "output"),
+    ):
+        capturing.add_argument("--tables", type=captured_table, nargs="+", default=CAPTURED_TABLES, metavar="TABLE")
+        capturing.add_argument("--topic-prefix", default=TOPIC_PREFIX)
+    holding = service("hold", "hold changes back until their order has come", _hold, "export", "output", "quarantine")
+    holding.add_argument("--longest-wait", type=seconds, default=LONGEST_WAIT, metavar="SECONDS")
 
     models = commands.add_parser("models", help="rebuild both models and test them; exits with 1 if a test fails")
-    models.add_argument("--silver", required=True, metavar="FOLDER")
+    for layer in ("silver", "quarantine"):
+        models.add_argument(f"--{layer}", required=True, metavar="FOLDER")
     models.add_argument("--output", required=True, metavar="FOLDER", help="for the two tables and the stored failures")
     models.add_argument("--clock", type=moment, default="now", metavar="MOMENT")
     models.set_defaults(command=_models)
@@ -127,18 +205,23 @@ def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """Offer each keyword-only parameter of the function whose type can be read from text."""
+    """Offer each keyword-only parameter of the function whose type can be read from text.
+
+    A job's fixed moments suit only the sample tables. Here its clock is now, and other moments must be given.
+    """
     hints = typing.get_type_hints(function)
     for name, default in (function.__kwdefaults__ or {}).items():
         kinds = (hints[name], *typing.get_args(hints[name]))
+        dated = isinstance(default, datetime)
         if read := next((_READERS[kind] for kind in kinds if kind in _READERS), None):
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=read,
                 nargs="+" if hints[name] == Sequence[int] else None,
-                default=argparse.SUPPRESS,
+                default="now" if dated else argparse.SUPPRESS,
+                required=dated and name not in _CLOCKS,
                 metavar=None if read is str else read.__name__.upper(),
-                help=f"default: {_as_text(default)}",
+                help="default: now" if name in _CLOCKS else None if dated else f"default: {_as_text(default)}",
             )
 
 

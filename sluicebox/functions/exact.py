@@ -1,4 +1,4 @@
-"""Statistical comparisons in whole numbers, so that rounding never decides a verdict."""
+"""Arithmetic in whole numbers, so that neither rounding decides a verdict nor overflow stops a job."""
 
 from __future__ import annotations
 
@@ -18,3 +18,9 @@ def beyond_deviations(value: Column, count: Column, total: Column, squares: Colu
     """
     distance = wide(value) * count - total
     return distance * distance > deviations**2 * (wide(count) * squares - wide(total) * total)
+
+
+def clamped_difference(minuend: Column, subtrahend: Column) -> Column:
+    """The difference of two bigints, or the nearest bigint to it."""
+    limit = F.when(minuend > subtrahend, 2**63 - 1).when(minuend < subtrahend, -(2**63))
+    return F.coalesce(F.try_subtract(minuend, subtrahend), limit)

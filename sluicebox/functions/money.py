@@ -31,13 +31,13 @@ def charged_price() -> Column:
     return F.coalesce("price", "unit_price")
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum; null, not zero, if there is nothing to add."""
-    return F.sum(amount).cast(MONEY_SUM)
+def money_sum(amount: Column | str, kind: str = MONEY_SUM) -> Column:
+    """The exact sum; null, not zero, if there is nothing to add, and null if ``kind`` cannot hold it."""
+    return F.sum(amount).try_cast(kind)
 
 
 def or_zero(amount: Column | str) -> Column:
-    return F.coalesce(amount, F.lit(0)).cast(MONEY_SUM)
+    return F.coalesce(amount, F.lit(0)).try_cast(MONEY_SUM)
 
 
 def forced_payment() -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators import serving
 from sluicebox.operators.sequences import IS_CUT, RUN, Sequences
-from sluicebox.workspace import staged
+from sluicebox.workspace import Scratch
 
 # Lets executors serve queues without having this package installed.
 cloudpickle.register_pickle_by_value(serving)
@@ -50,11 +50,13 @@ def _starting_stocks(requests: Sequences) -> DataFrame:
         .agg(F.sum("units").alias("units"))
         .withColumn("start", F.greatest(unrefused, F.least("opening_stock", F.lit(0))))
     )
-    settled = None
+    scratch, chained, settled = Scratch(), None, None
     while True:
         trials = _try(cut.join(F.broadcast(pending.select(*_RUN_KEY, "start")), _RUN_KEY), requests)
         trials = trials if settled is None else trials.unionByName(settled.select(*trials.columns))
-        chained = staged(trials.groupBy("product_id").applyInArrow(serving.chain_trials, _CHAINED))
+        superseded = [] if chained is None else [chained]
+        chained = scratch.staged(trials.groupBy("product_id").applyInArrow(serving.chain_trials, _CHAINED))
+        scratch.release(*superseded)
         settled, pending = chained.where("holds"), chained.where("NOT holds")
         if pending.isEmpty():
             return chained.select(*_RUN_KEY, "start")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from sluicebox.functions.money import line_value, money_sum
 from sluicebox.functions.status import is_successful
+from sluicebox.schemas import MONEY_SUM
 
 
-def line_totals(items: DataFrame) -> DataFrame:
+def line_totals(items: DataFrame, money: str = MONEY_SUM) -> DataFrame:
     """Per order: its ``lines``, ``units``, ``total_price`` and the ``incomplete_lines`` that have no value."""
     return (
         items.where("order_id IS NOT NULL")
@@ -21,7 +22,7 @@ def line_totals(items: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("lines"),
             F.zeroifnull(F.sum("quantity")).alias("units"),
-            money_sum(line_value()).alias("total_price"),
+            money_sum(line_value(), money).alias("total_price"),
             F.count_if(line_value().isNull()).alias("incomplete_lines"),
         )
     )
@@ -40,9 +41,9 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_line_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def with_line_totals(orders: DataFrame, items: DataFrame, money: str = MONEY_SUM) -> DataFrame:
     """Add the line totals. An order without lines counts zero of them, and its value is unknown."""
-    return orders.join(line_totals(items), "order_id", "left").fillna(0, ["lines", "units", "incomplete_lines"])
+    return orders.join(line_totals(items, money), "order_id", "left").fillna(0, ["lines", "units", "incomplete_lines"])
 
 
 def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluicebox.functions.conditions import first_match, holds
 from sluicebox.functions.times import epoch_millis
 from sluicebox.operators.envelopes import (
     after_images,
@@ -23,7 +24,7 @@ from sluicebox.operators.envelopes import (
 )
 from sluicebox.operators.frames import computed_once, named, union_all
 from sluicebox.operators.sequences import Sequences
-from sluicebox.schemas import Table
+from sluicebox.schemas import MESSAGES, Table
 
 # Insert, snapshot read, update and delete.
 OPS = ("c", "r", "u", "d")
@@ -66,6 +67,23 @@ def keyed_envelopes(messages: DataFrame, tables: Sequence[Table], fields: Mappin
     )
 
 
+def why_unusable() -> Column:
+    """Why one of the ``keyed_envelopes`` is not a change; null if it is one."""
+    reasons = {
+        "CORRUPT": F.col("kind") == "corrupt",
+        "BAD_OP": ~holds(F.col("op").isin(*OPS)),
+        "NO_LSN": F.isnull("lsn"),
+        "NO_KEY": F.isnull("row_key"),
+    }
+    return first_match(reasons)
+
+
+def unusable_messages(messages: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The messages of the tables' topics that are neither changes nor tombstones, with the ``reason``."""
+    envelopes = keyed_envelopes(messages.where("msg_value IS NOT NULL"), tables, {})
+    return envelopes.select(*MESSAGES.columns, why_unusable().alias("reason")).where("reason IS NOT NULL")
+
+
 def mixed_changes(messages: DataFrame, tables: Sequence[Table], fields: Mapping[str, str]) -> DataFrame:
     """The changes of several tables from one pass, redeliveries included, with ``fields`` of their image decoded."""
     usable = F.col("op").isin(*OPS) & F.col("lsn").isNotNull() & F.col("row_key").isNotNull()

@@ -10,24 +10,27 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.sizing import rows_for_one_task
-from sluicebox.workspace import staged
+from sluicebox.workspace import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``node`` and ``component`` for every node that ``links`` (columns ``a`` and ``b``) joins to another.
 
     The component is named after one of its nodes. In each step every node merges into the
     neighbour, or itself, with the least hash. That shrinks any graph, long chains included, by
     a constant factor in expectation, so the steps are logarithmic in number and ever cheaper.
     Neighbours are only aggregated, never listed, so a hub costs no more than its links. The
-    steps end once the links that are left have been counted to be few.
+    steps end once the links that are left have been counted to be few. The result reads tables
+    of ``scratch``, if one is given.
     """
-    links = staged(_simplified(links))
+    scratch = scratch or Scratch()
+    links = scratch.staged(_simplified(links))
     steps: list[DataFrame] = []
     while links.count() > rows_for_one_task(links.sparkSession):
-        merges = staged(_merges(links, seed=len(steps)))
+        merges = scratch.staged(_merges(links, seed=len(steps)))
         steps.append(merges)
-        links = staged(_contracted(links, merges))
+        superseded, links = links, scratch.staged(_contracted(links, merges))
+        scratch.release(superseded)
 
     components = _components_of_few(links)
     for merges in reversed(steps):

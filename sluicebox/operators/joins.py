@@ -36,7 +36,7 @@ class HotKeys(NamedTuple):
         hot = max(sampled_rows / (4 * tasks), _MIN_SAMPLED_ROWS)
         return cls([key_hash for key_hash, count in heaviest.items() if count >= hot], tasks)
 
-    def shares(self, keys: Sequence[str]) -> Column:
+    def shares(self, keys: Sequence[Column | str]) -> Column:
         """Into how many shares the rows of a row's key are split."""
         return F.when(F.xxhash64(*keys).isin(list(self.hashes)), self.ways).otherwise(1)
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluicebox.session import min_run_rows, shuffle_partitions
 
 # Spark gives a task at least this much of a file to read.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_MAX_RANGES = 128
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,6 +34,16 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     return 2 * estimated_bytes(scan) < _SMALLEST_SPLIT_BYTES * scan.sparkSession.sparkContext.defaultParallelism
 
 
+def covering_ranges(rows: DataFrame, value: Column, width: int) -> list[tuple[int, int]]:
+    """At most 128 closed ranges that hold every non-null integer ``value``, each within ``width`` if that suffices."""
+    values = rows.select(value.alias("value")).dropna()
+    while True:
+        cells = values.groupBy(F.expr(f"value div {width}")).agg(F.min("value"), F.max("value")).take(_MAX_RANGES + 1)
+        if len(cells) <= _MAX_RANGES:
+            return sorted((low, high) for _, low, high in cells)
+        width *= _MAX_RANGES
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """Bound the tasks, and with them the sketches that one task has to merge, by the cluster instead of the data."""
     return rows.coalesce(4 * shuffle_partitions(rows.sparkSession))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.operators.frames import computed_once
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "problem"}
-_FLAWLESS = "_frame.problem IS NULL AND _frame.closed AND size(_frame.found) = 1"
-_ONE_BARE_OBJECT = "named_struct('found', array(struct()), 'closed', true, 'problem', string(NULL))"
+# A field name that no text can know, and therefore none can forge.
+_SEAL = f"s{secrets.token_hex(6)}"
+_FLAWLESS = f"_frame.problem IS NULL AND get(_frame.{_SEAL}, 1).{_SEAL}"
+_ONE_BARE_OBJECT = f"""named_struct(
+    '{_SEAL}', array(named_struct('{_SEAL}', boolean(NULL)), named_struct('{_SEAL}', true)), 'problem', string(NULL))"""
 
 
 def with_json_object(rows: DataFrame, name: str, raw: Column, fields: str) -> DataFrame:
@@ -17,17 +22,18 @@ def with_json_object(rows: DataFrame, name: str, raw: Column, fields: str) -> Da
 
     A field of the wrong type reads as null and leaves its neighbours intact.
 
-    ``from_json`` ignores whatever follows the first value, so the text is parsed inside a frame
-    that only closes properly after exactly one value. It also reports broken syntax and an
-    ill-typed field alike; the few texts it complains about are parsed again, without any
-    fields, to tell the two apart.
+    ``from_json`` ignores whatever follows the first value, so the text is parsed inside a frame: an
+    array that must hold exactly it and a seal. A text that closes the array itself cuts the seal off.
+    The parser also reports broken syntax and an ill-typed field alike; the few texts it complains
+    about are parsed again, without any fields, to tell the two apart.
     """
-    framed = F.when(_is_utf8(raw), F.concat(F.lit('{"found":['), raw.cast("string"), F.lit('],"closed":true}')))
-    well_formed = F.expr(_FLAWLESS) | (_parse_frame(F.col("_frame.problem"), "") == F.expr(_ONE_BARE_OBJECT))
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), raw.cast("string"), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    well_formed = F.expr(_FLAWLESS) | (_parse_frame(F.col("_frame.problem")) == F.expr(_ONE_BARE_OBJECT))
+    found = F.get(F.col("_frame")[_SEAL], 0).dropFields(_SEAL)
     return (
-        rows.withColumn("_framed", framed)
+        rows.withColumn("_framed", F.when(_is_utf8(raw), framed))
         .withColumn("_frame", computed_once(_parse_frame(F.col("_framed"), fields)))
-        .withColumn(name, computed_once(F.when(well_formed, F.get("_frame.found", 0))))
+        .withColumn(name, computed_once(F.when(well_formed, found)))
         .drop("_framed", "_frame")
     )
 
@@ -38,5 +44,6 @@ def _is_utf8(raw: Column) -> Column:
     return is_ascii | F.is_valid_utf8(raw.cast("string"))
 
 
-def _parse_frame(framed: Column, fields: str) -> Column:
-    return F.from_json(framed, f"found array<struct<{fields}>>, closed boolean, problem string", _OPTIONS)
+def _parse_frame(framed: Column, *fields: str) -> Column:
+    element = ", ".join([*fields, f"{_SEAL} boolean"])
+    return F.from_json(framed, f"{_SEAL} array<struct<{element}>>, problem string", _OPTIONS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.amounts import with_line_totals, with_payment_totals
 from sluicebox.registry import job
-from sluicebox.schemas import ORDER_ITEMS, ORDERS, PAYMENTS
+from sluicebox.schemas import ORDER_ITEMS, ORDERS, PAYMENTS, WIDE_MONEY
 from sluicebox.sources.tables import read_tables
 from sluicebox.workspace import staged
 
@@ -29,7 +29,7 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str, *, threshold: float
     surfaces defects that no rule describes yet. Figures are compared on a logarithmic scale.
     """
     orders, items, payments = read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS)
-    figures = with_payment_totals(with_line_totals(orders, items), payments)
+    figures = with_payment_totals(with_line_totals(orders, items, WIDE_MONEY), payments)
     logarithms = (F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in MEASURES)
     features = staged(figures.select("order_id", *logarithms))
     scored = features.select("order_id", squared_mahalanobis(features, MEASURES).alias("score"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.defaults import AS_OF, EXPORT_TIME
 from sluicebox.functions.conditions import differs
+from sluicebox.functions.exact import clamped_difference
 from sluicebox.functions.status import ALL_SCORES, status_score
 from sluicebox.functions.times import MINUTE, commit_time, epoch_millis
 from sluicebox.operators.changes import change_histories, delivered_changes, is_delete
@@ -85,7 +86,10 @@ def status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the moves between each pair of statuses, and how long orders waited before making them."""
+    """Count the moves between each pair of statuses, and how long orders waited before making them.
+
+    A wait beyond the range of a bigint counts as the nearest that is within it.
+    """
     stays = (
         change_histories(read_messages(spark, data_dir), ORDERS, ["status"])
         .where(~is_delete() & F.isnotnull("commit_ms"))
@@ -93,7 +97,7 @@ def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(differs("last_write", F.struct("status")))
     )
     moves = stays.measure(last_stay=previous_row("status", "commit_ms")).rows.where("last_stay IS NOT NULL")
-    wait = F.col("commit_ms") - F.col("last_stay.commit_ms")
+    wait = clamped_difference(F.col("commit_ms"), F.col("last_stay.commit_ms"))
     return moves.groupBy(F.col("last_stay.status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count("*").alias("transitions"),
         F.count_distinct("order_id").alias("orders"),

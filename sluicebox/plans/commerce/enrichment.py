@@ -13,17 +13,19 @@ from sluicebox.operators.amounts import with_line_totals, with_payment_totals
 from sluicebox.operators.rules import EXTENDED_RULES, Rule, every_reason, tag
 from sluicebox.operators.stock import running_stock
 from sluicebox.registry import job
-from sluicebox.schemas import INVENTORY, ORDER_ITEMS, ORDERS, PAYMENTS
+from sluicebox.schemas import INVENTORY, MONEY_SUM, ORDER_ITEMS, ORDERS, PAYMENTS, WIDE_MONEY
 from sluicebox.sinks.layers import rebuild_layers
 from sluicebox.sources.tables import read_tables
 from sluicebox.workspace import output_folder
 
 
-def with_figures(orders: DataFrame, items: DataFrame, payments: DataFrame, inventory: DataFrame) -> DataFrame:
+def with_figures(
+    orders: DataFrame, items: DataFrame, payments: DataFrame, inventory: DataFrame, money: str = MONEY_SUM
+) -> DataFrame:
     """Add ``total_price``, ``paid_amount`` and ``stock_quantity``, each null where nothing is known."""
     ledger = running_stock(inventory, items, orders)
     scarcest = ledger.groupBy("order_id").agg(F.min("stock_left").alias("stock_quantity"))
-    priced = with_payment_totals(with_line_totals(orders, items), payments)
+    priced = with_payment_totals(with_line_totals(orders, items, money), payments)
     return priced.join(scarcest, "order_id", "left").select(*orders.columns, *ORDERS.extras)
 
 
@@ -47,6 +49,8 @@ def validate_enriched_orders(
 
     A rejected order carries all its ``reasons``, not only the one that decided.
     """
-    judged = tag(enrich_orders(spark, data_dir), rules, clock).withColumn("reasons", every_reason(rules, clock))
+    enriched = with_figures(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PAYMENTS, INVENTORY), WIDE_MONEY)
+    judged = tag(enriched.drop("status", "updated_at"), rules, clock)
+    judged = judged.withColumn("reasons", every_reason(rules, clock))
     stored = rebuild_layers(judged, output_folder(spark, "validated", output))
     return stored.select("order_id", "reasons", "rejection_reason", "layer")

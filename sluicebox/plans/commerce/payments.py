@@ -49,7 +49,7 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_differences(items: DataFrame, payments: DataFrame) -> DataFrame:
-    difference = (F.col("paid_amount") - F.col("total_price")).cast(MONEY_SUM)
+    difference = (F.col("paid_amount") - F.col("total_price")).try_cast(MONEY_SUM)
     return (
         line_totals(items)
         .join(payment_totals(payments), "order_id")

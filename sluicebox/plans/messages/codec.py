@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.functions.conditions import differs, first_match, holds
-from sluicebox.operators.changes import OPS, distinct_changes, is_delete, key_fields, key_in, keyed_envelopes
+from sluicebox.functions.conditions import differs, first_match
+from sluicebox.operators.changes import distinct_changes, is_delete, key_fields, key_in, keyed_envelopes, why_unusable
 from sluicebox.operators.envelopes import (
     decode_envelope,
     encode_envelope,
@@ -91,18 +91,12 @@ def dead_letters(messages: DataFrame, tables: Sequence[Table] = CAPTURED_TABLES)
     event_time = {"created_at": TIME}
     envelopes = keyed_envelopes(messages.where("msg_value IS NOT NULL"), tables, event_time)
     timed = is_topic_of(*(table for table in tables if "created_at" in table.columns))
-    unusable = {
-        "CORRUPT": F.col("kind") == "corrupt",
-        "BAD_OP": ~holds(F.col("op").isin(*OPS)),
-        "NO_LSN": F.isnull("lsn"),
-        "NO_KEY": F.isnull("row_key"),
-    }
     # Nearly every key is spelt just as the connector spells it, so only those of suspects are parsed.
     key_name = first_match({table.key: is_topic_of(table) for table in tables})
     usual_key = F.concat(F.lit('{"'), key_name, F.lit('":'), "row_key", F.lit("}")).cast("binary")
     suspects = (
         envelopes.select("*", *image_columns("image", event_time))
-        .withColumns({"unusable": first_match(unusable), "untimed": timed & ~is_delete() & F.isnull("created_at")})
+        .withColumns({"unusable": why_unusable(), "untimed": timed & ~is_delete() & F.isnull("created_at")})
         .where(F.isnotnull("unusable") | F.col("untimed") | differs("msg_key", usual_key))
     )
     keyed = with_json_object(suspects, "key", F.col("msg_key"), ddl(key_fields(tables)))

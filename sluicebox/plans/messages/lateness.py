@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluicebox.defaults import ORDER_WINDOW
+from sluicebox.functions.exact import clamped_difference
 from sluicebox.functions.times import MINUTE, period_start, shifted
 from sluicebox.operators.envelopes import after_images, decode_envelope, on_topics
 from sluicebox.operators.frames import named
@@ -23,9 +24,12 @@ _QUANTILE_ACCURACY = 5000
 
 @job
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, per topic, the median and tail of the time from database commit to broker."""
+    """Estimate, per topic, the median and tail of the time from database commit to broker.
+
+    A delay beyond the range of a bigint counts as the nearest that is within it.
+    """
     envelopes = decode_envelope(on_topics(read_messages(spark, data_dir), *CAPTURED_TABLES), source=True)
-    delay = F.unix_millis("msg_timestamp") - F.col("commit_ms")
+    delay = clamped_difference(F.unix_millis("msg_timestamp"), F.col("commit_ms"))
     quantiles = F.percentile_approx(delay, [0.5, 0.95, 0.99], _QUANTILE_ACCURACY)
     return (
         for_sketching(envelopes.where("commit_ms IS NOT NULL"))

@@ -10,6 +10,8 @@ TEXT = "string"
 TIME = "timestamp"
 MONEY = "decimal(10,2)"
 MONEY_SUM = "decimal(18,2)"
+# Sums that are only compared or stored are kept so wide that no absurd row can overflow them.
+WIDE_MONEY = "decimal(34,2)"
 
 TOPIC_PREFIX = "cdc.public."
 

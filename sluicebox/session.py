@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 from urllib.parse import urlsplit
 
+import pyspark
 from pyspark.sql import SparkSession
 
 MIN_RUN_ROWS_SETTING = "spark.sluicebox.minRunRows"
 BACKLOG_BATCH_BYTES_SETTING = "spark.sluicebox.backlogBatchBytes"
+BACKLOG_BATCH_BYTES = 8 * 2**30
 
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,6 +56,15 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
     }
 
 
+def connector_settings(broker: bool, object_store: bool) -> dict[str, str]:
+    """The setting by which a new session fetches the connectors for Kafka and for ``s3a://``, as far as needed."""
+    packages = [f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"] * broker
+    if object_store:
+        clients = (Path(pyspark.__file__).parent / "jars").glob("hadoop-client-api-*.jar")
+        packages += [f"org.apache.hadoop:hadoop-aws:{client.stem.rpartition('-')[2]}" for client in clients]
+    return {"spark.jars.packages": ",".join(packages)} if packages else {}
+
+
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -70,14 +82,9 @@ def min_run_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_RUN_ROWS_SETTING, "10000"))
 
 
-def backlog_batch_bytes(spark: SparkSession, backlog_bytes: int) -> int:
-    """How much of a backlog one micro-batch reads: 64 MiB for each core, or a tenth of it if that is more.
-
-    Some sinks read what they have stored in every batch. With a bounded number of batches, their
-    work stays in proportion to the backlog.
-    """
-    default = max(64 * 2**20 * spark.sparkContext.defaultParallelism, backlog_bytes // 10)
-    return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(default)))
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one micro-batch reads. Batches move watermarks, so this follows neither data nor cluster."""
+    return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(BACKLOG_BATCH_BYTES)))
 
 
 def stream_settings(spark: SparkSession) -> dict[str, str]:

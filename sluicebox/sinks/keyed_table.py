@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sluicebox.operators.changes import newest
 from sluicebox.operators.joins import except_keys
+from sluicebox.operators.sizing import covering_ranges, estimated_bytes, fits_broadcast
 from sluicebox.schemas import ddl
 from sluicebox.sinks.tables import FINISHED, write_marked
 from sluicebox.sources.tables import no_rows
@@ -21,89 +22,146 @@ DELETED = "_deleted"
 _BATCH = "_batch"
 _LOAD_BATCH = -1
 _SNAPSHOTS = "snapshots"
+# A snapshot is rewritten once the changes since have grown to this share of it.
+_REWRITE_SHARE = 0.25
+_KEYS_PER_RANGE = 4096
 
 
 class _Version(NamedTuple):
-    """A snapshot, the folder of the merges that follow it, and which of them count."""
+    """A snapshot, a fold of the merges that followed it, and the merges since. Each may be missing."""
 
     snapshot: int | None
-    log: str
-    batches: list[int]
+    fold: int | None = None
+    batches: Sequence[int] = ()
+
+    @property
+    def folds(self) -> str:
+        return f"folds/since_{'start' if self.snapshot is None else self.snapshot}"
+
+    @property
+    def base(self) -> int | None:
+        return self.snapshot if self.fold is None else self.fold
+
+    @property
+    def log(self) -> str:
+        return f"changes/since_{'start' if self.base is None else self.base}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and the batches of changes since.
 
-    A merge writes only its own rows, into a folder named after its batch, so its cost does not
-    grow with the table and repeating it changes nothing. Folders whose write did not finish are
-    ignored. After ``compact_every`` batches a new snapshot is written; the folders before the
-    previous snapshot are then no longer read and can be left to the store's retention policy.
+    The cost of a batch follows the batch, not the table. A merge writes only its own rows, into a
+    folder named after its batch, so repeating it changes nothing. Files are sorted by key, so
+    ``read_near`` skips all pages but those around the keys it is asked for. After ``compact_every``
+    batches the changes are folded into one folder, or into a new snapshot if they have grown large
+    beside the old one. Folders whose write did not finish are ignored, and superseded ones can be
+    left to the store's retention policy.
     """
 
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
     keys: Sequence[str]
-    compact_every: int = 50
+    compact_every: int = 20
 
     def load(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
         if self.last_batch() is None:
-            self._write(rows.withColumn(DELETED, F.lit(False)), _SNAPSHOTS, _LOAD_BATCH)
+            self._write(self._by_key_range(rows.withColumn(DELETED, F.lit(False))), _SNAPSHOTS, _LOAD_BATCH)
 
     def merge(self, rows: DataFrame, batch_id: int, delete_when: Column | None = None) -> None:
         """Upsert ``rows``, one per key, or delete their key where ``delete_when`` holds. Later batches win."""
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         version = self._version(before=batch_id)
         self._write(rows.withColumn(DELETED, deleted), version.log, batch_id)
-        if len(version.batches) + 1 >= self.compact_every and batch_id not in self._finished(_SNAPSHOTS):
-            self._write(self.read_with_deleted(batch_id + 1), _SNAPSHOTS, batch_id)
+        if len(version.batches) + 1 >= self.compact_every:
+            self._compact(batch_id)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table now, or as it was before a batch."""
-        return self.read_with_deleted(before).where(~F.col(DELETED)).drop(DELETED)
+        return live(self.read_with_deleted(before))
 
-    def read_with_deleted(self, before: float = math.inf) -> DataFrame:
-        """Like ``read``, with the last row of each deleted key too, marked in ``DELETED``."""
+    def read_with_deleted(self, before: float = math.inf, narrowing: Callable[[], Column] | None = None) -> DataFrame:
+        """Like ``read``, with the last row of each deleted key too, marked in ``DELETED``.
+
+        Unless the table is small, only rows that meet the condition from ``narrowing`` are read. Once
+        a key's row has met it, all its later rows must.
+        """
         version = self._version(before)
-        changed = self._scan(version.log, version.batches)
-        latest = newest(changed, self.keys, _BATCH) if len(version.batches) > 1 else changed
+        snapshot, changed = self._parts(version)
+        if narrowing and not fits_broadcast(snapshot.union(changed)):
+            condition = narrowing()
+            snapshot, changed = snapshot.where(condition), changed.where(condition)
+        latest = changed if version.fold is None and len(version.batches) < 2 else newest(changed, self.keys, _BATCH)
         if version.snapshot is not None:
-            unchanged = except_keys(self._scan(_SNAPSHOTS, [version.snapshot]), changed, self.keys)
-            latest = unchanged.unionByName(latest)
+            latest = except_keys(snapshot, changed, self.keys).unionByName(latest)
         return latest.drop(_BATCH)
 
+    def read_near(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
+        """A part of ``read_with_deleted`` that has every row whose first key, an integer, occurs in ``rows``."""
+        key = self.keys[0]
+
+        def around_keys() -> Column:
+            ranges = covering_ranges(rows, F.col(key), _KEYS_PER_RANGE)
+            return F.expr(" OR ".join(f"{key} BETWEEN {low} AND {high}" for low, high in ranges) or "false")
+
+        return self.read_with_deleted(before, around_keys)
+
     def net_change(self, batch_id: int, group: str, measures: Sequence[str]) -> DataFrame:
         """By how much one merge changed the sum of each measure, per non-null ``group`` that it touched."""
-        merged = self._scan(self._version(before=batch_id).log, [batch_id])
-        replaced = self.read(before=batch_id).join(merged, list(self.keys), "left_semi")
+        merged = self._scan([f"{self._version(before=batch_id).log}/{batch_id}"])
+        replaced = live(self.read_near(merged, before=batch_id)).join(merged, list(self.keys), "left_semi")
         taken_out = replaced.select(group, *((F.col(name) * F.expr("-1L")).alias(name) for name in measures))
-        put_in = merged.where(~F.col(DELETED)).select(group, *measures)
+        put_in = live(merged).select(group, *measures)
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in measures)
         return put_in.unionByName(taken_out).where(F.isnotnull(group)).groupBy(group).agg(*sums)
 
     def last_batch(self) -> int | None:
         """The id of the last finished write, counting the load as -1; None if there is none."""
         version = self._version(before=math.inf)
-        return max(version.batches, default=version.snapshot)
+        return max(version.batches, default=version.base)
+
+    def _compact(self, batch_id: int) -> None:
+        version = self._version(before=batch_id + 1)
+        if version.base == batch_id:
+            return
+        snapshot, changed = self._parts(version)
+        if estimated_bytes(changed) < _REWRITE_SHARE * estimated_bytes(snapshot):
+            self._write(self._by_key_range(newest(changed, self.keys, _BATCH)), version.folds, batch_id)
+        else:
+            self._write(self._by_key_range(self.read_with_deleted(batch_id + 1)), _SNAPSHOTS, batch_id)
 
     def _version(self, before: float) -> _Version:
-        snapshot = max(self._finished(_SNAPSHOTS, before), default=None)
-        log = "changes/since_start" if snapshot is None else f"changes/since_{snapshot}"
-        return _Version(snapshot, log, self._finished(log, before))
+        version = _Version(max(self._finished(_SNAPSHOTS, before), default=None))
+        version = version._replace(fold=max(self._finished(version.folds, before), default=None))
+        return version._replace(batches=self._finished(version.log, before))
+
+    def _parts(self, version: _Version) -> tuple[DataFrame, DataFrame]:
+        """The rows of the snapshot, and those written since."""
+        snapshot = [] if version.snapshot is None else [f"{_SNAPSHOTS}/{version.snapshot}"]
+        fold = [] if version.fold is None else [f"{version.folds}/{version.fold}"]
+        return self._scan(snapshot), self._scan(fold + [f"{version.log}/{batch}" for batch in version.batches])
 
     def _finished(self, folder: str, before: float = math.inf) -> list[int]:
         markers = matching_paths(self.spark, f"{self.path}/{folder}/*/{FINISHED}")
         return [batch for batch in (int(marker.split("/")[-2]) for marker in markers) if batch < before]
 
-    def _scan(self, folder: str, batches: Sequence[int]) -> DataFrame:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = ddl({**self.columns, DELETED: "boolean", _BATCH: "bigint"})
-        if not batches:
+        if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}/{batch}" for batch in batches))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _by_key_range(self, rows: DataFrame) -> DataFrame:
+        return rows if fits_broadcast(rows) else rows.repartitionByRange(*self.keys)
 
     def _write(self, rows: DataFrame, folder: str, batch_id: int) -> None:
         typed = [f"CAST(`{name}` AS {declared}) AS `{name}`" for name, declared in self.columns.items()]
-        stored = rows.selectExpr(*typed, DELETED, f"{batch_id}L AS {_BATCH}")
+        stored = rows.selectExpr(*typed, DELETED, f"{batch_id}L AS {_BATCH}").sortWithinPartitions(*self.keys)
         write_marked(stored.write, f"{self.path}/{folder}/{batch_id}")
+
+
+def live(rows: DataFrame) -> DataFrame:
+    """The rows that are not marked as deleted."""
+    return rows.where(~F.col(DELETED)).drop(DELETED)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sluicebox.defaults import MESSAGES_PER_BATCH
-from sluicebox.operators.sizing import estimated_bytes, leaves_cores_idle
+from sluicebox.operators.sizing import leaves_cores_idle
 from sluicebox.schemas import MESSAGES
 from sluicebox.session import backlog_batch_bytes
 from sluicebox.sources.tables import read_table, table_path
@@ -21,13 +22,17 @@ _MESSAGES_PER_TASK = 100_000
 
 @dataclass(frozen=True)
 class BrokerSource:
-    """Kafka topics, read from the earliest offset in capped batches. Needs Spark's Kafka package."""
+    """Kafka topics, read from the earliest offset in capped batches. See ``session.connector_settings``."""
 
     servers: str
-    topics: Sequence[str]
+    topics: Sequence[str] = ()
     max_messages_per_batch: int = MESSAGES_PER_BATCH
     start: str = "earliest"
     extra_options: Mapping[str, str] = field(default_factory=dict)
+    ends: ClassVar[bool] = False
+
+    def subscribed(self, topics: Sequence[str]) -> BrokerSource:
+        return replace(self, topics=topics)
 
     @property
     def options(self) -> dict[str, str]:
@@ -54,6 +59,11 @@ class ArchiveSource:
     path: str
     max_files_per_batch: int | None = None
     max_bytes_per_batch: int | None = None
+    ends: ClassVar[bool] = True
+
+    def subscribed(self, topics: Sequence[str]) -> ArchiveSource:
+        """An archive holds all topics together; the reader's filter reaches its scan."""
+        return self
 
     def read_changes(self, spark: SparkSession) -> DataFrame:
         caps = {"maxFilesPerTrigger": self.max_files_per_batch, "maxBytesPerTrigger": self.max_bytes_per_batch}
@@ -64,6 +74,9 @@ class ArchiveSource:
         return spark.readStream.schema(MESSAGES.schema).options(**cap).parquet(path)
 
 
+MessageSource = BrokerSource | ArchiveSource
+
+
 def from_broker_records(records: DataFrame) -> DataFrame:
     """Records as Spark's Kafka source gives them, under the archive's column names."""
     return records.select(*_BROKER_COLUMNS).toDF(*MESSAGES.columns)
@@ -75,12 +88,19 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_all_cores(archive, archive)
 
 
+def stored_source(data_dir: str) -> ArchiveSource:
+    """The stored messages of ``data_dir``, all that are new in one batch."""
+    return ArchiveSource(table_path(data_dir, MESSAGES))
+
+
+def backlog_source(spark: SparkSession, data_dir: str) -> ArchiveSource:
+    """The same in batches of bounded size."""
+    return replace(stored_source(data_dir), max_bytes_per_batch=backlog_batch_bytes(spark))
+
+
 def stream_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages of ``data_dir`` as a stream."""
-    archive = read_table(spark, data_dir, MESSAGES)
-    batch_bytes = backlog_batch_bytes(spark, estimated_bytes(archive))
-    source = ArchiveSource(table_path(data_dir, MESSAGES), max_bytes_per_batch=batch_bytes)
-    return _on_all_cores(source.read_changes(spark), archive)
+    return _on_all_cores(backlog_source(spark, data_dir).read_changes(spark), read_table(spark, data_dir, MESSAGES))
 
 
 def _on_all_cores(messages: DataFrame, archive: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
@@ -10,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluicebox.defaults import MAX_ORDER_AGE
+from sluicebox.defaults import MAX_ORDER_AGE, MESSAGES_PER_BATCH
 from sluicebox.functions.times import SECOND, commit_time, micros_between, whole_periods
 from sluicebox.operators.changes import delivered_changes, mixed_changes
 from sluicebox.operators.envelopes import after_images, on_topics
@@ -19,15 +20,13 @@ from sluicebox.operators.rules import rule_late_arrival, tag
 from sluicebox.registry import job
 from sluicebox.schemas import CAPTURED_TABLES, MESSAGES, ORDERS, TOPIC_PREFIX, Table
 from sluicebox.sinks.tables import write_batch
-from sluicebox.sources.messages import stream_backlog
+from sluicebox.sources.messages import backlog_source, stream_backlog
 from sluicebox.sources.tables import read_table, scan_output
-from sluicebox.streaming.replay import capped_replay, catch_up_cap
+from sluicebox.streaming.replay import capped_replay
 from sluicebox.streaming.running import Stream, appending, each_batch
 from sluicebox.streaming.state import drop_redeliveries
 from sluicebox.workspace import concurrently, output_folder
 
-_BACKLOG_BATCHES = 5
-
 
 def archive_messages(messages: DataFrame, path: str, checkpoint: str) -> Stream:
     """Store every message unchanged, in a folder per batch. The source decides how large a batch may be."""
@@ -36,15 +35,11 @@ def archive_messages(messages: DataFrame, path: str, checkpoint: str) -> Stream:
 
 @job
 def rate_limited_ingest(
-    spark: SparkSession, data_dir: str, *, cap: int | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, cap: int = MESSAGES_PER_BATCH, output: str | None = None
 ) -> DataFrame:
-    """Archive all topics in batches of at most ``cap`` messages, and account for each partition in the archive.
-
-    The default cap is the live one, or a fifth of the backlog if that is more.
-    """
+    """Archive all topics in batches of at most ``cap`` messages, and account for each partition in the archive."""
     folder = output_folder(spark, "raw_archive", output)
-    messages = read_table(spark, data_dir, MESSAGES)
-    replay = capped_replay(messages, f"{folder}/replay", cap or catch_up_cap(messages, _BACKLOG_BATCHES))
+    replay = capped_replay(backlog_source(spark, data_dir).read_changes(spark), f"{folder}/replay", cap)
     archive_messages(replay, f"{folder}/archive", f"{folder}/checkpoint").drain()
 
     archive = scan_output(spark, f"{folder}/archive", f"{MESSAGES.schema}, batch_id bigint")
@@ -62,6 +57,13 @@ def rate_limited_ingest(
     )
 
 
+@job
+def archive_backlog(spark: SparkSession, data_dir: str, *, batches: int = 5, output: str | None = None) -> DataFrame:
+    """Run ``rate_limited_ingest`` with the cap raised so far that the stored messages fill about so many batches."""
+    cap = max(MESSAGES_PER_BATCH, math.ceil(read_table(spark, data_dir, MESSAGES).count() / batches))
+    return rate_limited_ingest(spark, data_dir, cap=cap, output=output)
+
+
 def route_changes(messages: DataFrame, tables: Sequence[Table], folder: str, checkpoint: str) -> Stream:
     """Land the changes of each table, decoded with its own schema, in ``folder/<table>``. Other topics are ignored."""
 

@@ -13,9 +13,9 @@ from sluicebox.operators.envelopes import on_topics
 from sluicebox.registry import job
 from sluicebox.schemas import PAYMENTS, Table
 from sluicebox.sinks.keyed_table import KeyedTable
-from sluicebox.sources.messages import read_messages
+from sluicebox.sources.messages import stored_source
 from sluicebox.sources.tables import read_table
-from sluicebox.streaming.replay import PacedReplay
+from sluicebox.streaming.replay import deliveries, interrupted_at
 from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.workspace import output_folder
 
@@ -44,8 +44,7 @@ def replicate_payments_stream(
     """Keep a copy of the payments table in step with its topic, across a stop and a restart at ``stop_at``."""
     folder = output_folder(spark, "payments_replica", output)
     replica = open_replica(read_table(spark, data_dir, PAYMENTS), PAYMENTS, f"{folder}/replica")
-    messages = on_topics(read_messages(spark, data_dir), PAYMENTS)
-    replay = PacedReplay.interrupted_at(messages, stop_at, f"{folder}/replay")
-    for _ in replay.deliveries():
-        replicate(replay.messages(), PAYMENTS, replica, f"{folder}/checkpoint").drain()
+    messages = on_topics(stored_source(data_dir).read_changes(spark), PAYMENTS)
+    for delivery in deliveries(messages, interrupted_at(stop_at), f"{folder}/replay"):
+        replicate(delivery.messages, PAYMENTS, replica, f"{folder}/checkpoint").drain()
     return replica.read()

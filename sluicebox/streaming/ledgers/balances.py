@@ -1,8 +1,8 @@
 """Sums that follow their rows through inserts, updates and deletes.
 
 The stream's state holds the deciding change of each row. A batch takes what its rows contributed
-before out of the stored sums and puts their new values in, so only what changed is summed and
-written. It reads the tables as they were before it, which makes a retry give the same sums.
+before out of the stored sums and puts their new values in, so only what changed is read,
+summed and written. It reads the tables as they were before it, so a retry gives the same sums.
 """
 
 from __future__ import annotations
@@ -20,17 +20,15 @@ from sluicebox.operators.envelopes import is_topic_of
 from sluicebox.operators.frames import named
 from sluicebox.operators.stock import stock_balances
 from sluicebox.registry import job
-from sluicebox.schemas import ID, INVENTORY, MONEY_SUM, ORDER_ITEMS, ORDERS, PAYMENTS, TEXT
-from sluicebox.sinks.keyed_table import KeyedTable
+from sluicebox.schemas import ID, INVENTORY, MONEY_SUM, ORDER_ITEMS, ORDERS, PAYMENTS, TEXT, WIDE_MONEY
+from sluicebox.sinks.keyed_table import KeyedTable, live
 from sluicebox.sources.messages import stream_backlog
 from sluicebox.sources.tables import read_tables
 from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.workspace import concurrently, output_folder
 
 _LINE_COLUMNS = ["product_id", "quantity"]
-# Sums are stored wider than they are shown, so that one absurd message cannot stop the stream.
-_WIDE_MONEY = "decimal(28,2)"
-_ACCOUNT_SUMS = {"placed": "bigint", "lines": "bigint", "worth": _WIDE_MONEY, "payments": "bigint", "paid": _WIDE_MONEY}
+_ACCOUNT_SUMS = {"placed": "bigint", "lines": "bigint", "worth": WIDE_MONEY, "payments": "bigint", "paid": WIDE_MONEY}
 _ENTRY_FIELDS = {
     **ORDER_ITEMS.fields(["order_id", "quantity", "price", "unit_price"]),
     **PAYMENTS.fields(["amount", "status"]),
@@ -62,7 +60,7 @@ class StockBook:
     def _post(self, lines: DataFrame, batch_id: int) -> None:
         self.lines.merge(lines, batch_id, delete_when=is_delete())
         sold = self.lines.net_change(batch_id, "product_id", ["quantity"])
-        touched = self.balances.read(before=batch_id).join(sold, "product_id")
+        touched = live(self.balances.read_near(sold, before=batch_id)).join(sold, "product_id")
         self.balances.merge(touched.withColumn("balance", F.col("balance") - F.col("quantity")), batch_id)
 
 
@@ -90,7 +88,7 @@ class PaymentBook:
         entry = {"topic": TEXT, "row_key": ID, "order_id": ID, **_ACCOUNT_SUMS}
         account = {"order_id": ID, **_ACCOUNT_SUMS, "verdict": TEXT}
         return cls(
-            KeyedTable(spark, f"{folder}/entries", entry, ["topic", "row_key"]),
+            KeyedTable(spark, f"{folder}/entries", entry, ["row_key", "topic"]),
             KeyedTable(spark, f"{folder}/accounts", account, ["order_id"]),
         )
 
@@ -117,7 +115,7 @@ class PaymentBook:
     def _post(self, entries: DataFrame, batch_id: int) -> None:
         self.entries.merge(entries, batch_id, delete_when=is_delete())
         change = self.entries.net_change(batch_id, "order_id", list(_ACCOUNT_SUMS))
-        stored = self.accounts.read(before=batch_id)
+        stored = live(self.accounts.read_near(change, before=batch_id))
         accounts = change.join(stored, "order_id", "left").select(
             "order_id", *((change[name] + F.zeroifnull(stored[name])).alias(name) for name in _ACCOUNT_SUMS)
         )

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from sluicebox.defaults import PAYMENT_GRACE
 from sluicebox.functions.status import is_successful
-from sluicebox.operators.changes import delivered_changes, is_delete, is_insert, possible_inserts
-from sluicebox.operators.frames import conform_table
+from sluicebox.operators.changes import delivered_changes, is_delete, is_insert, mixed_changes, possible_inserts
+from sluicebox.operators.envelopes import is_topic_of
+from sluicebox.operators.frames import conform_table, union_all
 from sluicebox.operators.joins import SALT, HotKeys, copied, dealt, sample_of
 from sluicebox.registry import job
-from sluicebox.schemas import ID, MESSAGES, MONEY, ORDERS, PAYMENTS, TEXT, TIME, Table
+from sluicebox.schemas import ID, MESSAGES, MONEY, ORDERS, PAYMENTS, TEXT, TIME, Table, ddl
 from sluicebox.sinks.tables import replace_folder, write_batch
-from sluicebox.sources.messages import read_messages, stream_backlog
+from sluicebox.sources.messages import stream_backlog
 from sluicebox.sources.tables import read_table, scan_output
 from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.streaming.state import bound_lateness, drop_redeliveries
-from sluicebox.workspace import output_folder, remembered
+from sluicebox.workspace import cached, output_folder, remembered
 
 _ORDER = {"order_id": ID, "order_lsn": "bigint", "created_at": TIME}
 _PAYMENT = {"payment_id": ID, "payment_lsn": "bigint", "paid_at": TIME}
@@ -42,36 +43,47 @@ def successful_payments(messages: DataFrame) -> DataFrame:
 
 def match_payments(
     messages: DataFrame,
-    path: str,
+    folder: str,
     checkpoint: str,
     lateness: timedelta | None,
     grace: timedelta = PAYMENT_GRACE,
-    hot_orders: HotKeys = HotKeys(),
+    hot: HotKeys = HotKeys(),
 ) -> Stream:
     """Append a PAID row for each payment made within ``grace`` of its order, and an UNPAID row if there is none.
 
-    An order is declared unpaid when both topics have moved ``lateness`` past its grace period.
-    Without such a limit a payment may always still come, and ``never_paid`` has the last word.
+    They go to ``folder/outcomes``, and the orders that each batch brings to ``folder/placed``. An
+    order is declared unpaid when both topics have moved ``lateness`` past its grace period. Without
+    such a limit a payment may always still come, and ``settle`` has the last word.
 
-    The payments of ``hot_orders`` are dealt into shares that each get a copy of the order. State
-    is kept by share, so they must stay the same for the life of a checkpoint.
+    ``hot`` names pairs of topic and order id. That side's rows are dealt into shares, and each share
+    gets a copy of the other side's. State is kept by share, so it must last as long as the checkpoint.
     """
-    shares = hot_orders.shares(["order_id"])
-    orders = drop_redeliveries(bound_lateness(placed_orders(messages), "created_at", lateness), list(_ORDER))
-    payments = drop_redeliveries(bound_lateness(successful_payments(messages), "paid_at", lateness), list(_PAYMENT))
-    paying = dealt(payments, shares).withColumnsRenamed({"order_id": "paid_order", SALT: "paid_share"})
+    order_shares, payment_shares = (hot.shares([F.lit(table.topic), "order_id"]) for table in (ORDERS, PAYMENTS))
+
+    def side(rows: DataFrame, identity: list[str], own_shares: Column, other_shares: Column) -> DataFrame:
+        distinct = drop_redeliveries(bound_lateness(rows, identity[-1], lateness), identity)
+        return copied(dealt(distinct, own_shares).withColumnRenamed(SALT, "share"), other_shares)
+
+    placed = placed_orders(messages)
+    orders = side(placed, list(_ORDER), order_shares, payment_shares)
+    paying = side(successful_payments(messages), list(_PAYMENT), payment_shares, order_shares)
+    paying = paying.withColumnsRenamed({"order_id": "paid_order", "share": "payment_share", SALT: "order_share"})
     deadline = F.col("created_at") + F.expr(f"INTERVAL '{grace.total_seconds():f}' SECOND")
     matches = [
         F.col("order_id") == F.col("paid_order"),
-        F.col(SALT) == F.col("paid_share"),
+        F.col("share") == F.col("order_share"),
+        F.col(SALT) == F.col("payment_share"),
         F.col("paid_at").between(F.col("created_at"), deadline),
     ]
-    pairs = copied(orders, shares).join(paying, matches, "inner" if lateness is None else "left_outer")
+    pairs = orders.join(paying, matches, "inner" if lateness is None else "left_outer")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_outcomes(batch, shares), path, batch_id)
+        with cached(batch) as rows:
+            write_batch(_outcomes(rows.where("joined"), payment_shares), f"{folder}/outcomes", batch_id)
+            write_batch(rows.where("joined IS NULL").select(*_ORDER), f"{folder}/placed", batch_id)
 
-    return each_batch(pairs, append, checkpoint, "append")
+    both = union_all([pairs.selectExpr(*_ORDER, *_PAYMENT, "amount", "true AS joined"), placed.select(*_ORDER)])
+    return each_batch(both, append, checkpoint, "append")
 
 
 def _outcomes(pairs: DataFrame, shares: Column) -> DataFrame:
@@ -81,11 +93,16 @@ def _outcomes(pairs: DataFrame, shares: Column) -> DataFrame:
     return conform_table(settled, OUTCOMES, {"outcome": F.when(is_paid, "PAID").otherwise("UNPAID")})
 
 
-def never_paid(messages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """UNPAID rows for the orders that are still waiting when the input ends, which ends every grace period."""
-    orders = placed_orders(messages).select(*_ORDER).distinct()
-    waiting = orders.join(outcomes.select(*_ORDER).distinct(), list(_ORDER), "left_anti")
-    return conform_table(waiting, OUTCOMES, {"outcome": F.lit("UNPAID")})
+def settle(spark: SparkSession, folder: str) -> DataFrame:
+    """All outcomes, once the orders that are still waiting have been stored as UNPAID because the input has ended.
+
+    Those rows have a folder of their own, which is replaced if the stream resumes and ends again.
+    """
+    outcomes = scan_output(spark, f"{folder}/outcomes", OUTCOMES.schema).select(*OUTCOMES.columns)
+    placed = scan_output(spark, f"{folder}/placed", ddl(_ORDER)).select(*_ORDER).distinct()
+    waiting = placed.join(outcomes.select(*_ORDER).distinct(), list(_ORDER), "left_anti")
+    unpaid = conform_table(waiting, OUTCOMES, {"outcome": F.lit("UNPAID")})
+    return outcomes.unionByName(replace_folder(unpaid, f"{folder}/unpaid_at_end"))
 
 
 @job
@@ -100,13 +117,11 @@ def match_payments_stream(
     """Pair each new order with the payments made in its grace period, or else declare it unpaid."""
 
     def find_hot_orders() -> HotKeys:
-        return HotKeys.among(successful_payments(sample_of(read_table(spark, data_dir, MESSAGES))), ["order_id"])
+        sample = sample_of(read_table(spark, data_dir, MESSAGES))
+        changes = mixed_changes(sample, [ORDERS, PAYMENTS], ORDERS.fields(["order_id"]))
+        return HotKeys.among(changes.where(is_topic_of(PAYMENTS) | is_insert()), ["topic", "order_id"])
 
     folder = output_folder(spark, "payment_matches", output)
-    hot_orders = HotKeys(*remembered(spark, f"{folder}/hot_orders", find_hot_orders))
-    messages = stream_backlog(spark, data_dir)
-    match_payments(messages, f"{folder}/outcomes", f"{folder}/checkpoint", allowed_lateness, grace, hot_orders).drain()
-
-    outcomes = scan_output(spark, f"{folder}/outcomes", OUTCOMES.schema).select(*OUTCOMES.columns)
-    unpaid = replace_folder(never_paid(read_messages(spark, data_dir), outcomes), f"{folder}/unpaid_at_end")
-    return outcomes.unionByName(unpaid)
+    hot = HotKeys(*remembered(spark, f"{folder}/hot_orders", find_hot_orders))
+    match_payments(stream_backlog(spark, data_dir), folder, f"{folder}/checkpoint", allowed_lateness, grace, hot).drain()
+    return settle(spark, folder)

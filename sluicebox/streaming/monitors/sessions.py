@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from sluicebox.defaults import DOUBLE_SUBMISSION_GAP
 from sluicebox.functions.conditions import holds
-from sluicebox.functions.times import period_number, shifted
+from sluicebox.functions.times import MINUTE, micros, period_number, shifted
 from sluicebox.operators.changes import inserted_rows
 from sluicebox.operators.frames import named, union_all
 from sluicebox.operators.joins import lookup
 from sluicebox.operators.sequences import Sequences, last_before, max_before
+from sluicebox.operators.sizing import covering_ranges
 from sluicebox.registry import job
 from sluicebox.schemas import ID, ORDERS, TIME
-from sluicebox.sinks.keyed_table import KeyedTable
+from sluicebox.sinks.keyed_table import KeyedTable, live
 from sluicebox.sources.messages import stream_backlog
 from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.streaming.state import bound_lateness, drop_redeliveries
@@ -34,7 +35,7 @@ _SESSION = {"customer_id": ID, "first_at": TIME, "last_at": TIME, "submissions":
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
     """All sessions, also those of a single submission, which a late one may yet join."""
-    return KeyedTable(spark, path, _SESSION, ["customer_id", "first_at"])
+    return KeyedTable(spark, path, _SESSION, ["first_at", "customer_id"])
 
 
 def incidents(sessions: KeyedTable) -> DataFrame:
@@ -52,7 +53,8 @@ def track_sessions(
 
     def extend(submissions: DataFrame, batch_id: int) -> None:
         with cached(_fragments(submissions, gap)) as fragments:
-            neighbours = _sessions_near(sessions.read(before=batch_id), fragments, gap)
+            stored = live(sessions.read_with_deleted(batch_id, lambda: _around_in_time(fragments, gap)))
+            neighbours = _sessions_near(stored, fragments, gap)
             with cached(fragments.unionByName(neighbours)) as pieces:
                 sessions.merge(_joined_up(pieces, gap), batch_id, delete_when=F.col("absorbed"))
 
@@ -77,6 +79,15 @@ def _fragments(submissions: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _around_in_time(fragments: DataFrame, gap: timedelta) -> Column:
+    """Whether a session is near any time in the batch. Sessions only grow, so one that is stays so."""
+    overlaps = (
+        f"last_at >= timestamp_micros({low - micros(gap)}) AND first_at <= timestamp_micros({high + 2 * micros(gap)})"
+        for low, high in covering_ranges(fragments, F.unix_micros("first_at"), micros(MINUTE))
+    )
+    return F.expr(" OR ".join(overlaps) or "false")
+
+
 def _sessions_near(stored: DataFrame, fragments: DataFrame, gap: timedelta) -> DataFrame:
     reach = fragments.groupBy("customer_id").agg(
         shifted(F.min("first_at"), -gap).alias("since"), shifted(F.max("last_at"), gap).alias("until")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +22,23 @@ class Stream:
 
     spark: SparkSession
     writer: DataStreamWriter
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, settings: Mapping[str, str] | None = None) -> StreamingQuery:
+    def only_on_input(self) -> Stream:
+        """Run no batch just to move the watermark, so that what it drops does not depend on pauses in the input."""
+        return replace(self, settings={**self.settings, "spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+
+    def run(self, to_the_end: bool) -> StreamingQuery:
+        return self.drain() if to_the_end else self.start()
+
+    def start(self) -> StreamingQuery:
         """Run until stopped. The query keeps the ``settings``, while the session goes back to its own."""
-        with _starting, overridden(self.spark, {**stream_settings(self.spark), **(settings or {})}):
+        with _starting, overridden(self.spark, {**stream_settings(self.spark), **self.settings}):
             return self.writer.start()
 
     def drain(self) -> StreamingQuery:
         """Process all that has arrived since the checkpoint, then stop."""
-        query = Stream(self.spark, self.writer.trigger(availableNow=True)).start()
+        query = replace(self, writer=self.writer.trigger(availableNow=True)).start()
         try:
             query.awaitTermination()
         finally:
@@ -44,7 +52,7 @@ def each_batch(rows: DataFrame, sink: BatchSink, checkpoint: str, mode: str = "u
     return Stream(rows.sparkSession, writer.foreachBatch(sink))
 
 
-def appending(rows: DataFrame, path: str, checkpoint: str) -> Stream:
+def appending(rows: DataFrame, path: str, checkpoint: str, **options: str) -> Stream:
     """Append the rows to a Parquet folder, whose commit log shows Spark's readers each of them exactly once."""
-    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
+    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint, **options)
     return Stream(rows.sparkSession, writer)

@@ -54,11 +54,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
-
-
 def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
     """The small JSON value stored at ``path``. The first run decides it, and all later ones keep to it."""
     file_system, location = _locate(spark, path)

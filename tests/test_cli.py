@@ -1,10 +1,15 @@
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import datetime, timezone
+
 import pytest
 
+from sluicebox import cli
 from sluicebox.cli import main
 from sluicebox.registry import all_jobs
-from tests.building import at, write_tables
+from sluicebox.schemas import ORDERS, PAYMENTS
+from tests.building import at, change, write_tables
 from tests.comparing import tuples
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -28,6 +33,56 @@ def test_job_parameters_are_options(spark, tmp_path):
 def test_models_fail_the_run_if_a_data_test_fails(tmp_path, capsys, clock, status, verdict):
     order = {"order_id": 1, "shop_id": 1, "created_at": at("11:59")}
     silver = write_tables(tmp_path / "tables", orders_cleansed=[order])
-    arguments = ["--silver", f"{silver}/orders_cleansed.parquet", "--output", f"{tmp_path}/models"]
+    arguments = ["--silver", f"{silver}/orders_cleansed.parquet", "--quarantine", f"{tmp_path}/quarantine"]
+    arguments += ["--output", f"{tmp_path}/models"]
     assert main(["models", *arguments, "--clock", f"2024-01-01 {clock}"]) == status
     assert f"{verdict} no_late_arrival" in capsys.readouterr().out
+
+
+def test_the_clock_of_a_job_is_now_unless_it_is_given(spark, tmp_path):
+    versions = [{"order_id": 1, "shop_id": 1, "created_at": datetime.now(timezone.utc).replace(tzinfo=None)}]
+    data_dir = write_tables(tmp_path / "tables", orders_cleansed=versions)
+    assert main(["run", "build_curated_orders", data_dir, "--table", "curated_now"]) == 0
+    assert tuples(spark.table("curated_now"), "order_id") == [(1,)]
+
+
+def test_the_models_of_what_the_service_wrote_pass_their_tests(spark, archive, checkpoint, tmp_path):
+    eu_orders, placed = replace(ORDERS, topic_prefix="eu."), {"shop_id": 1, "created_at": datetime.now(timezone.utc)}
+    archive.deliver(
+        change(eu_orders, "c", 1, order_id=1, status="PENDING", paid_amount="9", **placed),
+        change(eu_orders, "c", 2, order_id=2, status="PENDING", paid_amount="9", **placed),
+        change(ORDERS, "c", 3, order_id=3, status="PENDING", paid_amount="9", **placed),
+        change(eu_orders, "u", 4, order_id=1, status="SHIPPED", **placed),
+        change(eu_orders, "u", 5, order_id=2, total_price="20", **placed),
+    )
+    layers = ["--silver", f"{tmp_path}/silver", "--quarantine", f"{tmp_path}/quarantine"]
+    options = ["--topic", "eu.orders", "--rules", "extended", "--messages-per-batch", "2"]
+    assert main(["serve", "--stored", str(archive.folder), *layers, "--checkpoint", checkpoint, *options]) == 0
+    assert main(["models", *layers, "--output", f"{tmp_path}/models"]) == 0
+    assert tuples(spark.table("curated_orders"), "order_id", "final_status_score") == [(1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "written"),
+    [
+        ("route", ["--tables", "payments"], "out/payments"),
+        ("mirror", ["--tables", "payments", "--export", "{}/export"], "out/archive"),
+        ("hold", ["--export", "{}/export", "--quarantine", "{}/orphans"], "orphans"),
+    ],
+)
+def test_the_other_services_run_on_stored_messages(spark, archive, checkpoint, tmp_path, command, options, written):
+    archive.deliver(change(PAYMENTS, "c", 1, payment_id=1, order_id=5), change(ORDERS, "c", 2, order_id=6))
+    write_tables(tmp_path / "export")
+    folders = ["--stored", str(archive.folder), "--output", f"{tmp_path}/out", "--checkpoint", checkpoint]
+    assert main([command, *folders, *(option.format(tmp_path) for option in options)]) == 0
+    assert spark.read.parquet(f"{tmp_path}/{written}").count() == 1
+
+
+def test_a_service_on_a_broker_asks_for_its_connectors():
+    def packages(*arguments):
+        parsed = cli._parser().parse_args(["route", "--checkpoint", "/checkpoint", *arguments])
+        return cli._settings(parsed).get("spark.jars.packages", "")
+
+    both = packages("--brokers", "broker.invalid:9092", "--output", "s3a://lake/tables")
+    assert "org.apache.spark:spark-sql-kafka-0-10_2.13:4." in both and "org.apache.hadoop:hadoop-aws:3." in both
+    assert packages("--stored", "/messages", "--output", "/tables") == ""

@@ -40,6 +40,12 @@ def test_only_one_complete_json_object_is_an_envelope(spark):
         b'{"op":"c"}}': "corrupt",
         b'{"op":"c"},{"op":"c"}': "corrupt",
         b'{"op":"c",}': "corrupt",
+        b'{"op":"c"}],"x":[': "corrupt",
+        b'{"op":"c"}],"x":[{}': "corrupt",
+        b'{"op":"c"},{}],"x":[{}': "corrupt",
+        b'{"op":"c"}],"closed":true}': "corrupt",
+        b'{"op":"c"},{"closed":true}]}': "corrupt",
+        b'{"after":7},{}]}': "corrupt",
         b"{'op':'c'}": "corrupt",
         b'{"unknown":NaN}': "corrupt",
         b'{"unknown":"\xff"}': "corrupt",

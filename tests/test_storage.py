@@ -15,13 +15,13 @@ from sluicebox.functions.times import MINUTE
 from sluicebox.operators.frames import conform_table
 from sluicebox.plans.models.refresh import curated_table, refresh_curated
 from sluicebox.schemas import MESSAGES, ORDER_ITEMS, ORDERS, SILVER
-from sluicebox.session import STATE_ON_DISK, object_store_settings, stream_settings
+from sluicebox.session import STATE_ON_DISK, object_store_settings, overridden, stream_settings
 from sluicebox.sinks.keyed_table import KeyedTable
 from sluicebox.sinks.layers import Layers
 from sluicebox.sinks.tables import materialize
 from sluicebox.sources.messages import BrokerSource, from_broker_records
 from sluicebox.sources.tables import read_table
-from sluicebox.workspace import remembered, shared_root, staged
+from sluicebox.workspace import Scratch, remembered, shared_root, staged
 from tests.building import change, frame
 from tests.comparing import assert_same, tuples
 
@@ -47,6 +47,21 @@ def test_later_merges_win_when_repeated_and_earlier_states_stay_readable(spark,
     assert tuples(table.read(before=1)) == [(None, "c"), (1, "d")]
 
 
+def test_small_merges_into_a_large_table_read_and_write_little(spark, table, as_if_large):
+    table = replace(table, compact_every=2)
+    table.load(spark.range(600_000).selectExpr("id * 7919 % 600000 AS key", "'old' AS value"))
+    for batch_id, row in enumerate([(5, "a"), (6, None), (5, "b"), (500_000, "c"), (7, "d")]):
+        table.merge(pairs(spark, row), batch_id, delete_when=F.isnull("value"))
+    assert os.listdir(f"{table.path}/snapshots") == ["-1"]
+
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        near = table.read_near(pairs(spark, (4, ""), (7, ""), (500_000, "")))
+        found = sorted(map(tuple, near.collect()))
+    assert found == [(4, "old", False), (5, "b", False), (6, None, True), (7, "d", False), (500_000, "c", False)]
+    scans = near._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 60_000
+
+
 def test_an_interrupted_merge_is_invisible_and_can_be_repeated(spark, table):
     table.load(pairs(spark, (1, "a")))
     with pytest.raises(Exception, match="lost"):
@@ -99,6 +114,15 @@ def test_intermediate_tables_lie_on_the_shared_storage(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in staged(spark.range(3)).inputFiles())
 
 
+def test_scratch_tables_go_when_they_are_released_or_their_block_ends(spark):
+    with Scratch() as scratch:
+        tables = [scratch.staged(spark.range(3)) for _ in range(2)]
+        first, second = (Path(table.inputFiles()[0].removeprefix("file:")) for table in tables)
+        scratch.release(tables[0])
+        assert second.exists() and not first.exists()
+    assert not second.exists()
+
+
 def session_on(master: str, settings: dict[str, str]) -> SimpleNamespace:
     """As much of a session with 16 cores as choosing settings needs."""
 

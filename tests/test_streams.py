@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import replace
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -19,17 +18,10 @@ from sluicebox.streaming.ledgers.matching import OUTCOMES, match_payments
 from sluicebox.streaming.monitors.alerts import regression_alerts, watch_regressions
 from sluicebox.streaming.monitors.sessions import incidents, session_table, track_sessions
 from sluicebox.streaming.running import appending
-from tests.building import at, change, frame, write_tables
+from tests.building import at, change, forget_last_commit, frame, write_tables
 from tests.comparing import assert_same, query, tuples
 
 
-def forget_last_commit(checkpoint: str) -> None:
-    """Leave the checkpoint as a crash would between the writes of a batch and its commit."""
-    last = max(Path(checkpoint, "commits").glob("[0-9]*"), key=lambda commit: int(commit.name))
-    for file in (last, last.with_name(f".{last.name}.crc")):
-        file.unlink(missing_ok=True)
-
-
 def test_the_archive_holds_every_record_once_in_capped_batches(spark, data_dir, tmp_path):
     report = rate_limited_ingest(spark, data_dir, cap=3000, output=str(tmp_path))
     statement = """
@@ -140,9 +132,10 @@ def test_a_verdict_follows_lines_payments_refunds_and_deletes(spark, archive, ch
     assert after(change(ORDERS, "d", 5, order_id=1)) == []
 
 
-@pytest.mark.parametrize("hot", [[], [1, 2]], ids=["plain", "salted"])
-def test_an_order_is_declared_unpaid_once_its_grace_period_is_over(spark, archive, checkpoint, tmp_path, hot):
-    hot_orders = HotKeys([spark.sql(f"SELECT xxhash64({order}L)").first()[0] for order in hot], ways=16)
+@pytest.mark.parametrize("sides", [[], [ORDERS, PAYMENTS]], ids=["plain", "salted"])
+def test_an_order_is_declared_unpaid_once_its_grace_period_is_over(spark, archive, checkpoint, tmp_path, sides):
+    hashes = (f"SELECT xxhash64('{table.topic}', {order}L)" for table in sides for order in (1, 2))
+    hot = HotKeys([spark.sql(statement).first()[0] for statement in hashes], ways=16)
 
     def after(orders, payments):
         archive.deliver(
@@ -152,8 +145,8 @@ def test_an_order_is_declared_unpaid_once_its_grace_period_is_over(spark, archiv
                 for order, time in payments
             ),
         )
-        match_payments(archive.stream(spark), f"{tmp_path}/out", checkpoint, MINUTE, hot_orders=hot_orders).drain()
-        return tuples(scan_output(spark, f"{tmp_path}/out", OUTCOMES.schema), "order_id", "outcome")
+        match_payments(archive.stream(spark), f"{tmp_path}/out", checkpoint, MINUTE, hot=hot).drain()
+        return tuples(scan_output(spark, f"{tmp_path}/out/outcomes", OUTCOMES.schema), "order_id", "outcome")
 
     in_time, too_late = (1, "10:10"), (2, "10:10:00.000001")
     assert after([(1, "10:00"), (2, "10:00")], [in_time, in_time, too_late]) == [(1, "PAID")]
