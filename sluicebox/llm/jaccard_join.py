@@ -14,7 +14,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,15 @@ from sluicebox.llm.frames import disclosed, doc_id, enclosed, releasing_shuffles
 from sluicebox.llm.pigeonhole import Partitioning
 from sluicebox.llm.verification import verified_links
 from sluicebox.operators.components import connected_components
+from sluicebox.operators.frames import computed_once
 from sluicebox.operators.joins import except_keys, lookup
 from sluicebox.workspace import Scratch, staged
 
 # A prober follows a hub only if they share this much of its segments.
 _FAMILY_SHARE = 0.25
+_MAX_BITMAP_WORDS = 2**21
+# Hashes neither repeat nor compress.
+_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**24)}
 
 
 def similar_groups(
@@ -90,7 +96,7 @@ class _Join:
 
     def groups(self) -> DataFrame:
         """The members with their ``component_id``, and whether they are the row that ``leads`` it."""
-        components = self.scratch.staged(connected_components(self._connecting_links()))
+        components = self.scratch.staged(connected_components(self._connecting_links(), self.scratch))
         placed = lookup(self.members, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         placed = self.scratch.staged(placed)
         claim = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
@@ -149,10 +155,6 @@ def _candidates(docs: DataFrame, scheme: Partitioning, tile_shingles: int) -> It
         yield _Join(scratch, scheme, tile_shingles, members, families, scratch.staged(fetched))
 
 
-# Hashes neither repeat nor compress.
-_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**24)}
-
-
 def _whole_segments(sets: DataFrame) -> DataFrame:
     return sets.select("node", "size", F.explode(F.concat("own", "above")).alias("key"))
 
@@ -179,18 +181,29 @@ def _postings(sets: DataFrame, nodes: DataFrame, texts: DataFrame, probes: DataF
     def looked_up(entries: DataFrame) -> DataFrame:
         return sieved(entries, probes, ["key"])[0].join(wanted, "key", "left_semi")
 
-    neighbourhoods = texts.drop("doc_id").mapInArrow(scheme.neighbourhoods, "digest binary, keys array<long>")
+    asked = partial(scheme.neighbourhoods, asked=_key_bitmap(probes))
+    neighbourhoods = texts.drop("doc_id").mapInArrow(asked, "digest binary, keys array<long>")
     near = looked_up(neighbourhoods.select("digest", F.explode("keys").alias("key"))).distinct().join(nodes, "digest")
     return looked_up(_whole_segments(sets)).unionByName(near.select("key", "node", "size"))
 
 
+def _key_bitmap(probes: DataFrame) -> np.ndarray:
+    """A bit for the low bits of every key, in at most 2**21 words. It spares Spark most entries that none asks for."""
+    n_words = min(1 << probes.count().bit_length(), _MAX_BITMAP_WORDS)
+    words = probes.groupBy(F.expr(f"shiftright(key, 6) & {n_words - 1}"))
+    places, bits = words.agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow().columns
+    bitmap = np.zeros(n_words, "<i8")
+    bitmap[places.to_numpy()] = bits.to_numpy()
+    return bitmap.view(np.uint8)
+
+
 def _families(
     shared: DataFrame, probes: DataFrame, postings: DataFrame, scheme: Partitioning, scratch: Scratch
 ) -> DataFrame:
     """The probers that found anything and their candidates, by hub. The choice of hubs steers only the cost."""
-    typicality = F.aggregate("shared", F.lit(0.0), lambda total, one: total + F.log1p(one["others"])) / F.col("n_segments")
-    holdings = shared.select("node", "size", "n_segments", typicality.alias("typicality"), F.explode("shared.key").alias("key"))
-    holdings = scratch.staged(holdings)
+    weight = F.aggregate("shared", F.lit(0.0), lambda total, segment: total + F.log1p(segment["others"]))
+    rated = shared.withColumn("typicality", computed_once(weight / F.col("n_segments")))
+    holdings = rated.select("node", "size", "n_segments", "typicality", F.explode("shared.key").alias("key"))
     best = holdings.groupBy("key").agg(F.max(F.struct("typicality", "node"))["node"].alias("hub"))
     votes = holdings.join(best, "key").groupBy("node", "size", "n_segments", "hub").count()
     elected = F.max(F.when(F.col("count") >= _FAMILY_SHARE * F.col("n_segments"), F.struct("count", "hub")))["hub"]

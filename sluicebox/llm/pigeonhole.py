@@ -66,12 +66,14 @@ class Partitioning:
             }
             yield pa.record_batch({"doc_id": batch["doc_id"], "digest": batch["digest"], **added})
 
-    def neighbourhoods(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The index ``keys`` of each set's one-deletion neighbourhoods, in a row for each of its bands."""
+    def neighbourhoods(self, batches: Iterable[pa.RecordBatch], asked: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The index ``keys`` of each set's one-deletion neighbourhoods whose low bits are in the bitmap ``asked``."""
         for batch in sliced(batches, _SLICE_BYTES):
             for segments in self._in_both_bands(batch["text"]):
-                keys = _keys(segments.deletions() ^ _DELETED, segments.shingle_offsets)
-                yield pa.record_batch({"digest": batch["digest"], "keys": keys})
+                keys = (segments.deletions() ^ _DELETED).view(np.int64)
+                kept = np.flatnonzero(asked[keys >> 3 & len(asked) - 1] >> (keys.astype(np.uint8) & 7) & 1)
+                listed = lists(keys[kept], np.searchsorted(kept, segments.shingle_offsets))
+                yield pa.record_batch({"digest": batch["digest"], "keys": listed})
 
     def probes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The index ``keys`` that each set looks up, given how many ``others`` hold its ``shared`` segments."""

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -47,7 +48,7 @@ def test_whatever_the_costs_the_probes_of_a_set_reach_all_its_partners(percent):
         for profile in profiles
     ]
     probes = keys_by_row(scheme.probes([batch.append_column("shared", pa.array(shared))]))
-    index = keys_by_row(scheme.neighbourhoods([batch]))
+    index = keys_by_row(scheme.neighbourhoods([batch], asked=np.array([255], np.uint8)))
     pairs = brute_force.similar_rows(docs, 1, percent)
     assert pairs
     for pair in pairs:
