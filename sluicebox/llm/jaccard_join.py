@@ -3,8 +3,8 @@
 1. Copies of a text become one *node*, whose segment signatures are counted over the corpus.
 2. Most sets have enough segments of their own to prove that they have no partner. The others are
    *probers*: they allocate their units by those counts, and look up the index (see ``pigeonhole``).
-3. Probers that share much are put in a *family*, named after its most typical member, the *hub*. All
-   that any of them found is the family's *candidates*. No list of the index is expanded into pairs.
+3. Probers that share much are put in a *family*, named after its most typical member, the *hub*. The
+   entries of the lists they looked up are its *candidates*. No list is expanded into pairs.
 4. Probers and candidates are verified exactly. For groups, each is first compared with the hub alone;
    only those that it does not link still need to meet the others.
 """
@@ -24,7 +24,7 @@ from sluicebox.llm.frames import disclosed, doc_id, enclosed, releasing_shuffles
 from sluicebox.llm.pigeonhole import Partitioning
 from sluicebox.llm.verification import verified_links
 from sluicebox.operators.components import connected_components
-from sluicebox.operators.frames import computed_once
+from sluicebox.operators.frames import computed_once, named
 from sluicebox.operators.joins import except_keys, lookup
 from sluicebox.workspace import Scratch, staged
 
@@ -200,21 +200,31 @@ def _key_bitmap(probes: DataFrame) -> np.ndarray:
 def _families(
     shared: DataFrame, probes: DataFrame, postings: DataFrame, scheme: Partitioning, scratch: Scratch
 ) -> DataFrame:
-    """The probers that found anything and their candidates, by hub. The choice of hubs steers only the cost."""
+    """The probers that found anything and their candidates, by hub. The choice of hubs steers only the cost.
+
+    Every list of the index goes to one family, that of most of its probers, and all its probers join
+    that. So there are no more members than probes and postings, however long the lists are.
+    """
+    answered = probes.join(postings.select("key").distinct(), "key", "left_semi")
+    answered = scratch.staged(answered.join(_hubs(shared, scratch), "node"))
+    backing = answered.groupBy("key", "hub").agg(*named(probers=F.count("*"), least=F.min("size"), most=F.max("size")))
+    favourite = F.max(F.struct("probers", "hub"))["hub"]
+    lists = scratch.staged(backing.groupBy("key").agg(*named(hub=favourite, least=F.min("least"), most=F.max("most"))))
+    probers = answered.drop("hub").join(lists, "key").withColumn("probing", F.lit(True))
+    found = postings.join(lists, "key").where(f"size <= most AND 100 * size >= {scheme.percent} * least")
+    members = probers.unionByName(found.withColumn("probing", F.lit(False)))
+    return members.select("hub", "node", "size", "probing").distinct()
+
+
+def _hubs(shared: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each segment of a prober votes for its most typical holder. A prober without a clear winner is its own hub."""
     weight = F.aggregate("shared", F.lit(0.0), lambda total, segment: total + F.log1p(segment["others"]))
     rated = shared.withColumn("typicality", computed_once(weight / F.col("n_segments")))
     holdings = rated.select("node", "size", "n_segments", "typicality", F.explode("shared.key").alias("key"))
-    best = holdings.groupBy("key").agg(F.max(F.struct("typicality", "node"))["node"].alias("hub"))
+    best = scratch.staged(holdings.groupBy("key").agg(F.max(F.struct("typicality", "node"))["node"].alias("hub")))
     votes = holdings.join(best, "key").groupBy("node", "size", "n_segments", "hub").count()
     elected = F.max(F.when(F.col("count") >= _FAMILY_SHARE * F.col("n_segments"), F.struct("count", "hub")))["hub"]
-    hubs = votes.groupBy("node", "size").agg(F.coalesce(elected, "node").alias("hub"))
-
-    answered = probes.join(postings.select("key").distinct(), "key", "left_semi")
-    answered = scratch.staged(answered.join(hubs, "node"))
-    lists = answered.groupBy("hub", "key").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    found = postings.join(lists, "key").where(f"size <= largest AND 100 * size >= {scheme.percent} * smallest")
-    roles = (rows.select("hub", "node", "size", F.lit(rows is answered).alias("probing")) for rows in (answered, found))
-    return DataFrame.union(*roles).distinct()
+    return votes.groupBy("node", "size").agg(F.coalesce(elected, "node").alias("hub"))
 
 
 def _with_text(nodes: DataFrame, texts: DataFrame) -> DataFrame:
