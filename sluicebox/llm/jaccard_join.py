@@ -135,8 +135,9 @@ def _candidates(docs: DataFrame, scheme: Partitioning, tile_shingles: int) -> It
             scheme.profiles, "doc_id long, digest binary, size long, own array<long>, above array<long>"
         )
         rows = scratch.staged(profiled.withColumn("row", F.monotonically_increasing_id()), **_PLAIN)
-        firsts = rows.groupBy("digest").agg(F.min("row").alias("node"))
-        members = scratch.staged(rows.drop("own", "above").join(firsts, "digest"))
+        copied = rows.groupBy("digest").agg(*named(first=F.min("row"), copies=F.count("*"))).where("copies > 1")
+        members = rows.drop("own", "above").join(scratch.staged(copied), "digest", "left")
+        members = scratch.staged(members.selectExpr("* EXCEPT (first, copies)", "coalesce(first, row) AS node"))
         nodes = members.where("row = node AND size > 0").drop("row")
         copies = members.where("row <> node").select("row")
         possible, others = sieved(rows, copies, ["row"])
