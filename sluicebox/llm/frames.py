@@ -49,9 +49,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession)) if fits_broadcast(rows) else rows
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Within this block Spark frees the shuffle files of each action when it ends, not at some later collection."""
-    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def frugally(spark: SparkSession) -> AbstractContextManager:
+    """For operators of many steps: shuffle files go when their action ends, and Arrow batches stay small."""
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+    }
+    return overridden(spark, settings)
 
 
 def with_offsets(cells: DataFrame, index: str, amount: str, bound: int, by: Sequence[str] = ()) -> DataFrame:

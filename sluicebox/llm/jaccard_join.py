@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.frames import disclosed, doc_id, enclosed, releasing_shuffles, sieved, text_digest, text_or_empty
+from sluicebox.llm.frames import disclosed, doc_id, enclosed, frugally, sieved, text_digest, text_or_empty
 from sluicebox.llm.pigeonhole import Partitioning
 from sluicebox.llm.verification import verified_links
 from sluicebox.operators.components import connected_components
@@ -36,7 +36,7 @@ _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.
 
 
 def similar_groups(
-    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, tile_shingles: int = 2**18
+    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, tile_shingles: int = 2**17
 ) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and the text's ``digest``, for every row.
 
@@ -52,7 +52,7 @@ def similar_groups(
 
 
 def similar_pairs(
-    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, tile_shingles: int = 2**18
+    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, tile_shingles: int = 2**17
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different texts, and which documents have them, by the rules of ``similar_groups``.
 
@@ -64,7 +64,7 @@ def similar_pairs(
 
 
 def drop_similar(
-    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, tile_shingles: int = 2**18
+    docs: DataFrame, *, shingle_words: int = 5, min_percent: int = 80, tile_shingles: int = 2**17
 ) -> DataFrame:
     """One document of each of the ``similar_groups``, the one with the smallest id, with all its columns.
 
@@ -130,7 +130,7 @@ def _candidates(docs: DataFrame, scheme: Partitioning, tile_shingles: int) -> It
     if scheme.n_words < 1 or not 0 < scheme.percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be from 1 to 100 percent")
     texts = docs.select(doc_id(), text_digest(), text_or_empty())
-    with releasing_shuffles(docs.sparkSession), Scratch() as scratch:
+    with frugally(docs.sparkSession), Scratch() as scratch:
         profiled = texts.mapInArrow(
             scheme.profiles, "doc_id long, digest binary, size long, own array<long>, above array<long>"
         )

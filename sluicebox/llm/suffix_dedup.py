@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sluicebox.llm.anchors import anchor_runs
 from sluicebox.llm.arrays import changes, flat_bytes, lists, offsets_of, owners, ranges, sliced
 from sluicebox.llm.difference_cover import first_occurrences
-from sluicebox.llm.frames import annotated, disclosed, doc_id, enclosed, releasing_shuffles, sieved, text_or_empty
+from sluicebox.llm.frames import annotated, disclosed, doc_id, enclosed, frugally, sieved, text_or_empty
 from sluicebox.llm.tuple_ranks import packed, unpacked
 from sluicebox.operators.frames import union_all
 from sluicebox.workspace import Scratch, staged
@@ -56,7 +56,7 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 100, block_bytes
         raise ValueError("need min_bytes >= 1 and block_bytes >= 256")
     identity = doc_id(), F.xxhash64(text_or_empty()).alias("version")
     texts = docs.select(*identity, text_or_empty().cast("binary").alias("text"))
-    with releasing_shuffles(docs.sparkSession), Scratch() as scratch:
+    with frugally(docs.sparkSession), Scratch() as scratch:
         pieces, copies = _pieces(texts, min_bytes, block_bytes, scratch)
         n_bytes = pieces.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
         n_sections = math.ceil(n_bytes / (_BLOCKS_PER_SECTION * block_bytes))

@@ -13,7 +13,7 @@ from sluicebox.llm.shingles import numbered_shingles
 
 # What a text weighs in a tile besides its shingles. This bounds the number of texts in it.
 _TEXT_WEIGHT = 256
-_CELLS_AT_ONCE = 2**22
+_CELLS_AT_ONCE = 2**21
 
 
 def verified_links(
