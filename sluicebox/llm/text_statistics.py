@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sluicebox.llm.frames import WORD
+from sluicebox.operators.frames import computed_once
 
 REPEAT_WINDOW = 5
 _SHORT_WORD_CHARS = 3
@@ -87,4 +88,4 @@ def text_statistics(text: Column, names: Iterable[str] = STATISTICS) -> Column:
         split = _Text(text, parts["words"], parts["lines"])
         return F.struct(*(STATISTICS[name](split).cast("long").alias(name) for name in dict.fromkeys(names)))
 
-    return F.explode(F.transform(F.array(F.struct(words.alias("words"), lines.alias("lines"))), measured))
+    return computed_once(_let(F.struct(words.alias("words"), lines.alias("lines")), measured))

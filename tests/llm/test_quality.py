@@ -75,7 +75,7 @@ def test_the_first_rule_that_holds_names_the_match(spark):
 def test_filtering_measures_each_text_once_without_python_or_a_shuffle(spark, sample_dir):
     kept = judge_quality(read_tables(spark, sample_dir, DOCUMENTS)[0], [SYMBOLS]).where("kept")
     plan = kept._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("array_join") == plan.count("xxhash64") == 1
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
 
 
