@@ -92,7 +92,7 @@ def write_token_store(
     width = width_for(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1)
     encode = partial(
         _packed_blocks,
-        definition=spark.sparkContext.broadcast(definition),
+        shared=spark.sparkContext.broadcast({"definition": definition}),
         width=width,
         end_id=end_id,
         block_tokens=block_tokens,
@@ -111,9 +111,12 @@ def write_token_store(
 
 
 def _packed_blocks(
-    batches: Iterable[pa.RecordBatch], definition: Broadcast, width: int, end_id: int, block_tokens: int
+    batches: Iterable[pa.RecordBatch], shared: Broadcast, width: int, end_id: int, block_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, part, written = TokenEncoder(definition.value), TaskContext.get().partitionId(), 0
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = TokenEncoder(shared.value["definition"])
+    encoder, part, written = shared.value["encoder"], TaskContext.get().partitionId(), 0
     for batch in sliced(batches, _SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
