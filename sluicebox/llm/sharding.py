@@ -53,7 +53,7 @@ def write_shuffled_shards(
         floods = _floods(draws, bucket_bytes)
 
         def scattered(rows: DataFrame) -> DataFrame:
-            return _redrawn(rows, floods).withColumn("bucket", F.pmod("draw", F.lit(n_buckets)))
+            return _redrawn(rows, floods).withColumn("bucket", F.pmod("draw", F.lit(n_buckets)).cast("int"))
 
         def shuffled(bucket: pa.Table, start: pa.Table) -> pa.Table:
             # NumPy's shuffle is Fisher-Yates. It starts from the order of the draws, so a retried task agrees.
@@ -62,9 +62,10 @@ def write_shuffled_shards(
             shard, slot = _places(start["offset"][0].as_py() + np.arange(len(order)), n_rows, n_shards)
             return pa.table({"row": bucket["row"].take(order), "shard": shard, "slot": slot})
 
-        tasks = max(shuffle_partitions(spark), n_buckets // 8)
         starts = with_offsets(scattered(draws).groupBy("bucket").count(), "bucket", "count", n_buckets)
-        buckets, starts = (rows.repartition(tasks, "bucket").groupBy("bucket") for rows in (scattered(records), starts))
+        buckets, starts = (
+            rows.repartitionById(n_buckets, "bucket").groupBy("bucket") for rows in (scattered(records), starts)
+        )
         schema = records.select("row").schema.add("shard", "integer").add("slot", "long")
         placed = buckets.cogroup(starts).applyInArrow(shuffled, schema)
         shards = disclosed(placed, shard=F.col("shard"), slot=F.col("slot"))
