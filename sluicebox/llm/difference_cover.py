@@ -24,7 +24,8 @@ from sluicebox.llm.tuple_ranks import Sorting, block_rows, block_values, lexicog
 from sluicebox.workspace import Scratch
 
 _BLOCK = ["section", "block"]
-_DIRECT_DEPTH = 4
+# Up to this depth, sorting whole prefixes costs less than another level with its three sorts.
+_DIRECT_DEPTH = 10
 # The fields of a merge tuple. Symbols follow: the two first ones, and those beyond what the names cover.
 _RESIDUE, _HEAD, _TAIL = 0, 3, 5
 

@@ -37,10 +37,10 @@ _BLOCKS = """section long, block long, values binary, wanted binary,
 _BLOCKS_PER_SECTION = 64
 # Sections are sorted in so many turns, one after the other, which divides the disk space needed.
 _TURNS = 3
-_SECTIONS_PER_TURN = 3
+_SECTIONS_PER_TURN = 6
 
 
-def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 100, block_bytes: int = 2**19) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 100, block_bytes: int = 2**18) -> DataFrame:
     """The documents with what is left of each text once its repeats of ``min_bytes`` UTF-8 bytes are removed.
 
     A byte goes if a string of that length covers it which also starts earlier: under a smaller id, or

@@ -68,9 +68,10 @@ def test_odd_rows_and_shared_passages_over_many_blocks_and_turns(spark, as_if_la
     assert [spans[doc_id] for doc_id in range(6)] == [[], [(1, 101)], [], [], [(1, 101)], [(3, 12_000)]]
 
 
-@pytest.mark.parametrize("min_bytes", [3, 17])
+@pytest.mark.parametrize("min_bytes", [3, 17, 107])
 def test_other_lengths_on_texts_of_two_letters(spark, min_bytes):
     texts = ["".join(random.Random(n).choices("ab", k=n)) for n in range(0, 400, 13)]
+    texts += [f"{text[n:]}a{text}" for n, text in enumerate(texts)]
     assert_as_brute_force(spark, list(enumerate(texts)), min_bytes=min_bytes, block_bytes=512)
 
 
