@@ -13,6 +13,8 @@ from sluicebox.operators.sizing import fits_broadcast
 from sluicebox.session import overridden, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Parquet options for tables of hashes or packed arrays.
+INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**24)}
 
 _FAN_OUT = 4096
 _MAX_SIEVE_WORDS = 2**21

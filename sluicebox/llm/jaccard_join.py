@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.frames import disclosed, doc_id, enclosed, frugally, sieved, text_digest, text_or_empty
+from sluicebox.llm.frames import INCOMPRESSIBLE, disclosed, doc_id, enclosed, frugally, sieved, text_digest, text_or_empty
 from sluicebox.llm.pigeonhole import Partitioning
 from sluicebox.llm.verification import verified_links
 from sluicebox.operators.components import connected_components
@@ -31,8 +31,6 @@ from sluicebox.workspace import Scratch, staged
 # A prober follows a hub only if they share this much of its segments.
 _FAMILY_SHARE = 0.25
 _MAX_BITMAP_WORDS = 2**21
-# Hashes neither repeat nor compress.
-_PLAIN = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.size": str(2**24)}
 
 
 def similar_groups(
@@ -134,7 +132,7 @@ def _candidates(docs: DataFrame, scheme: Partitioning, tile_shingles: int) -> It
         profiled = texts.mapInArrow(
             scheme.profiles, "doc_id long, digest binary, size long, own array<long>, above array<long>"
         )
-        rows = scratch.staged(profiled.withColumn("row", F.monotonically_increasing_id()), **_PLAIN)
+        rows = scratch.staged(profiled.withColumn("row", F.monotonically_increasing_id()), **INCOMPRESSIBLE)
         copied = rows.groupBy("digest").agg(*named(first=F.min("row"), copies=F.count("*"))).where("copies > 1")
         members = rows.drop("own", "above").join(scratch.staged(copied), "digest", "left")
         members = scratch.staged(members.selectExpr("* EXCEPT (first, copies)", "coalesce(first, row) AS node"))

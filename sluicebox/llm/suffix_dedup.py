@@ -18,15 +18,16 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluicebox.functions.conditions import holds
 from sluicebox.llm.anchors import anchor_runs
 from sluicebox.llm.arrays import changes, flat_bytes, lists, offsets_of, owners, ranges, sliced
 from sluicebox.llm.difference_cover import first_occurrences
-from sluicebox.llm.frames import annotated, disclosed, doc_id, enclosed, frugally, sieved, text_or_empty
+from sluicebox.llm.frames import INCOMPRESSIBLE, annotated, disclosed, doc_id, enclosed, frugally, sieved, text_or_empty
 from sluicebox.llm.tuple_ranks import packed, unpacked
-from sluicebox.operators.frames import union_all
+from sluicebox.operators.frames import named, union_all
 from sluicebox.workspace import Scratch, staged
 
 _DOCUMENT = ["doc_id", "version"]
@@ -66,7 +67,8 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 100, block_bytes
             _repeats(placed.where(F.col("section") % n_turns == turn), min_bytes, block_bytes, scratch)
             for turn in range(n_turns)
         ]
-        removals = staged(_merged(union_all([copies, *repeats])))
+        removed = _maximal_spans(union_all([copies, *repeats]), _DOCUMENT).groupBy(*_DOCUMENT)
+        removals = staged(removed.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     rows = annotated(enclosed(docs, *identity), removals, _DOCUMENT)
     spans = F.coalesce("spans", F.array().cast(removals.schema["spans"].dataType))
@@ -88,25 +90,23 @@ def _pieces(texts: DataFrame, length: int, chunk_windows: int, outer: Scratch) -
     with Scratch() as scratch:
         schema = "doc_id long, version long, base int, windows int, anchors array<long>, starts array<int>"
         sized = chunks.select(*chunk, (F.length("text") - length + 1).alias("windows"), "text")
-        winnowed = scratch.staged(sized.mapInArrow(partial(anchor_runs, length=length), schema))
+        winnowed = scratch.staged(sized.mapInArrow(partial(anchor_runs, length=length), schema), **INCOMPRESSIBLE)
         runs = winnowed.select("*", F.posexplode("anchors").alias("run", "anchor")).selectExpr(
-            *chunk, "anchor", "starts[run] AS first", "coalesce(get(starts, run + 1), windows) AS last"
+            *chunk, "anchor", "starts[run] AS start", "coalesce(get(starts, run + 1), windows) AS end"
         )
         homes = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.min(F.hash("version")).alias("home"))
         homes = scratch.staged(homes.where("runs > 1").drop("runs"))
-        suspect = sieved(runs, homes, ["anchor"])[0].join(homes, "anchor")
-        listed = suspect.groupBy(*chunk).agg(F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("runs"))
-        stretches = _joined("runs", lambda run, after: (run["last"] == after["first"]) & (run["home"] == after["home"]))
-        notes = scratch.staged(listed.select(*chunk, stretches.alias("stretches")))
+        suspect = sieved(runs, homes, ["anchor"])[0].join(homes.hint("shuffle_hash"), "anchor")
+        stretches = _maximal_spans(suspect, [*chunk, "home"]).groupBy(*chunk)
+        notes = scratch.staged(stretches.agg(F.collect_list(F.struct("start", "end", "home")).alias("stretches")))
         scratch.release(winnowed, homes)
 
-        first, last = F.col("opening.first"), F.col("closing.last") + length - 1
-        cut = annotated(chunks, notes, chunk).select("*", F.inline("stretches")).select(
+        cut = annotated(chunks, notes, chunk).select("*", F.inline("stretches")).selectExpr(
             *_DOCUMENT,
-            (F.col("base") + first).cast("long").alias("start"),
-            (F.col("base") + last).cast("long").alias("end"),
-            "opening.home",
-            F.substring("text", first + 1, last - first).alias("text"),
+            "bigint(base + start) AS start",
+            f"bigint(base + end + {length - 1}) AS end",
+            "home",
+            f"substring(text, start + 1, end - start + {length - 1}) AS text",
         )
         cut = scratch.staged(cut.withColumn("digest", F.unhex(F.sha2("text", 256))))
         earliest = cut.groupBy("digest").agg(F.min(F.struct(*_PLACE, "end", "home", "text")).alias("piece"))
@@ -162,25 +162,14 @@ def _covered(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             yield pa.record_batch({name: pieces.field(name).take(piece) for name in _DOCUMENT} | ends)
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Each document's maximal spans. They stem from disjoint runs of windows, so none lies within another."""
-    listed = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    maximal = F.transform(
-        _joined("spans", lambda span, after: span["end"] >= after["start"]),
-        lambda run: F.struct(run["opening"]["start"].alias("start"), run["closing"]["end"].alias("end")),
-    )
-    return listed.withColumn("spans", maximal)
-
-
-def _joined(array: str, continues) -> Column:
-    """The ``opening`` and ``closing`` element of each maximal run in which one element ``continues`` into the next."""
-
-    def breaks(before: Column, after: Column) -> Column:
-        return ~continues(before, after).eqNullSafe(True)
-
-    openings = F.filter(array, lambda element, place: breaks(F.get(array, place - 1), element))
-    closings = F.filter(array, lambda element, place: breaks(element, F.get(array, place + 1)))
-    return F.zip_with(openings, closings, lambda first, last: F.struct(first.alias("opening"), last.alias("closing")))
+def _maximal_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the spans of a key that touch or overlap. They stem from runs of windows, so none lies within another."""
+    ordered = Window.partitionBy(*keys).orderBy("start")
+    opens = ~holds(F.lag("end").over(ordered) >= F.col("start"))
+    closes = ~holds(F.lead("start").over(ordered) <= F.col("end"))
+    outermost = spans.select(*keys, "start", "end", *named(opens=opens, closes=closes)).where("opens OR closes")
+    end = F.when(F.col("closes"), F.col("end")).otherwise(F.lead("end").over(ordered))
+    return outermost.withColumn("end", end).where("opens").select(*keys, "start", "end")
 
 
 def _without(text: Column, spans: Column) -> Column:
