@@ -8,10 +8,12 @@ fills a third of the data still arrives only once from each block.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -129,7 +131,10 @@ class Sorting:
             yield pa.record_batch({"section": [section], "splitters": [packed(sample[:, chosen])]})
 
     def requests(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's distinct tuples by range. Which of them stands where is a parcel that it sends to itself."""
+        """Each block's distinct tuples by range, and where they stand in it.
+
+        The places travel with the tuples of one range, marked by a negative origin, and come back unopened.
+        """
         for block in block_rows(batches):
             splitters, tuples = unpacked(block["splitters"]), self.tuples_of(block)
             splitter_ranks, ranks = np.split(self.ranks_of(np.hstack((splitters, tuples))), [splitters.shape[1]])
@@ -144,21 +149,24 @@ class Sorting:
                 for target, (start, end) in enumerate(pairwise(cuts))
                 if start < end
             }
-            parts[~block["block"]] = packed(ranks)
-            yield _parcels(block["section"], list(parts), block["block"], list(parts.values()))
+            section, number, targets = block["section"], block["block"], list(parts)
+            yield _parcels(section, targets, number, list(parts.values()))
+            yield _parcels(section, [Random(number).choice(targets)], ~number, [packed(ranks)])
 
     def replies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name_bits = (self.range_size - 1).bit_length() + _SPARE_BITS
-        for section, target, blocks, parts in _deliveries(batches):
-            if target >= 0:
-                matrices = list(map(unpacked, parts))
-                ranks = self.ranks_of(np.hstack(matrices))
-                if ranks.max() >> name_bits:
-                    raise OverflowError("the sample left one key range far too wide")
-                answers = first_of_equals(ranks) if self.mark_first else ranks.astype(np.int64) | target << name_bits
-                bounds = offsets_of([matrix.shape[1] for matrix in matrices])
-                parts = [packed(answers[start:end]) for start, end in pairwise(bounds)]
-            yield _parcels(section, blocks, target, parts)
+        for section, target, origins, parts in _deliveries(batches):
+            unopened = bisect_left(origins, 0)
+            if unopened:
+                yield _parcels(section, [~origin for origin in origins[:unopened]], -1, parts[:unopened])
+            matrices = list(map(unpacked, parts[unopened:]))
+            ranks = self.ranks_of(np.hstack(matrices))
+            if ranks.max() >> name_bits:
+                raise OverflowError("the sample left one key range far too wide")
+            answers = first_of_equals(ranks) if self.mark_first else ranks.astype(np.int64) | target << name_bits
+            bounds = offsets_of([matrix.shape[1] for matrix in matrices])
+            replies = [packed(answers[start:end]) for start, end in pairwise(bounds)]
+            yield _parcels(section, origins[unopened:], target, replies)
 
     def answers(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for section, block, _, parts in _deliveries(batches):
