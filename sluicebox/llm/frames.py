@@ -19,6 +19,7 @@ INCOMPRESSIBLE = {"compression": "none", "parquet.enable.dictionary": "false", "
 _FAN_OUT = 4096
 _MAX_SIEVE_WORDS = 2**21
 _KEYS_PER_SIEVE_WORD = 4
+_KEYS_PER_FULL_SIEVE_WORD = 24
 
 
 def doc_id() -> Column:
@@ -79,10 +80,13 @@ def with_offsets(cells: DataFrame, index: str, amount: str, bound: int, by: Sequ
 def sieved(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split rows, without a shuffle, into those that may match the stored table ``keys`` and those that cannot.
 
-    The keys become a Bloom filter of at most 2**21 words, one per row of a broadcast table. Too
-    many keys for it only let more rows through.
+    The keys become a Bloom filter of at most 2**21 words, one per row of a broadcast table. More keys
+    let more rows through, and with so many that they would fill it, all rows may match.
     """
-    words = min(max(keys.count() // _KEYS_PER_SIEVE_WORD, _FAN_OUT), _MAX_SIEVE_WORDS)
+    n_keys = keys.count()
+    if n_keys > _KEYS_PER_FULL_SIEVE_WORD * _MAX_SIEVE_WORDS:
+        return rows, rows.limit(0)
+    words = min(max(n_keys // _KEYS_PER_SIEVE_WORD, _FAN_OUT), _MAX_SIEVE_WORDS)
     key_hash = F.xxhash64(*on)
     word = F.pmod(F.shiftright(key_hash, 30), F.lit(words))
     bits = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(key_hash, n)) for n in range(5))
