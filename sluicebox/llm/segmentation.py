@@ -17,7 +17,7 @@ from sluicebox.llm.gumbel_search import distinct_samples
 from sluicebox.llm.lattice import Lattice, Vocabulary
 
 _SAMPLES = "doc_id long, sample int, ids array<int>, n_tokens long, log_prob double, log_inclusion double"
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**18
 
 
 def sample_segmentations(
