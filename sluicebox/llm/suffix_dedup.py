@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from sluicebox.functions.conditions import holds
 from sluicebox.llm.anchors import anchor_runs
@@ -28,10 +29,12 @@ from sluicebox.llm.difference_cover import first_occurrences
 from sluicebox.llm.frames import INCOMPRESSIBLE, annotated, disclosed, doc_id, enclosed, frugally, sieved, text_or_empty
 from sluicebox.llm.tuple_ranks import packed, unpacked
 from sluicebox.operators.frames import named, union_all
+from sluicebox.operators.joins import except_keys
 from sluicebox.workspace import Scratch, staged
 
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "start"]
+_CHUNK = [*_DOCUMENT, "base"]
 _SPANS = "doc_id long, version long, start long, end long"
 _BLOCKS = """section long, block long, values binary, wanted binary,
              pieces array<struct<doc_id: long, version: long, start: long, end: long>>"""
@@ -76,44 +79,65 @@ def drop_repeated_passages(docs: DataFrame, *, min_bytes: int = 100, block_bytes
 
 
 def _pieces(texts: DataFrame, length: int, chunk_windows: int, outer: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The first occurrence of each distinct piece, and the spans of the later ones, which repeat it whole.
+    """The distinct pieces at their first occurrence, and the spans of later ones, which repeat them whole.
 
-    A piece's ``home`` is a hash of some text that holds its anchors. That depends on the anchor alone,
-    but is the same all along a shared passage, so passages stay in one piece and their copies together.
+    Long texts are taken in overlapping chunks. Of identical chunks, only the first is looked into.
     """
-    chunk = [*_DOCUMENT, "base"]
     chunks = (
         texts.where(F.length("text") >= length)
         .withColumn("base", F.explode(F.expr(f"sequence(0, length(text) - {length}, {chunk_windows})")))
         .withColumn("text", F.expr(f"substring(text, base + 1, {chunk_windows + length - 1})"))
     )
     with Scratch() as scratch:
-        schema = "doc_id long, version long, base int, windows int, anchors array<long>, starts array<int>"
-        sized = chunks.select(*chunk, (F.length("text") - length + 1).alias("windows"), "text")
-        winnowed = scratch.staged(sized.mapInArrow(partial(anchor_runs, length=length), schema), **INCOMPRESSIBLE)
-        runs = winnowed.select("*", F.posexplode("anchors").alias("run", "anchor")).selectExpr(
-            *chunk, "anchor", "starts[run] AS start", "coalesce(get(starts, run + 1), windows) AS end"
-        )
-        homes = runs.groupBy("anchor").agg(F.count("*").alias("runs"), F.min(F.hash("version")).alias("home"))
-        homes = scratch.staged(homes.where("runs > 1").drop("runs"))
-        suspect = sieved(runs, homes, ["anchor"])[0].join(homes.hint("shuffle_hash"), "anchor")
-        stretches = _maximal_spans(suspect, [*chunk, "home"]).groupBy(*chunk)
-        notes = scratch.staged(stretches.agg(F.collect_list(F.struct("start", "end", "home")).alias("stretches")))
-        scratch.release(winnowed, homes)
-
-        cut = annotated(chunks, notes, chunk).select("*", F.inline("stretches")).selectExpr(
-            *_DOCUMENT,
-            "bigint(base + start) AS start",
-            f"bigint(base + end + {length - 1}) AS end",
-            "home",
-            f"substring(text, start + 1, end - start + {length - 1}) AS text",
-        )
-        cut = scratch.staged(cut.withColumn("digest", F.unhex(F.sha2("text", 256))))
-        earliest = cut.groupBy("digest").agg(F.min(F.struct(*_PLACE, "end", "home", "text")).alias("piece"))
-        distinct = outer.staged(earliest.select("digest", "piece.*"))
-        firsts = distinct.select("digest", F.struct(*_PLACE).alias("first"))
-        later = cut.drop("text").join(firsts, "digest").where(F.struct(*_PLACE) != F.col("first"))
-        return distinct, outer.staged(later.select(*_PLACE, "end"))
+        placed = _placed(chunks, F.col("base"), F.col("text"))
+        schema = placed.drop("text").schema.add("anchors", ArrayType(LongType())).add("starts", ArrayType(IntegerType()))
+        winnowed = scratch.staged(placed.mapInArrow(partial(anchor_runs, length=length), schema), **INCOMPRESSIBLE)
+        copied_chunks = outer.staged(_later_copies(winnowed, scratch))
+        notes = scratch.staged(_stretches(_except_places(winnowed, copied_chunks), length, scratch))
+        scratch.release(winnowed)
+
+        stretches = annotated(chunks, notes, _CHUNK).select("*", F.inline("stretches"))
+        text = F.expr(f"substring(text, start + 1, end - start + {length - 1})")
+        cut = scratch.staged(_placed(stretches, F.expr("base + start"), text, "home"))
+        copied_pieces = outer.staged(_later_copies(cut, scratch))
+        return outer.staged(_except_places(cut, copied_pieces).drop("digest").distinct()), copied_chunks.union(copied_pieces)
+
+
+def _placed(rows: DataFrame, start: Column, text: Column, *carried: str) -> DataFrame:
+    """A part of each text with its ``start``, ``end`` and ``digest``."""
+    parts = rows.select(*_DOCUMENT, *carried, *named(start=start.cast("long"), text=text))
+    return parts.withColumns({"end": F.col("start") + F.length("text"), "digest": F.unhex(F.sha2("text", 256))})
+
+
+def _later_copies(parts: DataFrame, scratch: Scratch) -> DataFrame:
+    place = F.struct(*_PLACE)
+    copied = parts.groupBy("digest").agg(*named(first=F.min(place), copies=F.count("*"))).where("copies > 1")
+    return parts.join(scratch.staged(copied), "digest").where(place != F.col("first")).select(*_PLACE, "end")
+
+
+def _except_places(parts: DataFrame, copies: DataFrame) -> DataFrame:
+    possible, others = sieved(parts, copies, _PLACE)
+    return except_keys(possible, copies, _PLACE).union(others)
+
+
+def _stretches(winnowed: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Per chunk, the ``stretches`` of windows whose anchors occur elsewhere too and have the same ``home``.
+
+    An anchor's home is a hash of some text that holds it. That is the same all along a shared passage, so
+    passages stay in one piece, and their occurrences together.
+    """
+    runs = winnowed.select("*", F.posexplode("anchors").alias("run", "anchor")).selectExpr(
+        *_DOCUMENT,
+        "int(start) AS base",
+        "anchor",
+        f"coalesce(get(starts, run + 1), int(end - start - {length - 1})) AS end",
+        "starts[run] AS start",
+    )
+    homes = runs.groupBy("anchor").agg(*named(runs=F.count("*"), home=F.min(F.hash("version"))))
+    homes = scratch.staged(homes.where("runs > 1").drop("runs"))
+    suspect = sieved(runs, homes, ["anchor"])[0].join(homes.hint("shuffle_hash"), "anchor")
+    joined = _maximal_spans(suspect, [*_CHUNK, "home"])
+    return joined.groupBy(*_CHUNK).agg(F.collect_list(F.struct("start", "end", "home")).alias("stretches"))
 
 
 def _repeats(pieces: DataFrame, length: int, block_bytes: int, outer: Scratch) -> DataFrame:
