@@ -51,7 +51,9 @@ def first_occurrences(blocks: DataFrame, depth: int, range_size: int, scratch: S
     return sorted_across(source, Sorting(wanted_tuples, ranks_of, range_size, mark_first=True), scratch)
 
 
-def _with_sample_names(strings: DataFrame, reduced: DataFrame, depth: int, range_size: int, outer: Scratch) -> DataFrame:
+def _with_sample_names(
+    strings: DataFrame, reduced: DataFrame, depth: int, range_size: int, outer: Scratch
+) -> DataFrame:
     """Store the strings with the ``names`` of their sampled suffixes, found from their strings of triple names."""
     with Scratch() as scratch:
         names = _suffix_names(scratch.staged(reduced), _inner_depth(depth), range_size, scratch)
@@ -61,7 +63,8 @@ def _with_sample_names(strings: DataFrame, reduced: DataFrame, depth: int, range
 def _suffix_names(strings: DataFrame, depth: int, range_size: int, scratch: Scratch) -> DataFrame:
     """The name of every suffix of the strings, which are a table of ``scratch``."""
     if depth <= _DIRECT_DEPTH:
-        return sorted_across(strings, Sorting(partial(_prefixes, depth=depth), lexicographic_ranks, range_size), scratch)
+        direct = Sorting(partial(_prefixes, depth=depth), lexicographic_ranks, range_size)
+        return sorted_across(strings, direct, scratch)
     naming = Sorting(partial(_sampled_triples, depth=depth), lexicographic_ranks, range_size)
     merging = _with_sample_names(strings, sorted_across(strings, naming, scratch), depth, range_size, scratch)
     scratch.release(strings)
@@ -118,7 +121,7 @@ def merged_ranks(tuples: np.ndarray) -> np.ndarray:
         to_one, to_two = (np.flatnonzero(residues == (landing - shift) % 3) for landing in (1, 2))
         both = np.concatenate((to_one, to_two))
         names = np.concatenate((tuples[1, to_one], tuples[2, to_two]))
-        head, tail = (tuples[fields].take(both, axis=1) for fields in (slice(_HEAD, _HEAD + shift), slice(_TAIL + shift, None)))
+        head, tail = (fields.take(both, axis=1) for fields in (tuples[_HEAD : _HEAD + shift], tuples[_TAIL + shift :]))
         ranks = lexicographic_ranks([*head, names, *tail]).astype(np.int64)
         of_one, of_two = np.split(ranks, [len(to_one)])
         # Every residue lands on 1 under exactly one shift, and counts the suffixes of its own then.

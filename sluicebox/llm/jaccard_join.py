@@ -20,7 +20,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluicebox.llm.frames import INCOMPRESSIBLE, disclosed, doc_id, enclosed, frugally, sieved, text_digest, text_or_empty
+from sluicebox.llm.frames import (
+    INCOMPRESSIBLE,
+    disclosed,
+    doc_id,
+    enclosed,
+    frugally,
+    sieved,
+    text_digest,
+    text_or_empty,
+)
 from sluicebox.llm.pigeonhole import Partitioning
 from sluicebox.llm.verification import verified_links
 from sluicebox.operators.components import connected_components
@@ -95,8 +104,8 @@ class _Join:
     def groups(self) -> DataFrame:
         """The members with their ``component_id``, and whether they are the row that ``leads`` it."""
         components = self.scratch.staged(connected_components(self._connecting_links(), self.scratch))
-        placed = lookup(self.members, components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        placed = self.scratch.staged(placed)
+        placed = lookup(self.members, components, "node", "left")
+        placed = self.scratch.staged(placed.withColumn("component", F.coalesce("component", "node")))
         claim = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
         leaders = self.scratch.staged(placed.where("size > 0").groupBy("component").agg(F.min(claim).alias("leader")))
         leader = F.coalesce("leader", claim)
@@ -162,7 +171,7 @@ def _probers(sets: DataFrame, scheme: Partitioning, scratch: Scratch) -> DataFra
     """The sets with too few segments of their own to take all units, and the ``shared`` segments of each."""
     counts = _whole_segments(sets).groupBy("key").agg((F.count("*") - 1).alias("others"))
     counts = scratch.staged(counts.where("others > 0"))
-    segments = sets.select("node", "size", F.size("own").alias("n_segments"), F.posexplode("own").alias("segment", "key"))
+    segments = sets.selectExpr("node", "size", "size(own) AS n_segments", "posexplode(own) AS (segment, key)")
     shared = (
         sieved(segments, counts, ["key"])[0]
         .join(counts, "key")
@@ -173,7 +182,9 @@ def _probers(sets: DataFrame, scheme: Partitioning, scratch: Scratch) -> DataFra
     return shared.where(F.col("n_segments") - F.size("shared") < units)
 
 
-def _postings(sets: DataFrame, nodes: DataFrame, texts: DataFrame, probes: DataFrame, scheme: Partitioning) -> DataFrame:
+def _postings(
+    sets: DataFrame, nodes: DataFrame, texts: DataFrame, probes: DataFrame, scheme: Partitioning
+) -> DataFrame:
     """The index, as far as it is looked up. Its other entries are made but never leave their task."""
     wanted = probes.select("key").distinct()
 

@@ -122,3 +122,17 @@ def passage_dedup(spark: SparkSession, data_dir: str, *, min_bytes: int = 100) -
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+ALL = (
+    line_dedup,
+    shuffled_shards,
+    quality_verdicts,
+    source_mix,
+    toxicity_scores,
+    sampled_pieces,
+    near_duplicate_groups,
+    vector_neighbours,
+    packed_tokens,
+    passage_dedup,
+)

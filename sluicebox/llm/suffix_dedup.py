@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from sluicebox.functions.conditions import holds
 from sluicebox.llm.anchors import anchor_runs
@@ -90,7 +89,7 @@ def _pieces(texts: DataFrame, length: int, chunk_windows: int, outer: Scratch) -
     )
     with Scratch() as scratch:
         placed = _placed(chunks, F.col("base"), F.col("text"))
-        schema = placed.drop("text").schema.add("anchors", ArrayType(LongType())).add("starts", ArrayType(IntegerType()))
+        schema = f"{_SPANS}, digest binary, anchors array<long>, starts array<int>"
         winnowed = scratch.staged(placed.mapInArrow(partial(anchor_runs, length=length), schema), **INCOMPRESSIBLE)
         copied_chunks = outer.staged(_later_copies(winnowed, scratch))
         notes = scratch.staged(_stretches(_except_places(winnowed, copied_chunks), length, scratch))
@@ -100,7 +99,8 @@ def _pieces(texts: DataFrame, length: int, chunk_windows: int, outer: Scratch) -
         text = F.expr(f"substring(text, start + 1, end - start + {length - 1})")
         cut = scratch.staged(_placed(stretches, F.expr("base + start"), text, "home"))
         copied_pieces = outer.staged(_later_copies(cut, scratch))
-        return outer.staged(_except_places(cut, copied_pieces).drop("digest").distinct()), copied_chunks.union(copied_pieces)
+        distinct = outer.staged(_except_places(cut, copied_pieces).drop("digest").distinct())
+        return distinct, copied_chunks.union(copied_pieces)
 
 
 def _placed(rows: DataFrame, start: Column, text: Column, *carried: str) -> DataFrame:

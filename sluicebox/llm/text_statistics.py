@@ -42,13 +42,16 @@ def _repeat_words(words: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
             return entry["text"].isin(F.get(ordered, place - 1)["text"], F.get(ordered, place + 1)["text"])
 
-        twins = F.filter(ordered, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, lambda at: F.sequence(at, at + REPEAT_WINDOW - 1)))))
+        places = F.transform(F.filter(ordered, has_twin)["start"], lambda at: F.sequence(at, at + REPEAT_WINDOW - 1))
+        return F.size(F.array_distinct(F.flatten(places)))
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
     def confirmed(hashes: Column, repeated: Column) -> Column:
-        suspects = F.filter(starts, lambda at: (F.size(repeated) > _FEW_REPEATS) | F.array_contains(repeated, hashes[at]))
-        spelled = F.transform(suspects, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
-        return F.when(F.size(repeated) == 0, 0).otherwise(_let(F.sort_array(spelled), covered))
+        many = F.size(repeated) > _FEW_REPEATS
+        suspects = F.transform(F.filter(starts, lambda at: many | F.array_contains(repeated, hashes[at])), spelled)
+        return F.when(F.size(repeated) == 0, 0).otherwise(_let(F.sort_array(suspects), covered))
 
     def counted(hashes: Column) -> Column:
         return _let(_let(F.sort_array(hashes), repeats), lambda repeated: confirmed(hashes, repeated))

@@ -99,8 +99,8 @@ def write_token_store(
     )
     order = "doc_id", "version"
     texts = docs.select(doc_id(), F.xxhash64(text_or_empty()).alias("version"), text_or_empty())
-    blocks = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, from_arrow_schema(_BLOCKS))
-    blocks.write.options(**_FILE_OPTIONS).parquet(f"{path}/blocks")
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.mapInArrow(encode, from_arrow_schema(_BLOCKS)).write.options(**_FILE_OPTIONS).parquet(f"{path}/blocks")
 
     store = TokenStore(spark, path)
     parts = store._blocks().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import owners
@@ -26,7 +26,7 @@ def verified_links(
     connect, so the output stays linear where everything is similar to everything.
     """
 
-    def blocks(side: str) -> F.Column:
+    def blocks(side: str) -> Column:
         return F.ceil(F.sum(F.when(F.expr(side), F.col("size") + _TEXT_WEIGHT)) / tile_shingles)
 
     def compared(tile: pa.Table) -> pa.Table:

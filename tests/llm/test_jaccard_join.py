@@ -31,7 +31,8 @@ def families() -> list[tuple[int, str]]:
 def test_whatever_the_costs_the_probes_of_a_set_reach_all_its_partners(percent):
     generator, scheme = random.Random(percent), Partitioning(1, percent)
     universes = [generator.randint(1, 40) for _ in range(300)]
-    docs = [(0, " ".join(map(str, generator.sample(range(n), generator.randint(-(-4 * n // 5), n))))) for n in universes]
+    subsets = [generator.sample(range(n), generator.randint(-(-4 * n // 5), n)) for n in universes]
+    docs = [(0, " ".join(map(str, subset))) for subset in subsets]
     numbers = list(range(len(docs)))
     batch = pa.record_batch({"doc_id": numbers, "digest": numbers, "node": numbers, "text": [text for _, text in docs]})
 
@@ -44,8 +45,8 @@ def test_whatever_the_costs_the_probes_of_a_set_reach_all_its_partners(percent):
     profiles = next(scheme.profiles([batch])).to_pylist()
     whole = Counter(key for profile in profiles for key in profile["own"] + profile["above"])
     shared = [
-        [{"segment": n, "others": (whole[key] - 1) * generator.choice([1, 2**30])} for n, key in enumerate(profile["own"])]
-        for profile in profiles
+        [{"segment": n, "others": (whole[key] - 1) * generator.choice([1, 2**30])} for n, key in enumerate(own)]
+        for own in (profile["own"] for profile in profiles)
     ]
     probes = keys_by_row(scheme.probes([batch.append_column("shared", pa.array(shared))]))
     index = keys_by_row(scheme.neighbourhoods([batch], asked=np.array([255], np.uint8)))

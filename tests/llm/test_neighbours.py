@@ -48,7 +48,8 @@ def test_many_blocks_of_unequal_norms_with_a_third_of_equal_vectors(spark):
 
 def test_the_bounds_spare_most_exact_products(monkeypatch):
     vectors = np.random.default_rng(1).standard_normal((5000, 64))
-    batch, quantizer = pa.record_batch({"vec_id": range(5000), "vector": list(vectors)}), Quantizer(np.zeros(64), 256, 0)
+    batch = pa.record_batch({"vec_id": range(5000), "vector": list(vectors)})
+    quantizer = Quantizer(np.zeros(64), 256, 0)
     codes, exact, scored = pa.Table.from_batches(quantizer.encode([batch])), neighbours._products, []
     monkeypatch.setattr(neighbours, "_products", lambda *given: scored.append(len(given[1])) or exact(*given))
     neighbours._search_block(codes[:50], codes, quantizer, 10, 2.5)

@@ -64,7 +64,8 @@ def test_odd_rows_and_shared_passages_over_many_blocks_and_turns(spark, as_if_la
     hundred = hashlib.sha512(b"limit").hexdigest()[:100]
     texts = [f"[{hundred}]", f"({hundred})", f"<{hundred[:99]}>", "z" * 100, "y" * 101, "né" * 4000]
     texts += [f"{prose(n, n)} {edited(prose('shared', 250), n % 4, n)} {prose(-n, 9)}" for n in range(60)]
-    spans = assert_as_brute_force(spark, [*enumerate(texts + texts[6:9] * 5), *odd_documents()], min_bytes=100, block_bytes=400)
+    docs = [*enumerate(texts + texts[6:9] * 5), *odd_documents()]
+    spans = assert_as_brute_force(spark, docs, min_bytes=100, block_bytes=400)
     assert [spans[doc_id] for doc_id in range(6)] == [[], [(1, 101)], [], [], [(1, 101)], [(3, 12_000)]]
 
 

@@ -70,8 +70,8 @@ def test_odd_rows_in_seventeen_bits_with_random_access(spark, tmp_path, as_if_la
     docs = odd_documents() + [(number, prose(number, 20)) for number in range(60, 0, -1)]
     rows, path = with_clashes(frame(spark, docs)), str(tmp_path / "store")
     store = write_token_store(rows, path, tokenizer_path(BYTE_BPE), end_id=2**16, block_tokens=200)
-    stored = [(*row, np.frombuffer(ids, "<u4").tolist()) for *row, ids in tuples(store.documents(), "start", "doc_id", "ids")]
-    starts, doc_ids, encoded = zip(*stored)
+    starts, doc_ids, payloads = zip(*tuples(store.documents(), "start", "doc_id", "ids"))
+    encoded = [np.frombuffer(payload, "<u4").tolist() for payload in payloads]
     expected = zip((doc_id for doc_id, _ in docs), library_ids((text for _, text in docs), 2**16))
     assert in_order(zip(doc_ids, encoded)) == in_order(expected)
     assert list(doc_ids) == sorted(doc_ids, key=null_first)
