@@ -83,7 +83,7 @@ def min_run_rows(spark: SparkSession) -> int:
 
 
 def backlog_batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog one micro-batch reads. Batches move watermarks, so this follows neither data nor cluster."""
+    """How much of a backlog one micro-batch reads. It is fixed, because batches move watermarks."""
     return int(spark.conf.get(BACKLOG_BATCH_BYTES_SETTING, str(BACKLOG_BATCH_BYTES)))
 
 

@@ -91,7 +91,7 @@ def messages_to_tested_models(
 ) -> DataFrame:
     """Run every stage from raw messages to tested models, and count the rows of each and the failures of each test."""
     folder = output_folder(spark, "end_to_end", output)
-    current = staged(cleanse_backlog(spark, data_dir, folder, clock=stream_clock))
+    current = staged(cleanse_backlog(spark, data_dir, folder, clock=stream_clock), partition_by=["layer"])
     stages = {name: current.where(F.col("layer") == name).select(*SILVER.columns) for name in ("silver", "quarantine")}
 
     def build(name: str, model: DataFrame) -> DataFrame:

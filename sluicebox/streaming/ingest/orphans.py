@@ -16,7 +16,7 @@ from sluicebox.operators.envelopes import is_topic_of, on_topics
 from sluicebox.operators.frames import union_all
 from sluicebox.operators.joins import lookup
 from sluicebox.registry import job
-from sluicebox.schemas import DELIVERIES, ID, ORDER_ITEMS, ORDERS, PAYMENTS, TEXT, TIME, ddl
+from sluicebox.schemas import DELIVERIES, ID, ORDER_ITEMS, ORDERS, PAYMENTS, TEXT, TIME, Table, ddl
 from sluicebox.sinks.keyed_table import KeyedTable, live
 from sluicebox.sinks.tables import write_batch
 from sluicebox.sources.messages import MessageSource, stored_source
@@ -28,8 +28,13 @@ from sluicebox.workspace import Scratch, concurrently, output_folder
 
 LONGEST_WAIT = 10 * MINUTE
 
+
+def _fields(table: Table) -> dict[str, str]:
+    return table.fields([*table.value_columns, *table.extras])
+
+
 _CHILDREN = (ORDER_ITEMS, PAYMENTS, DELIVERIES)
-_VALUES = {name: kind for table in _CHILDREN for name, kind in table.fields([*table.value_columns, *table.extras]).items()}
+_VALUES = {name: kind for table in _CHILDREN for name, kind in _fields(table).items()}
 _CHANGE = {"lsn": "bigint", "table_name": TEXT, "row_id": ID, "op": TEXT, "arrived_at": TIME, **_VALUES}
 _SETTLED = {**_CHANGE, "outcome": TEXT, "released_at": TIME}
 
@@ -79,8 +84,8 @@ class WaitingRoom:
     def close(self) -> None:
         """End every wait, as the input has ended."""
         if (last := self.waiting.last_batch()) is not None:
-            held = self.waiting.read(before=last | 1)
-            self._settle(held.selectExpr("*", "true AS held", "'ORPHAN' AS outcome", "timestamp(NULL) AS released_at"), last | 1)
+            held = self.waiting.read(before=last | 1).withColumn("held", F.lit(True))
+            self._settle(held.selectExpr("*", "'ORPHAN' AS outcome", "timestamp(NULL) AS released_at"), last | 1)
 
     def _learn_orders(self, changes: DataFrame, step: int) -> None:
         heard = changes.groupBy(F.col("row_key").alias("order_id")).agg(F.min("msg_timestamp").alias("known_at"))
@@ -114,7 +119,7 @@ class WaitingRoom:
 def _written_rows(messages: DataFrame) -> DataFrame:
     """The changes that are not deletes, with the values that their own table has."""
     tables = (ORDERS, *_CHILDREN)
-    owners = {name: [table for table in _CHILDREN if name in {**table.columns, **table.extras}] for name in _VALUES}
+    owners = {name: [table for table in _CHILDREN if name in _fields(table)] for name in _VALUES}
     values = (F.when(is_topic_of(*owners[name]), F.col(name)).alias(name) for name in _VALUES)
     table_name = first_match({table.captured_as: is_topic_of(table) for table in tables}).alias("table_name")
     changes = mixed_changes(messages, tables, _VALUES).where(~is_delete())
@@ -122,7 +127,12 @@ def _written_rows(messages: DataFrame) -> DataFrame:
 
 
 def hold_orphans(
-    source: MessageSource, exported_orders: DataFrame, room: WaitingRoom, checkpoint: str, *, replay_span: timedelta = HOUR
+    source: MessageSource,
+    exported_orders: DataFrame,
+    room: WaitingRoom,
+    checkpoint: str,
+    *,
+    replay_span: timedelta = HOUR,
 ) -> StreamingQuery | None:
     """Pass each change on once its order is known, or quarantine it once the stream's time is past its wait.
 

@@ -123,5 +123,6 @@ def match_payments_stream(
 
     folder = output_folder(spark, "payment_matches", output)
     hot = HotKeys(*remembered(spark, f"{folder}/hot_orders", find_hot_orders))
-    match_payments(stream_backlog(spark, data_dir), folder, f"{folder}/checkpoint", allowed_lateness, grace, hot).drain()
+    messages = stream_backlog(spark, data_dir)
+    match_payments(messages, folder, f"{folder}/checkpoint", allowed_lateness, grace, hot).drain()
     return settle(spark, folder)

@@ -39,7 +39,10 @@ EXPECTED = {
     replicate_payments_stream: (["payment_id", "lsn"], [(1, 2), (2, 7), (9, 4)]),
     rehearsals.cleanse_orders_restart: (["order_id", "message_count", "copies"], [(1, 2, 1), (2, 1, 1), (3, 1, 1)]),
     rehearsals.consolidate_with_watermark: (["order_id", "message_count"], [(1, 2), (2, 1), (3, 1)]),
-    rehearsals.cleanse_orders_live: (["batch_id", "order_id", "messages"], [(0, 1, 1), (0, 2, 1), (1, 1, 1), (1, 3, 1)]),
+    rehearsals.cleanse_orders_live: (
+        ["batch_id", "order_id", "messages"],
+        [(0, 1, 1), (0, 2, 1), (1, 1, 1), (1, 3, 1)],
+    ),
     match_payments_stream: (["order_id", "outcome"], [(1, "PAID"), (2, "PAID"), (3, "UNPAID")]),
     hold_orphans_stream: (["row_id", "outcome"], [(1, "PASSED"), (2, "PASSED"), (9, "ORPHAN")]),
     mirror_captured_tables: (
