@@ -19,6 +19,8 @@ _STEM_BYTES = range(4, 14)
 # A stem tells of toxic text if it is so many times as frequent there, with this log-likelihood ratio.
 _MIN_ODDS = 20
 _MIN_EVIDENCE = 10
+# Near copies of one toxic text lend evidence to all its words, so the bar rises with the strongest evidence.
+_MIN_SHARE_OF_STRONGEST = 0.03
 _SEPARATOR = b"\x01"
 # Zstandard stores a block as it is unless it gains several bytes, and seeks no match in its last eight. So
 # a window is framed by a run that always compresses, and by filler that never does.
@@ -70,13 +72,16 @@ def _telling_stems(toxic: Counter[bytes], ordinary: Counter[bytes]) -> set[bytes
             counts[stem][1] += documents
     share = toxic.total() / (toxic.total() + ordinary.total())
 
-    def tells(inside: int, outside: int) -> bool:
-        seen = zip((inside, outside), (share, 1 - share))
-        return inside / share > _MIN_ODDS * outside / (1 - share) and (
-            sum(n * math.log(n / (inside + outside) / expected) for n, expected in seen if n) > _MIN_EVIDENCE
-        )
+    def log_likelihood_ratio(*seen: int) -> float:
+        return sum(n * math.log(n / sum(seen) / expected) for n, expected in zip(seen, (share, 1 - share)) if n)
 
-    return {stem for stem, pair in counts.items() if tells(*pair)}
+    evidence = {
+        stem: log_likelihood_ratio(inside, outside)
+        for stem, (inside, outside) in counts.items()
+        if inside / share > _MIN_ODDS * outside / (1 - share)
+    }
+    bar = max(_MIN_EVIDENCE, _MIN_SHARE_OF_STRONGEST * max(evidence.values(), default=0))
+    return {stem for stem, strength in evidence.items() if strength > bar}
 
 
 def _content(words: Iterable[bytes], max_bytes: int) -> bytes:

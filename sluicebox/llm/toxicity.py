@@ -1,6 +1,6 @@
 """Scoring toxicity by compression distance.
 
-A text is cut into windows of a few words, and each is compressed with a Zstandard dictionary of toxic
+A text is cut into short windows of words, and each is compressed with a Zstandard dictionary of toxic
 text and with one of ordinary text. A window's margin is the number of bytes that the first saves over
 the second. How many windows reach each of a few margins is calibrated into a probability, on documents
 that the dictionaries were not trained on.
@@ -44,7 +44,7 @@ def train_toxicity(
     max_examples: int = 20_000,
     max_words: int = 100_000,
     dictionary_bytes: int = 60_000,
-    window_words: int = 3,
+    window_words: int = 2,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a ``toxic`` of 0 or 1 in ``labels``.

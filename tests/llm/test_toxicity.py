@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from sluicebox.llm import jobs
+from sluicebox.llm.compression import train_dictionaries
 from sluicebox.llm.toxicity import score_toxicity, train_toxicity
 from tests.comparing import in_order, tuples
 from tests.llm.corpus import frame, odd_documents, prose, stored_rows, with_clashes
@@ -56,3 +59,10 @@ def test_without_examples_all_texts_score_alike(spark):
     untrained = train_toxicity(nothing, nothing.selectExpr("doc_id", "1 AS toxic"))
     assert len(set(tuples(score_toxicity(frame(spark, odd_documents()), untrained), "score"))) == 1
     assert tuples(score_toxicity(nothing, untrained)) == []
+
+
+def test_words_that_only_near_copies_of_a_toxic_text_share_stay_out_of_its_dictionary():
+    toxic = Counter({b"grobnik": 700, b"bystander": 8, b"common": 1000})
+    ordinary = Counter({b"grobnet": 900, b"common": 20_000})
+    trained = train_dictionaries(toxic, ordinary, 1000)
+    assert [re.findall(rb"\w+", content) for content in trained] == [[b"grobnik"], [b"grobnet"]]
