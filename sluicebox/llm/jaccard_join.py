@@ -40,6 +40,8 @@ from sluicebox.workspace import Scratch, staged
 # A prober follows a hub only if they share this much of its segments.
 _FAMILY_SHARE = 0.25
 _MAX_BITMAP_WORDS = 2**21
+# Signatures are counted in so many turns, which divides the disk space that the largest shuffle needs.
+_TURNS = 2
 
 
 def similar_groups(
@@ -169,8 +171,8 @@ def _whole_segments(sets: DataFrame) -> DataFrame:
 
 def _probers(sets: DataFrame, scheme: Partitioning, scratch: Scratch) -> DataFrame:
     """The sets with too few segments of their own to take all units, and the ``shared`` segments of each."""
-    counts = _whole_segments(sets).groupBy("key").agg((F.count("*") - 1).alias("others"))
-    counts = scratch.staged(counts.where("others > 0"))
+    counted = _whole_segments(sets).groupBy("key").agg((F.count("*") - 1).alias("others")).where("others > 0")
+    counts = union_all(scratch.staged(counted.where(f"pmod(key, {_TURNS}) = {turn}")) for turn in range(_TURNS))
     segments = sets.selectExpr("node", "size", "size(own) AS n_segments", "posexplode(own) AS (segment, key)")
     shared = (
         sieved(segments, counts, ["key"])[0]
