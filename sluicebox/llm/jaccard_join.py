@@ -131,7 +131,7 @@ class _Join:
         return rays.union(self._verified(self.scratch.staged(rest), True)).select("a", "b")
 
     def _verified(self, sides: DataFrame, spanning: bool) -> DataFrame:
-        return verified_links(sides, self.texts, self.scheme, self.tile_shingles, spanning=spanning)
+        return verified_links(sides, self.texts, self.scheme, self.tile_shingles, self.scratch, spanning=spanning)
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sluicebox.llm.arrays import owners
 from sluicebox.llm.pigeonhole import Partitioning
 from sluicebox.llm.shingles import numbered_shingles
+from sluicebox.workspace import Scratch
 
 # What a text weighs in a tile besides its shingles. This bounds the number of texts in it.
 _TEXT_WEIGHT = 256
@@ -17,7 +18,7 @@ _CELLS_AT_ONCE = 2**21
 
 
 def verified_links(
-    sides: DataFrame, texts: DataFrame, scheme: Partitioning, tile_shingles: int, *, spanning: bool
+    sides: DataFrame, texts: DataFrame, scheme: Partitioning, tile_shingles: int, scratch: Scratch, *, spanning: bool
 ) -> DataFrame:
     """``group``, ``a`` and ``b`` where a node of a group's left side is similar to one of its right side.
 
@@ -36,7 +37,8 @@ def verified_links(
         return pa.table({"group": tile["group"].take(0 * rows), "a": nodes[left][rows], "b": nodes[~left][columns]})
 
     shapes = sides.groupBy("group").agg(blocks("left").alias("n_rows"), blocks("NOT left").alias("n_columns")).dropna()
-    dealt = sides.join(shapes, "group").selectExpr(
+    # Spark can split the join of a large group only if neither side comes straight from an aggregation.
+    dealt = sides.join(scratch.staged(shapes), "group").selectExpr(
         "group",
         "node",
         "left",
