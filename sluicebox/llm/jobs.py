@@ -75,7 +75,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is to be toxic. The labels of a fifth of the ids are held out, to measure it by."""
+    """How likely each document is to be toxic. The labels of a fifth of the ids are held out, to measure it by.
+
+    A row without an id is scored, but is neither held out nor learned from.
+    """
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
     docs = read_table(spark, data_dir, DOCUMENTS)
     model = train_toxicity(docs, read_table(spark, data_dir, LABELS).where(~held_out))

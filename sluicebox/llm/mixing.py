@@ -2,7 +2,7 @@
 
 The documents of each source are laid in a seeded order around a ring, which is measured in blocks.
 Sainte-Laguë apportionment gives every source a whole number of blocks in every shard. From a seeded
-first block on, the shards take their quotas in turn, and go round the ring again where the source
+first block on, the shards take their quotas in turn, and go around the ring again where the source
 is to be repeated. As the chosen blocks are consecutive, at most two documents of a source are cut.
 """
 
@@ -149,7 +149,7 @@ def _selected(ring: DataFrame, block_tokens: int, max_repeats: int) -> DataFrame
     place, chosen = F.col("place"), F.col("chosen")
 
     def covered_before(end: Column) -> Column:
-        """Of the tokens before a place, how many lie in the last, incomplete round."""
+        """Of the tokens before a place, how many lie in the last, incomplete lap."""
         rest = chosen % length
         return F.least(end, rest) + F.least(F.greatest(end - length, F.lit(0)), rest)
 
