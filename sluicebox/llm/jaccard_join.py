@@ -156,7 +156,7 @@ def _candidates(docs: DataFrame, scheme: Partitioning, tile_shingles: int) -> It
         asking = _with_text(shared.select("node", "shared").join(nodes, "node"), texts)
         probes = asking.select("node", "shared", "text").mapInArrow(scheme.probes, "node long, keys array<long>")
         probes = scratch.staged(probes.select("node", F.explode("keys").alias("key")))
-        postings = scratch.staged(_postings(sets, nodes, texts, probes, scheme))
+        postings = scratch.staged(_postings(sets, nodes, texts, probes, scheme, scratch))
         scratch.release(rows)
 
         families = scratch.staged(_families(shared, probes, postings, scheme, scratch))
@@ -185,15 +185,15 @@ def _probers(sets: DataFrame, scheme: Partitioning, scratch: Scratch) -> DataFra
 
 
 def _postings(
-    sets: DataFrame, nodes: DataFrame, texts: DataFrame, probes: DataFrame, scheme: Partitioning
+    sets: DataFrame, nodes: DataFrame, texts: DataFrame, probes: DataFrame, scheme: Partitioning, scratch: Scratch
 ) -> DataFrame:
     """The index, as far as it is looked up. Its other entries are made but never leave their task."""
-    wanted = probes.select("key").distinct()
+    wanted = scratch.staged(probes.select("key").distinct())
 
     def looked_up(entries: DataFrame) -> DataFrame:
-        return sieved(entries, probes, ["key"])[0].join(wanted, "key", "left_semi")
+        return sieved(entries, wanted, ["key"])[0].join(wanted, "key", "left_semi")
 
-    asked = partial(scheme.neighbourhoods, asked=_key_bitmap(probes))
+    asked = partial(scheme.neighbourhoods, asked=_key_bitmap(wanted))
     neighbourhoods = texts.drop("doc_id").mapInArrow(asked, "digest binary, keys array<long>")
     near = looked_up(neighbourhoods.select("digest", F.explode("keys").alias("key"))).distinct().join(nodes, "digest")
     return looked_up(_whole_segments(sets)).unionByName(near.select("key", "node", "size"))
@@ -217,7 +217,7 @@ def _families(
     Every list of the index goes to one family, that of most of its probers, and all its probers join
     that. So there are no more members than probes and postings, however long the lists are.
     """
-    answered = probes.join(postings.select("key").distinct(), "key", "left_semi")
+    answered = probes.join(scratch.staged(postings.select("key").distinct()), "key", "left_semi")
     answered = scratch.staged(answered.join(_hubs(shared, scratch), "node"))
     backing = answered.groupBy("key", "hub").agg(*named(probers=F.count("*"), least=F.min("size"), most=F.max("size")))
     favourite = F.max(F.struct("probers", "hub"))["hub"]
