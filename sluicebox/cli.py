@@ -163,7 +163,8 @@ def _parser() -> argparse.ArgumentParser:
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
         description = inspect.getdoc(job)
-        _add_job_arguments(jobs.add_parser(name, help=description.splitlines()[0], description=description), job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_job_arguments(jobs.add_parser(name, help=summary, description=description), job)
 
     def service(name: str, summary: str, command: Callable, *folders: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary)
