@@ -10,8 +10,10 @@ import pandas as pd
 import pyarrow as pa
 import sentencepiece
 
-from sluicebox.llm.arrays import binaries, changes, cut_before, flat_bytes, mixed, owners
+from sluicebox.llm.arrays import binaries, changes, cut_before, flat_bytes, mixed, owners, ranges
 
+MAX_UNIT_BYTES = 1024
+MAX_CHARACTER_BYTES = 4
 _CERTAIN = 2**32
 
 
@@ -90,16 +92,18 @@ class Lattice:
 
     Where no piece spans two neighbouring bytes, every segmentation has a boundary. The units between
     such places, mostly words, are therefore independent, and equal units share their nodes and edges.
+    A run without such a place, such as padding or a gene sequence, is given one every ``max_unit_bytes``.
 
     Edges are numbered so that those leaving one node are consecutive, from ``first_sibling`` to before
     ``end_sibling``. Each has its ``piece``, its ``length``, the ``log_prob`` of taking it from its node,
     ``log_other`` of not taking it, and the first edge that can ``follow`` it, or -1 at the end of its unit.
     """
 
-    def __init__(self, vocabulary: Vocabulary, texts: pa.Array, alpha: float) -> None:
+    def __init__(
+        self, vocabulary: Vocabulary, texts: pa.Array, alpha: float, max_unit_bytes: int = MAX_UNIT_BYTES
+    ) -> None:
         data, self.offsets = vocabulary.prepared(texts)
-        cuts = np.ones(len(data), bool)
-        cuts[1:] = ~vocabulary.inner_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cuts = _unit_starts(vocabulary, data, self.offsets, max_unit_bytes)
         units, self._unit_offsets = cut_before(data, self.offsets, cuts)
         letters, bounds = flat_bytes(units.dictionary)
         remaining = bounds[1:][owners(bounds)] - np.arange(len(letters))
@@ -151,6 +155,21 @@ class Lattice:
         return chosen[starts].astype(np.int64), starts
 
 
+def _unit_starts(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray, max_bytes: int) -> np.ndarray:
+    """Marks the first byte of each unit. Long runs are measured from their own start, and cut between characters."""
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~vocabulary.inner_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    cuts[offsets] = True
+    bounds = np.flatnonzero(cuts)
+    long = np.flatnonzero(np.diff(bounds) > max_bytes)
+    n_cuts = (bounds[long + 1] - bounds[long] - 1) // max_bytes
+    places = np.repeat(bounds[long], n_cuts) + max_bytes * ranges(np.ones_like(n_cuts), n_cuts)
+    for _ in range(MAX_CHARACTER_BYTES - 1):
+        places -= data[places] >> 6 == 0b10
+    cuts[places] = True
+    return cuts[:-1]
+
+
 def _edges(vocabulary: Vocabulary, letters: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, ...]:
     """Source, length and piece of every edge, from the ends of the units backwards and longest first.
 

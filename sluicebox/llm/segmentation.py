@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sluicebox.llm.arrays import lists, mixed, offsets_of, sliced
 from sluicebox.llm.frames import doc_id, text_or_empty
 from sluicebox.llm.gumbel_search import distinct_samples
-from sluicebox.llm.lattice import Lattice, Vocabulary
+from sluicebox.llm.lattice import MAX_CHARACTER_BYTES, MAX_UNIT_BYTES, Lattice, Vocabulary
 
 _SAMPLES = "doc_id long, sample int, ids array<int>, n_tokens long, log_prob double, log_inclusion double"
 _SLICE_BYTES = 2**18
@@ -29,6 +29,7 @@ def sample_segmentations(
     key: Column | None = None,
     seed: int = 0,
     verify: bool = False,
+    max_unit_bytes: int = MAX_UNIT_BYTES,
 ) -> DataFrame:
     """``n_samples`` distinct segmentations of every whole text, sampled without replacement, one to a row.
 
@@ -41,9 +42,15 @@ def sample_segmentations(
     retries, and rows with the same key and text get the same samples. A null key is a key. A text with
     fewer segmentations gives all of them, each certain to be included; a null or empty text has one,
     without ids. Memory grows with the longest text. Other columns are left out.
+
+    A run in which pieces could span every pair of neighbours, such as a megabyte of spaces, is encoded
+    whole too, but with a boundary every ``max_unit_bytes``; probabilities are conditional on those.
     """
+    if n_samples < 1 or max_unit_bytes < MAX_CHARACTER_BYTES:
+        raise ValueError("need at least one sample, and units that can hold a character")
     seeds = F.xxhash64(F.lit(seed), doc_id() if key is None else key)
-    sample = partial(_sampled, vocabulary=Vocabulary.load(model_file), n_samples=n_samples, alpha=alpha, verify=verify)
+    options = {"n_samples": n_samples, "alpha": alpha, "max_unit_bytes": max_unit_bytes, "verify": verify}
+    sample = partial(_sampled, vocabulary=Vocabulary.load(model_file), **options)
     texts = docs.select(doc_id(), seeds.alias("seed"), text_or_empty())
     return texts.mapInArrow(sample, _SAMPLES + ", round_trip boolean" * verify)
 
@@ -60,10 +67,16 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
 
 
 def _sampled(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, n_samples: int, alpha: float, verify: bool
+    batches: Iterable[pa.RecordBatch],
+    vocabulary: Vocabulary,
+    n_samples: int,
+    alpha: float,
+    max_unit_bytes: int,
+    verify: bool,
 ) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, _SLICE_BYTES):
-        lattice, seeds = Lattice(vocabulary, batch["text"], alpha), batch["seed"].to_numpy().view(np.uint64)
+        lattice = Lattice(vocabulary, batch["text"], alpha, max_unit_bytes)
+        seeds = batch["seed"].to_numpy().view(np.uint64)
         draws = [lattice.draw(mixed(seeds + number)) for number in range(n_samples)]
         bounds = [starts.searchsorted(lattice.offsets) for _, starts in draws]
         per_text = []

@@ -87,6 +87,21 @@ def test_odd_texts_come_back_exactly(spark, model_file):
     assert len(decoded) == sum(2 if text else 1 for _, text in docs)
 
 
+def test_long_runs_without_a_boundary_are_encoded_whole_and_cut_between_characters(spark, model_file, library):
+    docs = list(enumerate([" " * 2_000_000, "a" * 500_000, "acgt" * 50_000, "на" * 50_000]))
+    samples = sample_segmentations(frame(spark, docs), model_file, verify=True).toArrow()
+    assert tuples(samples, "doc_id", "round_trip") == [(doc_id, True) for doc_id, _ in docs for _ in range(2)]
+    assert not any(library.is_byte(samples["ids"].combine_chunks().flatten().unique().to_pylist()))
+
+
+def test_probabilities_are_conditional_on_the_boundaries_of_a_long_run(spark, model_file, library, probabilities):
+    allowed = {ids: p for ids, p in probabilities("then", 0.5).items() if ids[-1] == library.piece_to_id("n")}
+    expected = {ids: p / sum(allowed.values()) for ids, p in allowed.items()}
+    samples = sample_segmentations(frame(spark, [(0, "a "), (1, "then")]), model_file, n_samples=99, max_unit_bytes=4)
+    found = samples.where("doc_id = 1").collect()
+    assert {tuple(row.ids): math.exp(row.log_prob) for row in found} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None)]])
 def test_tables_without_any_text(spark, model_file, docs):
     found = sample_segmentations(frame(spark, docs), model_file, verify=True)
