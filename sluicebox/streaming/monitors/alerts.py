@@ -16,11 +16,11 @@ from sluicebox.operators.envelopes import decode_envelope, flatten_envelope, on_
 from sluicebox.operators.timing import created_second
 from sluicebox.registry import job
 from sluicebox.schemas import ID, ORDERS, TEXT
-from sluicebox.sinks.keyed_table import KeyedTable
+from sluicebox.sinks.keyed_table import KeyedTable, live
 from sluicebox.sources.messages import stream_backlog
 from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.streaming.state import bound_lateness, drop_redeliveries
-from sluicebox.workspace import output_folder
+from sluicebox.workspace import cached, output_folder
 
 
 def bursts_so_far(messages: DataFrame, lateness: timedelta | None, min_orders: int = BURST_ORDERS) -> DataFrame:
@@ -97,16 +97,17 @@ def watch_regressions(messages: DataFrame, alerts: KeyedTable, checkpoint: str)
     """Raise, update and clear the alerts of the orders that each batch touches.
 
     The state holds an order's peak and its change with the greatest lsn, so a message that is
-    merely overtaken raises nothing.
+    merely overtaken raises nothing. Of a large table of alerts, a batch reads only those near its orders.
     """
     changes = delivered_changes(messages, ORDERS, ["status"]).select("order_id", "lsn", "op", "status")
     states = newest(changes, ["order_id"], "lsn", peak_score=F.max(F.when(~is_delete(), status_score())))
     regressed = ~is_delete() & (status_score() > 0) & (status_score() < F.col("peak_score"))
 
-    def maintain(touched: DataFrame, batch_id: int) -> None:
-        standing = alerts.read(before=batch_id).selectExpr("order_id", "true AS alerted")
-        concerned = touched.join(standing, "order_id", "left").where(regressed | F.col("alerted"))
-        alerts.merge(concerned, batch_id, delete_when=~regressed)
+    def maintain(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as touched:
+            standing = live(alerts.read_near(touched, before=batch_id)).selectExpr("order_id", "true AS alerted")
+            concerned = touched.join(standing, "order_id", "left").where(regressed | F.col("alerted"))
+            alerts.merge(concerned, batch_id, delete_when=~regressed)
 
     return each_batch(states, maintain, checkpoint)
 
