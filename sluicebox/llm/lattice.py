@@ -108,31 +108,35 @@ class Lattice:
         letters, bounds = flat_bytes(units.dictionary)
         remaining = bounds[1:][owners(bounds)] - np.arange(len(letters))
 
-        source, self.length, self.piece = _edges(vocabulary, letters, remaining)
-        target = np.where(self.length == remaining[source], len(letters), source + self.length)
-        node_offsets = np.append(np.flatnonzero(changes(source)), len(source))
-        self.first_sibling = np.repeat(node_offsets[:-1], np.diff(node_offsets))
-        self.end_sibling = np.repeat(node_offsets[1:], np.diff(node_offsets))
-        first_edges = np.full(len(letters) + 1, -1)
-        first_edges[source] = self.first_sibling
-        self.follow = first_edges[target]
-
-        weights = alpha * vocabulary.log_weights[self.piece]
-        totals = _completions(weights, source, target, node_offsets, remaining)
-        self.log_prob = np.minimum(weights + totals[target] - totals[source], 0)
+        first_edges = self._connect(vocabulary, letters, remaining, alpha)
+        self._limit = _limits(self.log_prob, self.first_sibling, self.end_sibling)
         with np.errstate(divide="ignore"):
             self.log_other = np.log(-np.expm1(self.log_prob))
-        # Whole numbers add up exactly, so the odds at a node do not depend on what else is in the batch.
-        shares = (np.exp(self.log_prob) * _CERTAIN).astype(np.uint64)
-        running = np.cumsum(shares)
-        self._limit = running - (running - shares)[self.first_sibling]
-        self._limit[node_offsets[1:] - 1] = _CERTAIN
 
         kinds = units.indices.to_numpy()
         self._unit_edges = first_edges[bounds[:-1]][kinds]
         unit_lengths = np.diff(bounds)[kinds]
         self._unit_starts = np.cumsum(unit_lengths) - unit_lengths
 
+    def _connect(self, vocabulary: Vocabulary, letters: np.ndarray, remaining: np.ndarray, alpha: float) -> np.ndarray:
+        """Lay the edges over the bytes of the distinct units, and return the first that leaves each byte."""
+        source, self.length, self.piece = _edges(vocabulary, letters, remaining)
+        target = np.where(self.length == remaining[source], len(letters), source + self.length)
+        node_offsets = np.append(np.flatnonzero(changes(source)), len(source)).astype(np.int32)
+
+        weights = alpha * vocabulary.log_weights[self.piece]
+        totals = _completions(weights, source, target, node_offsets, remaining)
+        weights += totals[target]
+        weights -= totals[source]
+        self.log_prob = np.minimum(weights, 0, out=weights)
+
+        self.first_sibling = np.repeat(node_offsets[:-1], np.diff(node_offsets))
+        self.end_sibling = np.repeat(node_offsets[1:], np.diff(node_offsets))
+        first_edges = np.full(len(letters) + 1, -1)
+        first_edges[source] = self.first_sibling
+        self.follow = first_edges[target]
+        return first_edges
+
     def draw(self, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One random segmentation of each text, from its seed alone: the edges, and the byte where each starts."""
         text = owners(self._unit_offsets)
@@ -182,13 +186,13 @@ def _edges(vocabulary: Vocabulary, letters: np.ndarray, remaining: np.ndarray) -
         nodes = vocabulary.steps.get_indexer(nodes << 8 | letters[backwards[walking] + length - 1]) + 1
         pieces = vocabulary.spelled[nodes]
         ends = np.flatnonzero(pieces >= 0)
-        found.append((walking[ends], np.full(len(ends), length), pieces[ends]))
+        found.append((walking[ends], np.full(len(ends), length, np.int16), pieces[ends]))
         bare[walking[ends]] = False
         going = np.flatnonzero((nodes > 0) & (remaining[backwards[walking]] > length))
         if not len(going):
             break
         walking, nodes = walking[going], nodes[going]
-    found.append((np.flatnonzero(bare), np.ones(bare.sum(), np.int64), vocabulary.byte_ids[letters[backwards[bare]]]))
+    found.append((np.flatnonzero(bare), np.ones(bare.sum(), np.int16), vocabulary.byte_ids[letters[backwards[bare]]]))
     turns, lengths, pieces = map(np.concatenate, zip(*reversed(found)))
     order = np.argsort(turns, kind="stable")
     return backwards[turns[order]], lengths[order], pieces[order]
@@ -204,3 +208,16 @@ def _completions(
         ways = weights[edges] + totals[target[edges]]
         totals[nodes[first:last]] = np.logaddexp.reduceat(ways, node_offsets[first:last] - edges.start)
     return totals
+
+
+def _limits(log_prob: np.ndarray, first_sibling: np.ndarray, end_sibling: np.ndarray) -> np.ndarray:
+    """The chance, out of ``_CERTAIN``, of taking each edge or an earlier one of its node.
+
+    Whole numbers add up exactly, so the odds at a node do not depend on what else is in the batch.
+    """
+    running = np.zeros(len(log_prob) + 1, np.uint64)
+    np.cumsum((np.exp(log_prob) * _CERTAIN).astype(np.uint64), out=running[1:])
+    limits = running[1:]
+    limits -= running[first_sibling]
+    limits[end_sibling - 1] = _CERTAIN
+    return limits
