@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluicebox.functions.times import period_number
 from sluicebox.operators.changes import newest
 from sluicebox.operators.consolidation import CONSOLIDATED_COLUMNS, consolidate_orders, order_events
 from sluicebox.operators.rules import CORE_RULES, Rule, tag, tag_by_batch_clock
@@ -50,9 +52,14 @@ def split_order_batches(
 
 @job
 def compact_silver(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Write a table with only the newest version of each order, shop and window. The log stays as it is."""
+    """Write a table with only the newest version of each order, shop and window. The log stays as it is.
+
+    The table has a folder for each UTC day, ``created_on``, so that readers of recent orders can skip the others.
+    """
     current = current_silver(read_table(spark, data_dir, SILVER))
-    return replace_folder(current, output_folder(spark, "compacted_silver", output))
+    day = F.date_from_unix_date(period_number("created_at", timedelta(days=1)).cast("int"))
+    dated = current.withColumn("created_on", day).hint("rebalance", "created_on")
+    return replace_folder(dated, output_folder(spark, "compacted_silver", output), ["created_on"]).drop("created_on")
 
 
 def current_silver(versions: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from sluicebox.operators.envelopes import after_images
 from sluicebox.plans.changelog.state import apply_order_changes
 from sluicebox.plans.integrity.cascade import cascade_quarantine
@@ -79,6 +81,15 @@ def test_compacted_topics_give_the_same_current_orders(spark, hostile_dir, tmp_p
     assert_same(apply_order_changes(spark, str(tmp_path)), apply_order_changes(spark, hostile_dir))
 
 
+def test_compacted_silver_has_a_folder_for_each_utc_day(spark, as_if_large, tmp_path):
+    created = [at("00:00") - timedelta(microseconds=1), at("00:00"), at("23:59"), None]
+    versions = [{"order_id": order, "created_at": time, "batch_id": 0} for order, time in enumerate(created)]
+    table = compact_silver(spark, write_tables(tmp_path, orders_cleansed=versions), output=f"{tmp_path}/out")
+    stored = spark.read.parquet(f"{tmp_path}/out/compacted_silver").selectExpr("order_id", "string(created_on)")
+    assert tuples(stored) == list(enumerate(["2023-12-31", "2024-01-01", "2024-01-01", None]))
+    assert len(table.inputFiles()) == 3
+
+
 def test_replacing_an_output_leaves_the_rest_of_the_chosen_folder_alone(spark, tmp_path):
     data_dir = write_tables(tmp_path, orders_cleansed=[{"order_id": 1, "batch_id": 0, "batch_time": at("10:00")}])
     before = {file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
