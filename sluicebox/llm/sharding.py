@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,7 +31,7 @@ def record_size() -> Column:
 
 
 def write_shuffled_shards(
-    docs: DataFrame, path: str, n_shards: int, *, seed: int = 0, bucket_bytes: int = 2**24
+    docs: DataFrame, path: str, n_shards: int, *, seed: int = 0, bucket_bytes: int = 2**24, max_tasks: int = 2**15
 ) -> DataFrame:
     """Write the documents to the new folder ``path``, one subfolder per shard, and return them from there.
 
@@ -41,20 +41,27 @@ def write_shuffled_shards(
 
     Every row is written once, whatever is null in it and however long its text is. Repeated rows
     get a slot each, and a row repeated often enough to fill a bucket is spread over all of them.
+
+    A large corpus has millions of buckets, so each of ``max_tasks`` takes consecutive ones in turn. That
+    bounds the blocks of the shuffle and the number of files, and does not change the order.
     """
-    if n_shards < 1 or seed < 0:
-        raise ValueError("need at least one shard and a seed that is not negative")
+    if n_shards < 1 or max_tasks < 1 or seed < 0:
+        raise ValueError("need at least one shard and one task, and a seed that is not negative")
     spark = docs.sparkSession
     records = enclosed(docs, record_size().alias("size")).withColumn("draw", _draw(docs, seed))
     with Scratch() as scratch:
         draws = scratch.staged(records.drop("row"))
         n_rows, n_bytes = draws.agg(F.count("*"), F.sum("size")).first()
         n_buckets = max(math.ceil((n_bytes or 0) / bucket_bytes), _MIN_BUCKETS_PER_SHARD * n_shards)
-        floods = _floods(draws, bucket_bytes)
+        floods, per_task = _floods(draws, bucket_bytes), math.ceil(n_buckets / max_tasks)
 
         def scattered(rows: DataFrame) -> DataFrame:
             return _redrawn(rows, floods).withColumn("bucket", F.pmod("draw", F.lit(n_buckets)).cast("int"))
 
+        def by_bucket(rows: DataFrame) -> GroupedData:
+            dealt = rows.withColumn("task", F.expr(f"int(bucket div {per_task})"))
+            return dealt.repartitionById(math.ceil(n_buckets / per_task), "task").groupBy("task", "bucket")
+
         def shuffled(bucket: pa.Table, start: pa.Table) -> pa.Table:
             # NumPy's shuffle is Fisher-Yates. It starts from the order of the draws, so a retried task agrees.
             order = pc.sort_indices(bucket["draw"]).to_numpy().copy()
@@ -63,11 +70,8 @@ def write_shuffled_shards(
             return pa.table({"row": bucket["row"].take(order), "shard": shard, "slot": slot})
 
         starts = with_offsets(scattered(draws).groupBy("bucket").count(), "bucket", "count", n_buckets)
-        buckets, starts = (
-            rows.repartitionById(n_buckets, "bucket").groupBy("bucket") for rows in (scattered(records), starts)
-        )
         schema = records.select("row").schema.add("shard", "integer").add("slot", "long")
-        placed = buckets.cogroup(starts).applyInArrow(shuffled, schema)
+        placed = by_bucket(scattered(records)).cogroup(by_bucket(starts)).applyInArrow(shuffled, schema)
         shards = disclosed(placed, shard=F.col("shard"), slot=F.col("slot"))
         shards.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
     return spark.read.schema(shards.schema).parquet(path)

@@ -9,7 +9,7 @@ import pytest
 from sluicebox.llm import jobs
 from sluicebox.llm.sharding import write_shuffled_shards
 from tests.comparing import in_order, tuples
-from tests.llm.corpus import frame, odd_documents, stored_rows, with_clashes
+from tests.llm.corpus import frame, odd_documents, prose, stored_rows, with_clashes
 
 
 def assert_even_and_gapless(places: list[tuple[int, int]], n_shards: int) -> None:
@@ -52,3 +52,12 @@ def test_a_row_that_floods_its_bucket_is_spread_over_all_shards(spark, tmp_path)
     assert_even_and_gapless(tuples(shards, "shard", "slot"), 5)
     copies = [count for _, count in tuples(shards.where("text = 'flood'").groupBy("shard").count())]
     assert sum(copies) == 1500 and all(220 < count < 380 for count in copies)
+
+
+def test_tasks_that_take_many_buckets_write_the_same_order_into_few_files(spark, tmp_path):
+    docs = frame(spark, [(number, prose(number, 5)) for number in range(600)])
+    apart, together = (
+        write_shuffled_shards(docs, f"{tmp_path}/{tasks}", 4, bucket_bytes=2000, max_tasks=tasks) for tasks in (99, 3)
+    )
+    assert tuples(together) == tuples(apart)
+    assert len(together.inputFiles()) == 3 + 4 - 1 < len(apart.inputFiles())
