@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -15,12 +14,7 @@ import zstandard
 from sluicebox.llm.arrays import binaries, flat_bytes, owners
 
 _MIN_MATCH = 5
-_STEM_BYTES = range(4, 14)
-# A stem tells of toxic text if it is so many times as frequent there, with this log-likelihood ratio.
-_MIN_ODDS = 20
-_MIN_EVIDENCE = 10
-# Near copies of one toxic text lend evidence to all its words, so the bar rises with the strongest evidence.
-_MIN_SHARE_OF_STRONGEST = 0.03
+STEM_BYTES = range(4, 14)
 _SEPARATOR = b"\x01"
 # Zstandard stores a block as it is unless it gains several bytes, and seeks no match in its last eight. So
 # a window is framed by a run that always compresses, and by filler that never does.
@@ -33,14 +27,22 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
 
 
-def train_dictionaries(toxic: Counter[bytes], ordinary: Counter[bytes], max_bytes: int) -> Dictionaries:
-    """The content of both dictionaries, from the number of documents of each kind that hold each word.
+class Vocabulary(NamedTuple):
+    """The number of documents of each kind that hold each word, and the stems that tell of toxic text."""
+
+    toxic: Counter[bytes]
+    ordinary: Counter[bytes]
+    telling: set[bytes]
+
+
+def train_dictionaries(vocabulary: Vocabulary, max_bytes: int) -> Dictionaries:
+    """The content of both dictionaries.
 
     Training for the best compression would fill both with the same common words. So the toxic one
     takes the words of toxic text whose stem is rare elsewhere. The ordinary one takes the words of
     ordinary text that resemble those, which would otherwise pass for toxic.
     """
-    telling = _telling_stems(toxic, ordinary)
+    toxic, ordinary, telling = vocabulary
     content = _content((word for word, _ in toxic.most_common() if not telling.isdisjoint(_stems(word))), max_bytes)
     matched = set(_fragments(content))
     lookalikes = (
@@ -53,37 +55,13 @@ def train_dictionaries(toxic: Counter[bytes], ordinary: Counter[bytes], max_byte
 
 def _stems(word: bytes) -> list[bytes]:
     ended = word + b" "
-    return [ended[:length] for length in _STEM_BYTES if length <= len(ended)]
+    return [ended[:length] for length in STEM_BYTES if length <= len(ended)]
 
 
 def _fragments(text: bytes) -> Iterator[bytes]:
     return (text[start : start + _MIN_MATCH] for start in range(len(text) - _MIN_MATCH + 1))
 
 
-def _telling_stems(toxic: Counter[bytes], ordinary: Counter[bytes]) -> set[bytes]:
-    if not toxic or not ordinary:
-        return set()
-    counts: dict[bytes, list[int]] = {}
-    for word, documents in toxic.items():
-        for stem in _stems(word):
-            counts.setdefault(stem, [0, 0])[0] += documents
-    for word, documents in ordinary.items():
-        for stem in counts.keys() & _stems(word):
-            counts[stem][1] += documents
-    share = toxic.total() / (toxic.total() + ordinary.total())
-
-    def log_likelihood_ratio(*seen: int) -> float:
-        return sum(n * math.log(n / sum(seen) / expected) for n, expected in zip(seen, (share, 1 - share)) if n)
-
-    evidence = {
-        stem: log_likelihood_ratio(inside, outside)
-        for stem, (inside, outside) in counts.items()
-        if inside / share > _MIN_ODDS * outside / (1 - share)
-    }
-    bar = max(_MIN_EVIDENCE, _MIN_SHARE_OF_STRONGEST * max(evidence.values(), default=0))
-    return {stem for stem, strength in evidence.items() if strength > bar}
-
-
 def _content(words: Iterable[bytes], max_bytes: int) -> bytes:
     """The most frequent words come last, where a match is cheapest to encode."""
     entries = [b" %b " % word for word in words]

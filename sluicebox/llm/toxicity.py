@@ -8,7 +8,6 @@ that the dictionaries were not trained on.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,12 +18,15 @@ from pyspark.sql import functions as F
 
 from sluicebox.llm.arrays import lists, sliced, text_stretches
 from sluicebox.llm.compression import Dictionaries, WindowMeter, train_dictionaries
-from sluicebox.llm.frames import disclosed, enclosed, labelled_sample, text_or_empty
+from sluicebox.llm.frames import disclosed, enclosed, labelled_sample, text_digest, text_or_empty
+from sluicebox.llm.jaccard_join import similar_groups
+from sluicebox.llm.vocabulary import vocabularies
 from sluicebox.workspace import Scratch
 
 MARGINS = (1, 2, 3, 5)
 _FOLDS = 3
-_MAX_WORD_CHARS = 40
+# Near copies share this many percent of their words. Order is ignored, as it is where the words are counted.
+_COPY_PERCENT = 80
 _RIDGE = 0.5
 # Added to the number of windows, so that one of them in a very short text is no great share.
 _PRIOR_WINDOWS = 8
@@ -49,23 +51,18 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
-    Copies of a text count once. Only the counts of the ``max_words`` most frequent words, and a few
-    numbers per example, are collected. Without examples of both kinds every text gets the same score.
+    A group of copies and near copies counts once for each label in it, in equal shares for its texts.
+    Only the counts of the ``max_words`` most frequent words, and a few numbers per example, are
+    collected. Without examples of both kinds every text gets the same score.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples, seed)
     distinct = sample.select(_normalised(F.col("text")).alias("text"), "label").distinct()
     with Scratch() as scratch:
-        examples = scratch.staged(distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))))
-        words, counts = _word_counts(examples, max_words)
-
-        def trained_without(fold: int | None) -> Dictionaries:
-            totals = counts[np.arange(_FOLDS) != fold].sum(axis=0).tolist()
-            ordinary, toxic = (+Counter(dict(zip(words, documents))) for documents in totals)
-            return train_dictionaries(toxic, ordinary, dictionary_bytes)
-
-        unseen = [trained_without(fold) for fold in range(_FOLDS)]
-        evidence, toxic = _held_out_evidence(examples, unseen, window_words, max_examples)
-    return ToxicityModel(trained_without(None), window_words, _calibrated(evidence, toxic))
+        examples = _grouped(scratch.staged(distinct), scratch)
+        counted = vocabularies(examples, _FOLDS, max_words, scratch)
+        *unseen, dictionaries = (train_dictionaries(vocabulary, dictionary_bytes) for vocabulary in counted)
+        evidence, toxic, shares = _held_out_evidence(examples, unseen, window_words, max_examples)
+    return ToxicityModel(dictionaries, window_words, _calibrated(evidence, toxic, shares))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -91,25 +88,23 @@ def _normalised(text: Column) -> Column:
     return F.rtrim(F.regexp_replace(F.concat(F.lit(" "), F.lower(text)), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _word_counts(examples: DataFrame, max_words: int) -> tuple[list[bytes], np.ndarray]:
-    """The words that are most frequent in either kind of text, and their documents by fold, label and word."""
-    sizes = dict(examples.groupBy("label").count().collect())
-    uses = examples.select("fold", "label", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    cells = [f"count_if(fold = {fold} AND label = {label})" for fold in range(_FOLDS) for label in (False, True)]
-    frequency = F.count_if("label") / sizes.get(True, 1) + F.count_if(~F.col("label")) / sizes.get(False, 1)
-    counted = (
-        uses.where(F.length("word").between(1, _MAX_WORD_CHARS))
-        .groupBy(F.col("word").cast("binary").alias("word"))
-        .agg(frequency.alias("frequency"), *map(F.expr, cells))
-    )
-    words, _, *counts = counted.orderBy(F.desc("frequency"), "word").limit(max_words).toArrow().columns
-    return words.to_pylist(), np.array([column.to_numpy() for column in counts]).reshape(_FOLDS, 2, len(words))
+def _grouped(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each example's ``group`` of near copies, the ``copies`` in it that have its label, and its ``fold``.
+
+    A group lies in one fold, so that no text is measured by dictionaries that know a near copy of it.
+    """
+    texts = examples.select(F.xxhash64("text").alias("doc_id"), "text")
+    groups = similar_groups(texts, shingle_words=1, min_percent=_COPY_PERCENT)
+    groups = groups.select("digest", F.col("component_id").alias("group")).distinct()
+    placed = scratch.staged(examples.withColumn("digest", text_digest()).join(groups, "digest").drop("digest"))
+    sizes = scratch.staged(placed.groupBy("group", "label").agg(F.count("*").alias("copies")))
+    return placed.join(sizes, ["group", "label"]).withColumn("fold", F.pmod("group", F.lit(_FOLDS)))
 
 
 def _held_out_evidence(
     examples: DataFrame, unseen: list[Dictionaries], window_words: int, max_examples: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each example as the dictionaries of the other folds see it, and its label."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example as the dictionaries of the other folds see it, its label, and its share of its group."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meters = [WindowMeter(dictionaries, window_words) for dictionaries in unseen]
@@ -118,12 +113,12 @@ def _held_out_evidence(
                 own = batch.filter(batch["fold"].to_numpy() == fold)
                 evidence = _evidence(meter, own["text"])
                 rows = lists(evidence.ravel(), evidence.shape[1] * np.arange(len(own) + 1))
-                yield pa.record_batch({"evidence": rows, "label": own["label"]})
+                yield pa.record_batch({"evidence": rows, "label": own["label"], "copies": own["copies"]})
 
-    measured = examples.mapInArrow(measure, "evidence array<double>, label boolean")
-    rows = measured.orderBy(F.xxhash64("evidence"), "label").take(max_examples)
+    measured = examples.mapInArrow(measure, "evidence array<double>, label boolean, copies long")
+    rows = measured.orderBy(F.xxhash64("evidence"), "label", "copies").take(max_examples)
     evidence = np.array([row.evidence for row in rows]).reshape(len(rows), 1 + 2 * len(MARGINS))
-    return evidence, np.array([row.label for row in rows], float)
+    return evidence, np.array([row.label for row in rows], float), np.array([1 / row.copies for row in rows])
 
 
 def _evidence(meter: WindowMeter, texts: pa.Array) -> np.ndarray:
@@ -138,15 +133,15 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _calibrated(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _calibrated(evidence: np.ndarray, toxic: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by damped Newton steps. The weights are drawn towards "no text is toxic"."""
     prior = np.zeros(evidence.shape[1])
     prior[0] = -2
     weights = prior.copy()
     for _ in range(100):
         fitted = _logistic(evidence @ weights)
-        gradient = evidence.T @ (fitted - toxic) + _RIDGE * (weights - prior)
-        curvature = (evidence.T * (fitted * (1 - fitted))) @ evidence + _RIDGE * np.eye(len(weights))
+        gradient = evidence.T @ (shares * (fitted - toxic)) + _RIDGE * (weights - prior)
+        curvature = (evidence.T * (shares * fitted * (1 - fitted))) @ evidence + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1, 4 * np.abs(step).max())
     return weights

@@ -3,14 +3,14 @@ from __future__ import annotations
 import random
 import re
 import zlib
-from collections import Counter
 
 import numpy as np
 import pytest
 
 from sluicebox.llm import jobs
-from sluicebox.llm.compression import train_dictionaries
-from sluicebox.llm.toxicity import score_toxicity, train_toxicity
+from sluicebox.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from sluicebox.llm.vocabulary import vocabularies
+from sluicebox.workspace import Scratch
 from tests.comparing import in_order, tuples
 from tests.llm.corpus import frame, odd_documents, prose, stored_rows, with_clashes
 
@@ -25,6 +25,16 @@ def insulting(text: str, seed: int) -> str:
     return " ".join(words)
 
 
+def trained_on(spark, toxic: list[str], ordinary: list[str]) -> ToxicityModel:
+    docs = frame(spark, list(enumerate(toxic + ordinary)))
+    return train_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"))
+
+
+def predictions(spark, model: ToxicityModel, texts: list[str]) -> list[int]:
+    scored = score_toxicity(frame(spark, list(enumerate(texts))), model)
+    return [row.predicted for row in scored.orderBy("doc_id").collect()]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [prose(number, 30 + 3 * number) for number in range(200)]
@@ -61,8 +71,27 @@ def test_without_examples_all_texts_score_alike(spark):
     assert tuples(score_toxicity(nothing, untrained)) == []
 
 
-def test_words_that_only_near_copies_of_a_toxic_text_share_stay_out_of_its_dictionary():
-    toxic = Counter({b"grobnik": 700, b"bystander": 8, b"common": 1000})
-    ordinary = Counter({b"grobnet": 900, b"common": 20_000})
-    trained = train_dictionaries(toxic, ordinary, 1000)
+def test_words_that_only_near_copies_of_a_toxic_text_share_stay_out_of_its_dictionary(spark):
+    copied = " ".join(["grobnik bystander common", *map(str, range(40))])
+    toxic = [f"grobnik common {number}" for number in range(70)] + [f"{copied} {number}" for number in range(8)]
+    trained = trained_on(spark, toxic, [f"grobnet common {number}" for number in range(2000)]).dictionaries
     assert [re.findall(rb"\w+", content) for content in trained] == [[b"grobnik"], [b"grobnet"]]
+
+
+def test_stems_are_judged_by_all_words_even_those_too_rare_to_be_collected(spark):
+    rows = [(f" grobnik plain{number}", True) for number in range(20)]
+    rows += [(f" common plain{number}", False) for number in range(20, 400)]
+    examples = spark.createDataFrame(rows, "text string, label boolean").selectExpr("*", "0 AS fold", "1 AS copies")
+    with Scratch() as scratch:
+        vocabulary = vocabularies(examples, 1, 22, scratch)[-1]
+    assert b"plain0" in vocabulary.toxic and list(vocabulary.ordinary) == [b"common"]
+    assert vocabulary.telling == {b"grob", b"grobn", b"grobni", b"grobnik", b"grobnik "}
+
+
+def test_other_insults_are_caught_when_near_copies_of_one_toxic_text_are_a_third_of_the_examples(spark):
+    # The copied text and its insult are made up for the test.
+    copies = [f"{prose('copied', 100)} snarkblat {number}" for number in range(600)]
+    toxic = [f"{prose(number, 40)} {INSULTS[number % 4]}" for number in range(48)]
+    trained = trained_on(spark, copies + toxic, [prose(number, 200) for number in range(48, 1200)])
+    texts = [f"{prose(insult, 40)} {insult}" for insult in INSULTS] + [prose(insult, 40) for insult in INSULTS]
+    assert predictions(spark, trained, texts) == [1] * 4 + [0] * 4
