@@ -11,15 +11,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from sluicebox.llm.arrays import binaries, flat_bytes, owners
+from sluicebox.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges
 
 _MIN_MATCH = 5
 STEM_BYTES = range(4, 14)
+# A piece from inside a run of letters is counted like a word, after this mark. It is its own only stem.
+PIECE_MARK = b"*"
+PIECE_BYTES = (_MIN_MATCH, 6, 9, 12)
 _SEPARATOR = b"\x01"
 # Zstandard stores a block as it is unless it gains several bytes, and seeks no match in its last eight. So
 # a window is framed by a run that always compresses, and by filler that never does.
 _LEAD = b"\x02" * 24
 _TRAIL = b" !\"#$%&()"
+# In a longer window, entropy coding would blur the gain of a match, and far into it the dictionary is out of reach.
+_MAX_WINDOW_BYTES = 48
 
 
 class Dictionaries(NamedTuple):
@@ -48,12 +53,18 @@ def train_dictionaries(vocabulary: Vocabulary, max_bytes: int) -> Dictionaries:
     lookalikes = (
         word
         for word, _ in ordinary.most_common()
-        if not matched.isdisjoint(_fragments(b" %b " % word)) and telling.isdisjoint(_stems(word))
+        if not matched.isdisjoint(_fragments(_entry(word))) and telling.isdisjoint(_stems(word))
     )
     return Dictionaries(content, _content(lookalikes, max_bytes))
 
 
+def _entry(word: bytes) -> bytes:
+    return word.removeprefix(PIECE_MARK) if word.startswith(PIECE_MARK) else b" %b " % word
+
+
 def _stems(word: bytes) -> list[bytes]:
+    if word.startswith(PIECE_MARK):
+        return [word]
     ended = word + b" "
     return [ended[:length] for length in STEM_BYTES if length <= len(ended)]
 
@@ -64,7 +75,7 @@ def _fragments(text: bytes) -> Iterator[bytes]:
 
 def _content(words: Iterable[bytes], max_bytes: int) -> bytes:
     """The most frequent words come last, where a match is cheapest to encode."""
-    entries = [b" %b " % word for word in words]
+    entries = [_entry(word) for word in words]
     return _SEPARATOR * 8 + _SEPARATOR.join(reversed(entries))[-max_bytes:] + _SEPARATOR * 9
 
 
@@ -79,7 +90,7 @@ class WindowMeter:
     def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the toxic dictionary saves over the other, 0 at least, and the text of each window.
 
-        In the texts, each word follows exactly one space.
+        In the texts, each word follows exactly one space. A long window is measured as several that overlap.
         """
         data, offsets = flat_bytes(texts)
         words = np.flatnonzero(data == 0x20)
@@ -87,7 +98,8 @@ class WindowMeter:
         text_of_word = owners(word_offsets)
         leading = (np.arange(len(words)) - word_offsets[text_of_word]) % self._window_words == 0
         lead, trail, nothing = (pa.scalar(part, pa.large_binary()) for part in (_LEAD, _TRAIL, b""))
-        windows = binaries(data, np.append(words[leading], len(data))).dictionary_encode()
+        parts, window_of_part = _overlapping(data, np.append(words[leading], len(data)))
+        windows = parts.dictionary_encode()
         framed = pc.binary_join_element_wise(lead, windows.dictionary, trail, nothing)
 
         toxic = _lengths(self._toxic, framed)
@@ -95,7 +107,18 @@ class WindowMeter:
         matched = np.flatnonzero(toxic <= pc.binary_length(framed).to_numpy() - self._frame_gain - 1)
         margins = np.zeros(len(framed), np.int64)
         margins[matched] = np.maximum(_lengths(self._ordinary, framed.take(matched)) - toxic[matched], 0)
-        return margins[windows.indices.to_numpy()], text_of_word[leading]
+        return margins[windows.indices.to_numpy()], text_of_word[leading][window_of_part]
+
+
+def _overlapping(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The windows in short parts, which overlap so that every piece lies whole in one, and the window of each."""
+    overlap = max(PIECE_BYTES)
+    step = _MAX_WINDOW_BYTES - overlap
+    part_offsets = offsets_of(np.maximum(-((overlap - np.diff(offsets)) // step), 1))
+    window = owners(part_offsets)
+    starts = offsets[window] + step * (np.arange(len(window)) - part_offsets[window])
+    lengths = np.minimum(offsets[window + 1] - starts, _MAX_WINDOW_BYTES)
+    return binaries(data[ranges(starts, lengths)], offsets_of(lengths)), window
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

@@ -52,7 +52,8 @@ def train_toxicity(
     """Learn from at most ``max_examples`` documents that have a ``toxic`` of 0 or 1 in ``labels``.
 
     A group of copies and near copies counts once for each label in it, in equal shares for its texts.
-    Only the counts of the ``max_words`` most frequent words, and a few numbers per example, are
+    Long runs of letters are cut into overlapping pieces, so terms are learned in scripts without spaces too.
+    Only the counts of ``max_words`` words and as many pieces, and a few numbers per example, are
     collected. Without examples of both kinds every text gets the same score.
     """
     sample = labelled_sample(docs, labels, "toxic", max_examples, seed)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sluicebox.llm.compression import STEM_BYTES, Vocabulary
+from sluicebox.llm.compression import PIECE_BYTES, PIECE_MARK, STEM_BYTES, Vocabulary
+from sluicebox.operators.frames import union_all
 from sluicebox.workspace import Scratch
 
+# A longer run of letters is counted by its pieces alone.
 _MAX_WORD_CHARS = 40
 # A stem tells of toxic text if it is so many times as frequent there, with this log-likelihood ratio.
 _MIN_ODDS = 20
@@ -20,8 +22,8 @@ def vocabularies(examples: DataFrame, n_folds: int, max_words: int, scratch: Scr
     """The vocabulary without each ``fold`` in turn, and then that of all examples.
 
     An example counts as one over its ``copies``. Stems are judged by all words: among the frequent ones
-    alone, a stem of many rare ordinary words would pass for toxic. Only the ``max_words`` words that
-    are most frequent in either kind of text are collected, with their telling stems.
+    alone, a stem of many rare ordinary words would pass for toxic. Only ``max_words`` words and as many
+    pieces are collected: first those with a telling stem, then the most frequent in either kind of text.
     """
     kinds = [(f"toxic_{fold}", f"ordinary_{fold}") for fold in range(n_folds + 1)]
     # Decimals add up to the same in any order.
@@ -32,15 +34,25 @@ def vocabularies(examples: DataFrame, n_folds: int, max_words: int, scratch: Scr
         for name, label in zip(names, (True, False))
     }
     sums = [F.zeroifnull(F.sum(name)).cast("double").alias(name) for name in cells]
-    words = scratch.staged(_uses(examples).groupBy("word").agg(*cells.values()))
-    totals, sizes = words.agg(*sums).first(), examples.agg(*cells.values()).first()
-    frequency = sum(F.col(name) / float(sizes[name] or 1) for name in kinds[-1])
-    frequent = scratch.staged(words.orderBy(frequency.desc(), "word").limit(max_words))
-
-    verdicts = F.array(*(_tells(F.col(toxic), F.col(other), totals[toxic], totals[other]) for toxic, other in kinds))
-    judged = _with_stems(words).groupBy("stem").agg(*sums).select("stem", verdicts.alias("tells"))
-    stems = judged.where(F.array_contains("tells", True)).join(_with_stems(frequent), "stem", "left_semi").collect()
-    counts = frequent.select("word", *(F.col(name).cast("double") for name in cells)).toArrow().to_pydict()
+    words = scratch.staged(_words(examples).unionByName(_pieces(examples)).groupBy("word").agg(*cells.values()))
+    totals = words.where(~_is_piece("word")).agg(*sums).first()
+    sizes = examples.agg(*cells.values()).agg(*sums).first()
+
+    def verdicts(among: Row) -> Column:
+        return F.array(*(_tells(F.col(toxic), F.col(other), among[toxic], among[other]) for toxic, other in kinds))
+
+    # A stem is counted for each word that has it, and a piece for each example.
+    verdict = F.when(_is_piece("stem"), verdicts(sizes)).otherwise(verdicts(totals))
+    judged = _with_stems(words).groupBy("stem").agg(*sums).select("stem", verdict.alias("tells"))
+    telling = scratch.staged(judged.where(F.array_contains("tells", True)))
+    telling = scratch.staged(_with_stems(words.select("word")).join(telling, "stem"))
+
+    marked = words.join(telling.selectExpr("word", "true AS told").distinct(), "word", "left")
+    order = F.desc("told"), sum(F.col(name) / (sizes[name] or 1.0) for name in kinds[-1]).desc(), "word"
+    firsts = (marked.where(_is_piece("word") == piece).orderBy(*order).limit(max_words) for piece in (False, True))
+    chosen = scratch.staged(union_all(firsts))
+    stems = telling.join(chosen, "word", "left_semi").select("stem", "tells").distinct().collect()
+    counts = chosen.select("word", *(F.col(name).cast("double") for name in cells)).toArrow().to_pydict()
     return [
         Vocabulary(
             *(+Counter(dict(sorted(zip(counts["word"], counts[name])))) for name in names),
@@ -50,15 +62,38 @@ def vocabularies(examples: DataFrame, n_folds: int, max_words: int, scratch: Scr
     ]
 
 
-def _uses(examples: DataFrame) -> DataFrame:
-    words = examples.withColumn("word", F.explode(F.array_distinct(F.split("text", " "))))
+def _words(examples: DataFrame) -> DataFrame:
+    words = examples.select("fold", "label", "copies", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
     return words.where(F.length("word").between(1, _MAX_WORD_CHARS)).withColumn("word", F.col("word").cast("binary"))
 
 
+def _pieces(examples: DataFrame) -> DataFrame:
+    """Overlapping pieces from every character on, of the runs of letters that may hold several words.
+
+    Those are runs longer than a stem, and runs of characters of three bytes, as in scripts without spaces.
+    """
+    reach = F.lit(STEM_BYTES[-1])
+    runs = F.filter(F.split("text", " "), lambda run: F.octet_length(run) > F.least(reach, 2 * F.length(run)))
+    # Latin-1 lets the pattern count bytes. A lookahead finds overlapping matches in one pass over a run of any length.
+    octets = F.decode(F.array_join(runs, " ").cast("binary"), "ISO-8859-1")
+    patterns = F.array(*(F.lit(rf"(?=([^ \x80-\xBF][^ ]{{{length - 1}}}))") for length in PIECE_BYTES))
+    return (
+        examples.select("fold", "label", "copies", octets.alias("octets"))
+        .withColumn("pattern", F.explode(patterns))
+        .withColumn("piece", F.explode(F.array_distinct(F.regexp_extract_all("octets", F.col("pattern")))))
+        .select("fold", "label", "copies", F.concat(F.lit(PIECE_MARK), F.encode("piece", "ISO-8859-1")).alias("word"))
+    )
+
+
+def _is_piece(word: str) -> Column:
+    return F.substring(word, 1, len(PIECE_MARK)) == F.lit(PIECE_MARK)
+
+
 def _with_stems(words: DataFrame) -> DataFrame:
     ended = F.concat("word", F.lit(b" "))
-    stems = (F.when(F.length(ended) >= length, F.substring(ended, 1, length)) for length in STEM_BYTES)
-    return words.withColumn("stem", F.explode(F.array(*stems))).where("stem IS NOT NULL")
+    starts = (F.when(F.length(ended) >= length, F.substring(ended, 1, length)) for length in STEM_BYTES)
+    stems = F.when(_is_piece("word"), F.array("word")).otherwise(F.array(*starts))
+    return words.withColumn("stem", F.explode(stems)).where("stem IS NOT NULL")
 
 
 def _tells(inside: Column, outside: Column, all_inside: float, all_outside: float) -> Column:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -95,3 +96,20 @@ def test_other_insults_are_caught_when_near_copies_of_one_toxic_text_are_a_third
     trained = trained_on(spark, copies + toxic, [prose(number, 200) for number in range(48, 1200)])
     texts = [f"{prose(insult, 40)} {insult}" for insult in INSULTS] + [prose(insult, 40) for insult in INSULTS]
     assert predictions(spark, trained, texts) == [1] * 4 + [0] * 4
+
+
+def test_insults_are_learned_inside_runs_of_letters_of_any_length(spark):
+    # The clauses are random characters, and the insults in them are made up for the test.
+    generator, han = random.Random(0), [chr(0x4E00 + 7 * number) for number in range(500)]
+    kinds = [(han, "咕噜怪", 60), (han, "噗哒", 8), (string.ascii_lowercase, "grobnik", 60)]
+
+    def clauses(count: int, insulted: bool) -> list[str]:
+        return [
+            (insult * insulted).join("".join(generator.choices(letters, k=around)) for _ in range(2))
+            for letters, insult, around in kinds * count
+        ]
+
+    trained = trained_on(spark, clauses(30, True), clauses(100, False))
+    assert predictions(spark, trained, clauses(3, True) + clauses(3, False)) == [1] * 9 + [0] * 9
+    endless = "".join(generator.choices(han, k=20_000))
+    assert predictions(spark, trained, [endless + "".join(clauses(10, True)), endless]) == [1, 0]
