@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sluicebox.operators.frames import computed_once
 from sluicebox.operators.sizing import rows_for_one_task
 from sluicebox.session import min_run_rows, shuffle_partitions
 from sluicebox.workspace import staged
@@ -124,7 +125,8 @@ class Sequences:
             further = F.col(RUN) + (1 << bit)
             passed = F.try_element_at("_cuts", further) <= position
             runs = runs.withColumn(RUN, F.when(passed, further).otherwise(F.col(RUN)))
-        return cls(runs.drop("_cuts"), keys, order, has_cuts=True)
+        # Each step names the one before three times, so a join or filter on the run must not see through them all.
+        return cls(runs.drop("_cuts").withColumn(RUN, computed_once(F.col(RUN))), keys, order, has_cuts=True)
 
     def measure(self, **measures: Measure) -> Sequences:
         """Add one column per measure."""

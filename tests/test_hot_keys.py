@@ -70,6 +70,15 @@ def test_no_run_holds_much_of_a_hot_key(spark, skewed, partitions):
     assert runs.groupBy("key", RUN).count().agg(F.max("count")).first()[0] < ROWS / 16
 
 
+def test_the_search_for_a_run_is_not_multiplied_by_the_optimizer(skewed, capsys):
+    def probes(rows) -> int:
+        rows.explain()
+        return capsys.readouterr().out.count("element_at(")
+
+    runs = Sequences.of(skewed, ["key"], ["position", "id"]).runs
+    assert 0 < probes(runs.where(F.col(RUN) > 0)) <= probes(runs)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
     facts = skewed.withColumn("key", F.when(F.col("id") % 7 > 0, F.col("key")))
