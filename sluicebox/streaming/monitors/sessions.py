@@ -27,7 +27,7 @@ from sluicebox.sinks.keyed_table import KeyedTable, live
 from sluicebox.sources.messages import stream_backlog
 from sluicebox.streaming.running import Stream, each_batch
 from sluicebox.streaming.state import bound_lateness, drop_redeliveries
-from sluicebox.workspace import cached, output_folder
+from sluicebox.workspace import Scratch, output_folder
 
 _SUBMISSION = ["order_id", "customer_id", "created_at"]
 _SESSION = {"customer_id": ID, "first_at": TIME, "last_at": TIME, "submissions": "bigint", "min_order_id": ID}
@@ -52,11 +52,12 @@ def track_sessions(
     """Keep the sessions current. A submission belongs to one if it is at most ``gap`` from any other in it."""
 
     def extend(submissions: DataFrame, batch_id: int) -> None:
-        with cached(_fragments(submissions, gap)) as fragments:
+        # Joined with itself, a cached batch is no longer recognised, and is deduplicated again for every read.
+        with Scratch() as scratch:
+            fragments = scratch.staged(_fragments(submissions, gap))
             stored = live(sessions.read_with_deleted(batch_id, lambda: _around_in_time(fragments, gap)))
-            neighbours = _sessions_near(stored, fragments, gap)
-            with cached(fragments.unionByName(neighbours)) as pieces:
-                sessions.merge(_joined_up(pieces, gap), batch_id, delete_when=F.col("absorbed"))
+            pieces = fragments.unionByName(scratch.staged(_sessions_near(stored, fragments, gap)))
+            sessions.merge(_joined_up(pieces, gap), batch_id, delete_when=F.col("absorbed"))
 
     inserts = bound_lateness(inserted_rows(messages, ORDERS, _SUBMISSION), "created_at", lateness)
     return each_batch(drop_redeliveries(inserts, _SUBMISSION), extend, checkpoint, "append")

@@ -99,6 +99,15 @@ def test_a_late_submission_joins_two_incidents(spark, archive, checkpoint, tmp_p
     assert after(0, 9) == [(0, 5, 6), (8, 9, 2)]
 
 
+def test_a_batch_of_submissions_is_deduplicated_once(spark, archive, checkpoint, tmp_path, as_if_large):
+    sessions = session_table(spark, f"{tmp_path}/sessions")
+    orders = ({"order_id": each, "customer_id": 9, "created_at": at(f"11:00:{each}")} for each in range(10, 50))
+    archive.deliver(*(change(ORDERS, "c", 1, **order) for order in orders))
+    progress = track_sessions(archive.stream(spark), sessions, checkpoint, lateness=None).drain().lastProgress
+    assert [step.numRowsUpdated for step in progress.stateOperators] == [40, 40]
+    assert tuples(incidents(sessions), "submissions", "min_order_id") == [(40, 10)]
+
+
 def test_stock_follows_moved_and_deleted_lines_through_a_retry(spark, archive, checkpoint, tmp_path):
     inventory = frame(spark, INVENTORY, [{"product_id": product, "stock_quantity": 10} for product in (1, 2)])
     items = frame(spark, ORDER_ITEMS, [{"order_item_id": 1, "product_id": 1, "quantity": 4}])
