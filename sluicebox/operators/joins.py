@@ -57,6 +57,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Join ``facts`` to a ``dimension`` that has one row per key.
 
@@ -64,11 +65,16 @@ def lookup(
     (null included) are dealt over all partitions and only those keys' dimension rows are copied
     to each. Hot keys are found in a sample of the facts. Where those are costly to compute,
     ``keys_like`` names a stored table with the same skew to sample instead.
+
+    The threshold is compared with compressed bytes, which a hash table exceeds many times over.
+    Turn ``broadcast`` off for a dimension that has about as many rows as the facts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
+    if not broadcast:
+        dimension = dimension.hint("merge")
+    elif fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
     hot = HotKeys.among(sample_of(facts if keys_like is None else keys_like), keys)

@@ -33,7 +33,7 @@ def stock_requests(inventory: DataFrame, items: DataFrame, orders: DataFrame) ->
     counted = inventory.select("product_id", F.col("stock_quantity").alias("opening_stock")).dropna()
     stocked = lookup(items.drop("price"), counted, "product_id", keys_like=items)
     requests = (
-        lookup(stocked, orders.select("order_id", "created_at"), "order_id", keys_like=items)
+        lookup(stocked, orders.select("order_id", "created_at"), "order_id", keys_like=items, broadcast=False)
         .groupBy("product_id", "order_id", "opening_stock", "created_at")
         .agg(units_taken().alias("units"))
         .withColumn("undated", F.isnull("created_at"))

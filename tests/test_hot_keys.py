@@ -86,6 +86,16 @@ def test_lookup_equals_a_plain_join(spark, skewed, how):
     assert_same(lookup(facts, dimension, "key", how), facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("key", ["key", "id"], ids=["hot keys", "even keys"])
+def test_lookup_can_keep_a_small_dimension_from_being_broadcast(spark, skewed, key, capsys):
+    dimension = spark.range(0, 5000, 2).selectExpr(f"id AS {key}", "id * 2 AS double")
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        joined = lookup(skewed, dimension, key, broadcast=False)
+        joined.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert_same(joined, skewed.join(dimension, key))
+
+
 def test_lookup_gives_no_task_much_of_a_hot_key(spark, skewed):
     with overridden(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         joined = lookup(skewed, spark.range(5000).toDF("key"), "key")

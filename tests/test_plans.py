@@ -7,13 +7,15 @@ import re
 import pytest
 
 from sluicebox.defaults import AS_OF
+from sluicebox.operators import sequences
 from sluicebox.operators.changes import deciding_changes
 from sluicebox.operators.consolidation import consolidate_orders, order_events
+from sluicebox.operators.stock import stock_requests
 from sluicebox.operators.timing import burst_seconds
 from sluicebox.plans.commerce.payments import payment_differences
 from sluicebox.plans.integrity.constraints import orphan_rows
 from sluicebox.plans.models.orders import curated_orders, rejected_orders
-from sluicebox.schemas import MESSAGES, ORDER_ITEMS, ORDERS, PAYMENTS, SILVER
+from sluicebox.schemas import INVENTORY, MESSAGES, ORDER_ITEMS, ORDERS, PAYMENTS, SILVER
 from sluicebox.sources.tables import read_table
 
 
@@ -71,3 +73,9 @@ def test_the_burst_baseline_needs_no_join_and_no_window(table, plan):
 
 def test_a_parent_table_beyond_the_threshold_is_not_broadcast(spark, sample_dir, plan, as_if_large):
     assert steps(plan(orphan_rows(spark, sample_dir)), "BroadcastExchange") == 0
+
+
+def test_stock_requests_broadcast_the_inventory_but_not_the_orders(table, plan, monkeypatch):
+    monkeypatch.setattr(sequences, "staged", lambda rows: rows)
+    explained = plan(stock_requests(table(INVENTORY), table(ORDER_ITEMS), table(ORDERS)).rows)
+    assert (steps(explained, "BroadcastExchange"), steps(explained, "SortMergeJoin")) == (1, 1)
