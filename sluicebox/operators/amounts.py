@@ -1,7 +1,8 @@
 """What orders are worth, and what was paid for them.
 
 Lines and payments are reduced to one row per order before any join, so they never multiply each
-other and an order with very many of them is summed where its rows lie.
+other and an order with very many of them is summed where its rows lie. The totals are as many as
+the orders and already partitioned by order, so they are merged with them and never broadcast.
 """
 
 from __future__ import annotations
@@ -43,9 +44,11 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 def with_line_totals(orders: DataFrame, items: DataFrame, money: str = MONEY_SUM) -> DataFrame:
     """Add the line totals. An order without lines counts zero of them, and its value is unknown."""
-    return orders.join(line_totals(items, money), "order_id", "left").fillna(0, ["lines", "units", "incomplete_lines"])
+    totals = line_totals(items, money).hint("merge")
+    return orders.join(totals, "order_id", "left").fillna(0, ["lines", "units", "incomplete_lines"])
 
 
 def with_payment_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Add the payment totals. An unpaid order keeps a null amount, since zero would make it look underpaid."""
-    return orders.join(payment_totals(payments), "order_id", "left").fillna({"is_paid": False, "attempts": 0})
+    totals = payment_totals(payments).hint("merge")
+    return orders.join(totals, "order_id", "left").fillna({"is_paid": False, "attempts": 0})

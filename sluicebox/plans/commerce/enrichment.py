@@ -26,7 +26,7 @@ def with_figures(
     ledger = running_stock(inventory, items, orders)
     scarcest = ledger.groupBy("order_id").agg(F.min("stock_left").alias("stock_quantity"))
     priced = with_payment_totals(with_line_totals(orders, items, money), payments)
-    return priced.join(scarcest, "order_id", "left").select(*orders.columns, *ORDERS.extras)
+    return priced.join(scarcest.hint("merge"), "order_id", "left").select(*orders.columns, *ORDERS.extras)
 
 
 @job

@@ -12,6 +12,7 @@ from sluicebox.operators.changes import deciding_changes
 from sluicebox.operators.consolidation import consolidate_orders, order_events
 from sluicebox.operators.stock import stock_requests
 from sluicebox.operators.timing import burst_seconds
+from sluicebox.plans.commerce.enrichment import enrich_orders
 from sluicebox.plans.commerce.payments import payment_differences
 from sluicebox.plans.integrity.constraints import orphan_rows
 from sluicebox.plans.models.orders import curated_orders, rejected_orders
@@ -79,3 +80,11 @@ def test_stock_requests_broadcast_the_inventory_but_not_the_orders(table, plan,
     monkeypatch.setattr(sequences, "staged", lambda rows: rows)
     explained = plan(stock_requests(table(INVENTORY), table(ORDER_ITEMS), table(ORDERS)).rows)
     assert (steps(explained, "BroadcastExchange"), steps(explained, "SortMergeJoin")) == (1, 1)
+
+
+def test_figures_per_order_are_not_broadcast(spark, sample_dir, capsys):
+    enriched = enrich_orders(spark, sample_dir)
+    enriched.collect()
+    enriched.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert re.findall(r"(\w+Join) \[order_id#", executed) == ["SortMergeJoin"] * 3
