@@ -41,8 +41,10 @@ def _starting_stocks(requests: Sequences) -> DataFrame:
     """The exact stock at the ``start`` of each run of the queues that were cut.
 
     Guesses and trials have one row per run, so ``sequences.MAX_CUTS`` bounds what is broadcast and chained.
+    The cut queues are staged with their runs, so that no pass reads the other requests or looks for the cuts again.
     """
-    cut = requests.runs.where(IS_CUT)
+    scratch = Scratch()
+    cut = scratch.staged(requests.runs.where(IS_CUT))
     earlier = Window.partitionBy("product_id").orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
     unrefused = F.col("opening_stock") - F.zeroifnull(F.sum("units").over(earlier))
     pending = (
@@ -50,7 +52,7 @@ def _starting_stocks(requests: Sequences) -> DataFrame:
         .agg(F.sum("units").alias("units"))
         .withColumn("start", F.greatest(unrefused, F.least("opening_stock", F.lit(0))))
     )
-    scratch, chained, settled = Scratch(), None, None
+    chained, settled = None, None
     while True:
         trials = _try(cut.join(F.broadcast(pending.select(*_RUN_KEY, "start")), _RUN_KEY), requests)
         trials = trials if settled is None else trials.unionByName(settled.select(*trials.columns))
@@ -59,6 +61,7 @@ def _starting_stocks(requests: Sequences) -> DataFrame:
         scratch.release(*superseded)
         settled, pending = chained.where("holds"), chained.where("NOT holds")
         if pending.isEmpty():
+            scratch.release(cut)
             return chained.select(*_RUN_KEY, "start")
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sluicebox.operators import allocation
 from sluicebox.operators.allocation import allocate
 from sluicebox.operators.components import connected_components
 from sluicebox.operators.joins import lookup
@@ -141,3 +142,19 @@ def test_allocation_in_runs_equals_one_queue(spark, opening, sizes):
     queue = [(chance.choice([1, 1, 1, 2, order]), order, chance.choice(sizes), opening) for order in range(10, 700)]
     requests = spark.createDataFrame(queue, "product_id bigint, order_id bigint, units bigint, opening_stock int")
     assert tuples(allocate(Sequences.of(requests, ["product_id"], ["order_id"]))) == sorted(allocated(queue))
+
+
+def test_passes_of_the_allocation_do_not_read_all_requests_again(spark, monkeypatch):
+    queue = [(1 if order % 2 else order, order, 1000 if order == 11 else 3, 40) for order in range(10, 90)]
+    rows = spark.createDataFrame(queue, "product_id bigint, order_id bigint, units bigint, opening_stock int")
+    requests = Sequences.of(rows, ["product_id"], ["order_id"])
+    read, try_runs = [], allocation._try
+
+    def recorded(runs, sequences):
+        read.append(set(runs.inputFiles()))
+        return try_runs(runs, sequences)
+
+    monkeypatch.setattr(allocation, "_try", recorded)
+    assert tuples(allocate(requests)) == sorted(allocated(queue))
+    assert len(read) > 1
+    assert all(files.isdisjoint(requests.runs.inputFiles()) for files in read)
